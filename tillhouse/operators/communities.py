@@ -27,7 +27,7 @@ def find_communities(edges: DataFrame, sweeps_per_level: Sequence[int] = (4, 4,
         if labels is not None:
             graph = _merged(_relabelled(_relabelled(graph, labels, "source"), labels, "target"))
         degrees = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-        labels = degrees.withColumn("community", F.col("node"))
+        labels = materialize(degrees).withColumn("community", F.col("node"))
         for sweep in range(sweeps):
             labels = materialize(_sweep(graph, labels, total, level, sweep))
         placed = labels if placed is None else _relabelled(placed, labels, "community")

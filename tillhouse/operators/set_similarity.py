@@ -5,6 +5,7 @@ filtering?", 2012): with tokens ordered from rare to common, two sets that are s
 tokens near their starts. Nothing is missed, and common tokens alone never make a candidate.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,8 @@ from tillhouse.operators.ordering import top_k
 from tillhouse.operators.reshape import record, union_all
 from tillhouse.sources.scratch import materialize
 
-# Sets of these sizes are indexed by pairs of tokens. Larger ones would have too many pairs and a set
-# of one has none, so those are indexed by single tokens.
-_PAIRED_SIZES = (2, 24)
+# Larger sets would have too many pairs of tokens, and are indexed by single tokens.
+_LARGEST_PAIRED = 24
 
 # In a block of more sets than this, most have enough neighbours at one of the higher thresholds,
 # where far fewer candidates pass the filter.
@@ -37,7 +37,7 @@ def most_similar_sets(
     ``id``, ``rank``, ``other_id`` and ``similarity``; ties go to the smaller id.
     """
     members = materialize(_with_shared_tokens(sets))
-    kinds = materialize(members.drop("id").distinct().withColumn("open", F.lit(True)))
+    kinds = materialize(members.drop("id").distinct()).withColumn("open", F.lit(True))
     # One spare neighbour allows for the set itself.
     leaders = top_k(members, ["kind"], ["id"], count + 1).select("kind", "id")
     leaders = leaders.toDF("other_kind", "other_id")
@@ -85,18 +85,18 @@ def _early_thresholds(kinds: DataFrame, threshold: float, crowded_above: int) ->
 def _matching_kinds(kinds: DataFrame, threshold: float) -> DataFrame:
     """Every open ``kind`` with each ``other_kind``, itself included, that reaches the threshold."""
     size = F.col("size")
-    fewest, most = _PAIRED_SIZES
+    small_share = 2 * threshold / (1 + threshold)
+    # A set so small that one common token makes a match cannot be found by pairs either.
+    fewest, most = math.floor(1 / small_share + _SLACK) + 1, _LARGEST_PAIRED
     paired = size.between(fewest, most)
-    small = _signatures(kinds, "small", 2 * threshold / (1 + threshold), paired, ~paired)
+    small = _signatures(kinds, "small", small_share, paired, ~paired)
     # The larger set offers whichever signatures its possible partners are indexed by.
     least = F.ceil(size * threshold - _SLACK)
     large = _signatures(kinds, "large", threshold, least <= most, (least < fewest) | (size > most))
 
-    # A pair is needed if either side is open, so a settled set meets only open ones.
-    small = small.withColumn("meets_open", F.col("small_open"))
-    wanted = F.when(F.col("large_open"), F.lit([True, False])).otherwise(F.lit([True]))
-    large = large.withColumn("meets_open", F.explode(wanted))
-    candidates = salted_join(large, small, ["signature", "meets_open"], F.col("large_kind"))
+    # A pair is needed if either side is open. While all are, the second join is optimized away.
+    sides = [(large.where("large_open"), small), (large.where("NOT large_open"), small.where("small_open"))]
+    candidates = union_all(salted_join(*both, ["signature"], F.col("large_kind")) for both in sides)
 
     sizes = F.col("small_size") + F.col("large_size")
     in_reach = F.least("small_reach", "large_reach") >= sizes * threshold / (1 + threshold) - _SLACK

@@ -110,10 +110,13 @@ def summarize_preceding(
 def on_same_days(history: DataFrame, recent: DataFrame, time: str) -> DataFrame:
     """The rows of ``history`` on the UTC days that ``recent`` touches, skipping other days' files.
 
-    The list of days is bounded by the calendar, whatever the number of rows.
+    Rows without a time count as one more day. The list of days is bounded by the calendar, whatever
+    the number of rows.
     """
     day = time_slot(time, DAY)
-    days = sorted(row[0] for row in with_values(recent, time).select(day).distinct().collect())
+    touched = {row[0] for row in recent.select(day).distinct().collect()}
+    days = sorted(touched - {None})
+    undated = F.col(time).isNull() & F.lit(None in touched)
 
     def start_of(number: int) -> Column:
         return F.timestamp_micros(F.lit(number * micros(DAY)))
@@ -122,7 +125,7 @@ def on_same_days(history: DataFrame, recent: DataFrame, time: str) -> DataFrame:
         (F.col(time) >= start_of(first)) & (F.col(time) < start_of(last + 1))
         for first, last in _covering_ranges(days)
     ]
-    return history.where(reduce(or_, ranges, F.lit(False))).where(day.isin(days))
+    return history.where(reduce(or_, ranges, undated)).where(undated | day.isin(days))
 
 
 def _covering_ranges(numbers: Sequence[int]) -> list[tuple[int, int]]:

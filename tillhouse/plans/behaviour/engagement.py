@@ -19,7 +19,7 @@ def update_engagement(load: DataFrame, history: DataFrame, output: str) -> DataF
     ``history`` is the event table with the load already in it. Other days are neither read nor
     rewritten, and repeating a load, or an interrupted run, writes the same days again.
     """
-    touched = on_same_days(history, with_values(load, "product_id"), "event_time")
+    touched = on_same_days(history, with_values(load, "product_id", "event_time"), "event_time")
     counts = (
         distinct_events(touched, "product_id")
         .groupBy(utc_date("event_time").alias("event_date"), "product_id")

@@ -7,7 +7,7 @@ from tillhouse.functions.values import finite, first_that_applies
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.quantiles import distribution_distance
 from tillhouse.operators.reshape import cells
-from tillhouse.plans.catalog.exports import exported_products
+from tillhouse.plans.catalog.exports import parse_product_records
 from tillhouse.plans.catalog.facts import product_facts
 from tillhouse.schemas import PRODUCTS
 from tillhouse.sources.batch_table import BatchTable
@@ -86,10 +86,10 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products in which the newest export differs from the stored catalog."""
-    return list_changes(load_table(spark, data_dir, "products"), exported_products(spark, data_dir))
+    return list_changes(load_table(spark, data_dir, "products"), parse_product_records(spark, data_dir))
 
 
 def catalog_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift of each numeric column from the stored catalog to the newest export."""
     stored = load_table(spark, data_dir, "products")
-    return measure_drift(stored, exported_products(spark, data_dir))
+    return measure_drift(stored, parse_product_records(spark, data_dir))

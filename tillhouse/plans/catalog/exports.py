@@ -21,7 +21,7 @@ def category_export(spark: SparkSession, data_dir: str) -> str:
     return restore_export(load_table(spark, data_dir, "category_csv"), CATEGORIES, path)
 
 
-def exported_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_product_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's product export, parsed in place, with record numbers and problems."""
     return parse_records(load_table(spark, data_dir, "product_csv"), PRODUCTS)
 

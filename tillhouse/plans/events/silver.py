@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import in_year, utc_date
 from tillhouse.functions.values import ascii_lower, ascii_upper, first_that_applies, tidy
-from tillhouse.plans.events.decoding import decode_events, has_content
+from tillhouse.plans.events.decoding import as_history, decode_events, has_content
 from tillhouse.plans.periods import REPORTING_YEAR
 from tillhouse.schemas import EVENTS
 from tillhouse.sources.scratch import materialize, scratch_folder
@@ -41,8 +41,8 @@ def backfill_events(messages: DataFrame, silver: str) -> DataFrame:
 
     Stored rows are not touched, so a rerun or an interrupted run ends in the same table.
     """
-    events = decode_events(messages).where(has_content()).toDF(*EVENTS.names)
-    table = FileTable(messages.sparkSession, silver, EVENTS, keys=EVENTS.names)
+    events = as_history(decode_events(messages).where(has_content()))
+    table = FileTable(messages.sparkSession, silver, EVENTS, EVENTS.names, time_key="event_time")
     table.insert_missing(materialize(events.distinct()))
     return table.read()
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join, with_values
 from tillhouse.operators.nearest_vectors import nearest_vectors
-from tillhouse.operators.ordering import running_totals
+from tillhouse.operators.ordering import running_totals, top_k
 from tillhouse.plans.behaviour.actions import FUNNEL_STEPS, USER_AND_PRODUCT, is_type
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize, scratch_folder
@@ -49,8 +49,10 @@ def learn_vectors(
         numItemBlocks=blocks,
         seed=0,
     ).fit(ratings)
-    products = indexes["product_id"].join(model.itemFactors, F.col("last") == F.col("id"))
-    return products.select("product_id", "count", "features").toDF("product_id", "users", "vector")
+    numbers = F.explode(F.sequence(F.col("last") - F.col("shards") + 1, "last"))
+    trained = indexes["product_id"].withColumn("id", numbers).join(model.itemFactors, "id")
+    products = top_k(trained, ["product_id"], ["id"], 1).select("product_id", "count", "features")
+    return products.toDF("product_id", "users", "vector")
 
 
 def find_similar_products(

@@ -77,7 +77,7 @@ class BatchTable:
             # A stream saves the state of a replayed batch only if its rows are consumed.
             rows.write.format("noop").mode("append").save()
             return
-        commit = _Commit(batch_id, 0, uuid4().hex)
+        commit = self._new_commit(batch_id, 0)
         rows.write.parquet(self._folder(commit))
         self._publish(commit)
 
@@ -94,13 +94,20 @@ class BatchTable:
         """
         commits = self._live_commits()
         batch_id, revision, _ = commits[-1] if commits else (-1, 0, "")
-        commit = _Commit(batch_id, revision + 1, uuid4().hex)
+        commit = self._new_commit(batch_id, revision + 1)
         old = self._read(commits)
         change(old).write.partitionBy(*partition_by).parquet(self._folder(commit))
         if verify:
             verify(old, BatchTable(self.spark, self.path, old.schema)._read([commit]))
         self._publish(commit)
 
+    def _new_commit(self, batch_id: int, revision: int) -> _Commit:
+        if not files.exists(self.spark, f"{self.path}/_commits"):
+            names = files.list_names(self.spark, self.path)
+            if not all(name.startswith(("batch_", "_", ".")) for name in names):
+                raise ValueError(f"{self.path} holds another kind of table")
+        return _Commit(batch_id, revision, uuid4().hex)
+
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/{commit.name}"
 

@@ -60,6 +60,8 @@ def stream_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Stream the Parquet files that land anywhere below the folder, oldest first."""
+    if BatchTable(spark, folder).exists():
+        raise ValueError(f"{folder} is a batch table, whose superseded files would be read too")
     reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     return reader.schema(schema).parquet(folder)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources import files
 from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.tables import spread
 
 
 def deliver(rows: DataFrame, inbox: str, delivery: Column, deliveries: int) -> Iterator[str]:
@@ -17,7 +18,7 @@ def deliver(rows: DataFrame, inbox: str, delivery: Column, deliveries: int) -> I
     """
     spark = rows.sparkSession
     staged = f"{scratch_folder(spark, 'replay')}/rows"
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged)
+    spread(rows.withColumn("delivery", delivery)).write.partitionBy("delivery").parquet(staged)
     files.make_folder(spark, inbox)
     for number in range(deliveries):
         source, target = f"{staged}/delivery={number}", f"{inbox}/delivery-{number}"

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.operators.joins import absent_from
+from tillhouse.operators.timelines import on_same_days
 from tillhouse.sources import files
 from tillhouse.sources.batch_table import BatchTable, no_rows
 
@@ -23,6 +24,12 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, name) for name in names]
 
 
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal a table of a few small files to all cores, ahead of work that is costly per row."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType | None = None, table_format: str = "parquet"
 ) -> DataFrame:
@@ -73,12 +80,14 @@ class FileTable:
     """An ``InsertOnlyTable`` in the lake, for one writer at a time.
 
     An interrupted insert may leave part of its rows behind; repeating it adds exactly the rest.
+    If one of the keys is a time, naming it as ``time_key`` spares an insert the files of other days.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
+    time_key: str | None = None
     table_format: str = "parquet"
 
     def read(self) -> DataFrame:
@@ -89,5 +98,6 @@ class FileTable:
     def insert_missing(self, rows: DataFrame) -> None:
         if BatchTable(self.spark, self.path).exists():
             raise ValueError(f"{self.path} is a batch table, which only its own job may append to")
-        missing = absent_from(rows.select(*self.schema.names), self.read(), self.keys)
+        stored = on_same_days(self.read(), rows, self.time_key) if self.time_key else self.read()
+        missing = absent_from(rows.select(*self.schema.names), stored, self.keys)
         missing.write.save(self.path, self.table_format, mode="append")

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import before, utc_date
 from tillhouse.functions.values import holds
 from tillhouse.operators.joins import skew_join
-from tillhouse.plans.events.decoding import decode_events
+from tillhouse.plans.events.decoding import as_history, decode_events
 from tillhouse.plans.periods import INGESTION_START
 from tillhouse.schemas import BRONZE, EVENT_PAYLOAD, EVENT_TOPIC
-from tillhouse.sources.broker import Broker, FolderBroker, on_topic
+from tillhouse.sources.broker import Broker, FolderBroker, on_topic, open_broker, stream_folder
 from tillhouse.sources.replay import deliver
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import load_table, read_table
@@ -46,6 +46,14 @@ def archive_messages(
     return append_stream(messages, bronze, checkpoint, follow, table_format, layout)
 
 
+def open_event_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Stream events from Kafka, or from a folder of event files such as ``ingest_events`` fills."""
+    broker = open_broker(spark, location)
+    if not isinstance(broker, FolderBroker):
+        return as_history(decode_events(broker.subscribe(EVENT_TOPIC)))
+    return as_history(stream_folder(spark, location, read_table(spark, location).schema))
+
+
 def event_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new silver table after streaming all retained event messages into it."""
     silver = scratch_folder(spark, "silver")
