@@ -133,6 +133,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     recommendations.refresh_recommendations,
     revenue.read_revenue,
     traffic.read_traffic,
+    traffic.untimely_messages,
     trending.read_trending,
     sessions.read_sessions,
     carts.read_carts,
@@ -221,6 +222,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         overwrite_table(result, options.save_to)
     elif isinstance(result, DataFrame):
         result.show(truncate=60)
+    elif result is not None:
+        print(result)
     return 0
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import skew_join, translated
 from tillhouse.operators.reshape import both_ways
 from tillhouse.sources.scratch import materialize
 
@@ -19,20 +19,20 @@ def find_communities(edges: DataFrame, sweeps_per_level: Sequence[int] = (4, 4,
     modularity most. After a few sweeps the communities become the nodes of the next level. All sums are
     of whole numbers, so the same edges always give the same communities.
     """
-    graph = _merged(both_ways(edges, "source", "target"))
+    # Nodes go by their hash. Should two ever collide, they merely share a community.
+    ends = {end: F.xxhash64(end) for end in ("source", "target")}
+    graph = _merged(both_ways(edges.withColumns(ends), *ends))
     total = float(graph.agg(F.sum("weight")).first()[0] or 0)
 
-    placed, labels = None, None
-    for level, sweeps in enumerate(sweeps_per_level):
-        if labels is not None:
-            graph = _merged(_relabelled(_relabelled(graph, labels, "source"), labels, "target"))
-        degrees = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-        labels = materialize(degrees).withColumn("community", F.col("node"))
-        for sweep in range(sweeps):
-            labels = materialize(_sweep(graph, labels, total, level, sweep))
-        placed = labels if placed is None else _relabelled(placed, labels, "community")
+    nodes = edges.select(F.explode(F.array(*ends)).alias("node")).distinct()
+    placed = nodes.withColumn("community", F.xxhash64("node"))
+    for level, sweeps in enumerate(sweeps_per_level, start=1):
+        moves = _move_nodes(graph, total, level, sweeps)
+        placed = translated(placed, moves, "community")
+        if level < len(sweeps_per_level):
+            graph = _merged(translated(graph, moves, *ends))
 
-    placed = materialize(placed.select("node", "community"))
+    placed = materialize(placed)
     sizes = placed.groupBy("community").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
     return skew_join(placed, sizes, ["community"]).drop("community")
 
@@ -41,31 +41,32 @@ def _merged(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
-def _relabelled(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """The rows with the node in ``column`` replaced by its community."""
-    joined = skew_join(rows, labels.select("node", "community").toDF(column, "_label"), [column])
-    return joined.withColumn(column, F.col("_label")).drop("_label")
+def _move_nodes(graph: DataFrame, total: float, level: int, sweeps: int) -> DataFrame:
+    """Each ``node`` with its ``community`` after the sweeps, starting from one community per node."""
+    edges = graph.withColumnRenamed("source", "node")
+    degrees = materialize(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
+    outgoing = skew_join(edges.where(F.col("node") != F.col("target")), degrees, ["node"])
 
+    labels = degrees.withColumn("community", F.col("node"))
+    for sweep in range(sweeps):
+        # Two sweeps in a row use the same draw, so that every node gets a turn.
+        draw = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep // 2)), F.lit(2))
+        labels = materialize(_best_moves(outgoing.where(draw == sweep % 2), labels, total))
+    return labels.select("node", "community")
 
-def _sweep(graph: DataFrame, labels: DataFrame, total: float, level: int, sweep: int) -> DataFrame:
+
+def _best_moves(outgoing: DataFrame, labels: DataFrame, total: float) -> DataFrame:
+    """For each node, the best among its own community and those that its ``outgoing`` edges reach."""
     volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
     homes = skew_join(labels, volumes, ["community"])
-
-    # Two sweeps in a row use the same draw, so that every node gets a turn.
-    moving = F.pmod(F.xxhash64("source", F.lit(level), F.lit(sweep // 2)), F.lit(2)) == sweep % 2
-    outgoing = graph.where(moving & (F.col("source") != F.col("target")))
     neighbours = homes.select(F.col("node").alias("target"), "community", "volume")
-    pulls = skew_join(outgoing, neighbours, ["target"]).select(
-        F.col("source").alias("node"), "community", "volume", "weight"
-    )
-    # A node's own community is always an option; only that option carries the node's degree.
     options = (
-        pulls.unionByName(homes, allowMissingColumns=True)
-        .groupBy("node", "community", "volume")
-        .agg(F.zeroifnull(F.sum("weight")).alias("weight"), F.max("degree").alias("own_share"))
+        skew_join(outgoing, neighbours, ["target"])
+        .unionByName(homes, allowMissingColumns=True)
+        .groupBy("node", "degree", "community", "volume")
+        .agg(F.zeroifnull(F.sum("weight")).alias("pull"), F.count_if(F.isnull("target")).alias("own"))
     )
-    others_volume = (F.col("volume") - F.zeroifnull("own_share")).cast("double")
-    gain = F.col("weight") * total - F.col("degree") * others_volume
-    best = F.max(F.struct(gain, "own_share", "community"))["community"]
-    rated = skew_join(options, labels.select("node", "degree"), ["node"])
-    return rated.groupBy("node", "degree").agg(best.alias("community"))
+    others_volume = (F.col("volume") - F.col("own") * F.col("degree")).cast("double")
+    gain = F.col("pull") * total - F.col("degree") * others_volume
+    best = F.max(F.struct(gain, "own", "community"))["community"]
+    return options.groupBy("node", "degree").agg(best.alias("community"))

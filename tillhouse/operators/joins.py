@@ -54,6 +54,14 @@ def salted_join(
     return tiled(left, one_tile).join(tiled(right, every_tile), [*keys, "_tile"]).drop("_tile")
 
 
+def translated(rows: DataFrame, mapping: DataFrame, *columns: str) -> DataFrame:
+    """Replace the values of ``columns`` by way of a two-column ``mapping`` that lists them all."""
+    for column in columns:
+        joined = skew_join(rows, mapping.toDF(column, "_translation"), [column])
+        rows = joined.withColumn(column, F.col("_translation")).drop("_translation")
+    return rows
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``stored`` lacks, null equal to null. ``rows`` holds each key once.
 

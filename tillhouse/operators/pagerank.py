@@ -1,49 +1,43 @@
 """Weighted PageRank."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import skew_join
-from tillhouse.operators.reshape import union_all
+from tillhouse.operators.joins import skew_join, translated
+from tillhouse.operators.reshape import no_rows
 from tillhouse.sources.scratch import materialize
 
-_STEPS_PER_WRITE = 4
-
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``score`` of each ``node`` of a graph of ``source``, ``target`` and ``weight``.
 
     Scores start equal and sum to 1; a node without outgoing edges spreads its score over all nodes.
-
-    Every iteration gives all nodes the same amount on top of what flows along the edges. The final
-    scores are therefore a weighted sum of what becomes of one unit per node after 0, 1, 2, ... steps
-    along the edges. Those flows need no global sum between steps, so several steps run as one job.
+    A score is thus its inflow along the edges plus a base that is the same for everyone: whatever
+    brings the total back to 1. Each iteration is one join and one write, which also measures that.
     """
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    links = materialize(
-        skew_join(edges, outflow, ["source"]).select(F.col("source").alias("node"), "target", share)
-    )
-
-    nodes = links.select(F.explode(F.array("node", "target")).alias("node")).distinct()
-    written = [materialize(nodes.withColumns({"flow": F.lit(1.0), "step": F.lit(0)}))]
-    for done in range(0, iterations, _STEPS_PER_WRITE):
-        flow = written[-1].where(F.col("step") == done)
-        flows = []
-        for step in range(done + 1, min(done + _STEPS_PER_WRITE, iterations) + 1):
-            arriving = skew_join(links, flow, ["node"]).groupBy(F.col("target").alias("node"))
-            flow = arriving.agg(F.sum(F.col("flow") * F.col("share")).alias("flow"))
-            flows.append(flow.withColumn("step", F.lit(step)))
-        written.append(materialize(union_all(flows)))
-
-    flows = union_all(written)
-    masses = dict(flows.groupBy("step").agg(F.sum("flow")).collect())
-    if not masses:
-        return flows.select("node", F.col("flow").alias("score"))
-
-    # What each iteration gives to every node is whatever brings the total back to 1.
-    grants: list[float] = []
-    for _ in range(iterations + 1):
-        in_transit = sum(grant * masses.get(age, 0.0) for age, grant in enumerate(grants, start=1))
-        grants.insert(0, (1 - in_transit) / masses[0])
-    return flows.groupBy("node").agg(F.sum(F.col("flow") * F.lit(grants)[F.col("step")]).alias("score"))
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    numbers = materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
+    node_count = numbers.count()
+    if not node_count:
+        return numbers.select("node", F.lit(0.0).alias("score"))
+    links = _numbered_links(edges, numbers)
+
+    inflows = no_rows(edges.sparkSession, "number bigint, inflow double")
+    score = F.lit(1 / node_count)
+    for _ in range(iterations):
+        arriving = skew_join(links, inflows, ["number"], "left").groupBy("target")
+        summed = arriving.agg(damping * F.sum(score * F.col("share"))).toDF("number", "inflow")
+        flowed = Observation()
+        inflows = materialize(summed.observe(flowed, F.sum("inflow").alias("total")))
+        score = F.zeroifnull("inflow") + (1 - flowed.get["total"]) / node_count
+    return numbers.join(inflows, "number", "left").select("node", score.alias("score"))
+
+
+def _numbered_links(edges: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Each edge as the ``number`` of its source, that of its ``target``, and its ``share``."""
+    outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    sources = numbers.withColumnRenamed("node", "source").join(outflows, "source")
+    share = (F.col("weight") / F.col("outflow")).alias("share")
+    links = skew_join(edges, sources, ["source"]).select("number", "target", share)
+    # Stored by target, the links add up most of a node's inflow before any shuffle.
+    return materialize(translated(links, numbers, "target").repartitionByRange("target", "number"))

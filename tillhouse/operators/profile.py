@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 from tillhouse.functions.values import finite, named, nan_as_null
 from tillhouse.operators.ordering import top_k
 from tillhouse.operators.quantiles import exact_quantiles
-from tillhouse.operators.reshape import cells, per_column, record, union_all
+from tillhouse.operators.reshape import cells, no_rows, per_column, record, union_all
 
 MEBIBYTE = 1024**2
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -141,8 +141,8 @@ def find_links(left: DataFrame, right: DataFrame, hint: str) -> DataFrame:
         for target in fields_of(right, kind)
     ]
     if not pairs:
-        return left.sparkSession.createDataFrame(
-            [],
+        return no_rows(
+            left.sparkSession,
             "left_column string, right_column string, left_distinct bigint,"
             " matched_distinct bigint, containment double",
         )

@@ -3,9 +3,9 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.functions.values import named
 
@@ -60,3 +60,10 @@ def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
     swapped = F.struct(F.col(second).alias(first), F.col(first).alias(second))
     others = [name for name in pairs.columns if name not in (first, second)]
     return pairs.select(F.inline(F.array(F.struct(first, second), swapped)), *others)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A DataFrame that the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    return spark.range(1).select(*nulls).limit(0)

@@ -13,7 +13,7 @@ from tillhouse.schemas import PRODUCTS
 from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.csv_files import parse_records
 from tillhouse.sources.scratch import cached, scratch_folder
-from tillhouse.sources.tables import load_table, load_tables, overwrite_table
+from tillhouse.sources.tables import load_for_parsing, load_table, overwrite_table
 
 DRIFT_COLUMNS = ("stars", "reviews", "price", "listprice", "boughtinlastmonth")
 
@@ -80,7 +80,8 @@ def measure_drift(old: DataFrame, new: DataFrame) -> DataFrame:
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored catalog after merging the newest export into it."""
     work = scratch_folder(spark, "catalog")
-    records, products = load_tables(spark, data_dir, "product_csv", "products")
+    records = load_for_parsing(spark, data_dir, "product_csv")
+    products = load_table(spark, data_dir, "products")
     return upsert_catalog(records, f"{work}/products", f"{work}/rejects", initial=products)
 
 

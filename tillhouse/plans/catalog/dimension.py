@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import first_that_applies
 from tillhouse.operators.joins import skew_join
-from tillhouse.plans.catalog.exports import category_export, product_export
+from tillhouse.plans.catalog.exports import both_exports
 from tillhouse.schemas import CATEGORIES, PRODUCT_EXPORT
 from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.scratch import scratch_folder
@@ -84,8 +84,7 @@ def audit_join(products: DataFrame, categories: DataFrame) -> DataFrame:
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension built from the newest exports, as read back from its gold table."""
     gold = f"{scratch_folder(spark, 'gold')}/product_dimension"
-    products_csv, categories_csv = product_export(spark, data_dir), category_export(spark, data_dir)
-    return build_dimension(spark, products_csv, categories_csv, gold)
+    return build_dimension(spark, *both_exports(spark, data_dir), gold)
 
 
 def product_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,40 @@
 """Loading the catalog's CSV exports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import CATEGORIES, PRODUCT_EXPORT, PRODUCTS
+from tillhouse.session import run_together
 from tillhouse.sources.csv_files import parse_records, read_csv, read_csv_checked, restore_export
 from tillhouse.sources.scratch import cached, scratch_folder
-from tillhouse.sources.tables import load_table, overwrite_table
+from tillhouse.sources.tables import load_for_parsing, overwrite_table
+
+_HEADERS = {"product_csv": PRODUCT_EXPORT, "category_csv": CATEGORIES}
 
 
-def product_export(spark: SparkSession, data_dir: str) -> str:
-    """Restore the data folder's product export as CSV files, and return their folder."""
-    path = f"{scratch_folder(spark, 'export')}/products.csv"
-    return restore_export(load_table(spark, data_dir, "product_csv"), PRODUCT_EXPORT, path)
+def export_files(spark: SparkSession, data_dir: str, name: str, in_order: bool = False) -> str:
+    """Restore one of the data folder's exports as CSV files, and return their folder.
+
+    Records come in any order unless ``in_order`` asks for that of the export, which takes a sort.
+    """
+    records = load_for_parsing(spark, data_dir, name)
+    if in_order:
+        records = records.orderBy("record_no")
+    return restore_export(records, _HEADERS[name], f"{scratch_folder(spark, 'export')}/{name}")
 
 
-def category_export(spark: SparkSession, data_dir: str) -> str:
-    """Restore the data folder's category export as CSV files, and return their folder."""
-    path = f"{scratch_folder(spark, 'export')}/categories.csv"
-    return restore_export(load_table(spark, data_dir, "category_csv"), CATEGORIES, path)
+def both_exports(spark: SparkSession, data_dir: str, in_order: bool = False) -> list[str]:
+    """The folders of the product export and the category export, restored as CSV files."""
+    return run_together(
+        spark, *(partial(export_files, spark, data_dir, name, in_order) for name in _HEADERS)
+    )
 
 
 def parse_product_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's product export, parsed in place, with record numbers and problems."""
-    return parse_records(load_table(spark, data_dir, "product_csv"), PRODUCTS)
+    return parse_records(load_for_parsing(spark, data_dir, "product_csv"), PRODUCTS)
 
 
 def load_product_export(
@@ -43,10 +54,10 @@ def load_product_export(
 def product_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the product export as loaded, with what is wrong with it."""
     work = scratch_folder(spark, "product-load")
-    export = product_export(spark, data_dir)
+    export = export_files(spark, data_dir, "product_csv")
     return load_product_export(spark, export, f"{work}/products", f"{work}/quarantine")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product export read without a schema; one stray word keeps a whole column as text."""
-    return read_csv(spark, product_export(spark, data_dir))
+    return read_csv(spark, export_files(spark, data_dir, "product_csv"))

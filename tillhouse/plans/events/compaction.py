@@ -36,7 +36,8 @@ def compact_events(
             raise RuntimeError(f"compaction of {silver} changed a row count: {mismatch}")
 
     table = BatchTable(spark, silver)
-    table.rewrite(lay_out, partition_by=["event_date"], verify=verify)
+    if not table.read().isEmpty():
+        table.rewrite(lay_out, partition_by=["event_date"], verify=verify)
     return _summarize_days(table.read(), time_column)
 
 

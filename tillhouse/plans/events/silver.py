@@ -9,7 +9,7 @@ from tillhouse.plans.events.decoding import as_history, decode_events, has_conte
 from tillhouse.plans.periods import REPORTING_YEAR
 from tillhouse.schemas import EVENTS
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.tables import FileTable, load_table, overwrite_table
+from tillhouse.sources.tables import FileTable, load_for_parsing, load_table, overwrite_table
 
 
 def clean_events(events: DataFrame, output: str, rejects: str, year: int) -> DataFrame:
@@ -58,4 +58,4 @@ def silver_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the event history after replaying the retained messages into it."""
     silver = f"{scratch_folder(spark, 'silver')}/events"
     overwrite_table(load_table(spark, data_dir, "user_events"), silver)
-    return backfill_events(load_table(spark, data_dir, "topic_messages"), silver)
+    return backfill_events(load_for_parsing(spark, data_dir, "topic_messages"), silver)

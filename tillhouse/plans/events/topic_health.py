@@ -13,7 +13,7 @@ from tillhouse.plans.events.decoding import arrival_delay, decode_events
 from tillhouse.schemas import EVENT_PAYLOAD, EVENT_TOPIC
 from tillhouse.sources.broker import on_topic
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import load_table
+from tillhouse.sources.tables import load_for_parsing, load_table
 
 
 def discover_fields(messages: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def measure_delays(messages: DataFrame) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types in the retained event messages."""
-    return discover_fields(load_table(spark, data_dir, "topic_messages"))
+    return discover_fields(load_for_parsing(spark, data_dir, "topic_messages"))
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +78,4 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily arrival delays of the retained event messages."""
-    return measure_delays(load_table(spark, data_dir, "topic_messages"))
+    return measure_delays(load_for_parsing(spark, data_dir, "topic_messages"))

@@ -10,6 +10,8 @@ from tillhouse.sources.model_cards import write_card
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import load_table
 
+_RESULT = "asin string, label boolean, probability double"
+
 
 def _inputs() -> dict[str, Column]:
     """The model's inputs, as aggregates over the rows of one product."""
@@ -38,7 +40,8 @@ def predict_best_sellers(products: DataFrame, model_dir: str) -> DataFrame:
         )
     )
     known = examples.where(~training.is_held_out())
-    training.require_rows(known, "products with a known badge")
+    if known.isEmpty():
+        return training.without_model(examples, _RESULT, "products with a known badge")
     training.fit_classifier(known, model_dir)
 
     scored = training.with_probability(examples.where(training.is_held_out()), model_dir)

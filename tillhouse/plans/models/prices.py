@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import positive, words
 from tillhouse.operators.joins import with_values
-from tillhouse.plans.models.training import is_held_out, require_rows
+from tillhouse.plans.models.training import is_held_out, without_model
 from tillhouse.sources.model_cards import write_card
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import load_table
@@ -25,6 +25,8 @@ PARAMETERS = {
 # exp() of anything beyond this is zero or infinite.
 _LOG_PRICE_LIMIT = 700.0
 
+_RESULT = "asin string, price double, predicted_price double"
+
 
 def predict_prices(products: DataFrame, model_dir: str) -> DataFrame:
     """Fit and save a ridge regression of log price, and price the held-out and unpriced products."""
@@ -41,11 +43,13 @@ def predict_prices(products: DataFrame, model_dir: str) -> DataFrame:
 
     is_known = F.col("price").isNotNull() & ~is_held_out()
     known = examples.where(is_known).select("features", F.log("price").alias("label"))
-    require_rows(known, "priced products")
+    known_rows = known.count()
+    if not known_rows:
+        return without_model(examples, _RESULT, "priced products")
     regression = LinearRegression(
         solver="l-bfgs",
         standardization=False,
-        regParam=PARAMETERS["penalty"] / known.count(),
+        regParam=PARAMETERS["penalty"] / known_rows,
         maxIter=PARAMETERS["iterations"],
     )
     regression.fit(known).write().overwrite().save(f"{model_dir}/model")

@@ -19,6 +19,8 @@ HORIZON_DAYS = 7
 ACTIVE_DAYS = 28
 MEMORY_DAYS = 42
 
+_RESULT = "user_id string, label boolean, probability double"
+
 
 def predict_purchases(events: DataFrame, model_dir: str, cutoff: datetime) -> DataFrame:
     """Each recently active user's probability of buying in the week from ``cutoff``, and the outcome.
@@ -32,11 +34,12 @@ def predict_purchases(events: DataFrame, model_dir: str, cutoff: datetime) -> Da
     recent = distinct_events(with_values(events, "user_id").where(period))
     daily = materialize(recent.groupBy("user_id", day).agg(*step_counts()))
 
-    last_week = materialize(_examples(daily, -HORIZON_DAYS))
-    training.require_rows(last_week, "users active before the last week")
+    last_week, this_week = materialize(_examples(daily, -HORIZON_DAYS)), _examples(daily, 0)
+    if last_week.isEmpty():
+        return training.without_model(this_week, _RESULT, "users active before the last week")
     training.fit_classifier(last_week, model_dir)
 
-    scored = materialize(training.with_probability(_examples(daily, 0), model_dir))
+    scored = materialize(training.with_probability(this_week, model_dir))
     parameters = {**training.CLASSIFIER_PARAMETERS, "inputs": list(_inputs()), "cutoff": cutoff}
     write_card(events.sparkSession, model_dir, parameters, training.classifier_scores(scored))
     return scored

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.reshape import record
 from tillhouse.plans.behaviour.actions import FUNNEL_STEPS, distinct_events, step_counts
-from tillhouse.plans.models.training import feature_vector, require_rows
+from tillhouse.plans.models.training import feature_vector
 from tillhouse.sources.model_cards import read_card, write_card
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import load_table
@@ -32,11 +32,12 @@ def segment_users(events: DataFrame, model_dir: str, segments: int = 5) -> DataF
     Segments are numbered from the least active to the most.
     """
     activity = materialize(count_activity(events))
-    require_rows(activity, "active users")
     # Users with equal counts are one weighted point, of which there are far fewer than users.
     point = feature_vector({name: F.log1p(name) for name in COUNTS})
     points = materialize(activity.groupBy(*COUNTS).count().select(point.alias("features"), "count"))
     wanted = min(segments, points.count())
+    if not wanted:
+        return activity.withColumn("segment", F.lit(0))
 
     # A start can leave a centre without users, and is then given up for the next.
     for seed in range(_MOST_STARTS):

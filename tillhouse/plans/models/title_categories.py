@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.values import words
 from tillhouse.operators.joins import skew_join, with_values
 from tillhouse.operators.ordering import top_k
-from tillhouse.plans.models.training import is_held_out, require_rows
+from tillhouse.plans.models.training import is_held_out, without_model
 from tillhouse.sources.model_cards import write_card
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import load_tables, overwrite_table, read_table
@@ -23,6 +23,8 @@ PARAMETERS = {
     "votes_per_word": 8,
 }
 
+_RESULT = "asin string, category_id bigint, predicted_category_id bigint"
+
 
 def learn_votes(titles: DataFrame, model_dir: str) -> None:
     """Learn from rows of ``title`` and ``category_id``, and save the model's two tables."""
@@ -69,7 +71,8 @@ def suggest_categories(products: DataFrame, categories: DataFrame, model_dir: st
     titles = materialize(with_values(listings, "title"))
 
     is_known = F.col("category_id").isNotNull() & ~is_held_out()
-    require_rows(titles.where(is_known), "categorized titles")
+    if titles.where(is_known).isEmpty():
+        return without_model(titles, _RESULT, "categorized titles")
     learn_votes(titles.where(is_known), model_dir)
     suggested = materialize(with_predicted_category(titles.where(~is_known), model_dir).drop("title"))
 

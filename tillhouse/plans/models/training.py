@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import at_least_zero, finite
+from tillhouse.operators.reshape import no_rows
 
 # A light ridge penalty, which keeps the fit finite when a small training set is separable.
 CLASSIFIER_PARAMETERS = {"regParam": 0.003, "maxIter": 50, "tol": 1e-4}
@@ -29,10 +30,11 @@ def feature_vector(inputs: Mapping[str, Column]) -> Column:
     return array_to_vector(F.array(*(F.zeroifnull(finite(value)) for value in inputs.values())))
 
 
-def require_rows(training: DataFrame, what: str) -> None:
-    """Stop with a clear error instead of fitting a model to nothing."""
-    if training.isEmpty():
-        raise ValueError(f"there are no {what} to train on")
+def without_model(wanted: DataFrame, result: str, lacking: str) -> DataFrame:
+    """The outcome when nothing can be trained: no rows if none are ``wanted``, else a clear error."""
+    if not wanted.isEmpty():
+        raise ValueError(f"there are no {lacking} to train on")
+    return no_rows(wanted.sparkSession, result)
 
 
 def fit_classifier(training: DataFrame, model_dir: str) -> None:

@@ -7,7 +7,7 @@ from tillhouse.operators import profile
 from tillhouse.operators.ordering import first_rows
 from tillhouse.operators.reshape import per_table, union_all
 from tillhouse.operators.type_inference import infer_types
-from tillhouse.plans.catalog.exports import category_export, product_export
+from tillhouse.plans.catalog.exports import both_exports
 from tillhouse.plans.profiling.samples import export_sample
 from tillhouse.schemas import CATEGORIES, PRODUCT_EXPORT
 from tillhouse.session import run_together
@@ -107,8 +107,8 @@ def _describe_columns(tables: dict[str, DataFrame]) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the newest exports, one row per column."""
-    products_csv, categories_csv = product_export(spark, data_dir), category_export(spark, data_dir)
-    return profile_exports(spark, products_csv, categories_csv, scratch_folder(spark, "profile"))
+    exports = both_exports(spark, data_dir, in_order=True)
+    return profile_exports(spark, *exports, scratch_folder(spark, "profile"))
 
 
 def catalog_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,5 +118,4 @@ def catalog_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred column types of the newest exports."""
-    products_csv, categories_csv = product_export(spark, data_dir), category_export(spark, data_dir)
-    return infer_export_types(spark, products_csv, categories_csv)
+    return infer_export_types(spark, *both_exports(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import WEEK, before, in_utc
+from tillhouse.operators.joins import skew_join
 from tillhouse.plans.periods import CUTOFF
 from tillhouse.plans.recommendations.evaluation import ranking_metrics
 from tillhouse.plans.recommendations.taste import PARAMETERS, TasteModel, interactions, summarize
@@ -56,12 +57,14 @@ def retrain_recommender(events: DataFrame, registry: str, as_of: datetime) -> Da
     version = max(versions.last_batch_id(), 0) + 1
     history, held_out = _split(events, cutoff)
     TasteModel.fit(history).save(_model_dir(registry, version))
+    returning = skew_join(history, held_out.select("user_id").distinct(), ["user_id"], "left_semi")
+    returning = materialize(returning)
 
     def score(number: int | None) -> dict[str, float | None]:
         if number is None:
             return {"ndcg": None}
         model = TasteModel.load(spark, _model_dir(registry, number))
-        return _scores(model.recommend(history, LIST_LENGTH), held_out)
+        return _scores(model.recommend(returning, LIST_LENGTH), held_out)
 
     scores, to_beat = run_together(spark, lambda: score(version), lambda: score(incumbent))
     write_card(spark, _model_dir(registry, version), {**PARAMETERS, "cutoff": cutoff}, scores)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import skew_join, with_values
 from tillhouse.operators.nearest_vectors import nearest_vectors
 from tillhouse.operators.ordering import running_totals, top_k
+from tillhouse.operators.reshape import no_rows
 from tillhouse.plans.behaviour.actions import FUNNEL_STEPS, USER_AND_PRODUCT, is_type
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize, scratch_folder
@@ -24,9 +25,7 @@ def learn_vectors(
     interactions = with_values(events, *USER_AND_PRODUCT).where(is_type(*FUNNEL_STEPS.values()))
     pairs = materialize(interactions.select(*USER_AND_PRODUCT).distinct())
     if pairs.isEmpty():
-        return events.sparkSession.createDataFrame(
-            [], "product_id string, users bigint, vector array<float>"
-        )
+        return no_rows(events.sparkSession, "product_id string, users bigint, vector array<float>")
 
     indexes = {side: _index(pairs, side, shard_rows) for side in USER_AND_PRODUCT}
     ratings = pairs.withColumn("rating", F.lit(1.0))

@@ -14,7 +14,7 @@ from tillhouse.sources import files
 from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.broker import Broker, FolderBroker
 from tillhouse.sources.scratch import materialize, scratch_folder, short_lived_scratch
-from tillhouse.sources.tables import load_table, load_tables, overwrite_table
+from tillhouse.sources.tables import load_for_parsing, load_table, overwrite_table
 
 DECISIONS = "request_seq bigint, status string, id bigint, name string, email string"
 
@@ -101,18 +101,20 @@ def trial_locations(spark: SparkSession, data_dir: str) -> tuple[FolderBroker, s
 
 def user_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every sign-up request, registered against a copy of the stored users."""
-    requests = load_table(spark, data_dir, "signup_requests")
+    requests = load_for_parsing(spark, data_dir, "signup_requests")
     return register_users(requests, *trial_locations(spark, data_dir))
 
 
 def unique_key_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: whether each sign-up request would get its email."""
-    return judge_requests(*load_tables(spark, data_dir, "signup_requests", "users"))
+    requests = load_for_parsing(spark, data_dir, "signup_requests")
+    return judge_requests(requests, load_table(spark, data_dir, "users"))
 
 
 def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the users that the sign-up requests would create, with their ids."""
-    return created_users(decide_requests(*load_tables(spark, data_dir, "signup_requests", "users")))
+    requests = load_for_parsing(spark, data_dir, "signup_requests")
+    return created_users(decide_requests(requests, load_table(spark, data_dir, "users")))
 
 
 def user_notifications(spark: SparkSession, data_dir: str) -> DataFrame:

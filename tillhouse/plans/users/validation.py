@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.payloads import json_type, json_value
 from tillhouse.functions.values import computed_once, first_that_applies
 from tillhouse.operators.reshape import record
-from tillhouse.sources.tables import load_table
+from tillhouse.sources.tables import load_for_parsing
 
 REQUIRED_FIELDS = ("name", "email")
 
@@ -50,10 +50,10 @@ def _errors() -> Column:
 
 def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sign-up request with its name and email, and whether it is valid."""
-    checked = validate_requests(load_table(spark, data_dir, "signup_requests"))
+    checked = validate_requests(load_for_parsing(spark, data_dir, "signup_requests"))
     return checked.withColumn("valid", F.size("errors") == 0).drop("errors")
 
 
 def signup_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the invalid sign-up requests are invalid, field by field."""
-    return explain_errors(load_table(spark, data_dir, "signup_requests"))
+    return explain_errors(load_for_parsing(spark, data_dir, "signup_requests"))

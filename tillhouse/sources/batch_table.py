@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.joins import skew_join
+from tillhouse.operators.reshape import no_rows
 from tillhouse.sources import files
 
 
@@ -146,6 +148,13 @@ class KeyedTable:
         """The current row of every key."""
         return self._newest(self._changes.read()).drop("_batch_id", "_deleted")
 
+    def plus_stored(self, increments: DataFrame, *columns: str) -> DataFrame:
+        """The rows with their key's stored amounts, if any, added to ``columns``."""
+        amounts = self.read().select(*self._keys, F.struct(*columns).alias("_stored"))
+        joined = skew_join(increments, amounts, self._keys, "left", match_nulls=True)
+        sums = {name: F.col(name) + F.zeroifnull(F.col("_stored")[name]) for name in columns}
+        return joined.withColumns(sums).drop("_stored")
+
     def upsert(self, rows: DataFrame, batch_id: int, delete_if: Column | None = None) -> None:
         """Apply a batch with at most one row per key. Replaying the batch changes nothing."""
         deleted = F.lit(False) if delete_if is None else delete_if
@@ -157,9 +166,3 @@ class KeyedTable:
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*changes.columns), "_batch_id").alias("row")
         return changes.groupBy(*self._keys).agg(newest).select("row.*").where(~F.col("_deleted"))
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A DataFrame that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*nulls).limit(0)

@@ -76,7 +76,8 @@ class KafkaBroker:
 
     spark: SparkSession
     servers: str
-    options: dict[str, str] = field(default_factory=dict)
+    options: dict[str, str] = field(default_factory=dict, repr=False)
+    messages_per_batch: int = 100_000_000
 
     def read(self, topic: str) -> DataFrame:
         reader = self.spark.read.format("kafka").options(**self._connection(), subscribe=topic)
@@ -99,7 +100,7 @@ class KafkaBroker:
 
     def _stream(self, **options: str) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self._connection(), **options)
-        return from_kafka(reader.load())
+        return from_kafka(reader.option("maxOffsetsPerTrigger", self.messages_per_batch).load())
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

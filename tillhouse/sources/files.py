@@ -16,6 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The length in bytes of the file at ``path``, or None if that is a folder."""
+    file_system, location = locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder is absent."""
     file_system, location = locate(spark, folder)

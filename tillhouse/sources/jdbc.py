@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import absent_from
+from tillhouse.operators.reshape import no_rows
 from tillhouse.session import runs_on_one_machine
-from tillhouse.sources.batch_table import no_rows
 from tillhouse.sources.scratch import materialize
 
 SETTINGS_PREFIX = "spark.tillhouse.jdbc."

@@ -9,9 +9,13 @@ from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.operators.joins import absent_from
+from tillhouse.operators.reshape import no_rows
 from tillhouse.operators.timelines import on_same_days
 from tillhouse.sources import files
-from tillhouse.sources.batch_table import BatchTable, no_rows
+from tillhouse.sources.batch_table import BatchTable
+
+_BYTES_WORTH_A_TASK = 256 * 1024
+_SPLIT_BY_SPARK = 32 * 1024**2
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,10 +28,15 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, name) for name in names]
 
 
-def spread(stored: DataFrame) -> DataFrame:
-    """Deal a table of a few small files to all cores, ahead of work that is costly per row."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a standard table of raw text, which is costly per row, in enough tasks to use all cores.
+
+    Only a single file too small for Spark to split is shuffled for that.
+    """
+    rows = load_table(spark, data_dir, name)
+    size = files.file_size(spark, f"{data_dir}/{name}.parquet") or 0
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < _SPLIT_BY_SPARK else rows
 
 
 def read_table(

@@ -16,16 +16,10 @@ from tillhouse.sources.batch_table import KeyedTable
 from tillhouse.sources.broker import Broker
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import load_table, read_table
-from tillhouse.streaming.running import (
-    STATE_ON_DISK,
-    allowed_lateness,
-    append_stream,
-    for_each_batch,
-    replay_rows,
-    replay_topics,
-    saved_state,
-)
+from tillhouse.streaming.running import append_stream, for_each_batch, replay_rows, replay_topics
+from tillhouse.streaming.state import STATE_ON_DISK, allowed_lateness, saved_state
 
+_SALTS = 1024
 _KEYS = ["user_id", "product_id"]
 _CARTS = "user_id string, product_id string, added_at timestamp"
 _CONVERSIONS = "user_id string, product_id string, cart_time timestamp, purchase_time timestamp"
@@ -74,13 +68,16 @@ def match_conversions(
 
     An addition is appended with a null ``purchase_time`` once no such purchase can arrive any more.
     """
-    events = decode_events(broker.subscribe(EVENT_TOPIC), keep=["msg_timestamp"])
+    events = decode_events(broker.subscribe(EVENT_TOPIC), keep=["msg_offset", "msg_timestamp"])
     usable = with_values(events, *_KEYS).where(is_timely(tolerance))
 
     def distinct_times(event_type: str, name: str) -> DataFrame:
         chosen = usable.where(F.col("event_type") == event_type)
-        times = chosen.select(*_KEYS, F.col("timestamp").alias(name))
-        return times.withWatermark(name, interval_text(allowed_lateness(tolerance))).dropDuplicates()
+        salt = F.pmod("msg_offset", F.lit(_SALTS)).alias("salt")
+        times = chosen.select(*_KEYS, F.col("timestamp").alias(name), salt)
+        times = times.withWatermark(name, interval_text(allowed_lateness(tolerance)))
+        # The salted pass thins out a flood of copies in many tasks before they meet in one.
+        return times.dropDuplicates().drop("salt").dropDuplicates()
 
     # Joining on a time slot as well spreads a busy user and product over tasks, and compares an
     # addition only with the purchases of its own slot and the next.

@@ -13,7 +13,7 @@ from tillhouse.schemas import BRONZE, EVENT_PAYLOAD, EVENT_TOPIC
 from tillhouse.sources.broker import Broker, FolderBroker, on_topic, open_broker, stream_folder
 from tillhouse.sources.replay import deliver
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import load_table, read_table
+from tillhouse.sources.tables import load_for_parsing, read_table
 from tillhouse.streaming.running import append_stream, replay_topics
 
 
@@ -63,7 +63,7 @@ def event_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_ingestion_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table of an ingestion that first started at ``INGESTION_START``."""
-    messages = on_topic(load_table(spark, data_dir, "topic_messages"), EVENT_TOPIC)
+    messages = on_topic(load_for_parsing(spark, data_dir, "topic_messages"), EVENT_TOPIC)
     offset = F.col("msg_offset")
     backlog_end = F.max(F.when(before("msg_timestamp", INGESTION_START), offset))
     halfway = F.coalesce(backlog_end, F.min(offset)) / 2 + F.max(offset) / 2
@@ -77,7 +77,8 @@ def event_ingestion_from_latest(spark: SparkSession, data_dir: str) -> DataFrame
 
     work, silver = scratch_folder(spark, "stream"), scratch_folder(spark, "silver")
     broker = FolderBroker(spark, f"{work}/topics")
-    for _ in deliver(skew_join(messages, marks, ["msg_partition"]), broker.folder, delivery, 3):
+    marked = skew_join(messages, marks, ["msg_partition"])
+    for _ in deliver(marked, broker.folder, delivery, 3):
         ingest_events(broker, silver, f"{work}/checkpoint", from_latest=True).awaitTermination()
     return read_table(spark, silver, EVENT_PAYLOAD)
 

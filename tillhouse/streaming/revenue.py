@@ -8,13 +8,14 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.functions.values import positive
 from tillhouse.operators.joins import skew_join, with_values
 from tillhouse.plans.catalog.dimension import build_dimension
-from tillhouse.plans.catalog.exports import category_export, product_export
+from tillhouse.plans.catalog.exports import both_exports
 from tillhouse.plans.events.decoding import decode_events
 from tillhouse.schemas import EVENT_PAYLOAD, EVENT_TOPIC, PURCHASE
 from tillhouse.sources.batch_table import BatchTable, KeyedTable
 from tillhouse.sources.broker import Broker
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.streaming.running import STATE_ON_DISK, for_each_batch, replay_topics
+from tillhouse.streaming.running import for_each_batch, replay_topics
+from tillhouse.streaming.state import STATE_ON_DISK, first_copies
 
 UNKNOWN_CATEGORY = "(unknown)"
 
@@ -48,10 +49,11 @@ def run_lakehouse(
     def write_layers(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch, spark)
         silver.append(rows.where(~F.col("is_sale")).drop("is_sale"), batch_id)
-        gold.upsert(_new_totals(rows.where("is_sale"), offers, gold.read()), batch_id)
+        added = _takings(rows.where("is_sale"), offers)
+        gold.upsert(gold.plus_stored(added, "purchases", "revenue"), batch_id)
 
     events = decode_events(broker.subscribe(EVENT_TOPIC))
-    sales = with_values(events, "timestamp").where(F.col("event_type") == PURCHASE).dropDuplicates()
+    sales = first_copies(with_values(events, "timestamp").where(F.col("event_type") == PURCHASE))
     both = events.withColumn("is_sale", F.lit(False)).union(sales.withColumn("is_sale", F.lit(True)))
     return for_each_batch(both, write_layers, checkpoint, follow, STATE_ON_DISK)
 
@@ -65,23 +67,18 @@ def _table(spark: SparkSession, lake: str) -> KeyedTable:
     return KeyedTable(spark, f"{lake}/gold/category_revenue", _REVENUE, _KEYS)
 
 
-def _new_totals(sales: DataFrame, offers: DataFrame, totals: DataFrame) -> DataFrame:
-    """The totals of the days and categories that the new sales touch, with those sales added."""
+def _takings(sales: DataFrame, offers: DataFrame) -> DataFrame:
     per_product = sales.groupBy(utc_date("timestamp").alias("event_date"), "product_id").count()
-    added = skew_join(per_product, offers, ["product_id"], "left").select(
-        "event_date",
-        F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category"),
-        F.col("count").alias("purchases"),
-        F.zeroifnull(F.col("count") * F.col("price")).alias("revenue"),
+    category = F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category")
+    by_category = skew_join(per_product, offers, ["product_id"], "left").groupBy("event_date", category)
+    return by_category.agg(
+        F.sum("count").alias("purchases"),
+        F.zeroifnull(F.sum(F.col("count") * F.col("price"))).alias("revenue"),
     )
-    earlier = totals.join(added.select(*_KEYS).distinct(), _KEYS, "left_semi")
-    sums = (F.sum(name).alias(name) for name in ("purchases", "revenue"))
-    return added.unionByName(earlier).groupBy(*_KEYS).agg(*sums)
 
 
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily category revenue after running all layers over the exports and retained messages."""
     lake = scratch_folder(spark, "lake")
-    products_csv, categories_csv = product_export(spark, data_dir), category_export(spark, data_dir)
-    replay_topics(spark, data_dir, run_lakehouse, products_csv, categories_csv, lake)
+    replay_topics(spark, data_dir, run_lakehouse, *both_exports(spark, data_dir), lake)
     return read_revenue(spark, lake)

@@ -6,40 +6,22 @@ the started query, and the next start resumes from its checkpoint.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.functions.dates import HOUR
-from tillhouse.sources import files
 from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.broker import FolderBroker, stream_folder
 from tillhouse.sources.replay import deliver_in_order
 from tillhouse.sources.scratch import cached, scratch_folder, short_lived_scratch
-from tillhouse.sources.tables import load_table
+from tillhouse.sources.tables import load_for_parsing
 
 # The table format that appends to a BatchTable, which unlike plain Parquet can be compacted live.
 BATCHES = "batches"
 
-# For state that no watermark can trim, because no event is too late to count.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
-
-# How far the partitions of a topic may be read apart in time before events count as late.
-PARTITION_LAG = HOUR
-
-
-def allowed_lateness(tolerance: timedelta) -> timedelta:
-    """The watermark delay that loses no event whose clock is within ``tolerance`` of the broker's.
-
-    One client may run that far ahead and advance the watermark, while another runs that far behind.
-    """
-    return 2 * tolerance + PARTITION_LAG
+# In update mode a batch without input emits nothing; old state can wait for the next real batch.
+_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def append_stream(
@@ -76,7 +58,7 @@ def for_each_batch(
             handle(batch, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
-    return _start(spark, writer, checkpoint, follow, settings)
+    return _start(spark, writer, checkpoint, follow, {**_NO_IDLE_BATCHES, **(settings or {})})
 
 
 def split_stream(
@@ -95,13 +77,6 @@ def split_stream(
     return for_each_batch(stream, distribute, checkpoint, follow)
 
 
-def saved_state(spark: SparkSession, checkpoint: str, **options: str) -> DataFrame | None:
-    """What a stopped query still holds back for later input, or None before its first batch."""
-    if not files.exists(spark, f"{checkpoint}/commits/[0-9]*"):
-        return None
-    return spark.read.format("statestore").options(**options).load(checkpoint).select("value.*")
-
-
 def replay_topics(
     spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *arguments: object
 ) -> str:
@@ -111,7 +86,7 @@ def replay_topics(
     """
     work = scratch_folder(spark, "stream")
     broker, checkpoint = FolderBroker(spark, f"{work}/topics"), f"{work}/checkpoint"
-    messages = load_table(spark, data_dir, "topic_messages")
+    messages = load_for_parsing(spark, data_dir, "topic_messages")
     for _ in deliver_in_order(messages, broker.folder, F.unix_micros("msg_timestamp")):
         job(broker, *arguments, checkpoint).awaitTermination()
     return checkpoint

@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import DAY, interval_text
-from tillhouse.plans.events.decoding import decode_events, is_timely, rejection_reason
+from tillhouse.plans.events.decoding import as_history, decode_events, is_timely, rejection_reason
 from tillhouse.schemas import EVENT_PAYLOAD, EVENT_TOPIC, EVENTS, MESSAGES
 from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.broker import Broker
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.streaming.running import allowed_lateness, replay_topics, split_stream
+from tillhouse.streaming.running import replay_topics, split_stream
+from tillhouse.streaming.state import allowed_lateness, first_copies
 
 _ENVELOPE = ["msg_partition", "msg_offset", "msg_timestamp", "msg_value"]
 
@@ -47,19 +48,14 @@ def deduplicate_events(
     ``untimely`` instead. That lets the job forget an event once no timely copy of it can come.
     """
     events = decode_events(broker.subscribe(EVENT_TOPIC), _ENVELOPE)
-    first_copies = (
-        events.where(is_timely(tolerance))
-        .drop(*_ENVELOPE)
-        .toDF(*EVENTS.names)
-        .withWatermark("event_time", interval_text(allowed_lateness(tolerance)))
-        .dropDuplicates()
-    )
+    timely = as_history(events.where(is_timely(tolerance)).drop(*_ENVELOPE))
+    timely = timely.withWatermark("event_time", interval_text(allowed_lateness(tolerance)))
     others = events.where(~is_timely(tolerance)).select(*_ENVELOPE, F.lit("untimely").alias("reason"))
     routes = {
         BatchTable(broker.spark, silver, EVENTS): _accepted,
         BatchTable(broker.spark, untimely, SET_ASIDE): _rejected,
     }
-    both = first_copies.unionByName(others, allowMissingColumns=True)
+    both = first_copies(timely).unionByName(others, allowMissingColumns=True)
     return split_stream(both, routes, checkpoint, follow)
 
 

@@ -15,7 +15,8 @@ from tillhouse.schemas import EVENT_TOPIC, PURCHASE
 from tillhouse.sources.broker import Broker
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import read_table
-from tillhouse.streaming.running import allowed_lateness, append_stream, replay_topics, saved_state
+from tillhouse.streaming.running import append_stream, replay_topics
+from tillhouse.streaming.state import allowed_lateness, saved_state
 
 _SESSIONS = (
     "user_id string, session_start timestamp, session_end timestamp, events bigint, purchases bigint"

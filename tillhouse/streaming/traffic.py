@@ -14,7 +14,8 @@ from tillhouse.schemas import EVENT_TOPIC
 from tillhouse.sources.batch_table import KeyedTable
 from tillhouse.sources.broker import Broker
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.streaming.running import allowed_lateness, for_each_batch, replay_topics
+from tillhouse.streaming.running import for_each_batch, replay_topics
+from tillhouse.streaming.state import allowed_lateness, tally_copies
 
 logger = logging.getLogger(__name__)
 
@@ -30,28 +31,31 @@ def count_traffic(
     Messages whose time is missing, or further than ``tolerance`` from their arrival, are untimely.
     They are counted apart, under their hour of arrival and no type.
     """
+    counts = _table(broker.spark, output)
     events = decode_events(broker.subscribe(EVENT_TOPIC), keep=["msg_timestamp"])
-    timely = is_timely(tolerance)
+    timely, user, everyone = is_timely(tolerance), F.col("user_id"), F.lit(None).cast("string")
     time = F.when(timely, F.col("timestamp")).otherwise(F.col("msg_timestamp"))
+    # Each message counts for its hour and, apart from that, for its user in that hour. The state is
+    # thus spread by user, where a set of users would put a busy hour into one row.
+    owners = F.when(timely & user.isNotNull(), F.array(everyone, user)).otherwise(F.array(everyone))
     hits = (
         events.where(~timely | F.col("event_type").isNotNull())
         .select(
             slot_start(time, HOUR).alias("window_start"),
             F.when(timely, F.col("event_type")).alias("event_type"),
-            "user_id",
+            F.explode(owners).alias("user_id"),
         )
         .withWatermark("window_start", interval_text(allowed_lateness(tolerance) + HOUR))
     )
-    # Streams cannot count distinct values, so each user's first hit of the hour is counted instead.
-    # That state is spread by user, where a set of users would put a busy hour into one row.
-    first_hits = with_values(hits, "event_type", "user_id").dropDuplicates()
-    counts = (
-        hits.drop("user_id")
-        .unionByName(first_hits, allowMissingColumns=True)
-        .groupBy(*_KEYS)
-        .agg(F.count_if(F.col("user_id").isNull()).alias("events"), F.count("user_id").alias("users"))
-    )
-    return for_each_batch(counts, _table(broker.spark, output).upsert, checkpoint, follow)
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        hours = changed.groupBy(*_KEYS).agg(
+            F.max(F.when(user.isNull(), F.col("copies"))).alias("events"),
+            F.count_if(user.isNotNull() & F.col("is_new")).alias("users"),
+        )
+        counts.upsert(counts.plus_stored(hours, "users"), batch_id)
+
+    return for_each_batch(tally_copies(hits), update, checkpoint, follow)
 
 
 def read_traffic(spark: SparkSession, output: str) -> DataFrame:

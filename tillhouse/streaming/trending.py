@@ -10,7 +10,8 @@ from tillhouse.schemas import VIEW
 from tillhouse.sources.batch_table import KeyedTable
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import load_table
-from tillhouse.streaming.running import STATE_ON_DISK, for_each_batch, replay_rows
+from tillhouse.streaming.running import for_each_batch, replay_rows
+from tillhouse.streaming.state import STATE_ON_DISK
 
 _RANKINGS = "window_start timestamp, rank int, product_id string, views bigint"
 
