@@ -1,7 +1,7 @@
 """A small shop whose data is as awkward as its tables allow. All of it is made up for the tests.
 
-Values come from short lists, so ties, repeats and nulls are everywhere. Times lie on a half-hour grid
-or a microsecond beside it, so every limit of a window is hit from both sides.
+Values come from short lists, so ties, repeats and nulls are everywhere. Times lie on a half-hour
+grid or a microsecond beside it, so every limit of a window is hit from both sides.
 """
 
 import csv
@@ -52,18 +52,25 @@ def write_awkward_shop(folder, seed: int = 7) -> str:
     events = _events(rng)
     tables = {
         "products": _with_repeats(rng, [_product(rng) for _ in range(60)] + [(None,) * 11]),
-        "categories": [(1, "Lamps"), (1, "Lamps"), (2, "b"), (2, "B"), (3, None), (9, ""), (None, "x")],
+        "categories": [
+            (1, "Lamps"), (1, "Lamps"), (2, "b"), (2, "B"), (3, None), (9, ""), (None, "x")
+        ],
         "product_csv": _numbered(rng, [_product_record(rng) for _ in range(70)] + ["", " "]),
         "category_csv": _numbered(
-            rng, ["1,Lamps", '2,"Desks, ""big"""', "2, b ", "3,NA", "4,", ",x", "x,y", "5", "", "1,a,b"]
+            rng,
+            ["1,Lamps", '2,"Desks, ""big"""', "2, b ", "3,NA", "4,", ",x", "x,y", "5", "", "1,a,b"],
         ),
         "user_events": events,
         "topic_messages": _messages(rng, events),
-        "users": [(1, "A", "a@x.test"), (7, None, None), (9, "", ""), (10, "é" * 40_000, "é@x.test")]
+        "users": [
+            (1, "A", "a@x.test"), (7, None, None), (9, "", ""), (10, "é" * 40_000, "é@x.test")
+        ]
         + [(40, "B", "lost@x.test"), (41, " b ", "lost@x.test")],
         "signup_requests": [
             (seq, ORIGIN, body)
-            for seq, body in _numbered(rng, [*(_request(rng) for _ in range(80)), *NOT_OBJECTS, None])
+            for seq, body in _numbered(
+                rng, [*(_request(rng) for _ in range(80)), *NOT_OBJECTS, None]
+            )
         ],
     }
     for name, rows in tables.items():
@@ -132,7 +139,13 @@ def _event(rng, time):
     # One user and one product each hold about a third of the events.
     user = rng.choice([*["1"] * 6, *USER_IDS, None])
     address = rng.choice(["proxy", "unknown", "", None, f"home-{len(user or '')}"])
-    return (user, rng.choice(EVENT_TYPES), rng.choice([*["PA"] * 12, *PRODUCT_IDS, "?", None]), time, address)
+    return (
+        user,
+        rng.choice(EVENT_TYPES),
+        rng.choice([*["PA"] * 12, *PRODUCT_IDS, "?", None]),
+        time,
+        address,
+    )
 
 
 def _events(rng):
@@ -166,9 +179,16 @@ def _event_payload(rng, event):
 
 def _messages(rng, history):
     hour = timedelta(hours=1)
-    limits = [sign * (span + extra * TICK) for sign in (1, -1) for span in (hour, 24 * hour) for extra in (0, 1)]
+    limits = [
+        sign * (span + extra * TICK)
+        for sign in (1, -1)
+        for span in (hour, 24 * hour)
+        for extra in (0, 1)
+    ]
     sent = []
-    for event in _with_repeats(rng, [_event(rng, _instant(rng, ORIGIN, [-1, 0, 3])) for _ in range(700)]):
+    for event in _with_repeats(
+        rng, [_event(rng, _instant(rng, ORIGIN, [-1, 0, 3])) for _ in range(700)]
+    ):
         delay = rng.choice([*[timedelta()] * 12, *limits, 100 * hour])
         sent.append((schemas.EVENT_TOPIC, event[3] + delay, _event_payload(rng, event)))
 

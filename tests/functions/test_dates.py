@@ -13,7 +13,12 @@ def test_days_and_weeks_are_utc_whatever_the_session_zone(spark):
         (at(), date(2024, 3, 1), date(2024, 2, 26), at()),
         (at(microseconds=-1), date(2024, 2, 29), date(2024, 2, 26), at(hours=-1)),
         (at(days=3, minutes=59), date(2024, 3, 4), date(2024, 3, 4), at(days=3)),
-        (before_epoch, date(1969, 12, 31), date(1969, 12, 29), before_epoch.replace(minute=0, second=0, microsecond=0)),
+        (
+            before_epoch,
+            date(1969, 12, 31),
+            date(1969, 12, 29),
+            before_epoch.replace(minute=0, second=0, microsecond=0),
+        ),
         (None, None, None, None),
     ]
     times = table(spark, expected, "time timestamp")

@@ -36,7 +36,9 @@ def test_best_partners_match_brute_force(spark, groups, min_shared, by_cosine):
     expected = []
     for a in support:
         partners = sorted((-strength(a, b), b) for b in support if shared[a, b] >= min_shared)
-        expected += [(a, rank, b, shared[a, b]) for rank, (_, b) in enumerate(partners[:3], start=1)]
+        expected += [
+            (a, rank, b, shared[a, b]) for rank, (_, b) in enumerate(partners[:3], start=1)
+        ]
     best = prepare(spark, groups, min_shared).strongest_partners(3, by_cosine)
     assert_same_rows(best.select("a.item", "rank", "b.item", "shared"), expected)
 
@@ -45,9 +47,13 @@ def test_pairs_and_triples_match_brute_force(spark, groups):
     cooccurrence = prepare(spark, groups, 3)
     pairs = cooccurrence.pairs()
     for found, sides in [(pairs, "ab"), (cooccurrence.triples(pairs), "abc")]:
-        counts = Counter(items for group in groups for items in combinations(sorted(group), len(sides)))
+        counts = Counter(
+            items for group in groups for items in combinations(sorted(group), len(sides))
+        )
         items = F.sort_array(F.array(*(f"{side}.item" for side in sides)))
-        assert_same_rows(found.select(items, "shared"), [(list(k), n) for k, n in counts.items() if n >= 3])
+        assert_same_rows(
+            found.select(items, "shared"), [(list(k), n) for k, n in counts.items() if n >= 3]
+        )
 
 
 def test_huge_groups_are_not_expanded_into_pairs(spark):

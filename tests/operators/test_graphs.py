@@ -39,7 +39,9 @@ def power_iteration(edges, iterations):
 
 def test_pagerank_matches_power_iteration_with_dead_ends(spark):
     rng = random.Random(8)
-    edges = [(rng.randrange(20), target, rng.randint(1, 9)) for target in range(30) for _ in range(2)]
+    edges = [
+        (rng.randrange(20), target, rng.randint(1, 9)) for target in range(30) for _ in range(2)
+    ]
     edges.append((30, 0, 1))
     assert_same_rows(pagerank(table(spark, edges, EDGES), 7), power_iteration(edges, 7))
 

@@ -14,15 +14,24 @@ KEYED = "key string, n int"
 @pytest.fixture(scope="module")
 def numbers():
     rng = random.Random(1)
-    return [(rng.choice(["hot", "hot", "a", "", None]), n) for n in rng.sample(range(-300, 300), 250)]
+    return [
+        (rng.choice(["hot", "hot", "a", "", None]), n) for n in rng.sample(range(-300, 300), 250)
+    ]
 
 
 def test_running_totals_carry_across_ranges(spark, numbers):
     with settings(spark, MANY_TASKS):
         amounts = {"sum": F.col("n")}
-        result = ordering.running_totals(table(spark, numbers, KEYED), ["key"], [F.desc("n")], amounts)
+        result = ordering.running_totals(
+            table(spark, numbers, KEYED), ["key"], [F.desc("n")], amounts
+        )
     expected = [
-        (key, n, sum(m for k, m in numbers if k == key and m >= n), sum(m for k, m in numbers if k == key))
+        (
+            key,
+            n,
+            sum(m for k, m in numbers if k == key and m >= n),
+            sum(m for k, m in numbers if k == key),
+        )
         for key, n in numbers
     ]
     assert_same_rows(result.select("key", "n", "sum", "sum_total"), expected)

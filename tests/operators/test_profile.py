@@ -28,12 +28,18 @@ def mixed():
 def test_profiles_agree_with_pandas(spark, mixed):
     rows, frame = table(spark, mixed, SCHEMA), pd.DataFrame(mixed, columns=COLUMNS)
 
-    missing = [(name, n, round(100 * n / len(frame) + 1e-9, 1)) for name, n in frame.isna().sum().items()]
+    missing = [
+        (name, n, round(100 * n / len(frame) + 1e-9, 1)) for name, n in frame.isna().sum().items()
+    ]
     assert_same_rows(profile.count_missing(rows), missing)
     assert_same_rows(profile.count_duplicates(rows), [(len(frame), frame.duplicated().sum())])
-    assert_same_rows(profile.count_distinct_values(rows), [("odd name", frame["odd name"].nunique())])
+    assert_same_rows(
+        profile.count_distinct_values(rows), [("odd name", frame["odd name"].nunique())]
+    )
 
-    described = [(name, int(count), *rest) for name, count, *rest in frame.describe().T.itertuples()]
+    described = [
+        (name, int(count), *rest) for name, count, *rest in frame.describe().T.itertuples()
+    ]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(profile.describe_numbers(rows), described)
 

@@ -12,7 +12,7 @@ VECTORS = "id int, vector array<double>"
 
 @pytest.fixture(scope="module")
 def sets():
-    """Near copies of sets of every size that is indexed differently, some with a token of their own."""
+    """Near copies of sets of all sizes that are indexed differently, some with a unique token."""
     rng = random.Random(5)
     made = []
     for number in range(500):
@@ -38,7 +38,9 @@ def test_similar_sets_match_brute_force(spark, sets, threshold, crowded_above):
 
 
 def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(spark):
-    copies = spark.range(100_000).selectExpr("id", "0 block", "array('a', 'b', 'c', string(id)) tokens")
+    copies = spark.range(100_000).selectExpr(
+        "id", "0 block", "array('a', 'b', 'c', string(id)) tokens"
+    )
     found = most_similar_sets(copies, 1, 0.5).groupBy("other_id", "similarity").count()
     assert_same_rows(found, [(0, 0.6, 99_999), (1, 0.6, 1)])
 
@@ -50,7 +52,9 @@ def test_nearest_vectors_are_mostly_the_true_ones_with_exact_cosines(spark):
     cosines = unit @ unit.T
     truth = np.argsort(-cosines, axis=1)[:, 1:6]
 
-    found = rows_of(nearest_vectors(table(spark, enumerate(points.tolist()), VECTORS), 5, chunk_rows=64))
+    found = rows_of(
+        nearest_vectors(table(spark, enumerate(points.tolist()), VECTORS), 5, chunk_rows=64)
+    )
     assert [(one, rank) for one, rank, _, _ in sorted(found)] == [
         (one, rank) for one in range(2_000) for rank in range(1, 6)
     ]

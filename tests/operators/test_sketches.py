@@ -9,9 +9,13 @@ from tillhouse.operators import sketches
 
 def test_quantiles_stay_within_their_rank_error(spark):
     rng = random.Random(3)
-    values = sorted(rng.choice([0.0, rng.lognormvariate(0, 3), -rng.random()]) for _ in range(60_000))
+    values = sorted(
+        rng.choice([0.0, rng.lognormvariate(0, 3), -rng.random()]) for _ in range(60_000)
+    )
     rows = table(spark, zip([*values, math.nan, math.inf, None]), "x double, blank int")
-    for column, percent, count, estimate in rows_of(sketches.estimate_quantiles(rows.repartition(5))):
+    for column, percent, count, estimate in rows_of(
+        sketches.estimate_quantiles(rows.repartition(5))
+    ):
         if column == "blank":
             assert (count, estimate) == (0, None)
             continue

@@ -31,7 +31,9 @@ def test_features_replace_only_their_own_cutoff(spark, tmp_path):
     events = table(spark, [("a", "view", "p", at(days=day), None) for day in range(3)], EVENTS)
     for days in (1, 2, 2):
         build_user_features(events, table(spark, [], PRODUCTS), str(tmp_path), at(days=days))
-    assert_same_rows(read_table(spark, str(tmp_path)).select("views", "recency_days"), [(1, 1), (2, 1)])
+    assert_same_rows(
+        read_table(spark, str(tmp_path)).select("views", "recency_days"), [(1, 1), (2, 1)]
+    )
 
 
 def test_weekly_reach_is_close_to_the_exact_count(spark, sample_dir):
@@ -39,7 +41,8 @@ def test_weekly_reach_is_close_to_the_exact_count(spark, sample_dir):
         sample_dir,
         f"""SELECT category_id, date_trunc('week', event_time)::DATE,
                    count(DISTINCT event_time::DATE), count(DISTINCT user_id)
-            FROM ({sql_form("product_actions")}) JOIN ({sql_form("product_facts")}) USING (product_id)
+            FROM ({sql_form("product_actions")})
+            JOIN ({sql_form("product_facts")}) USING (product_id)
             WHERE category_id IS NOT NULL
             GROUP BY ALL""",
     )
@@ -55,7 +58,9 @@ def test_communities_are_modular_and_the_same_on_every_run(spark, sample_dir):
     assert community.keys() == {product for move in moves for product in move[:2]}
 
     sizes = Counter(community.values())
-    assert all(community[name] == name <= product and size == sizes[name] for product, name, size in rows)
+    assert all(
+        community[name] == name <= product and size == sizes[name] for product, name, size in rows
+    )
 
     volume, inside = Counter(), 0
     for source, target, weight, _ in moves:

@@ -30,13 +30,19 @@ def test_the_dimension_is_replaced_in_full_and_reported(spark, tmp_path, caplog)
     gold = str(tmp_path / "gold")
     build_dimension(spark, *write_exports(tmp_path, record("gone")), gold)
     exports = write_exports(
-        tmp_path, record("A"), record("B", category="2"), record("C", category="3"), record("D", category="")
+        tmp_path,
+        record("A"),
+        record("B", category="2"),
+        record("C", category="3"),
+        record("D", category=""),
     )
     with caplog.at_level(logging.INFO, "tillhouse"):
         dimension = build_dimension(spark, *exports, gold)
 
     facts = ('Lamp, 24"', 9.5, 4.5, 3, True, 50)
-    assert_same_rows(dimension, [("A", *facts, "Lamps"), ("B", *facts, "Old"), ("B", *facts, "New")])
+    assert_same_rows(
+        dimension, [("A", *facts, "Lamps"), ("B", *facts, "Old"), ("B", *facts, "New")]
+    )
     assert all(text in caplog.text for text in ("imgUrl", "category_name", "category='Lamps'"))
 
 

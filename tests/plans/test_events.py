@@ -35,13 +35,17 @@ PAYLOADS = [
 
 def test_every_message_gives_one_event(spark):
     messages = table(spark, [message(n, case[0]) for n, case in enumerate(PAYLOADS)], MESSAGES)
-    events = decode_events(messages, keep=["msg_offset"]).select("msg_offset", "user_id", "timestamp")
+    events = decode_events(messages, keep=["msg_offset"]).select(
+        "msg_offset", "user_id", "timestamp"
+    )
     assert_same_rows(events, [(n, *case[1:]) for n, case in enumerate(PAYLOADS)])
 
 
 def test_cleaning_accounts_for_every_row_and_replaces_its_output(spark, tmp_path):
     output, rejects = str(tmp_path / "clean"), str(tmp_path / "rejects")
-    clean_events(table(spark, [("old", "view", None, at(days=9), None)], EVENTS), output, rejects, 2024)
+    clean_events(
+        table(spark, [("old", "view", None, at(days=9), None)], EVENTS), output, rejects, 2024
+    )
     events = [
         (" u", "VIEW", "pé ", at(), ""),
         ("u", "view ", "Pé", at(), None),
@@ -53,7 +57,9 @@ def test_cleaning_accounts_for_every_row_and_replaces_its_output(spark, tmp_path
     clean = clean_events(table(spark, events, EVENTS), output, rejects, 2024)
 
     assert_same_rows(clean, [("u", "view", "Pé", at(), None, date(2024, 3, 1), 2)])
-    assert [day.name for day in (tmp_path / "clean").glob("event_date=*")] == ["event_date=2024-03-01"]
+    assert [
+        day.name for day in (tmp_path / "clean").glob("event_date=*")
+    ] == ["event_date=2024-03-01"]
     reasons = read_table(spark, rejects).select("reason")
     assert_same_rows(reasons, zip(["no_user", "no_type", "no_time", "outside_period"]))
 
@@ -70,7 +76,9 @@ def test_a_backfill_adds_only_what_is_still_missing(spark, tmp_path):
     assert_same_rows(merged, [*stored, event("b"), event("c")])
 
 
-SCATTERED = [("a", "view", "p", at(), None)] * 25 + [("b", None, None, at(days=1), None), (None,) * 5]
+SCATTERED = [("a", "view", "p", at(), None)] * 25 + [
+    ("b", None, None, at(days=1), None), (None,) * 5
+]
 
 
 @pytest.fixture

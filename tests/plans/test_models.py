@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, rows_of, sql_rows, table
 from tillhouse.functions.dates import DAY, WEEK, before
-from tillhouse.plans.models import best_sellers, demand, prices, propensity, segments, title_categories
+from tillhouse.plans.models import (
+    best_sellers,
+    demand,
+    prices,
+    propensity,
+    segments,
+    title_categories,
+)
 from tillhouse.plans.models.training import is_held_out
 from tillhouse.plans.periods import CUTOFF
 from tillhouse.schemas import EVENTS, PRODUCTS
@@ -42,7 +49,9 @@ def test_best_sellers_are_ranked_above_other_products(spark, sample_dir):
 
 def test_estimated_prices_beat_the_average_price(spark, sample_dir):
     facts = sql_rows(sample_dir, sql_form("product_facts"))
-    average = np.mean([math.log(price) for asin, price, _ in facts if price and not asin[-1:].isdigit()])
+    average = np.mean(
+        [math.log(price) for asin, price, _ in facts if price and not asin[-1:].isdigit()]
+    )
     priced = np.log([row[1:] for row in rows_of(prices.price_model(spark, sample_dir)) if row[1]])
     assert rmse(priced[:, 0] - priced[:, 1]) < 0.8 * rmse(priced[:, 0] - average)
 
@@ -87,12 +96,17 @@ def test_held_out_answers_never_reach_the_product_models(spark, awkward_dir, tmp
     models = {
         "isbestseller": (True, best_sellers.predict_best_sellers),
         "price": (1e6, prices.predict_prices),
-        "category_id": (9, lambda rows, to: title_categories.suggest_categories(rows, categories, to)),
+        "category_id": (
+            9, lambda rows, to: title_categories.suggest_categories(rows, categories, to)
+        ),
     }
     for answer, (other, predict) in models.items():
         altered = F.when(is_held_out() & F.col(answer).isNotNull(), other).otherwise(F.col(answer))
         honest, blind = (
-            [(asin, predicted) for asin, _, predicted in rows_of(predict(rows, str(tmp_path / answer)))]
+            [
+                (asin, predicted)
+                for asin, _, predicted in rows_of(predict(rows, str(tmp_path / answer)))
+            ]
             for rows in (products, products.withColumn(answer, altered))
         )
         assert honest and all(0 < predicted < math.inf for _, predicted in honest)
@@ -109,13 +123,17 @@ def test_later_events_set_the_label_but_never_the_propensity(spark, awkward_dir,
     buyers = {row[0] for row in timed if row[1] == "purchase" and CUTOFF <= row[3] < CUTOFF + WEEK}
     assert_same_rows([row[:2] for row in rows], [(user, user in buyers) for user in active])
 
-    blind = propensity.predict_purchases(events.where(before("event_time", CUTOFF)), str(tmp_path), CUTOFF)
+    blind = propensity.predict_purchases(
+        events.where(before("event_time", CUTOFF)), str(tmp_path), CUTOFF
+    )
     assert_same_rows(blind, [(user, False, probability) for user, _, probability in rows])
 
 
 def test_five_distinct_users_fill_five_segments_and_newcomers_join_them(spark, tmp_path):
     def browsing(**views):
-        rows = [(user, "view", "p", at(seconds=n), None) for user in views for n in range(views[user])]
+        rows = [
+            (user, "view", "p", at(seconds=n), None) for user in views for n in range(views[user])
+        ]
         return table(spark, rows, EVENTS)
 
     found = segments.segment_users(browsing(a=1, twin=1, b=2, c=4, d=9, e=30), str(tmp_path))

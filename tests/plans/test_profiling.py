@@ -19,8 +19,12 @@ def test_profiling_a_folder_writes_every_report_and_the_sample(spark, tmp_path):
         return read_table(spark, str(tmp_path / "reports" / name))
 
     asin = columns.where("column_name = 'asin'").first()
-    assert (asin.row_count, asin.missing_count, asin.duplicate_rows, asin.distinct_count) == (9, 1, 1, 7)
-    first = report("first_rows").where("table_name = 'products'").selectExpr("position", "fields[0]")
+    assert (
+        asin.row_count, asin.missing_count, asin.duplicate_rows, asin.distinct_count
+    ) == (9, 1, 1, 7)
+    first = report("first_rows").where("table_name = 'products'").selectExpr(
+        "position", "fields[0]"
+    )
     assert_same_rows(first, enumerate("GFEDC", start=1))
     assert_same_rows(report("links"), [("category_id", "id", 1, 1, 1.0)])
     assert ("products", "asin", 1, "A", 2) in rows_of(report("top_values"))
@@ -58,13 +62,19 @@ def test_the_event_sample_mirrors_the_history(spark, sample_dir):
 
 def test_estimates_agree_with_the_exact_profiles(spark, sample_dir):
     exact = {row[:2]: row[2] for row in sql_rows(sample_dir, sql_form("categorical_cardinality"))}
-    estimated = {row[:2]: row[3] for row in rows_of(tables.approx_column_cardinality(spark, sample_dir))}
+    estimated = {
+        row[:2]: row[3] for row in rows_of(tables.approx_column_cardinality(spark, sample_dir))
+    }
     assert estimated.keys() == exact.keys()
     assert all(math.isclose(estimated[column], exact[column], rel_tol=0.05) for column in exact)
 
-    leaders = {(row[1], *row[3:]) for row in sql_rows(sample_dir, sql_form("top_values")) if row[2] == 1}
+    leaders = {
+        (row[1], *row[3:]) for row in sql_rows(sample_dir, sql_form("top_values")) if row[2] == 1
+    }
     frequent = {row[:3] for row in rows_of(tables.approx_frequent_values(spark, sample_dir))}
-    assert {column for column, _, _ in leaders & frequent} == {"product_id", "user_id", "ip_address"}
+    assert {column for column, _, _ in leaders & frequent} == {
+        "product_id", "user_id", "ip_address"
+    }
 
     medians = {row[0]: row[6] for row in sql_rows(sample_dir, sql_form("numeric_summary"))}
     halfway = rows_of(tables.approx_numeric_quantiles(spark, sample_dir).where("percent = 50"))

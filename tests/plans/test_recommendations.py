@@ -15,7 +15,7 @@ INTERACTIONS = ("view", "add_to_cart", "purchase")
 
 
 def split_at_cutoff(data_dir):
-    """Each user's products before the cutoff, and the pairs of user and product in the next week."""
+    """Each user's products before the cutoff, and who met which product in the next week."""
     history, next_week = defaultdict(set), set()
     for user, product, time, event_type in sql_rows(data_dir, sql_form("product_actions")):
         if event_type in INTERACTIONS and time < CUTOFF:
@@ -105,7 +105,9 @@ def test_products_with_close_vectors_tend_to_share_a_category(spark, sample_dir)
     assert all(len(near) == 5 and set(near) <= lists.keys() - {own} for own, near in lists.items())
 
     category = {row[0]: row[2] for row in sql_rows(sample_dir, sql_form("product_facts"))}
-    agreeing = [category.get(a) is not None and category[a] == category.get(b) for a, _, b, _ in rows]
+    agreeing = [
+        category.get(a) is not None and category[a] == category.get(b) for a, _, b, _ in rows
+    ]
     assert sum(agreeing) / len(agreeing) > 0.45
 
 

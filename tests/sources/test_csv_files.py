@@ -7,7 +7,9 @@ from tillhouse.schemas import CATEGORIES, CSV_RECORDS
 from tillhouse.sources import csv_files
 
 # Made-up records, several of them deliberately damaged.
-RECORDS = ['1,"Case 24"", big"', '2,"two\nlines"', "3, a\\", "4,NA", '5,""', "", "  ", "$6,x", "7", "8,x,y"]
+RECORDS = [
+    '1,"Case 24"", big"', '2,"two\nlines"', "3, a\\", "4,NA", '5,""', "", "  ", "$6,x", "7", "8,x,y"
+]
 PARSED = [
     (1, 'Case 24", big', None, None),
     (2, "two\nlines", None, None),

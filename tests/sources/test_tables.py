@@ -12,7 +12,9 @@ PAIRS = "key string, value int"
 def test_overwriting_leaves_no_old_rows(spark, tmp_path, table_format):
     path = str(tmp_path / "table")
     overwrite_table(table(spark, [("a", 1), ("b", 2)], PAIRS), path, ["key"], table_format)
-    replaced = overwrite_table(table(spark, [("b", 3), (None, 4)], PAIRS), path, ["key"], table_format)
+    replaced = overwrite_table(
+        table(spark, [("b", 3), (None, 4)], PAIRS), path, ["key"], table_format
+    )
     assert_same_rows(replaced, [("b", 3), (None, 4)])
 
 

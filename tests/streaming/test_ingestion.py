@@ -20,7 +20,9 @@ def users_in(spark, path):
 
 
 @pytest.mark.parametrize("table_format", ["parquet", BATCHES])
-def test_restarts_neither_lose_nor_double_a_message(spark, broker, output, checkpoint, table_format):
+def test_restarts_neither_lose_nor_double_a_message(
+    spark, broker, output, checkpoint, table_format
+):
     def ingest():
         ingest_events(broker, output, checkpoint, table_format=table_format).awaitTermination()
         return users_in(spark, output)
@@ -65,7 +67,9 @@ def test_the_archive_keeps_bytes_by_topic_and_day(spark, broker, output, checkpo
     assert any("topic=007/ingest_date=2024-02-29" in path for path in bronze.inputFiles())
 
 
-def test_a_crash_between_two_tables_leaves_both_complete(spark, broker, output, checkpoint, tmp_path):
+def test_a_crash_between_two_tables_leaves_both_complete(
+    spark, broker, output, checkpoint, tmp_path
+):
     quarantine = str(tmp_path / "quarantine")
     land(broker.folder, [view(0, "a"), message(1, "junk"), view(2, "")])
     with crash_in(BatchTable, "append", after_calls=1):
@@ -93,7 +97,10 @@ def test_copies_are_recognized_across_a_crash(spark, broker, output, checkpoint,
 
 
 def test_unreadable_notices_are_reported_and_kept(spark, broker, output, checkpoint, caplog):
-    land(broker.folder, [message(n, v, topic=NOTICE_TOPIC) for n, v in enumerate(["é", b"\xff", None])])
+    land(
+        broker.folder,
+        [message(n, v, topic=NOTICE_TOPIC) for n, v in enumerate(["é", b"\xff", None])],
+    )
     consume_notices(broker, output, checkpoint).awaitTermination()
     assert_same_rows(read_table(spark, output), [(0, 0, "é"), (0, 1, None), (0, 2, None)])
     assert "2 unreadable" in caplog.text

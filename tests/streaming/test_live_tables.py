@@ -36,18 +36,27 @@ def test_a_user_counts_once_per_hour_across_restarts(spark, broker, output, chec
         [("a", at(), at()), ("ahead", at(hours=2, minutes=59), at(hours=1, minutes=59))],
         [("a", at(minutes=59), at(hours=1, minutes=59)), ("slow", at(), at(hours=2))],
     ):
-        land(broker.folder, [event_message(0, user, "view", "p", *times) for user, *times in arrivals])
+        land(
+            broker.folder,
+            [event_message(0, user, "view", "p", *times) for user, *times in arrivals],
+        )
         traffic.count_traffic(broker, output, checkpoint).awaitTermination()
     counts = traffic.read_traffic(spark, output)
     assert_same_rows(counts, [(at(), "view", 2, 1), (at(hours=2), "view", 1, 1)])
     assert traffic.untimely_messages(spark, output) == 1
 
 
-def test_revenue_counts_replayed_and_resent_purchases_once(spark, broker, output, checkpoint, tmp_path):
+def test_revenue_counts_replayed_and_resent_purchases_once(
+    spark, broker, output, checkpoint, tmp_path
+):
     exports = write_exports(tmp_path, record("A", "2.5"), record("A", "0"))
     for sales in ([("a", "A"), ("b", "A")], [("a", "A"), ("c", "A"), ("c", "other")]):
-        land(broker.folder, [event_message(0, user, "purchase", item, at()) for user, item in sales])
-        run_and_replay(lambda: revenue.run_lakehouse(broker, *exports, output, checkpoint), checkpoint)
+        land(
+            broker.folder, [event_message(0, user, "purchase", item, at()) for user, item in sales]
+        )
+        run_and_replay(
+            lambda: revenue.run_lakehouse(broker, *exports, output, checkpoint), checkpoint
+        )
 
     day = date(2024, 3, 1)
     totals = revenue.read_revenue(spark, output)
@@ -107,13 +116,27 @@ def test_a_delayed_event_merges_two_open_sessions(spark, broker, output, checkpo
 
 def test_additions_wait_for_their_purchase_across_a_restart(spark, broker, output, checkpoint):
     for arrivals in (
-        [("waits", "add_to_cart", at()), ("lapses", "add_to_cart", at()), ("early", "purchase", at())],
-        [("waits", "purchase", at(hours=1)), ("early", "add_to_cart", at()), ("last", "add_to_cart", at(days=1)), ("other", "purchase", at(days=1))],
+        [
+            ("waits", "add_to_cart", at()),
+            ("lapses", "add_to_cart", at()),
+            ("early", "purchase", at()),
+        ],
+        [
+            ("waits", "purchase", at(hours=1)),
+            ("early", "add_to_cart", at()),
+            ("last", "add_to_cart", at(days=1)),
+            ("other", "purchase", at(days=1)),
+        ],
     ):
-        land(broker.folder, [event_message(0, user, kind, "p", time) for user, kind, time in arrivals])
+        land(
+            broker.folder,
+            [event_message(0, user, kind, "p", time) for user, kind, time in arrivals],
+        )
         carts.match_conversions(broker, output, checkpoint).awaitTermination()
 
-    settled = [("waits", "p", at(), at(hours=1)), ("early", "p", at(), at()), ("lapses", "p", at(), None)]
+    settled = [
+        ("waits", "p", at(), at(hours=1)), ("early", "p", at(), at()), ("lapses", "p", at(), None)
+    ]
     assert_same_rows(read_table(spark, output), settled)
     everything = carts.read_conversions(spark, output, checkpoint)
     assert_same_rows(everything, [*settled, ("last", "p", at(days=1), None)])
@@ -135,13 +158,18 @@ def test_a_stop_between_storing_and_announcing_loses_no_notice(spark, inbox, che
     assert_same_rows(read_table(spark, where[2]), DECISIONS)
 
 
-def test_live_lists_equal_those_of_a_model_trained_at_once(spark, broker, output, checkpoint, tmp_path):
+def test_live_lists_equal_those_of_a_model_trained_at_once(
+    spark, broker, output, checkpoint, tmp_path
+):
     def views(user, products, first_day):
         return [(user, "view", p, at(days=first_day + n)) for n, p in enumerate(products)]
 
     history = views("idle", "abcdefgh", 0) + views("regular", "cak", 0)
     # The second batch reaches back before the history, which changes the order of discovery.
-    batches = [views("regular", "l", 9) + views("new", "b", 9), views("regular", "km", -5) + views("new", "l", 10)]
+    batches = [
+        views("regular", "l", 9) + views("new", "b", 9),
+        views("regular", "km", -5) + views("new", "l", 10),
+    ]
 
     def start():
         return recommendations.refresh_recommendations(

@@ -9,7 +9,9 @@ from tillhouse.sources.tables import read_table
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command line in which ``@name`` stands for a path in the test's folder."""
-    return lambda line: cli.main([word.replace("@", f"{tmp_path}/") for word in line.split()], spark)
+    return lambda line: cli.main(
+        [word.replace("@", f"{tmp_path}/") for word in line.split()], spark
+    )
 
 
 @pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)
@@ -20,7 +22,8 @@ def test_every_job_explains_itself(job, capsys):
 
 
 def test_a_batch_job_shows_its_result_and_reports_a_missing_input(run, tmp_path, capsys):
-    command = "build-dimension --products-csv @products.csv --categories-csv @categories.csv --output @gold"
+    inputs = "--products-csv @products.csv --categories-csv @categories.csv"
+    command = f"build-dimension {inputs} --output @gold"
     assert run(command) == 1
     assert "products.csv" in capsys.readouterr().err
 
@@ -30,7 +33,10 @@ def test_a_batch_job_shows_its_result_and_reports_a_missing_input(run, tmp_path,
 
 
 def test_the_output_of_ingestion_feeds_batch_and_streaming_jobs(spark, run, tmp_path):
-    land(tmp_path / "topics", [event_message(n, "u", "add_to_cart", "p", at(minutes=n)) for n in (0, 2)])
+    land(
+        tmp_path / "topics",
+        [event_message(n, "u", "add_to_cart", "p", at(minutes=n)) for n in (0, 2)],
+    )
     run("ingest-events --broker @topics --silver @silver --checkpoint @progress/silver")
     run("cut-sessions --events @silver --gap 60 --save-to @sessions")
     run("track-carts --event-stream @silver --output @carts --checkpoint @progress/carts")

@@ -1,7 +1,7 @@
 """The command line: one command per job, whose options are the job function's parameters.
 
-A table parameter takes a path, a broker takes ``kafka://host:port`` or a folder, an instant takes ISO
-text and a duration takes seconds.
+A table parameter takes a path, a broker takes ``kafka://host:port`` or a folder, an instant takes
+ISO text and a duration takes seconds.
 """
 
 import argparse

@@ -13,11 +13,12 @@ from tillhouse.sources.scratch import materialize
 def find_communities(edges: DataFrame, sweeps_per_level: Sequence[int] = (4, 4, 2)) -> DataFrame:
     """Each ``node`` with the ``smallest`` node and the ``size`` of its community.
 
-    Edges have a ``source``, a different ``target`` and a whole-number ``weight``; direction is ignored.
-    This is the Louvain method (Blondel et al., 2008) with simultaneous moves. In each sweep half of the
-    nodes, chosen by hash so that neighbours do not just trade places, move to the community that raises
-    modularity most. After a few sweeps the communities become the nodes of the next level. All sums are
-    of whole numbers, so the same edges always give the same communities.
+    Edges have a ``source``, a different ``target`` and a whole-number ``weight``; direction is
+    ignored. This is the Louvain method (Blondel et al., 2008) with simultaneous moves. In each
+    sweep half of the nodes, chosen by hash so that neighbours do not just trade places, move to the
+    community that raises modularity most. After a few sweeps the communities become the nodes of
+    the next level. All sums are of whole numbers, so the same edges always give the same
+    communities.
     """
     # Nodes go by their hash. Should two ever collide, they merely share a community.
     ends = {end: F.xxhash64(end) for end in ("source", "target")}
@@ -33,7 +34,9 @@ def find_communities(edges: DataFrame, sweeps_per_level: Sequence[int] = (4, 4,
             graph = _merged(translated(graph, moves, *ends))
 
     placed = materialize(placed)
-    sizes = placed.groupBy("community").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+    sizes = placed.groupBy("community").agg(
+        F.min("node").alias("smallest"), F.count("*").alias("size")
+    )
     return skew_join(placed, sizes, ["community"]).drop("community")
 
 
@@ -42,7 +45,7 @@ def _merged(edges: DataFrame) -> DataFrame:
 
 
 def _move_nodes(graph: DataFrame, total: float, level: int, sweeps: int) -> DataFrame:
-    """Each ``node`` with its ``community`` after the sweeps, starting from one community per node."""
+    """Each ``node`` with its ``community`` after the sweeps; every node starts out alone."""
     edges = graph.withColumnRenamed("source", "node")
     degrees = materialize(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
     outgoing = skew_join(edges.where(F.col("node") != F.col("target")), degrees, ["node"])
@@ -56,7 +59,7 @@ def _move_nodes(graph: DataFrame, total: float, level: int, sweeps: int) -> Data
 
 
 def _best_moves(outgoing: DataFrame, labels: DataFrame, total: float) -> DataFrame:
-    """For each node, the best among its own community and those that its ``outgoing`` edges reach."""
+    """Each node's best choice among its own community and those its ``outgoing`` edges reach."""
     volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
     homes = skew_join(labels, volumes, ["community"])
     neighbours = homes.select(F.col("node").alias("target"), "community", "volume")
@@ -64,7 +67,9 @@ def _best_moves(outgoing: DataFrame, labels: DataFrame, total: float) -> DataFra
         skew_join(outgoing, neighbours, ["target"])
         .unionByName(homes, allowMissingColumns=True)
         .groupBy("node", "degree", "community", "volume")
-        .agg(F.zeroifnull(F.sum("weight")).alias("pull"), F.count_if(F.isnull("target")).alias("own"))
+        .agg(
+            F.zeroifnull(F.sum("weight")).alias("pull"), F.count_if(F.isnull("target")).alias("own")
+        )
     )
     others_volume = (F.col("volume") - F.col("own") * F.col("degree")).cast("double")
     gain = F.col("pull") * total - F.col("degree") * others_volume

@@ -11,12 +11,12 @@ from tillhouse.sources.scratch import materialize
 def linked_groups(links: DataFrame, max_sharers: int) -> DataFrame:
     """Each ``member`` with the ``smallest`` member and the ``size`` of its group.
 
-    Members are linked if they have the same ``link``, unless it is null or more than ``max_sharers``
-    members have it. A group is everything that chains of links connect.
+    Members are linked if they have the same ``link``, unless it is null or more than
+    ``max_sharers`` members have it. A group is everything that chains of links connect.
 
-    In each pass every member joins the neighbour with the lowest hash and the graph is contracted, as
-    in Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). The graph shrinks
-    geometrically, so even a very long chain takes few passes.
+    In each pass every member joins the neighbour with the lowest hash and the graph is contracted,
+    as in Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). The graph
+    shrinks geometrically, so even a very long chain takes few passes.
     """
     sharing = with_values(links, "link").distinct()
     usable = sharing.groupBy("link").count().where(F.col("count").between(2, max_sharers))
@@ -28,7 +28,9 @@ def linked_groups(links: DataFrame, max_sharers: int) -> DataFrame:
         parents = _choose_parents(cliques, len(passes))
         passes.append(parents)
         moved = skew_join(cliques.withColumn("member", F.explode("members")), parents, ["member"])
-        cliques = _distinct_cliques(moved.groupBy("members").agg(F.collect_set("parent").alias("found")))
+        cliques = _distinct_cliques(
+            moved.groupBy("members").agg(F.collect_set("parent").alias("found"))
+        )
 
     # Following the passes from the last to the first keeps every join as small as its pass.
     everyone = links.select("member", F.col("member").alias("parent")).distinct()
@@ -38,7 +40,9 @@ def linked_groups(links: DataFrame, max_sharers: int) -> DataFrame:
         roots = onward.select("member", F.coalesce("root", "parent").alias("parent"))
 
     roots = materialize(roots)
-    groups = roots.groupBy("parent").agg(F.min("member").alias("smallest"), F.count("*").alias("size"))
+    groups = roots.groupBy("parent").agg(
+        F.min("member").alias("smallest"), F.count("*").alias("size")
+    )
     return skew_join(roots, groups, ["parent"]).drop("parent")
 
 
@@ -48,6 +52,10 @@ def _distinct_cliques(candidates: DataFrame) -> DataFrame:
 
 
 def _choose_parents(cliques: DataFrame, salt: int) -> DataFrame:
-    tickets = F.transform("members", lambda one: record(draw=F.xxhash64(one, F.lit(salt)), member=one))
-    offers = cliques.withColumn("lowest", F.array_min(tickets)).withColumn("member", F.explode("members"))
+    tickets = F.transform(
+        "members", lambda one: record(draw=F.xxhash64(one, F.lit(salt)), member=one)
+    )
+    offers = cliques.withColumn("lowest", F.array_min(tickets)).withColumn(
+        "member", F.explode("members")
+    )
     return offers.groupBy("member").agg(F.min("lowest")["member"].alias("parent"))

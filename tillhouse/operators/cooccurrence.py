@@ -1,10 +1,10 @@
 """Exact counts of the groups that items share, such as the baskets shared by two products.
 
 Listing the pairs inside a group is quadratic in its size, so that is done only for narrow groups,
-where it costs a bounded amount per row. Wide groups, such as a reseller's basket, are never expanded.
-Their items are sorted into kinds: items that lie in exactly the same wide groups are interchangeable
-there, and overlaps are counted once per pair of kinds. One huge group, or many copies of it, is then
-a single kind. No group is left out and no count is estimated.
+where it costs a bounded amount per row. Wide groups, such as a reseller's basket, are never
+expanded. Their items are sorted into kinds: items that lie in exactly the same wide groups are
+interchangeable there, and overlaps are counted once per pair of kinds. One huge group, or many
+copies of it, is then a single kind. No group is left out and no count is estimated.
 """
 
 from functools import cached_property
@@ -65,7 +65,9 @@ class Cooccurrence:
             return pairs
         firsts = salted_join(self._kinds("a"), self._close_kinds(), ["kind_a"], F.col("a"))
         wide = salted_join(firsts, self._kinds("b"), ["kind_b"], F.col("a"))
-        return _highest(pairs.unionByName(wide.where(F.col("a") < F.col("b")).select(pairs.columns)))
+        return _highest(
+            pairs.unionByName(wide.where(F.col("a") < F.col("b")).select(pairs.columns))
+        )
 
     def triples(self, pairs: DataFrame) -> DataFrame:
         """Every qualifying triple once, as ``a``, ``b``, ``c`` and ``shared``, given ``pairs()``.
@@ -85,7 +87,9 @@ class Cooccurrence:
         return longer.select("a.item.a", "a.item.b", F.col("b.item.b").alias("c"), "shared")
 
     def _listed_pairs(self) -> DataFrame:
-        lists = self._narrow.groupBy("group").agg(F.sort_array(F.collect_list("a")).alias("members"))
+        lists = self._narrow.groupBy("group").agg(
+            F.sort_array(F.collect_list("a")).alias("members")
+        )
         firsts = lists.select("*", F.posexplode("members").alias("place", "a"))
         later = F.slice("members", F.col("place") + 2, self._wide_above)
         return firsts.select("group", "a", F.explode(later).alias("b"))
@@ -97,7 +101,9 @@ class Cooccurrence:
             for side in ("a", "b"):
                 pairs = skew_join(pairs, self._kinds(side), [side], "left")
             pairs = skew_join(pairs, self._kind_overlaps, ["kind_a", "kind_b"], "left")
-            pairs = pairs.select("a", "b", (F.col("shared") + F.zeroifnull("count")).alias("shared"))
+            pairs = pairs.select(
+                "a", "b", (F.col("shared") + F.zeroifnull("count")).alias("shared")
+            )
         return pairs.where(F.col("shared") >= self._min_shared)
 
     def _best_in_wide_groups(self, count: int, by_cosine: bool) -> DataFrame:

@@ -19,8 +19,8 @@ def skew_join(
 
     Spark broadcasts the lookup if its size is below the session's threshold. Beyond that, adaptive
     execution splits the hot partitions of ``facts`` over many tasks. It can do so only for a join
-    that has a shuffle of its own on both sides, which a plain join next to an aggregation on the same
-    keys does not. A null-safe comparison hashes the keys differently and so always gets one.
+    that has a shuffle of its own on both sides, which a plain join next to an aggregation on the
+    same keys does not. A null-safe comparison hashes the keys differently and so always gets one.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -37,8 +37,8 @@ def salted_join(
     """An inner join for keys that have many rows on both sides.
 
     Such a key makes far more output than its input size suggests, which adaptive execution cannot
-    see. Its left rows are hashed by ``spread_by`` into tiles of about ``tile_rows``, each tile meets
-    its own copy of the key's right rows, and the tiles go to different tasks.
+    see. Its left rows are hashed by ``spread_by`` into tiles of about ``tile_rows``, each tile
+    meets its own copy of the key's right rows, and the tiles go to different tasks.
     """
     tiles = left.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
     crowded = tiles.where(F.col("_tiles") > 1)

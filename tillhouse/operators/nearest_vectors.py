@@ -17,9 +17,9 @@ def nearest_vectors(
     """For each row of ``id`` and ``vector``, its ``rank``, ``other_id`` and exact ``similarity``.
 
     The vectors are sorted several times by the sides of random hyperplanes on which they lie, which
-    brings close ones together (Charikar, 2002). Each ordering is cut into equal chunks that are searched
-    separately. Chunks cannot grow with skew, and none is less than half full, so every row gets
-    ``count`` neighbours if there are that many.
+    brings close ones together (Charikar, 2002). Each ordering is cut into equal chunks that are
+    searched separately. Chunks cannot grow with skew, and none is less than half full, so every row
+    gets ``count`` neighbours if there are that many.
     """
     id_type = vectors.schema["id"].dataType.simpleString()
     bits = _CODE_BITS
@@ -33,16 +33,21 @@ def nearest_vectors(
         return pd.Series(list(sides @ (1 << np.arange(bits, dtype=np.int64))))
 
     def search(chunk: pd.DataFrame) -> pd.DataFrame:
-        ids, points = chunk["id"].to_numpy(), np.stack(chunk["vector"].to_numpy()).astype(np.float64)
+        ids = chunk["id"].to_numpy()
+        points = np.stack(chunk["vector"].to_numpy()).astype(np.float64)
         points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), np.finfo(float).tiny)
         cosines = np.clip(points @ points.T, -1, 1)
         np.fill_diagonal(cosines, -np.inf)
         kept = min(count, len(ids) - 1)
         rows = np.repeat(np.arange(len(ids)), kept)
         columns = np.argpartition(-cosines, kept, axis=1)[:, :kept].ravel()
-        return pd.DataFrame({"id": ids[rows], "other_id": ids[columns], "cosine": cosines[rows, columns]})
+        return pd.DataFrame(
+            {"id": ids[rows], "other_id": ids[columns], "cosine": cosines[rows, columns]}
+        )
 
-    coded = vectors.select("id", "vector", F.posexplode_outer(codes("vector")).alias("ordering", "code"))
+    coded = vectors.select(
+        "id", "vector", F.posexplode_outer(codes("vector")).alias("ordering", "code")
+    )
     placed = running_totals(coded, ["ordering"], ["code", "id"], {"place": F.lit(1)})
     chunks = F.ceil(F.col("place_total") / max(chunk_rows, 2 * count + 2))
     chunked = placed.withColumn("chunk", F.ceil(F.col("place") * chunks / F.col("place_total")))

@@ -22,8 +22,8 @@ def position_in_task() -> Column:
 def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each key, numbered from 1 in the column ``rank``.
 
-    Spark applies a literal limit on a row number before the shuffle as well as after it, so each map
-    task sends at most ``k`` rows of even the largest key.
+    Spark applies a literal limit on a row number before the shuffle as well as after it, so each
+    map task sends at most ``k`` rows of even the largest key.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
@@ -43,8 +43,8 @@ def running_totals(
     """Add each amount's sum up to and including the row, and as ``<name>_total`` its key's sum.
 
     The rows are cut into ranges of equal size. Each range is summed in its own task and shifted by
-    the sums of the ranges before it. The cut is written out, because range limits come from a sample
-    and would move if they were computed again.
+    the sums of the ranges before it. The cut is written out, because range limits come from a
+    sample and would move if they were computed again.
     """
     piece = F.struct(*keys, F.spark_partition_id().alias("_range"))
     pieces = materialize(rows.repartitionByRange(*keys, *order).withColumn("_piece", piece))
@@ -78,8 +78,8 @@ def with_previous(
     """Add ``previous``: the ``order`` columns of the key's ``depth`` preceding rows, nearest first.
 
     The array holds null where the key has no such row. ``order`` must be unique within a key, and
-    ``bucket`` must never fall as it rises. Rows find their predecessors inside their own bucket; only
-    the few at the ends of each bucket meet in a second window that spans the whole key.
+    ``bucket`` must never fall as it rises. Rows find their predecessors inside their own bucket;
+    only the few at the ends of each bucket meet in a second window that spans the whole key.
     """
     entry = F.struct(*order)
     inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)

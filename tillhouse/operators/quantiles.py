@@ -35,7 +35,9 @@ def distribution_distance(
 ) -> DataFrame:
     """Per key, the count and mean of both sides and their exact Kolmogorov-Smirnov distance."""
     is_new = F.col("_is_new")
-    both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
+    both = old.withColumn("_is_new", F.lit(False)).unionByName(
+        new.withColumn("_is_new", F.lit(True))
+    )
     counts = with_values(both, value).groupBy(*keys, value).agg(
         F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new")
     )

@@ -16,9 +16,9 @@ DEFAULT_SEED = 42
 def sample_rows(rows: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw exactly ``size`` rows, or all if there are fewer, uniformly and without replacement.
 
-    Every copy of a row gets a ticket, hashed from the seed, the row's content and the copy's number,
-    and the lowest tickets win. The sample therefore does not depend on how the rows are ordered or
-    split. Only fingerprints are shuffled; a second scan fetches the winners.
+    Every copy of a row gets a ticket, hashed from the seed, the row's content and the copy's
+    number, and the lowest tickets win. The sample therefore does not depend on how the rows are
+    ordered or split. Only fingerprints are shuffled; a second scan fetches the winners.
     """
     total = rows.count()
     if total <= size:

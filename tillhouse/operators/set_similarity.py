@@ -1,8 +1,8 @@
 """Exact nearest neighbours by Jaccard similarity, without comparing all pairs.
 
 Candidates come from prefix filtering on pairs of tokens (Wang, Li and Feng, "Can we beat the prefix
-filtering?", 2012): with tokens ordered from rare to common, two sets that are similar enough share two
-tokens near their starts. Nothing is missed, and common tokens alone never make a candidate.
+filtering?", 2012): with tokens ordered from rare to common, two sets that are similar enough share
+two tokens near their starts. Nothing is missed, and common tokens alone never make a candidate.
 """
 
 import math
@@ -53,7 +53,9 @@ def most_similar_sets(
         full = best.where(F.col("rank") > count).select("kind", "rank")
         settled.append(best.join(full, "kind", "left_semi"))
         still_open = F.col("open") & F.col("rank").isNull()
-        kinds = materialize(kinds.join(full, "kind", "left").withColumn("open", still_open).drop("rank"))
+        kinds = materialize(
+            kinds.join(full, "kind", "left").withColumn("open", still_open).drop("rank")
+        )
 
     best = union_all([*settled, best_matches(threshold)]).drop("rank")
     offers = skew_join(members.select("id", "kind"), best, ["kind"])
@@ -68,7 +70,9 @@ def _with_shared_tokens(sets: DataFrame) -> DataFrame:
     copies, even ones that differ in a serial number, is thus compared only once.
     """
     hashed = F.transform("tokens", lambda token: F.xxhash64(token))
-    tokens = sets.select("id", "block", F.size("tokens").alias("size"), F.explode(hashed).alias("token"))
+    tokens = sets.select(
+        "id", "block", F.size("tokens").alias("size"), F.explode(hashed).alias("token")
+    )
     shared = tokens.groupBy("block", "token").count().where(F.col("count") > 1)
     in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     by_set = skew_join(tokens, shared, ["block", "token"]).groupBy("id", "block", "size")
@@ -95,7 +99,10 @@ def _matching_kinds(kinds: DataFrame, threshold: float) -> DataFrame:
     large = _signatures(kinds, "large", threshold, least <= most, (least < fewest) | (size > most))
 
     # A pair is needed if either side is open. While all are, the second join is optimized away.
-    sides = [(large.where("large_open"), small), (large.where("NOT large_open"), small.where("small_open"))]
+    sides = [
+        (large.where("large_open"), small),
+        (large.where("NOT large_open"), small.where("small_open")),
+    ]
     candidates = union_all(salted_join(*both, ["signature"], F.col("large_kind")) for both in sides)
 
     sizes = F.col("small_size") + F.col("large_size")
@@ -106,11 +113,14 @@ def _matching_kinds(kinds: DataFrame, threshold: float) -> DataFrame:
         "similarity", F.col("overlap") / (sizes - F.col("overlap"))
     )
     views = [
-        record(kind=F.col(f"{own}_kind"), open=F.col(f"{own}_open"), other_kind=F.col(f"{other}_kind"))
+        record(
+            kind=F.col(f"{own}_kind"), open=F.col(f"{own}_open"), other_kind=F.col(f"{other}_kind")
+        )
         for own, other in (("small", "large"), ("large", "small"))
     ]
     matches = measured.where(F.col("similarity") >= threshold)
-    return matches.select(F.inline(F.array(*views)), "similarity").where("open").drop("open").distinct()
+    from_both_sides = matches.select(F.inline(F.array(*views)), "similarity")
+    return from_both_sides.where("open").drop("open").distinct()
 
 
 def _signatures(
@@ -130,5 +140,8 @@ def _signatures(
     )
     return signed.select(
         F.xxhash64("block", "partner", token).alias("signature"),
-        *(F.col(name).alias(f"{side}_{name}") for name in ("kind", "open", "size", "tokens", "reach")),
+        *(
+            F.col(name).alias(f"{side}_{name}")
+            for name in ("kind", "open", "size", "tokens", "reach")
+        ),
     )

@@ -1,7 +1,7 @@
 """Questions about what happened around a point in time, answered without range joins.
 
-Each operator cuts time into slots, so that even the busiest key is spread over many tasks and no two
-of its rows are ever compared pair by pair.
+Each operator cuts time into slots, so that even the busiest key is spread over many tasks and no
+two of its rows are ever compared pair by pair.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,8 +24,8 @@ _MOST_RANGES = 16
 def with_session_start(rows: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
     """Add ``session_start``, where a session ends when its key is silent for more than ``gap``.
 
-    Rows within one slot as wide as the gap always share a session. The window over a key thus sees one
-    row per slot, a number that the calendar bounds however many rows the key has.
+    Rows within one slot as wide as the gap always share a session. The window over a key thus sees
+    one row per slot, a number that the calendar bounds however many rows the key has.
     """
     slotted = rows.withColumn("_slot", time_slot(time, gap))
     slots = slotted.groupBy(key, "_slot").agg(F.min(time).alias("first"), F.max(time).alias("last"))
@@ -46,8 +46,8 @@ def with_followers(
 ) -> DataFrame:
     """Add for each kind whether such an event of the same key comes 0 to ``within`` later.
 
-    With slots as wide as ``within``, only two events can decide that: the last one in the anchor's own
-    slot and the first one in the next.
+    With slots as wide as ``within``, only two events can decide that: the last one in the anchor's
+    own slot and the first one in the next.
     """
     seen_from = events.withColumn("_ahead", F.explode(F.lit([0, 1])))
     own_slot = F.col("_ahead") == 0
@@ -98,7 +98,8 @@ def summarize_preceding(
         measures = {"count": F.count, "first": F.min, "last": F.max}
         return record(**{name: measure("_event").over(frame) for name, measure in measures.items()})
 
-    reading = F.when(F.col("_probe.earliest"), totals(F.desc("_at"))).otherwise(totals(F.asc("_at")))
+    backwards, forwards = totals(F.desc("_at")), totals(F.asc("_at"))
+    reading = F.when(F.col("_probe.earliest"), backwards).otherwise(forwards)
     read = probes.unionByName(marks, allowMissingColumns=True).withColumn("_read", reading)
     return with_values(read, "_probe").groupBy(*keys, F.col("_probe.time").alias(time)).agg(
         F.sum("_read.count").alias("count"),

@@ -16,7 +16,8 @@ def count_active_users(events: DataFrame) -> DataFrame:
     """Exact daily, 7-day and 28-day active users, and new users, for each UTC day with events.
 
     On any day a user is represented by their most recent active day. An active day therefore stands
-    for the days up to the user's next one, and only counts of such spans need to be spread over days.
+    for the days up to the user's next one, and only counts of such spans need to be spread over
+    days.
     """
     day = utc_date("event_time").alias("day")
     active = with_values(events, "user_id", "event_time").select("user_id", day).distinct()

@@ -1 +1 @@
-"""The product catalog: loading its exports, merging them, checking them and building gold tables."""
+"""The product catalog: loading, merging and checking its exports, and its gold tables."""

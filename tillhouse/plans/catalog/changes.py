@@ -24,8 +24,8 @@ def upsert_catalog(
     """Merge a table of export records into the catalog by product id, and return the catalog.
 
     A product's last sound record replaces all its stored rows. Products that the export lacks stay.
-    The merged catalog replaces the old one in one step, so an interrupted merge is simply run again.
-    ``initial`` fills a catalog that does not exist yet.
+    The merged catalog replaces the old one in one step, so an interrupted merge is simply run
+    again. ``initial`` fills a catalog that does not exist yet.
     """
     table = BatchTable(records.sparkSession, catalog, PRODUCTS)
     if initial is not None and not table.exists():
@@ -36,7 +36,9 @@ def upsert_catalog(
         overwrite_table(parsed.where(F.col("problem").isNotNull()), rejects)
         by_product = parsed.where(F.col("problem").isNull()).groupBy("asin")
         newest = F.max_by(F.struct(*PRODUCTS.names), "record_no").alias("row")
-        winners = by_product.agg(newest).select("asin", F.col("row").dropFields("asin").alias("row"))
+        winners = by_product.agg(newest).select(
+            "asin", F.col("row").dropFields("asin").alias("row")
+        )
 
         def merge(stored: DataFrame) -> DataFrame:
             untouched = skew_join(stored, winners.select("asin"), ["asin"], "left_anti")
@@ -71,7 +73,9 @@ def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def measure_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     """How far the finite values of each numeric column moved between two catalogs, from 0 to 1."""
     numbers = {name: finite(name) for name in DRIFT_COLUMNS}
-    drift = distribution_distance(cells(old, numbers), cells(new, numbers), ["column_name"], "value")
+    drift = distribution_distance(
+        cells(old, numbers), cells(new, numbers), ["column_name"], "value"
+    )
     names = F.explode(F.lit(list(DRIFT_COLUMNS))).alias("column_name")
     every_column = old.sparkSession.range(1, numPartitions=1).select(names)
     return every_column.join(drift, "column_name", "left").fillna(0, ["old_count", "new_count"])
@@ -87,7 +91,9 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products in which the newest export differs from the stored catalog."""
-    return list_changes(load_table(spark, data_dir, "products"), parse_product_records(spark, data_dir))
+    return list_changes(
+        load_table(spark, data_dir, "products"), parse_product_records(spark, data_dir)
+    )
 
 
 def catalog_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,15 @@ from tillhouse.sources.batch_table import BatchTable
 
 
 def compact_events(
-    spark: SparkSession, silver: str, time_column: str = "event_time", rows_per_file: int = 5_000_000
+    spark: SparkSession,
+    silver: str,
+    time_column: str = "event_time",
+    rows_per_file: int = 5_000_000,
 ) -> DataFrame:
     """Compact the batch table at ``silver`` by UTC day, and summarize each day as read back.
 
-    The new files replace the old only after every day's row count has been verified. Until then, and
-    after an interruption, readers see the old files. A stream may keep appending meanwhile.
+    The new files replace the old only after every day's row count has been verified. Until then,
+    and after an interruption, readers see the old files. A stream may keep appending meanwhile.
     """
     day = utc_date(time_column).alias("event_date")
 

@@ -15,7 +15,9 @@ def enrich_events(
 ) -> DataFrame:
     """Write exactly one row per event, with price, category and whether its user is registered."""
     # Names are attached on the product side, so that the events pass through two joins, not three.
-    catalog = skew_join(product_facts(products), category_names(categories), ["category_id"], "left")
+    catalog = skew_join(
+        product_facts(products), category_names(categories), ["category_id"], "left"
+    )
     catalog = materialize(catalog.withColumn("known_product", F.lit(True)))
     accounts = users.select(F.col("id").cast("string"), F.lit(True)).toDF("user_id", "registered")
 

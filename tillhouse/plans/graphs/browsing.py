@@ -49,7 +49,9 @@ def score_products(events: DataFrame, iterations: int = 20) -> DataFrame:
 
 def group_browsed_products(events: DataFrame) -> DataFrame:
     """Communities of products that shoppers move between more often than chance would have it."""
-    return find_communities(count_moves(events)).toDF("product_id", "community_id", "community_size")
+    return find_communities(count_moves(events)).toDF(
+        "product_id", "community_id", "community_size"
+    )
 
 
 def viewed_next(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,13 @@ from tillhouse.sources.tables import load_table
 def group_variants(products: DataFrame, max_sharers: int = 20) -> DataFrame:
     """Group the listings that a chain of shared titles or images connects.
 
-    A title or image that more than ``max_sharers`` listings have is a placeholder and links nothing.
+    A title or image that more than ``max_sharers`` listings have is a placeholder and links
+    nothing.
     """
     # Fingerprints keep long titles out of the shuffle, and a title apart from an equal image link.
     values = [
-        F.when(~is_empty(name), fingerprint(F.lit(name), F.col(name))) for name in ("title", "imgurl")
+        F.when(~is_empty(name), fingerprint(F.lit(name), F.col(name)))
+        for name in ("title", "imgurl")
     ]
     links = with_values(products, "asin").select("asin", F.explode(F.array(*values)))
     groups = linked_groups(links.toDF("member", "link"), max_sharers)

@@ -1 +1 @@
-"""Models of products, users and demand. Each is saved with its scores, and predicts from storage."""
+"""Models of products, users and demand. Each is judged on data that it has not seen."""

@@ -36,7 +36,8 @@ def predict_best_sellers(products: DataFrame, model_dir: str) -> DataFrame:
     by_product = with_values(products, "asin", "isbestseller").groupBy("asin")
     examples = materialize(
         by_product.agg(
-            F.bool_or("isbestseller").alias("label"), training.feature_vector(inputs).alias("features")
+            F.bool_or("isbestseller").alias("label"),
+            training.feature_vector(inputs).alias("features"),
         )
     )
     known = examples.where(~training.is_held_out())
@@ -52,4 +53,6 @@ def predict_best_sellers(products: DataFrame, model_dir: str) -> DataFrame:
 
 def best_seller_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out products of the stored catalog, with their chance of being best sellers."""
-    return predict_best_sellers(load_table(spark, data_dir, "products"), scratch_folder(spark, "model"))
+    return predict_best_sellers(
+        load_table(spark, data_dir, "products"), scratch_folder(spark, "model")
+    )

@@ -27,16 +27,20 @@ _DAYS = 7
 def forecast_demand(
     events: DataFrame, products: DataFrame, output: str, cutoff: datetime, weeks: int = 7
 ) -> DataFrame:
-    """Write a forecast for the seven UTC days from that of ``cutoff``, next to the actual purchases.
+    """Write a forecast for the seven UTC days from that of ``cutoff``, with the actual purchases.
 
-    A category's forecast is its weekly level over the past ``weeks``, recent ones counting more, split
-    by a weekday pattern. Small categories borrow that pattern from the whole shop.
+    A category's forecast is its weekly level over the past ``weeks``, recent ones counting more,
+    split by a weekday pattern. Small categories borrow that pattern from the whole shop.
     """
     start = in_utc(cutoff).replace(hour=0, minute=0, second=0, microsecond=0)
     period = during("event_time", start - weeks * WEEK, start + WEEK)
-    purchases = with_product_facts(distinct_events(events.where(is_type(PURCHASE) & period)), products)
+    purchases = with_product_facts(
+        distinct_events(events.where(is_type(PURCHASE) & period)), products
+    )
     days_ahead = F.datediff(utc_date("event_time"), F.lit(start.date())).alias("day")
-    daily = materialize(with_values(purchases, "category_id").groupBy("category_id", days_ahead).count())
+    daily = materialize(
+        with_values(purchases, "category_id").groupBy("category_id", days_ahead).count()
+    )
 
     day = F.col("day")
     weighted = F.when(day < 0, F.col("count") * F.pow(WEEKLY_DECAY, F.floor((-day - 1) / _DAYS)))
@@ -56,7 +60,9 @@ def forecast_demand(
         )
         for ahead, (own, shared) in enumerate(zip(by_weekday, shop_pattern))
     ]
-    categories = daily.groupBy("category_id").agg(total.alias("total"), F.array(*forecasts).alias("days"))
+    categories = daily.groupBy("category_id").agg(
+        total.alias("total"), F.array(*forecasts).alias("days")
+    )
     trained = with_values(categories, "total")
     return overwrite_table(trained.select("category_id", F.inline("days")), output)
 

@@ -29,14 +29,16 @@ _RESULT = "asin string, price double, predicted_price double"
 
 
 def predict_prices(products: DataFrame, model_dir: str) -> DataFrame:
-    """Fit and save a ridge regression of log price, and price the held-out and unpriced products."""
+    """Fit and save a ridge regression of log price; apply it to held-out and unpriced products."""
     category = F.concat_ws(":", F.lit("category"), F.min("category_id"), F.lit(""))
     terms = F.concat(
         words(F.coalesce(F.min("title"), F.lit(""))),
         F.array_repeat(category, PARAMETERS["category_weight"]),
     )
     by_product = with_values(products, "asin").groupBy("asin")
-    described = materialize(by_product.agg(F.min(positive("price")).alias("price"), terms.alias("terms")))
+    described = materialize(
+        by_product.agg(F.min(positive("price")).alias("price"), terms.alias("terms"))
+    )
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=PARAMETERS["inputs"])
     # Dropping the description of every single input keeps it out of each query plan and task.
     examples = hashing.transform(described).withMetadata("features", {})
@@ -54,12 +56,18 @@ def predict_prices(products: DataFrame, model_dir: str) -> DataFrame:
     )
     regression.fit(known).write().overwrite().save(f"{model_dir}/model")
 
-    predicted = LinearRegressionModel.load(f"{model_dir}/model").transform(examples.where(~is_known))
+    predicted = LinearRegressionModel.load(f"{model_dir}/model").transform(
+        examples.where(~is_known)
+    )
     log_price = F.greatest(F.least("prediction", F.lit(_LOG_PRICE_LIMIT)), F.lit(-_LOG_PRICE_LIMIT))
-    priced = materialize(predicted.select("asin", "price", F.exp(log_price).alias("predicted_price")))
+    priced = materialize(
+        predicted.select("asin", "price", F.exp(log_price).alias("predicted_price"))
+    )
 
     error = F.log("predicted_price") - F.log("price")
-    scores = priced.agg(F.count(error).alias("rows"), F.sqrt(F.avg(error * error)).alias("log_rmse"))
+    scores = priced.agg(
+        F.count(error).alias("rows"), F.sqrt(F.avg(error * error)).alias("log_rmse")
+    )
     write_card(products.sparkSession, model_dir, PARAMETERS, scores.first().asDict())
     return priced
 

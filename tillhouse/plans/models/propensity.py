@@ -23,7 +23,7 @@ _RESULT = "user_id string, label boolean, probability double"
 
 
 def predict_purchases(events: DataFrame, model_dir: str, cutoff: datetime) -> DataFrame:
-    """Each recently active user's probability of buying in the week from ``cutoff``, and the outcome.
+    """Each recently active user's chance of buying in the week from ``cutoff``, and the outcome.
 
     The model learns from the same question asked a week earlier, whose answers are all known by the
     cutoff. Nothing from the cutoff onward reaches it.
@@ -46,7 +46,7 @@ def predict_purchases(events: DataFrame, model_dir: str, cutoff: datetime) -> Da
 
 
 def _examples(daily: DataFrame, first_day: int) -> DataFrame:
-    """The users active shortly before ``first_day``, with their features and their next week's label."""
+    """The users active shortly before ``first_day``, with features and next week's label."""
     age = F.col("age")
     aged = daily.withColumn("age", first_day - F.col("day"))
     examples = aged.groupBy("user_id").agg(
@@ -71,6 +71,6 @@ def _inputs() -> dict[str, Column]:
 
 
 def purchase_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users active in the four weeks before the standard cutoff, with their chance of buying."""
+    """The users active shortly before the standard cutoff, with their chance of buying."""
     events = load_table(spark, data_dir, "user_events")
     return predict_purchases(events, scratch_folder(spark, "model"), CUTOFF)

@@ -1,8 +1,8 @@
 """Which category a title belongs to, for the products that the category join would drop.
 
-Every word votes for the categories in which it is more common than elsewhere, as strongly as it points
-to them. The model is a table of these votes, so it grows with the vocabulary on the cluster and is
-applied by a join.
+Every word votes for the categories in which it is more common than elsewhere, as strongly as it
+points to them. The model is a table of these votes, so it grows with the vocabulary on the cluster
+and is applied by a join.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,7 +36,9 @@ def learn_votes(titles: DataFrame, model_dir: str) -> None:
     # After the count a word has one row per category, however many titles use it.
     titles_with_word = F.sum("count").over(Window.partitionBy("word"))
     share = F.col("count") / (titles_with_word + PARAMETERS["smoothing"])
-    votes = counts.select("word", "category_id", (share * F.log(share / F.col("prior"))).alias("vote"))
+    votes = counts.select(
+        "word", "category_id", (share * F.log(share / F.col("prior"))).alias("vote")
+    )
     order = [F.desc("vote"), "category_id"]
     kept = top_k(votes.where(F.col("vote") > 0), ["word"], order, PARAMETERS["votes_per_word"])
     overwrite_table(kept.drop("rank"), f"{model_dir}/votes")
@@ -62,7 +64,7 @@ def with_predicted_category(titles: DataFrame, model_dir: str) -> DataFrame:
 
 
 def suggest_categories(products: DataFrame, categories: DataFrame, model_dir: str) -> DataFrame:
-    """Train and save the model, and predict for held-out products and those of no known category."""
+    """Train and save the model, and predict for the held-out and the uncategorized products."""
     known_ids = categories.select(F.col("id").alias("category_id"), "id").distinct()
     checked = skew_join(with_values(products, "asin"), known_ids, ["category_id"], "left")
     listings = checked.groupBy("asin").agg(
@@ -74,7 +76,9 @@ def suggest_categories(products: DataFrame, categories: DataFrame, model_dir: st
     if titles.where(is_known).isEmpty():
         return without_model(titles, _RESULT, "categorized titles")
     learn_votes(titles.where(is_known), model_dir)
-    suggested = materialize(with_predicted_category(titles.where(~is_known), model_dir).drop("title"))
+    suggested = materialize(
+        with_predicted_category(titles.where(~is_known), model_dir).drop("title")
+    )
 
     is_right = (F.col("predicted_category_id") == F.col("category_id")).cast("int")
     scores = suggested.agg(F.count(is_right).alias("rows"), F.avg(is_right).alias("accuracy"))

@@ -31,7 +31,7 @@ def feature_vector(inputs: Mapping[str, Column]) -> Column:
 
 
 def without_model(wanted: DataFrame, result: str, lacking: str) -> DataFrame:
-    """The outcome when nothing can be trained: no rows if none are ``wanted``, else a clear error."""
+    """When nothing can be trained: no rows if none are ``wanted``, otherwise a clear error."""
     if not wanted.isEmpty():
         raise ValueError(f"there are no {lacking} to train on")
     return no_rows(wanted.sparkSession, result)
@@ -61,4 +61,6 @@ def classifier_scores(scored: DataFrame) -> dict[str, float | None]:
     ).first()
     has_both_labels = scores["true_share"] not in (None, 0.0, 1.0)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    return {**scores.asDict(), "roc_area": evaluator.evaluate(labelled) if has_both_labels else None}
+    return {
+        **scores.asDict(), "roc_area": evaluator.evaluate(labelled) if has_both_labels else None
+    }

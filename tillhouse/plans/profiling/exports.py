@@ -1,6 +1,6 @@
 """A first look at the catalog's CSV exports, before anything is built from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import profile
@@ -21,7 +21,7 @@ _LINK_HINT = "cat"
 
 
 def profile_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile ``products.csv`` and ``categories.csv`` in a folder, writing the results beside them."""
+    """Profile ``products.csv`` and ``categories.csv`` in a folder, and write the results there."""
     return profile_exports(spark, f"{folder}/products.csv", f"{folder}/categories.csv", folder)
 
 
@@ -30,9 +30,9 @@ def profile_exports(
 ) -> DataFrame:
     """Profile both exports and return the report with one row per column.
 
-    ``<output>/reports`` gets the tables columns, sizes, first_rows, links, top_values and scorecard,
-    and ``<output>/sample`` a development sample. The CSV is parsed once; every report then reads only
-    the columns it needs from a columnar copy.
+    ``<output>/reports`` gets the tables columns, sizes, first_rows, links, top_values and
+    scorecard, and ``<output>/sample`` a development sample. The CSV is parsed once; every report
+    then reads only the columns it needs from a columnar copy.
     """
     place = F.struct(F.input_file_name(), F.monotonically_increasing_id())
     parsed = {
@@ -83,11 +83,14 @@ def _measure_table(rows: DataFrame) -> DataFrame:
 
 
 def _first_fields(tables: dict[str, DataFrame], order_by: str) -> DataFrame:
+    def fields(name: str) -> Column:
+        return F.array(*(F.col(field).cast("string") for field in _SCHEMAS[name].names))
+
     return union_all(
         first_rows(rows, _ROWS_SHOWN[name], [order_by]).select(
             F.lit(name).alias("table_name"),
             "position",
-            F.array(*(F.col(field).cast("string") for field in _SCHEMAS[name].names)).alias("fields"),
+            fields(name).alias("fields"),
         )
         for name, rows in tables.items()
     )
@@ -95,7 +98,9 @@ def _first_fields(tables: dict[str, DataFrame], order_by: str) -> DataFrame:
 
 def _describe_columns(tables: dict[str, DataFrame]) -> DataFrame:
     keys = ["table_name", "column_name"]
-    distinct = per_table(tables, lambda rows: profile.count_distinct_values(rows, len(rows.columns)))
+    distinct = per_table(
+        tables, lambda rows: profile.count_distinct_values(rows, len(rows.columns))
+    )
     return (
         per_table(tables, profile.measure_columns)
         .select(*keys, "data_type", "row_count", "missing_count")

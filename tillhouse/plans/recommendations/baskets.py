@@ -1,4 +1,4 @@
-"""What is bought together. A basket is the distinct products that one user bought on one UTC day."""
+"""What is bought together. A basket is the set of products one user bought on one UTC day."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -24,7 +24,7 @@ LIST_LENGTHS = (1, 5, 10)
 def ranking_metrics(
     recommended: DataFrame, relevant: DataFrame, lengths: Sequence[int] = LIST_LENGTHS
 ) -> DataFrame:
-    """Precision, recall, hit rate and NDCG of the first ``k`` places, for each ``k`` in ``lengths``.
+    """Precision, recall, hit rate and NDCG of the first ``k`` places, for ``k`` in ``lengths``.
 
     ``relevant`` holds the distinct pairs of user and product that count as hits. The metrics are
     averaged over its users, whether or not they got recommendations.
@@ -52,13 +52,15 @@ def ranking_metrics(
 
 
 def evaluate_popularity(events: DataFrame, cutoff: datetime) -> DataFrame:
-    """How well the most bought products before ``cutoff`` predict new purchases in the next week."""
+    """How well the most bought products before ``cutoff`` predict the next week's purchases."""
     purchases = product_actions(events, PURCHASE).where(before("event_time", in_utc(cutoff) + WEEK))
     known = before(F.min("event_time"), cutoff).alias("known")
     pairs = materialize(purchases.groupBy(*USER_AND_PRODUCT).agg(known))
     training, relevant = pairs.where("known"), pairs.where(~F.col("known"))
 
-    ranking = numbered(training.groupBy("product_id").count(), [F.desc("count"), "product_id"], "place")
+    ranking = numbered(
+        training.groupBy("product_id").count(), [F.desc("count"), "product_id"], "place"
+    )
     audience = relevant.select("user_id").distinct()
     return ranking_metrics(first_unseen(audience, ranking, training, max(LIST_LENGTHS)), relevant)
 

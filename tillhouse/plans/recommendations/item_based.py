@@ -15,7 +15,7 @@ from tillhouse.sources.tables import load_table, overwrite_table
 def recommend_by_purchases(
     events: DataFrame, neighbour_table: str, output: str, neighbours: int = 20, count: int = 10
 ) -> DataFrame:
-    """Write each product's nearest neighbours by the cosine of their buyers, then each buyer's list.
+    """Write each product's neighbours by the cosine of their buyers, then each buyer's list.
 
     A product's score for a user sums its similarity to those of their purchases that have it as a
     neighbour.
@@ -23,7 +23,9 @@ def recommend_by_purchases(
     named = events.where(is_type(PURCHASE) & (F.col("user_id") != "") & (F.col("product_id") != ""))
     bought = materialize(named.select(*USER_AND_PRODUCT).distinct())
 
-    partners = Cooccurrence(bought.toDF("group", "item")).strongest_partners(neighbours, by_cosine=True)
+    partners = Cooccurrence(bought.toDF("group", "item")).strongest_partners(
+        neighbours, by_cosine=True
+    )
     nearest = partners.select("a.item", "rank", "b.item", "cosine")
     nearest = overwrite_table(
         nearest.toDF("product_id", "rank", "neighbour_id", "similarity"), neighbour_table

@@ -1,4 +1,4 @@
-"""Training the taste model, serving its recommendations, and replacing it when a better one comes."""
+"""Training the taste model, serving its recommendations, and replacing it by a better one."""
 
 import logging
 from datetime import datetime
@@ -27,7 +27,9 @@ _VERSIONS = (
 )
 
 
-def recommend_by_taste(events: DataFrame, model_dir: str, output: str, cutoff: datetime) -> DataFrame:
+def recommend_by_taste(
+    events: DataFrame, model_dir: str, output: str, cutoff: datetime
+) -> DataFrame:
     """Train on what came before ``cutoff``, and write ten new products for each of those users.
 
     The recommendations come from the model as saved. Its card gets their scores on the next week.
@@ -35,7 +37,9 @@ def recommend_by_taste(events: DataFrame, model_dir: str, output: str, cutoff: d
     spark = events.sparkSession
     history, held_out = _split(events, cutoff)
     TasteModel.fit(history).save(model_dir)
-    served = overwrite_table(TasteModel.load(spark, model_dir).recommend(history, LIST_LENGTH), output)
+    served = overwrite_table(
+        TasteModel.load(spark, model_dir).recommend(history, LIST_LENGTH), output
+    )
     write_card(spark, model_dir, {**PARAMETERS, "cutoff": cutoff}, _scores(served, held_out))
     return served
 
@@ -44,8 +48,8 @@ def retrain_recommender(events: DataFrame, registry: str, as_of: datetime) -> Da
     """Train a new version, serve it if it beats the one being served, and list all versions.
 
     The week before ``as_of`` is held out, and both models are scored on it for the same users. One
-    commit records the version and decides which one is served. Running again for an ``as_of`` that is
-    not later than the last changes nothing.
+    commit records the version and decides which one is served. Running again for an ``as_of`` that
+    is not later than the last changes nothing.
     """
     spark = events.sparkSession
     versions = BatchTable(spark, f"{registry}/versions", _VERSIONS)
@@ -91,7 +95,7 @@ def serving_version(spark: SparkSession, registry: str) -> int | None:
 
 
 def serve_recommendations(events: DataFrame, registry: str, output: str) -> DataFrame:
-    """Write ten new products for every user of ``events``, by the version that the registry serves."""
+    """Write ten new products for every user of ``events``, by the registry's serving version."""
     spark = events.sparkSession
     version = serving_version(spark, registry)
     if version is None:

@@ -20,7 +20,8 @@ def learn_vectors(
     """``product_id``, its number of ``users`` and its ``vector``, by implicit-feedback ALS.
 
     ALS solves each user and each product in a single task. One with more than ``shard_rows``
-    interactions is therefore trained as several, and a product takes the vector of one of its shards.
+    interactions is therefore trained as several, and a product takes the vector of one of its
+    shards.
     """
     interactions = with_values(events, *USER_AND_PRODUCT).where(is_type(*FUNNEL_STEPS.values()))
     pairs = materialize(interactions.select(*USER_AND_PRODUCT).distinct())

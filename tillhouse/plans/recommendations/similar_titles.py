@@ -11,12 +11,16 @@ from tillhouse.sources.tables import load_table
 
 
 def match_titles(products: DataFrame, count: int = 5, threshold: float = 0.5) -> DataFrame:
-    """For each product, those of its category whose titles share the largest part of their words."""
+    """For each product, those of its category whose titles have the most similar words."""
     listings = with_values(products, "asin").groupBy("asin").agg(
         F.min("category_id").alias("category_id"), words(F.min("title")).alias("words")
     )
-    titles = with_values(materialize(listings), "category_id", "words").toDF("id", "block", "tokens")
-    return most_similar_sets(titles, count, threshold).toDF("asin", "rank", "similar_asin", "similarity")
+    titles = with_values(materialize(listings), "category_id", "words").toDF(
+        "id", "block", "tokens"
+    )
+    return most_similar_sets(titles, count, threshold).toDF(
+        "asin", "rank", "similar_asin", "similarity"
+    )
 
 
 def similar_title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

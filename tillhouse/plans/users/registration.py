@@ -85,7 +85,7 @@ class Registry:
 
 
 def register_users(requests: DataFrame, broker: Broker, user_table: str, ledger: str) -> DataFrame:
-    """Register the requests and return their decisions. A replay returns the same and adds nothing."""
+    """Register the requests and return their decisions. A replay adds no user and no notice."""
     registry = Registry(broker, user_table, ledger)
     registry.register(requests)
     asked = requests.select("request_seq")

@@ -17,8 +17,8 @@ REQUIRED_FIELDS = ("name", "email")
 def validate_requests(requests: DataFrame) -> DataFrame:
     """``request_seq``, ``name``, ``email`` and ``errors`` of each request.
 
-    ``errors`` lists a field and an error for everything that is wrong. Name and email are null unless
-    that list is empty.
+    ``errors`` lists a field and an error for everything that is wrong. Name and email are null
+    unless that list is empty.
     """
     bodies = requests.select("request_seq", computed_once(json_value("request_body")).alias("body"))
     members = {name: F.try_variant_get("body", f"$.{name}", "variant") for name in REQUIRED_FIELDS}

@@ -40,6 +40,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that their jobs share the cluster, and list the results."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
         ]
         return [future.result() for future in running]

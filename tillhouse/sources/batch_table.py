@@ -1,8 +1,8 @@
 """Parquet tables that change by whole batches, for jobs that must survive being interrupted.
 
 Each write goes to a new subfolder and counts only once a marker of the same name exists in
-``_commits``. Nothing is overwritten or removed, so readers always see a complete state. Folders that
-a rewrite has superseded are left to the storage's retention policy.
+``_commits``. Nothing is overwritten or removed, so readers always see a complete state. Folders
+that a rewrite has superseded are left to the storage's retention policy.
 """
 
 from collections.abc import Callable, Sequence

@@ -135,7 +135,7 @@ def _unless_marked(field: StructField, markers: Collection[str]) -> Column:
 
 
 def _diagnose(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Name what is wrong with the records that the typed parse flagged, by rereading them as text."""
+    """Reread as text the records that the typed parse flagged, to name their problem."""
     texts = F.col("_texts")
     unparsed = [texts[name].isNotNull() & named(name).isNull() for name in schema.names]
     problem = first_that_applies(

@@ -44,7 +44,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that endless jobs do not pile them up."""
+    """Remove the scratch folders made inside the block, which endless jobs would pile up."""
     made: list[str] = []
     token = _short_lived.set(made)
     try:

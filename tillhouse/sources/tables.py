@@ -42,7 +42,7 @@ def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def read_table(
     spark: SparkSession, path: str, schema: StructType | None = None, table_format: str = "parquet"
 ) -> DataFrame:
-    """Read a plain table or a ``BatchTable``. With a schema, a table without files reads as empty."""
+    """Read a plain table or a ``BatchTable``. Given a schema, one without files reads as empty."""
     batches = BatchTable(spark, path, schema)
     if batches.exists():
         return batches.read()
@@ -88,8 +88,8 @@ class InsertOnlyTable(Protocol):
 class FileTable:
     """An ``InsertOnlyTable`` in the lake, for one writer at a time.
 
-    An interrupted insert may leave part of its rows behind; repeating it adds exactly the rest.
-    If one of the keys is a time, naming it as ``time_key`` spares an insert the files of other days.
+    An interrupted insert may leave part of its rows behind; repeating it adds exactly the rest. If
+    one of the keys is a time, naming it as ``time_key`` spares an insert the files of other days.
     """
 
     spark: SparkSession

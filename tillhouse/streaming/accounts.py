@@ -40,7 +40,7 @@ def register_continuously(
 def consume_notices(
     broker: Broker, output: str, checkpoint: str, follow: bool = False
 ) -> StreamingQuery:
-    """Store each message of the notice topic as text. Unreadable ones are logged and kept as null."""
+    """Store each message of the notice topic as text; log unreadable ones and keep them as null."""
     consumed = BatchTable(broker.spark, output, CONSUMED)
 
     def store(batch: DataFrame, batch_id: int) -> None:

@@ -13,7 +13,9 @@ from tillhouse.sources.tables import load_table
 from tillhouse.streaming.running import for_each_batch, replay_rows
 
 _KEYS = ["ip_address", "minute_start"]
-_TALLIES = "ip_address string, minute_start timestamp, user_id string, product_id string, count bigint"
+_TALLIES = (
+    "ip_address string, minute_start timestamp, user_id string, product_id string, count bigint"
+)
 _ALERTS = "ip_address string, minute_start timestamp, events bigint, users bigint, products bigint"
 
 
@@ -45,7 +47,9 @@ def detect_bursts(
 
     events = with_values(event_stream, "ip_address", "event_time")
     minutes = events.withColumn("minute_start", slot_start("event_time", MINUTE))
-    return for_each_batch(minutes.select(*_KEYS, "user_id", "product_id"), recount, checkpoint, follow)
+    return for_each_batch(
+        minutes.select(*_KEYS, "user_id", "product_id"), recount, checkpoint, follow
+    )
 
 
 def read_bursts(spark: SparkSession, output: str) -> DataFrame:

@@ -122,4 +122,6 @@ def stream_open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cart_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart additions and their purchases after streaming all retained event messages."""
     output = scratch_folder(spark, "conversions")
-    return read_conversions(spark, output, replay_topics(spark, data_dir, match_conversions, output))
+    return read_conversions(
+        spark, output, replay_topics(spark, data_dir, match_conversions, output)
+    )

@@ -17,13 +17,19 @@ from tillhouse.streaming.running import append_stream
 
 def publish_products(products: DataFrame, broker: Broker) -> None:
     """Publish each product row as a JSON object. JSON has no NaN or infinity; they become null."""
-    numbers = {field.name: finite(field.name) for field in PRODUCTS if field.dataType == DoubleType()}
+    numbers = {
+        field.name: finite(field.name) for field in PRODUCTS if field.dataType == DoubleType()
+    }
     payload = F.to_json(F.struct(*PRODUCTS.names), {"ignoreNullFields": "false"})
     broker.publish(products.withColumns(numbers).select(payload), PRODUCT_TOPIC)
 
 
 def ingest_products(
-    broker: Broker, output: str, checkpoint: str, table_format: str = "parquet", follow: bool = False
+    broker: Broker,
+    output: str,
+    checkpoint: str,
+    table_format: str = "parquet",
+    follow: bool = False,
 ) -> StreamingQuery:
     """Append one row per message of the product topic to the table at ``output``."""
     products = decode_messages(broker.subscribe(PRODUCT_TOPIC), PRODUCTS)

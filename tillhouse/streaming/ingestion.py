@@ -38,7 +38,11 @@ def ingest_events(
 
 
 def archive_messages(
-    broker: Broker, bronze: str, checkpoint: str, table_format: str = "parquet", follow: bool = False
+    broker: Broker,
+    bronze: str,
+    checkpoint: str,
+    table_format: str = "parquet",
+    follow: bool = False,
 ) -> StreamingQuery:
     """Keep every message of every topic byte for byte, laid out by topic and UTC day."""
     messages = broker.subscribe().withColumn("ingest_date", utc_date("msg_timestamp"))

@@ -38,7 +38,9 @@ def run_lakehouse(
     the price that the dimension has when it first arrives.
     """
     spark = broker.spark
-    dimension = build_dimension(spark, products_csv, categories_csv, f"{lake}/gold/product_dimension")
+    dimension = build_dimension(
+        spark, products_csv, categories_csv, f"{lake}/gold/product_dimension"
+    )
     offers = materialize(
         dimension.groupBy("product_id").agg(
             F.min(positive("price")).alias("price"), F.min("category").alias("category")
@@ -54,7 +56,9 @@ def run_lakehouse(
 
     events = decode_events(broker.subscribe(EVENT_TOPIC))
     sales = first_copies(with_values(events, "timestamp").where(F.col("event_type") == PURCHASE))
-    both = events.withColumn("is_sale", F.lit(False)).union(sales.withColumn("is_sale", F.lit(True)))
+    both = events.withColumn("is_sale", F.lit(False)).union(
+        sales.withColumn("is_sale", F.lit(True))
+    )
     return for_each_batch(both, write_layers, checkpoint, follow, STATE_ON_DISK)
 
 
@@ -70,7 +74,9 @@ def _table(spark: SparkSession, lake: str) -> KeyedTable:
 def _takings(sales: DataFrame, offers: DataFrame) -> DataFrame:
     per_product = sales.groupBy(utc_date("timestamp").alias("event_date"), "product_id").count()
     category = F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category")
-    by_category = skew_join(per_product, offers, ["product_id"], "left").groupBy("event_date", category)
+    by_category = skew_join(per_product, offers, ["product_id"], "left").groupBy(
+        "event_date", category
+    )
     return by_category.agg(
         F.sum("count").alias("purchases"),
         F.zeroifnull(F.sum(F.col("count") * F.col("price"))).alias("revenue"),

@@ -50,7 +50,9 @@ def deduplicate_events(
     events = decode_events(broker.subscribe(EVENT_TOPIC), _ENVELOPE)
     timely = as_history(events.where(is_timely(tolerance)).drop(*_ENVELOPE))
     timely = timely.withWatermark("event_time", interval_text(allowed_lateness(tolerance)))
-    others = events.where(~is_timely(tolerance)).select(*_ENVELOPE, F.lit("untimely").alias("reason"))
+    others = events.where(~is_timely(tolerance)).select(
+        *_ENVELOPE, F.lit("untimely").alias("reason")
+    )
     routes = {
         BatchTable(broker.spark, silver, EVENTS): _accepted,
         BatchTable(broker.spark, untimely, SET_ASIDE): _rejected,
@@ -71,7 +73,9 @@ def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each retained event message ended up, and why."""
     silver, quarantine = scratch_folder(spark, "silver"), scratch_folder(spark, "quarantine")
     replay_topics(spark, data_dir, quarantine_events, silver, quarantine)
-    sound = BatchTable(spark, silver, SOUND_EVENTS).read().withColumn("destination", F.lit("silver"))
+    sound = BatchTable(spark, silver, SOUND_EVENTS).read().withColumn(
+        "destination", F.lit("silver")
+    )
     rest = BatchTable(spark, quarantine, SET_ASIDE).read()
     both = sound.unionByName(
         rest.withColumn("destination", F.lit("quarantine")), allowMissingColumns=True

@@ -19,7 +19,8 @@ from tillhouse.streaming.running import append_stream, replay_topics
 from tillhouse.streaming.state import allowed_lateness, saved_state
 
 _SESSIONS = (
-    "user_id string, session_start timestamp, session_end timestamp, events bigint, purchases bigint"
+    "user_id string, session_start timestamp, session_end timestamp,"
+    " events bigint, purchases bigint"
 )
 
 # Merging before the shuffle sends a crawler's visits, not all its events, to the task that owns it.
@@ -29,7 +30,7 @@ _MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.parti
 def track_sessions(
     broker: Broker, output: str, checkpoint: str, tolerance: timedelta = HOUR, follow: bool = False
 ) -> StreamingQuery:
-    """Append each visit to ``output`` once no timely event can extend it or merge it with another."""
+    """Append each visit to ``output`` once no timely event can change it any more."""
     events = decode_events(broker.subscribe(EVENT_TOPIC), keep=["msg_timestamp"])
     sessions = (
         with_values(events, "user_id")
@@ -48,7 +49,7 @@ def track_sessions(
 
 
 def read_sessions(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
-    """All visits of a stopped job: the finished ones from its table, the open ones from its state."""
+    """All visits of a stopped job: finished ones from its table, open ones from its state."""
     finished = read_table(spark, output, StructType.fromDDL(_SESSIONS))
     state = saved_state(spark, checkpoint)
     if state is None:

@@ -30,11 +30,13 @@ def allowed_lateness(tolerance: timedelta) -> timedelta:
 
 
 def tally_copies(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row of a batch with its ``copies`` so far and if it ``is_new``."""
+    """In update mode, each distinct row of a batch with ``copies`` so far and ``is_new``."""
     # In a stream, the current time is that of the batch, and stays the same when it is replayed.
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*stream.columns).agg(F.count("*").alias("copies"), is_new.alias("is_new"))
+    return stamped.groupBy(*stream.columns).agg(
+        F.count("*").alias("copies"), is_new.alias("is_new")
+    )
 
 
 def first_copies(stream: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ _RANKINGS = "window_start timestamp, rank int, product_id string, views bigint"
 def track_trending(
     event_stream: DataFrame, output: str, checkpoint: str, count: int = 10, follow: bool = False
 ) -> StreamingQuery:
-    """Keep the most viewed products of 24-hour windows that start every 6 hours, late views included.
+    """Keep the most viewed products of 24-hour windows, 6 hours apart, counting late views too.
 
     Counts only grow, so a window's new leaders are among its old leaders and the products that the
     batch changed. The work per batch therefore does not depend on how many products a window has.
