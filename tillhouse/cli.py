@@ -181,6 +181,10 @@ _PARSERS: dict[Any, Callable[[str], Any]] = {
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         about = inspect.getdoc(job)
@@ -202,7 +206,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    spark = spark or build_session(f"tillhouse {options.job.__name__}")
+    settings = dict(setting.partition("=")[::2] for setting in options.conf)
+    spark = spark or build_session(f"tillhouse {options.job.__name__}", options.master, settings)
 
     parameters = inspect.signature(options.job).parameters
     try:

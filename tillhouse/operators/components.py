@@ -18,7 +18,8 @@ def linked_groups(links: DataFrame, max_sharers: int) -> DataFrame:
     as in Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). The graph
     shrinks geometrically, so even a very long chain takes few passes.
     """
-    sharing = with_values(links, "link").distinct()
+    links = materialize(links.distinct())
+    sharing = with_values(links, "link")
     usable = sharing.groupBy("link").count().where(F.col("count").between(2, max_sharers))
     by_link = skew_join(sharing, usable, ["link"], "left_semi").groupBy("link")
     cliques = _distinct_cliques(by_link.agg(F.collect_set("member").alias("found")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import first_that_applies
 from tillhouse.operators.joins import skew_join, with_values
-from tillhouse.operators.ordering import running_totals
+from tillhouse.operators.ordering import numbered
 from tillhouse.sources.scratch import materialize
 
 
@@ -33,6 +33,6 @@ def admit_unique(incoming: DataFrame, stored: DataFrame, key: str, order_by: str
 def assign_ids(judged: DataFrame, stored: DataFrame, order_by: str, name: str = "id") -> DataFrame:
     """Give the admitted rows consecutive ids above every stored one, in order; the others null."""
     highest = stored.agg(F.max(name)).first()[0] or 0
-    admitted = F.col("admission") == "admitted"
-    counted = running_totals(judged, [], [order_by], {name: admitted.cast("int")})
-    return counted.withColumn(name, F.when(admitted, F.col(name) + highest)).drop(f"{name}_total")
+    placed = numbered(judged, [order_by], "_place", keys=["admission"])
+    new_id = F.when(F.col("admission") == "admitted", F.col("_place") + highest)
+    return placed.select(*judged.columns, new_id.alias(name))

@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ordering import running_totals, top_k
+from tillhouse.operators.ordering import numbered, top_k
 from tillhouse.session import shuffle_partitions
 
 _CODE_BITS = 32
@@ -48,7 +48,7 @@ def nearest_vectors(
     coded = vectors.select(
         "id", "vector", F.posexplode_outer(codes("vector")).alias("ordering", "code")
     )
-    placed = running_totals(coded, ["ordering"], ["code", "id"], {"place": F.lit(1)})
+    placed = numbered(coded, ["code", "id"], "place", keys=["ordering"])
     chunks = F.ceil(F.col("place_total") / max(chunk_rows, 2 * count + 2))
     chunked = placed.withColumn("chunk", F.ceil(F.col("place") * chunks / F.col("place_total")))
     found = (

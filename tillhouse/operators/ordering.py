@@ -46,30 +46,23 @@ def running_totals(
     the sums of the ranges before it. The cut is written out, because range limits come from a
     sample and would move if they were computed again.
     """
-    piece = F.struct(*keys, F.spark_partition_id().alias("_range"))
-    pieces = materialize(rows.repartitionByRange(*keys, *order).withColumn("_piece", piece))
-
-    whole_key = Window.partitionBy(*(F.col("_piece")[key] for key in keys))
-    earlier = whole_key.orderBy("_piece._range").rowsBetween(Window.unboundedPreceding, -1)
-    sums = pieces.groupBy("_piece").agg(*(F.sum(v).alias(name) for name, v in amounts.items()))
-    shifts = sums.select(
-        "_piece",
-        *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"_before_{name}") for name in amounts),
-        *(F.sum(name).over(whole_key).alias(f"{name}_total") for name in amounts),
-    )
-
+    pieces = materialize(rows.repartitionByRange(*keys, *order).withColumn("_piece", _piece(keys)))
     so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        name: F.col(f"_before_{name}") + F.sum(amount).over(so_far)
-        for name, amount in amounts.items()
-    }
-    helpers = ["_piece", *(f"_before_{name}" for name in amounts)]
-    return pieces.join(shifts, "_piece").withColumns(totals).drop(*helpers)
+    totals = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    return pieces.join(_shifts(pieces, keys, amounts), "_piece").withColumns(totals).drop("_piece")
 
 
 def numbered(rows: DataFrame, order: Order, name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Number all the rows of each key from 1 in the given order."""
-    return running_totals(rows, keys, order, {name: F.lit(1)}).drop(f"{name}_total")
+    """Number the rows of each key from 1 in the given order; ``<name>_total`` is the last number.
+
+    This is ``running_totals`` of ones, with a row's position in its sorted range in place of a
+    second shuffle.
+    """
+    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    pieces = materialize(ranges.withColumns({"_piece": _piece(keys), "_at": position_in_task()}))
+    shifts = _shifts(pieces, keys, {name: F.lit(1)}, F.min("_at").alias("_first"))
+    number = F.col(name) + F.col("_at") - F.col("_first") + 1
+    return pieces.join(shifts, "_piece").withColumn(name, number).drop("_piece", "_at", "_first")
 
 
 def with_previous(
@@ -116,3 +109,26 @@ def repeat_rows(rows: DataFrame, times: str, name: str, block: int = 100_000) ->
     )
     copies = F.explode(F.sequence(first, F.least(first + (block - 1), count)))
     return few.unionByName(many).withColumn(name, copies).drop("_first")
+
+
+def _piece(keys: Sequence[str]) -> Column:
+    """What identifies the part of a key that lies in one range."""
+    return F.struct(*keys, F.spark_partition_id().alias("_range"))
+
+
+def _shifts(
+    pieces: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column], *extra: Column
+) -> DataFrame:
+    """Per piece, each amount's sum over the key's earlier pieces and over all of them.
+
+    The windows here see one row per range, never the rows themselves.
+    """
+    sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+    whole_key = Window.partitionBy(*(F.col("_piece")[key] for key in keys))
+    earlier = whole_key.orderBy("_piece._range").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        pieces.groupBy("_piece")
+        .agg(*sums, *extra)
+        .withColumns({f"{name}_total": F.sum(name).over(whole_key) for name in amounts})
+        .withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in amounts})
+    )

@@ -126,7 +126,8 @@ def on_same_days(history: DataFrame, recent: DataFrame, time: str) -> DataFrame:
         (F.col(time) >= start_of(first)) & (F.col(time) < start_of(last + 1))
         for first, last in _covering_ranges(days)
     ]
-    return history.where(reduce(or_, ranges, undated)).where(undated | day.isin(days))
+    # The ranges reach the scan. Where they were widened, the list of days does the rest.
+    return history.where(reduce(or_, ranges, undated)).where(~holds(~day.isin(days)))
 
 
 def _covering_ranges(numbers: Sequence[int]) -> list[tuple[int, int]]:

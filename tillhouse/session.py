@@ -8,11 +8,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins on hot keys count on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark's default encoding of timestamps has no statistics, so time filters could skip no files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -32,8 +36,22 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for steps whose cost is not in proportion to their input."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The shuffle width for steps that adaptive execution cannot size, such as a stream's state.
+
+    One machine gets a partition per core unless the user has chosen otherwise.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and runs_on_one_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings that begin with ``prefix``, named without it."""
+    return {
+        name.removeprefix(prefix): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(prefix)
+    }
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

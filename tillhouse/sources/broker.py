@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.ordering import position_in_task
 from tillhouse.schemas import MESSAGES
+from tillhouse.session import settings_under
 from tillhouse.sources import files
 from tillhouse.sources.batch_table import BatchTable
 
@@ -45,9 +46,13 @@ class Broker(Protocol):
 
 
 def open_broker(spark: SparkSession, location: str) -> Broker:
-    """The broker at ``kafka://host:port[,host:port]``, or in the folder at any other location."""
+    """The broker at ``kafka://host:port[,host:port]``, or in the folder at any other location.
+
+    Options for Kafka, such as credentials, come from the session's ``spark.tillhouse.broker.*``.
+    """
     if location.startswith(_KAFKA_SCHEME):
-        return KafkaBroker(spark, location.removeprefix(_KAFKA_SCHEME))
+        options = settings_under(spark, "spark.tillhouse.broker.")
+        return KafkaBroker(spark, location.removeprefix(_KAFKA_SCHEME), options)
     return FolderBroker(spark, location)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import absent_from
 from tillhouse.operators.reshape import no_rows
-from tillhouse.session import runs_on_one_machine
+from tillhouse.session import runs_on_one_machine, settings_under
 from tillhouse.sources.scratch import materialize
 
 SETTINGS_PREFIX = "spark.tillhouse.jdbc."
@@ -24,11 +24,7 @@ _WRITE_ATTEMPTS = 3
 
 def connection_settings(spark: SparkSession) -> dict[str, str]:
     """The session's ``spark.tillhouse.jdbc.*`` settings, such as url, user and password."""
-    return {
-        name.removeprefix(SETTINGS_PREFIX): value
-        for name, value in spark.conf.getAll.items()
-        if name.startswith(SETTINGS_PREFIX)
-    }
+    return settings_under(spark, SETTINGS_PREFIX)
 
 
 def embedded_database(spark: SparkSession) -> str:

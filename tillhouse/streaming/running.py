@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.broker import FolderBroker, stream_folder
 from tillhouse.sources.replay import deliver_in_order
@@ -115,8 +116,9 @@ def _start(
 ) -> StreamingQuery:
     if not follow:
         writer = writer.trigger(availableNow=True)
+    width = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
     # A query copies the session's settings when it starts, so they need to hold only until then.
-    with _session_defaults(spark, settings or {}):
+    with _session_defaults(spark, {**width, **(settings or {})}):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
