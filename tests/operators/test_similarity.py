@@ -22,8 +22,11 @@ def sets():
     return made
 
 
-@pytest.mark.parametrize(("threshold", "crowded_above"), [(0.5, 10_000), (0.5, 10), (0.3, 10_000)])
-def test_similar_sets_match_brute_force(spark, sets, threshold, crowded_above):
+@pytest.mark.parametrize(
+    ("threshold", "effort"),
+    [(0.5, {}), (0.5, {"crowded_above": 8, "candidates_per_set": 0}), (0.3, {"crowded_above": 0})],
+)
+def test_similar_sets_match_brute_force(spark, sets, threshold, effort):
     expected = []
     for number, block, tokens in sets:
         scored = sorted(
@@ -34,15 +37,15 @@ def test_similar_sets_match_brute_force(spark, sets, threshold, crowded_above):
         best = [(other, -score) for score, other in scored if -score >= threshold][:4]
         expected += [(number, rank, *match) for rank, match in enumerate(best, start=1)]
     rows = table(spark, sets, "id int, block int, tokens array<string>")
-    assert_same_rows(most_similar_sets(rows, 4, threshold, crowded_above), expected)
+    assert_same_rows(most_similar_sets(rows, 4, threshold, **effort), expected)
 
 
 def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(spark):
-    copies = spark.range(100_000).selectExpr(
-        "id", "0 block", "array('a', 'b', 'c', string(id)) tokens"
-    )
-    found = most_similar_sets(copies, 1, 0.5).groupBy("other_id", "similarity").count()
-    assert_same_rows(found, [(0, 0.6, 99_999), (1, 0.6, 1)])
+    # Every set has one twin, and is just as close to each of the others.
+    tokens = "array('a', 'b', 'c', string(id div 2)) AS tokens"
+    found = most_similar_sets(spark.range(100_000).selectExpr("id", "0 AS block", tokens), 2, 0.5)
+    seconds = found.where("rank = 2").groupBy("other_id", "similarity").count()
+    assert_same_rows(seconds, [(0, 0.6, 99_998), (2, 0.6, 2)])
 
 
 def test_nearest_vectors_are_mostly_the_true_ones_with_exact_cosines(spark):

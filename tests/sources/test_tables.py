@@ -1,8 +1,11 @@
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, table
-from tillhouse.sources.batch_table import BatchTable, KeyedTable
+from tillhouse.sources.batch_table import BatchTable, KeyedTable, list_superseded
 from tillhouse.sources.tables import FileTable, overwrite_partitions, overwrite_table, read_table
 
 PAIRS = "key string, value int"
@@ -69,15 +72,27 @@ def test_a_batch_appended_during_a_rewrite_is_kept(spark, tmp_path):
     assert_same_rows(batches.read(), [("a", -1), ("b", 2)])
 
 
+def test_a_table_is_whole_without_its_superseded_paths(spark, tmp_path):
+    batches = BatchTable(spark, str(tmp_path / "table"), PAIRS)
+    for batch_id in range(4):
+        batches.append(table(spark, [("a", 1)], PAIRS), batch_id)
+        batches.fold(lambda rows: rows.distinct(), above=2)
+
+    superseded = {Path(path).name for path in list_superseded(spark, batches.path).splitlines()}
+    assert len(superseded) == 3
+    shutil.copytree(batches.path, tmp_path / "copy", ignore=shutil.ignore_patterns(*superseded))
+    assert_same_rows(read_table(spark, str(tmp_path / "copy")), [("a", 1), ("a", 1)])
+
+
 def test_a_plain_table_is_not_taken_over(spark, tmp_path):
     rows = overwrite_table(table(spark, [("a", 1)], PAIRS), str(tmp_path))
     with pytest.raises(ValueError, match="another kind of table"):
         BatchTable(spark, str(tmp_path), PAIRS).append(rows, 0)
 
 
-@pytest.mark.parametrize("fold_every", [1, 50])
-def test_a_keyed_table_inserts_updates_and_deletes(spark, tmp_path, fold_every):
-    keyed = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], fold_every)
+@pytest.mark.parametrize("fold_above", [1, 50])
+def test_a_keyed_table_inserts_updates_and_deletes(spark, tmp_path, fold_above):
+    keyed = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], fold_above)
     batches = [[("a", 1), ("b", 1), (None, 1)], [("a", 0), ("b", 0), (None, 2)], [("b", 3)]]
     for batch_id in (0, 1, 1, 2):
         keyed.upsert(table(spark, batches[batch_id], PAIRS), batch_id, F.col("value") == 0)

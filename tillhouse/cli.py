@@ -45,6 +45,7 @@ from tillhouse.plans.recommendations import (
 from tillhouse.plans.users import notices, registration, storage, validation
 from tillhouse.schemas import SIGNUP_REQUESTS
 from tillhouse.session import build_session
+from tillhouse.sources.batch_table import list_superseded
 from tillhouse.sources.broker import Broker, open_broker, stream_folder
 from tillhouse.sources.tables import overwrite_table, read_table
 from tillhouse.streaming import (
@@ -102,6 +103,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     silver.clean_events,
     silver.backfill_events,
     compaction.compact_events,
+    list_superseded,
     enrichment.enrich_events,
     # Users
     validation.explain_errors,

@@ -28,7 +28,8 @@ def linked_groups(links: DataFrame, max_sharers: int) -> DataFrame:
     while not cliques.isEmpty():
         parents = _choose_parents(cliques, len(passes))
         passes.append(parents)
-        moved = skew_join(cliques.withColumn("member", F.explode("members")), parents, ["member"])
+        listed = cliques.withColumn("member", F.explode("members"))
+        moved = skew_join(listed, parents, ["member"], "left")
         cliques = _distinct_cliques(
             moved.groupBy("members").agg(F.collect_set("parent").alias("found"))
         )

@@ -22,7 +22,9 @@ def skew_join(
     that has a shuffle of its own on both sides, which a plain join next to an aggregation on the
     same keys does not. A null-safe comparison hashes the keys differently and so always gets one.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Use ``left`` for facts that come
+    straight from an ``explode``: Spark estimates them at their size before it, and an inner join
+    would allow it to broadcast them.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     if not match_nulls:

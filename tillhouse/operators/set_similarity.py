@@ -1,12 +1,13 @@
 """Exact nearest neighbours by Jaccard similarity, without comparing all pairs.
 
 Candidates come from prefix filtering on pairs of tokens (Wang, Li and Feng, "Can we beat the prefix
-filtering?", 2012): with tokens ordered from rare to common, two sets that are similar enough share
-two tokens near their starts. Nothing is missed, and common tokens alone never make a candidate.
+filtering?", 2012). With tokens ordered from rare to common, two sets that are similar enough have
+their first two common tokens near their starts. That pair is their signature, and their overlap is
+the signature plus whatever their tails, the tokens after it, have in common. Under any later
+signature the same sum can only be too low, so the highest one found is exact.
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,134 +15,176 @@ from pyspark.sql import functions as F
 from tillhouse.functions.values import computed_once, fingerprint
 from tillhouse.operators.joins import salted_join, skew_join
 from tillhouse.operators.ordering import top_k
-from tillhouse.operators.reshape import record, union_all
+from tillhouse.operators.reshape import both_ways, union_all
 from tillhouse.sources.scratch import materialize
 
-# Larger sets would have too many pairs of tokens, and are indexed by single tokens.
+# Larger sets would have too many pairs of tokens, and are signed by single tokens.
 _LARGEST_PAIRED = 24
 
-# In a block of more sets than this, most have enough neighbours at one of the higher thresholds,
-# where far fewer candidates pass the filter.
-_CROWDED_BLOCK = 50_000
-_HIGHER_THRESHOLDS = (0.75, 0.6)
+# Where candidates abound, most sets find enough neighbours at one of these, among far fewer.
+_HIGHER_THRESHOLDS = (0.8, 0.7, 0.6)
 
 _SLACK = 1e-9
 
 
 def most_similar_sets(
-    sets: DataFrame, count: int, threshold: float, crowded_above: int = _CROWDED_BLOCK
+    sets: DataFrame,
+    count: int,
+    threshold: float,
+    crowded_above: int = 128,
+    candidates_per_set: int = 2000,
 ) -> DataFrame:
     """Each set's ``count`` most similar other sets of its block, down to ``threshold``.
 
     ``sets`` has a unique ``id``, a ``block`` and an array of distinct ``tokens``. The result has
     ``id``, ``rank``, ``other_id`` and ``similarity``; ties go to the smaller id.
-    """
-    members = materialize(_with_shared_tokens(sets))
-    kinds = materialize(members.drop("id").distinct()).withColumn("open", F.lit(True))
-    # One spare neighbour allows for the set itself.
-    leaders = top_k(members, ["kind"], ["id"], count + 1).select("kind", "id")
-    leaders = leaders.toDF("other_kind", "other_id")
-    order = [F.desc("similarity"), "other_id"]
 
-    def best_matches(level: float) -> DataFrame:
-        offers = skew_join(_matching_kinds(kinds, level), leaders, ["other_kind"])
-        return top_k(offers, ["kind"], order, count + 1)
+    The last two arguments change only the effort. A signature of more than ``crowded_above`` sets
+    is searched by distinct tails. While there are more than ``candidates_per_set`` on average, sets
+    are first settled at higher thresholds.
+    """
+    ordered = materialize(_with_shared_tokens(sets)).withColumn("open", F.lit(True))
+    affordable = candidates_per_set * ordered.count()
+    search = _Search(ordered, threshold, crowded_above)
 
     settled = []
-    for level in _early_thresholds(kinds, threshold, crowded_above):
-        best = materialize(best_matches(level))
-        full = best.where(F.col("rank") > count).select("kind", "rank")
-        settled.append(best.join(full, "kind", "left_semi"))
+    for level in _HIGHER_THRESHOLDS:
+        if level <= threshold or search.candidates() <= affordable:
+            break
+        best = materialize(_Search(ordered, level, crowded_above).best(count))
+        full = best.where(F.col("rank") == count).select("id", "rank")
+        settled.append(best.join(full, "id", "left_semi"))
         still_open = F.col("open") & F.col("rank").isNull()
-        kinds = materialize(
-            kinds.join(full, "kind", "left").withColumn("open", still_open).drop("rank")
-        )
-
-    best = union_all([*settled, best_matches(threshold)]).drop("rank")
-    offers = skew_join(members.select("id", "kind"), best, ["kind"])
-    others = offers.where(F.col("id") != F.col("other_id"))
-    return top_k(others, ["id"], order, count).select("id", "rank", "other_id", "similarity")
+        marked = ordered.join(full, "id", "left").withColumn("open", still_open)
+        ordered = materialize(marked.drop("rank"))
+        search = _Search(ordered, threshold, crowded_above)
+    return union_all([*settled, search.best(count)]).select("id", "rank", "other_id", "similarity")
 
 
 def _with_shared_tokens(sets: DataFrame) -> DataFrame:
-    """Each set's size, its tokens that another set has too from rare to common, and its ``kind``.
+    """Each set's ``size``, and from rare to common its ``tokens`` that another set has too."""
+    sized = sets.select("id", "block", F.size("tokens").alias("size"), F.explode("tokens"))
+    tokens = sized.withColumn("token", F.xxhash64("block", "col"))
+    shared = tokens.groupBy("token").count().where(F.col("count") > 1)
+    rarity = F.when(F.col("count").isNotNull(), F.struct("count", "token"))
+    by_set = skew_join(tokens, shared, ["token"], "left").groupBy("id", "size")
+    return by_set.agg(F.sort_array(F.collect_list(rarity))["token"].alias("tokens"))
+
 
-    Sets of one kind agree in all of that, so they are equally similar to any other set. A flood of
-    copies, even ones that differ in a serial number, is thus compared only once.
+class _Search:
+    """The search for the neighbours of the ``open`` sets at one threshold.
+
+    A set has an entry for each signature under which it could meet a set no larger than itself. The
+    entry is ``indexed`` if it could also meet a larger one.
     """
-    hashed = F.transform("tokens", lambda token: F.xxhash64(token))
-    tokens = sets.select(
-        "id", "block", F.size("tokens").alias("size"), F.explode(hashed).alias("token")
-    )
-    shared = tokens.groupBy("block", "token").count().where(F.col("count") > 1)
-    in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    by_set = skew_join(tokens, shared, ["block", "token"]).groupBy("id", "block", "size")
-    kind = fingerprint(F.col("block"), F.col("size"), F.col("tokens"))
-    return by_set.agg(in_order.alias("tokens")).withColumn("kind", kind)
-
-
-def _early_thresholds(kinds: DataFrame, threshold: float, crowded_above: int) -> Sequence[float]:
-    if kinds.groupBy("block").count().where(F.col("count") > crowded_above).isEmpty():
-        return ()
-    return [level for level in _HIGHER_THRESHOLDS if level > threshold]
-
-
-def _matching_kinds(kinds: DataFrame, threshold: float) -> DataFrame:
-    """Every open ``kind`` with each ``other_kind``, itself included, that reaches the threshold."""
-    size = F.col("size")
-    small_share = 2 * threshold / (1 + threshold)
-    # A set so small that one common token makes a match cannot be found by pairs either.
-    fewest, most = math.floor(1 / small_share + _SLACK) + 1, _LARGEST_PAIRED
-    paired = size.between(fewest, most)
-    small = _signatures(kinds, "small", small_share, paired, ~paired)
-    # The larger set offers whichever signatures its possible partners are indexed by.
-    least = F.ceil(size * threshold - _SLACK)
-    large = _signatures(kinds, "large", threshold, least <= most, (least < fewest) | (size > most))
-
-    # A pair is needed if either side is open. While all are, the second join is optimized away.
-    sides = [
-        (large.where("large_open"), small),
-        (large.where("NOT large_open"), small.where("small_open")),
-    ]
-    candidates = union_all(salted_join(*both, ["signature"], F.col("large_kind")) for both in sides)
-
-    sizes = F.col("small_size") + F.col("large_size")
-    in_reach = F.least("small_reach", "large_reach") >= sizes * threshold / (1 + threshold) - _SLACK
-    plausible = candidates.where((F.col("small_size") <= F.col("large_size")) & in_reach)
-    overlap = computed_once(F.size(F.array_intersect("small_tokens", "large_tokens")))
-    measured = plausible.withColumn("overlap", overlap).withColumn(
-        "similarity", F.col("overlap") / (sizes - F.col("overlap"))
-    )
-    views = [
-        record(
-            kind=F.col(f"{own}_kind"), open=F.col(f"{own}_open"), other_kind=F.col(f"{other}_kind")
+
+    def __init__(self, ordered: DataFrame, threshold: float, crowded_above: int):
+        self._ordered = ordered
+        self._threshold = threshold
+        self._is_crowded = F.col("indexed_sets") > crowded_above
+
+        usage = self._entries().groupBy("signature").agg(
+            F.count("*").alias("sets"),
+            F.count_if("open").alias("open_sets"),
+            F.count_if("indexed").alias("indexed_sets"),
+        )
+        self._signatures = materialize(
+            usage.where("sets > 1 AND open_sets > 0 AND indexed_sets > 0")
+        )
+
+    def candidates(self) -> float:
+        """About how many pairs of entries share a signature."""
+        pairs = F.col("open_sets").cast("double") * F.col("indexed_sets")
+        return self._signatures.agg(F.sum(pairs)).first()[0] or 0
+
+    def best(self, count: int) -> DataFrame:
+        """The open sets' best neighbours at or above the threshold."""
+        offers = self._matches(self._entries_of(self._signatures.where(~self._is_crowded)))
+        crowded = self._signatures.where(self._is_crowded)
+        if not crowded.isEmpty():
+            offers = offers.unionByName(self._best_by_tails(self._entries_of(crowded), count))
+        wanted = offers.join(self._ordered.where("NOT open"), "id", "left_anti")
+        by_pair = wanted.where(F.col("id") != F.col("other_id")).groupBy("id", "other_id")
+        exact = by_pair.agg(F.max("similarity").alias("similarity"))
+        return top_k(exact, ["id"], [F.desc("similarity"), "other_id"], count)
+
+    def _best_by_tails(self, entries: DataFrame, count: int) -> DataFrame:
+        """Compare entries that differ only in their id once, and offer only their smallest ids.
+
+        A flood of near copies thus costs no more than its size. One spare id allows for the set
+        itself.
+        """
+        content = [name for name in entries.columns if name not in ("id", "open")]
+        entries = entries.withColumn("kind", fingerprint(*map(F.col, content)))
+        members = materialize(entries.select("id", "kind"))
+        kinds = entries.groupBy(F.col("kind").alias("id"), *content).agg(
+            F.max("open").alias("open")
+        )
+        matches = self._matches(materialize(kinds)).distinct().toDF(
+            "kind", "other_kind", "similarity"
         )
-        for own, other in (("small", "large"), ("large", "small"))
-    ]
-    matches = measured.where(F.col("similarity") >= threshold)
-    from_both_sides = matches.select(F.inline(F.array(*views)), "similarity")
-    return from_both_sides.where("open").drop("open").distinct()
 
+        leaders = top_k(members, ["kind"], ["id"], count + 1).drop("rank")
+        offers = skew_join(matches, leaders.toDF("other_id", "other_kind"), ["other_kind"])
+        best = top_k(offers, ["kind"], [F.desc("similarity"), "other_id"], count + 1)
+        return skew_join(members, best, ["kind"]).select("id", "other_id", "similarity")
 
-def _signatures(
-    kinds: DataFrame, side: str, overlap_share: float, by_pairs: Column, by_singles: Column
-) -> DataFrame:
-    """The signatures by which a set is found if it shares ``overlap_share`` of its tokens.
+    def _matches(self, entries: DataFrame) -> DataFrame:
+        """``id``, ``other_id`` and ``similarity`` of the matches with an open side, both ways."""
+        own = ("id", "open", "size", "tail")
+        smaller = entries.where("indexed").select(
+            "signature", *(F.col(name).alias(f"other_{name}") for name in own)
+        )
+        sizes, width = F.col("size") + F.col("other_size"), F.col("width")
+        needed = _share_of(sizes, self._threshold / (1 + self._threshold))
+        candidates = salted_join(entries, smaller, ["signature"], F.col("id")).where(
+            (F.col("open") | F.col("other_open"))
+            & (F.col("other_size") <= F.col("size"))
+            & (width + F.least(F.size("tail"), F.size("other_tail")) >= needed)
+        )
+        common = computed_once(width + F.size(F.array_intersect("tail", "other_tail")))
+        overlap = F.col("overlap")
+        matches = candidates.withColumn("overlap", common).where(overlap >= needed)
+        similarity = (overlap / (sizes - overlap)).alias("similarity")
+        return both_ways(matches.select("id", "other_id", similarity), "id", "other_id")
+
+    def _entries_of(self, signatures: DataFrame) -> DataFrame:
+        return skew_join(
+            self._entries(), signatures.select("signature"), ["signature"], "left_semi"
+        )
 
-    ``reach`` is the most tokens that it can share with a set whose first common tokens these are.
-    """
-    tokens, place, token = F.col("tokens"), F.col("place"), F.col("token")
-    spare = F.size(tokens) - F.ceil(F.col("size") * overlap_share - _SLACK).cast("int")
-    prefix = F.posexplode(F.slice(tokens, 1, spare + 2)).alias("place", "token")
-    earlier = F.slice(tokens, 1, F.when(by_pairs, place).otherwise(0))
-    itself = F.array_repeat(token, (by_singles & (place <= spare)).cast("int"))
-    signed = kinds.where(spare >= 0).select("*", prefix).withColumns(
-        {"partner": F.explode(F.concat(earlier, itself)), "reach": F.size(tokens) - place + 1}
-    )
-    return signed.select(
-        F.xxhash64("block", "partner", token).alias("signature"),
-        *(
-            F.col(name).alias(f"{side}_{name}")
-            for name in ("kind", "open", "size", "tokens", "reach")
-        ),
-    )
+    def _entries(self) -> DataFrame:
+        size, tokens, place, token = map(F.col, ("size", "tokens", "place", "token"))
+        share_as_smaller = 2 * self._threshold / (1 + self._threshold)
+        least = _share_of(size, self._threshold)
+        # A set so small that one common token makes a match cannot be found by pairs either.
+        smallest_paired = math.floor(1 / share_as_smaller + _SLACK) + 1
+        meets_paired = least <= _LARGEST_PAIRED
+        meets_single = (least < smallest_paired) | (size > _LARGEST_PAIRED)
+
+        spare = F.size(tokens) - least
+        prefix = F.posexplode(F.slice(tokens, 1, spare + 2)).alias("place", "token")
+        earlier = F.slice(tokens, 1, F.when(meets_paired, place).otherwise(0))
+        itself = F.array_repeat(token, (meets_single & (place <= spare)).cast("int"))
+        signed = self._ordered.where(spare >= 0).select("*", prefix)
+        signed = signed.withColumn("partner", F.explode(F.concat(earlier, itself)))
+
+        is_pair = F.col("partner") != token
+        width = 1 + is_pair.cast("int")
+        can_reach = width + F.size(tokens) - place - 1 >= _share_of(size, share_as_smaller)
+        return signed.select(
+            "id",
+            "open",
+            "size",
+            F.xxhash64("partner", token).alias("signature"),
+            width.alias("width"),
+            F.slice(tokens, place + 2, F.size(tokens)).alias("tail"),
+            (
+                can_reach & (is_pair == size.between(smallest_paired, _LARGEST_PAIRED))
+            ).alias("indexed"),
+        )
+
+
+def _share_of(tokens: Column, share: float) -> Column:
+    """The fewest whole tokens that make up the share."""
+    return F.ceil(tokens * share - _SLACK).cast("int")

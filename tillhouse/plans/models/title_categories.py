@@ -54,8 +54,9 @@ def with_predicted_category(titles: DataFrame, model_dir: str) -> DataFrame:
     commonest = priors.orderBy(F.desc("prior"), "category_id").first()["category_id"]
 
     uses = titles.select("asin", F.explode(words("title")).alias("word"))
-    tallies = skew_join(uses, votes, ["word"]).groupBy("asin", "category_id").agg(
-        F.sum(F.col("vote").cast("decimal(12, 9)")).alias("votes")
+    # Decimal sums do not depend on the order of the rows, so neither do ties.
+    tallies = skew_join(uses, votes, ["word"], "left").groupBy("asin", "category_id").agg(
+        F.sum(F.col("vote").cast("decimal(8, 6)")).alias("votes")
     )
     winners = top_k(tallies, ["asin"], [F.desc("votes"), "category_id"], 1)
     chosen = winners.select("asin", F.col("category_id").alias("chosen"))

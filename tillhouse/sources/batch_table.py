@@ -1,8 +1,8 @@
 """Parquet tables that change by whole batches, for jobs that must survive being interrupted.
 
 Each write goes to a new subfolder and counts only once a marker of the same name exists in
-``_commits``. Nothing is overwritten or removed, so readers always see a complete state. Folders
-that a rewrite has superseded are left to the storage's retention policy.
+``_commits``. Nothing is overwritten or removed, so readers always see a complete state. What
+a rewrite has replaced stays until its owner removes it; ``list_superseded`` names those paths.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +17,8 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.operators.reshape import no_rows
 from tillhouse.sources import files
 
+FOLD_ABOVE = 100
+
 
 class _Commit(NamedTuple):
     """Revision 0 holds the rows of one batch; a higher one holds the whole table up to it."""
@@ -55,10 +57,6 @@ class BatchTable:
         commits = self._live_commits()
         return commits[-1].batch_id if commits else -1
 
-    def folders(self) -> list[str]:
-        """The folders that hold the table's current rows, oldest first."""
-        return [self._folder(commit) for commit in self._live_commits()]
-
     def read(self) -> DataFrame:
         """The rows committed so far. Later commits do not change the returned DataFrame."""
         return self._read(self._live_commits())
@@ -81,7 +79,7 @@ class BatchTable:
             return
         commit = self._new_commit(batch_id, 0)
         rows.write.parquet(self._folder(commit))
-        self._publish(commit)
+        files.write_text(self.spark, self._marker(commit))
 
     def rewrite(
         self,
@@ -101,7 +99,18 @@ class BatchTable:
         change(old).write.partitionBy(*partition_by).parquet(self._folder(commit))
         if verify:
             verify(old, BatchTable(self.spark, self.path, old.schema)._read([commit]))
-        self._publish(commit)
+        files.write_text(self.spark, self._marker(commit))
+
+    def fold(self, condense: Callable[[DataFrame], DataFrame], above: int = FOLD_ABOVE) -> None:
+        """Rewrite the table in a condensed form once it has more than ``above`` folders."""
+        if len(self._live_commits()) > above:
+            self.rewrite(condense)
+
+    def superseded(self) -> list[str]:
+        """The folders and markers that a rewrite has replaced, which new readers no longer use."""
+        commits = self._commits()
+        old = commits[: _newest_rewrite(commits)]
+        return [path for commit in old for path in (self._marker(commit), self._folder(commit))]
 
     def _new_commit(self, batch_id: int, revision: int) -> _Commit:
         if not files.exists(self.spark, f"{self.path}/_commits"):
@@ -113,13 +122,15 @@ class BatchTable:
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/{commit.name}"
 
-    def _publish(self, commit: _Commit) -> None:
-        files.write_text(self.spark, f"{self.path}/_commits/{commit.name}")
+    def _marker(self, commit: _Commit) -> str:
+        return f"{self.path}/_commits/{commit.name}"
+
+    def _commits(self) -> list[_Commit]:
+        return sorted(map(_Commit.parse, files.list_names(self.spark, f"{self.path}/_commits")))
 
     def _live_commits(self) -> list[_Commit]:
-        commits = sorted(map(_Commit.parse, files.list_names(self.spark, f"{self.path}/_commits")))
-        rewrites = [index for index, commit in enumerate(commits) if commit.revision]
-        return commits[max(rewrites, default=0) :]
+        commits = self._commits()
+        return commits[_newest_rewrite(commits) :]
 
     def _read(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
@@ -134,15 +145,20 @@ class KeyedTable:
     """A table with one row per key, which a stream inserts into, updates and deletes from.
 
     A batch writes only its own changes, and reading keeps the newest change of each key. After
-    ``fold_every`` batches the changes are folded into one, which bounds the cost of reading.
+    ``fold_above`` batches the changes are folded into one, which bounds the cost of reading.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_every: int = 50
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        fold_above: int = FOLD_ABOVE,
     ):
         self._changes = BatchTable(spark, path, f"{schema}, _batch_id bigint, _deleted boolean")
         self._keys = keys
-        self._fold_every = fold_every
+        self._fold_above = fold_above
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -160,9 +176,17 @@ class KeyedTable:
         deleted = F.lit(False) if delete_if is None else delete_if
         changes = rows.withColumns({"_batch_id": F.lit(batch_id), "_deleted": deleted})
         self._changes.append(changes.to(self._changes.schema), batch_id)
-        if len(self._changes.folders()) > self._fold_every:
-            self._changes.rewrite(self._newest)
+        self._changes.fold(self._newest, self._fold_above)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*changes.columns), "_batch_id").alias("row")
         return changes.groupBy(*self._keys).agg(newest).select("row.*").where(~F.col("_deleted"))
+
+
+def list_superseded(spark: SparkSession, table: str) -> str:
+    """The paths of a batch table, one per line, that may be removed once older readers are done."""
+    return "\n".join(BatchTable(spark, table).superseded())
+
+
+def _newest_rewrite(commits: Sequence[_Commit]) -> int:
+    return max((index for index, commit in enumerate(commits) if commit.revision), default=0)

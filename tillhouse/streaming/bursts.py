@@ -44,6 +44,9 @@ def detect_bursts(
             F.count_distinct("product_id").alias("products"),
         )
         alerts.upsert(described, batch_id)
+        tallies.fold(
+            lambda rows: rows.orderBy("minute_start", "ip_address", "user_id", "product_id")
+        )
 
     events = with_values(event_stream, "ip_address", "event_time")
     minutes = events.withColumn("minute_start", slot_start("event_time", MINUTE))
