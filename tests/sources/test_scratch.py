@@ -20,10 +20,22 @@ def test_only_folders_made_inside_the_block_are_removed(spark):
     assert Path(lasting).exists() and not Path(passing).exists()
 
 
+def session_without_shared_folder(master):
+    session = MagicMock()
+    session.conf.get.return_value = None
+    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    return session
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = MagicMock()
-    cluster.conf.get.return_value = None
-    cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster, "step")
+        scratch_folder(session_without_shared_folder("yarn"), "step")
+
+
+def test_one_machine_falls_back_to_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = session_without_shared_folder("local[2]")
+    scratch_folder(session, "step")
+    (folder,) = tmp_path.iterdir()
+    session.sparkContext.setCheckpointDir.assert_called_once_with(str(folder))

@@ -45,6 +45,7 @@ from tillhouse.plans.recommendations import (
 from tillhouse.plans.users import notices, registration, storage, validation
 from tillhouse.schemas import SIGNUP_REQUESTS
 from tillhouse.session import build_session
+from tillhouse.sources import files
 from tillhouse.sources.batch_table import list_superseded
 from tillhouse.sources.broker import Broker, open_broker, stream_folder
 from tillhouse.sources.tables import overwrite_table, read_table
@@ -257,6 +258,8 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, value: Any) ->
     if parameter.name == "request_stream":
         return stream_folder(spark, value, SIGNUP_REQUESTS)
     if value is not None and parameter.annotation in (DataFrame, DataFrame | None):
+        if not files.exists(spark, value):
+            raise FileNotFoundError(f"input table is missing: {value}")
         table = read_table(spark, value)
         return as_history(table) if parameter.name in _EVENT_TABLES else table
     return value

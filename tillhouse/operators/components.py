@@ -1,6 +1,6 @@
 """Connected components of things that are linked by shared values."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join, with_values
@@ -54,10 +54,9 @@ def _distinct_cliques(candidates: DataFrame) -> DataFrame:
 
 
 def _choose_parents(cliques: DataFrame, salt: int) -> DataFrame:
-    tickets = F.transform(
-        "members", lambda one: record(draw=F.xxhash64(one, F.lit(salt)), member=one)
-    )
-    offers = cliques.withColumn("lowest", F.array_min(tickets)).withColumn(
-        "member", F.explode("members")
-    )
+    def ticket(member: Column) -> Column:
+        return record(draw=F.xxhash64(member, F.lit(salt)), member=member)
+
+    lowest = cliques.withColumn("lowest", F.array_min(F.transform("members", ticket)))
+    offers = lowest.withColumn("member", F.explode("members"))
     return offers.groupBy("member").agg(F.min("lowest")["member"].alias("parent"))

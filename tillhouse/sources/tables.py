@@ -40,12 +40,20 @@ def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType | None = None, table_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    table_format: str | None = None,
 ) -> DataFrame:
-    """Read a plain table or a ``BatchTable``. Given a schema, one without files reads as empty."""
+    """Read a table, telling a ``BatchTable``, Delta and Parquet apart unless a format is given.
+
+    With a schema, a table without files reads as empty.
+    """
     batches = BatchTable(spark, path, schema)
     if batches.exists():
         return batches.read()
+    if table_format is None:
+        table_format = "delta" if files.exists(spark, f"{path}/_delta_log") else "parquet"
     # Formats with a transaction log know their schema and refuse to be given one.
     rows = spark.read.load(path, table_format, None if table_format == "delta" else schema)
     return rows.select(*schema.names) if schema else rows

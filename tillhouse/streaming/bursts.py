@@ -13,6 +13,7 @@ from tillhouse.sources.tables import load_table
 from tillhouse.streaming.running import for_each_batch, replay_rows
 
 _KEYS = ["ip_address", "minute_start"]
+_TALLIED_BY = ["minute_start", "ip_address", "user_id", "product_id"]
 _TALLIES = (
     "ip_address string, minute_start timestamp, user_id string, product_id string, count bigint"
 )
@@ -32,7 +33,7 @@ def detect_bursts(
     tallies, alerts = BatchTable(spark, f"{checkpoint}/tallies", _TALLIES), _table(spark, output)
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy(*_KEYS, "user_id", "product_id").count()
+        counted = batch.groupBy(*_TALLIED_BY).count()
         tallies.append(counted.sortWithinPartitions("minute_start"), batch_id)
         added = tallies.read_last()
         nearby = on_same_days(tallies.read(), added, "minute_start")
@@ -44,15 +45,11 @@ def detect_bursts(
             F.count_distinct("product_id").alias("products"),
         )
         alerts.upsert(described, batch_id)
-        tallies.fold(
-            lambda rows: rows.orderBy("minute_start", "ip_address", "user_id", "product_id")
-        )
+        tallies.fold(lambda rows: rows.orderBy(*_TALLIED_BY))
 
     events = with_values(event_stream, "ip_address", "event_time")
     minutes = events.withColumn("minute_start", slot_start("event_time", MINUTE))
-    return for_each_batch(
-        minutes.select(*_KEYS, "user_id", "product_id"), recount, checkpoint, follow
-    )
+    return for_each_batch(minutes.select(*_TALLIED_BY), recount, checkpoint, follow)
 
 
 def read_bursts(spark: SparkSession, output: str) -> DataFrame:
