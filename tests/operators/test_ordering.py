@@ -43,14 +43,14 @@ def test_numbering_a_whole_table(spark, numbers):
     assert_same_rows(result.select("place", "n"), enumerate(sorted(n for _, n in numbers), start=1))
 
 
-@pytest.mark.parametrize(("width", "depth"), [(1, 1), (20, 1), (5, 3), (60, 3)])
-def test_predecessors_are_found_across_buckets(spark, numbers, width, depth):
+@pytest.mark.parametrize("width", [1, 20, 1000])
+def test_predecessors_are_found_across_buckets(spark, numbers, width):
     bucket = floor_div(F.col("n"), width)
-    result = ordering.with_previous(table(spark, numbers, KEYED), ["key"], ["n"], bucket, depth)
-    expected = []
-    for key, n in numbers:
-        earlier = sorted((m for k, m in numbers if k == key and m < n), reverse=True)
-        expected.append((key, n, (earlier + [None] * depth)[:depth]))
+    result = ordering.with_previous(table(spark, numbers, KEYED), ["key"], ["n"], bucket)
+    expected = [
+        (key, n, max((m for k, m in numbers if k == key and m < n), default=None))
+        for key, n in numbers
+    ]
     assert_same_rows(result.select("key", "n", "previous.n"), expected)
 
 

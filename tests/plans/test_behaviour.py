@@ -4,7 +4,7 @@ from datetime import date
 
 from tests.support import assert_same_rows, at, rows_of, settings, sql_rows, table
 from tillhouse.plans.behaviour.categories import approx_category_reach
-from tillhouse.plans.behaviour.engagement import update_engagement
+from tillhouse.plans.behaviour.engagement import ENGAGEMENT, update_engagement
 from tillhouse.plans.behaviour.features import build_user_features
 from tillhouse.plans.graphs.browsing import product_communities
 from tillhouse.schemas import EVENTS, PRODUCTS
@@ -20,8 +20,9 @@ def test_a_late_load_rewrites_only_its_own_days(spark, tmp_path):
     update_engagement(table(spark, first, EVENTS), table(spark, first, EVENTS), str(tmp_path))
     untouched = set((tmp_path / "event_date=2024-03-01").iterdir())
     for _ in range(2):
+        update_engagement(table(spark, late, EVENTS), history, str(tmp_path))
         assert_same_rows(
-            update_engagement(table(spark, late, EVENTS), history, str(tmp_path)),
+            read_table(spark, str(tmp_path), ENGAGEMENT),
             [(date(2024, 3, 1), "p", 1, 0, 0, 1), (date(2024, 3, 2), "p", 1, 0, 1, 2)],
         )
     assert set((tmp_path / "event_date=2024-03-01").iterdir()) == untouched

@@ -73,8 +73,8 @@ def test_only_a_better_version_is_served(spark, tmp_path):
     # A shade comes into fashion with lamps in the second week, which only later versions can know.
     events = table(
         spark,
-        views("first", ("lamp", 0), ("bulb", 1))
-        + views("second", ("lamp", 8), ("shade", 9))
+        views("first", ("lamp", 0), ("bulb", 0))
+        + views("second", ("lamp", 8), ("shade", 8))
         + views("third", ("lamp", 10), ("shade", 15))
         + views("fourth", ("lamp", 16)),
         EVENTS,

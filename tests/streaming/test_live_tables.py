@@ -162,7 +162,7 @@ def test_live_lists_equal_those_of_a_model_trained_at_once(
     spark, broker, output, checkpoint, tmp_path
 ):
     def views(user, products, first_day):
-        return [(user, "view", p, at(days=first_day + n)) for n, p in enumerate(products)]
+        return [(user, "view", p, at(days=first_day, minutes=n)) for n, p in enumerate(products)]
 
     history = views("idle", "abcdefgh", 0) + views("regular", "cak", 0)
     # The second batch reaches back before the history, which changes the order of discovery.

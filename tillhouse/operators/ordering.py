@@ -49,7 +49,8 @@ def running_totals(
     pieces = materialize(rows.repartitionByRange(*keys, *order).withColumn("_piece", _piece(keys)))
     so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return pieces.join(_shifts(pieces, keys, amounts), "_piece").withColumns(totals).drop("_piece")
+    shifted = pieces.join(_shifts(pieces, keys, amounts), "_piece", "left")
+    return shifted.withColumns(totals).drop("_piece")
 
 
 def numbered(rows: DataFrame, order: Order, name: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -62,37 +63,32 @@ def numbered(rows: DataFrame, order: Order, name: str, keys: Sequence[str] = ())
     pieces = materialize(ranges.withColumns({"_piece": _piece(keys), "_at": position_in_task()}))
     shifts = _shifts(pieces, keys, {name: F.lit(1)}, F.min("_at").alias("_first"))
     number = F.col(name) + F.col("_at") - F.col("_first") + 1
-    return pieces.join(shifts, "_piece").withColumn(name, number).drop("_piece", "_at", "_first")
+    shifted = pieces.join(shifts, "_piece", "left")
+    return shifted.withColumn(name, number).drop("_piece", "_at", "_first")
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, depth: int = 1
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column
 ) -> DataFrame:
-    """Add ``previous``: the ``order`` columns of the key's ``depth`` preceding rows, nearest first.
+    """Add ``previous``: the ``order`` columns of the key's preceding row, or null if it has none.
 
-    The array holds null where the key has no such row. ``order`` must be unique within a key, and
-    ``bucket`` must never fall as it rises. Rows find their predecessors inside their own bucket;
-    only the few at the ends of each bucket meet in a second window that spans the whole key.
+    ``order`` must be unique within a key, and ``bucket`` must never fall as it rises. Rows find
+    their predecessor inside their own bucket; only the first and last of each bucket meet in a
+    second window that spans the whole key.
     """
     entry = F.struct(*order)
     inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy(*order)
-    steps = range(1, depth + 1)
-
     looked_up = rows.withColumn("_bucket", bucket).withColumns(
-        {
-            "previous": F.array(*(F.lag(entry, step).over(inside) for step in steps)),
-            "_at_end": F.lead(entry, depth).over(inside).isNull(),
-        }
+        {"previous": F.lag(entry).over(inside), "_continues": F.lead(F.lit(True)).over(inside)}
     )
-    marked = looked_up.withColumn("_at_start", F.col("previous")[depth - 1].isNull())
+    opens_bucket = F.col("previous").isNull()
     stitched = (
-        marked.where(F.col("_at_start") | F.col("_at_end"))
-        .withColumn("previous", F.array(*(F.lag(entry, step).over(across) for step in steps)))
-        .where("_at_start")
+        looked_up.where(opens_bucket | F.col("_continues").isNull())
+        .withColumn("_across", F.lag(entry).over(Window.partitionBy(*keys).orderBy(*order)))
+        .where(opens_bucket)
+        .select(*rows.columns, F.col("_across").alias("previous"))
     )
-    settled = marked.where(~F.col("_at_start"))
-    return settled.unionByName(stitched).drop("_bucket", "_at_start", "_at_end")
+    return looked_up.where(~opens_bucket).select(*stitched.columns).union(stitched)
 
 
 def repeat_rows(rows: DataFrame, times: str, name: str, block: int = 100_000) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join, translated
-from tillhouse.operators.reshape import no_rows
 from tillhouse.sources.scratch import materialize
 
 
@@ -22,15 +21,15 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         return numbers.select("node", F.lit(0.0).alias("score"))
     links = _numbered_links(edges, numbers)
 
-    inflows = no_rows(edges.sparkSession, "number bigint, inflow double")
-    score = F.lit(1 / node_count)
+    scores = numbers.select("number", F.lit(1 / node_count).alias("score"))
     for _ in range(iterations):
-        arriving = skew_join(links, inflows, ["number"], "left").groupBy("target")
-        summed = arriving.agg(damping * F.sum(score * F.col("share"))).toDF("number", "inflow")
+        arriving = skew_join(links, scores, ["number"], "left").groupBy("target")
+        inflows = arriving.agg((damping * F.sum(F.col("score") * F.col("share"))).alias("inflow"))
         flowed = Observation()
-        inflows = materialize(summed.observe(flowed, F.sum("inflow").alias("total")))
-        score = F.zeroifnull("inflow") + (1 - flowed.get["total"]) / node_count
-    return numbers.join(inflows, "number", "left").select("node", score.alias("score"))
+        inflows = materialize(inflows.observe(flowed, F.sum("inflow").alias("total")))
+        base = (1 - flowed.get["total"]) / node_count
+        scores = inflows.select("target", F.col("inflow") + base).toDF("number", "score")
+    return numbers.join(scores, "number").drop("number")
 
 
 def _numbered_links(edges: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -39,5 +38,8 @@ def _numbered_links(edges: DataFrame, numbers: DataFrame) -> DataFrame:
     sources = numbers.withColumnRenamed("node", "source").join(outflows, "source")
     share = (F.col("weight") / F.col("outflow")).alias("share")
     links = skew_join(edges, sources, ["source"]).select("number", "target", share)
+    # A link to itself that carries nothing keeps a node without inflow in every result.
+    idle = numbers.select("number", F.col("number").alias("target"), F.lit(0.0).alias("share"))
+    links = translated(links, numbers, "target").unionByName(idle)
     # Stored by target, the links add up most of a node's inflow before any shuffle.
-    return materialize(translated(links, numbers, "target").repartitionByRange("target", "number"))
+    return materialize(links.repartitionByRange("target", "number"))

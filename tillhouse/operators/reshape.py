@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.functions.values import named
+from tillhouse.schemas import as_schema
 
 
 def record(**fields: Column) -> Column:
@@ -64,6 +65,5 @@ def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in as_schema(schema))
     return spark.range(1).select(*nulls).limit(0)

@@ -12,9 +12,14 @@ from tillhouse.sources.replay import deliver_in_order
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import load_table, overwrite_partitions, read_table
 
+ENGAGEMENT = (
+    "event_date date, product_id string, views bigint, carts bigint, purchases bigint,"
+    " visitors bigint"
+)
 
-def update_engagement(load: DataFrame, history: DataFrame, output: str) -> DataFrame:
-    """Recount the days that ``load`` touches, and return the whole gold table.
+
+def update_engagement(load: DataFrame, history: DataFrame, output: str) -> None:
+    """Recount, in the gold table at ``output``, the days that ``load`` touches.
 
     ``history`` is the event table with the load already in it. Other days are neither read nor
     rewritten, and repeating a load, or an interrupted run, writes the same days again.
@@ -26,7 +31,6 @@ def update_engagement(load: DataFrame, history: DataFrame, output: str) -> DataF
         .agg(*step_counts(), F.count_distinct("user_id").alias("visitors"))
     )
     overwrite_partitions(counts, output, ["event_date"])
-    return read_table(load.sparkSession, output, counts.schema)
 
 
 def daily_product_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,5 +38,5 @@ def daily_product_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     silver, gold = scratch_folder(spark, "silver"), scratch_folder(spark, "engagement")
     reader = spark.read.schema(EVENTS).option("recursiveFileLookup", True)
     for load in deliver_in_order(load_table(spark, data_dir, "user_events"), silver):
-        engagement = update_engagement(reader.parquet(load), reader.parquet(silver), gold)
-    return engagement
+        update_engagement(reader.parquet(load), reader.parquet(silver), gold)
+    return read_table(spark, gold, ENGAGEMENT)

@@ -36,7 +36,7 @@ def audit_partitions(messages: DataFrame, offsets_per_task: int = 100_000) -> Da
     sized = messages.select(*keys, *order, F.octet_length("msg_value").alias("bytes"))
     steps = with_previous(sized, keys, order, floor_div(F.col("msg_offset"), offsets_per_task))
 
-    previous = F.col("previous")[0]
+    previous = F.col("previous")
     skipped = F.col("msg_offset") - previous["msg_offset"] - 1
     return steps.groupBy(*keys).agg(
         F.count("*").alias("messages"),

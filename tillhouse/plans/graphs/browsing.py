@@ -23,7 +23,7 @@ def count_moves(events: DataFrame) -> DataFrame:
     steps = with_previous(
         views, ["user_id"], ["event_time", "product_id"], time_slot("event_time", HOUR)
     )
-    previous = F.col("previous")[0]
+    previous = F.col("previous")
     is_move = (previous["product_id"] != F.col("product_id")) & (
         micros_between(previous["event_time"], "event_time") <= micros(SESSION_GAP)
     )

@@ -28,6 +28,11 @@ REMOVE_FROM_CART = "remove_from_cart"
 PURCHASE = "purchase"
 
 
+def as_schema(schema: StructType | str) -> StructType:
+    """Accept a schema or its DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def _schema(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 

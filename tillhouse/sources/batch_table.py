@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.reshape import no_rows
+from tillhouse.schemas import as_schema
 from tillhouse.sources import files
 
 FOLD_ABOVE = 100
@@ -46,7 +47,7 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = as_schema(schema) if schema else None
 
     def exists(self) -> bool:
         """Whether anything has been committed."""

@@ -42,13 +42,14 @@ def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def read_table(
     spark: SparkSession,
     path: str,
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
     table_format: str | None = None,
 ) -> DataFrame:
     """Read a table, telling a ``BatchTable``, Delta and Parquet apart unless a format is given.
 
     With a schema, a table without files reads as empty.
     """
+    schema = schemas.as_schema(schema) if schema else None
     batches = BatchTable(spark, path, schema)
     if batches.exists():
         return batches.read()

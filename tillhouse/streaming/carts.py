@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import HOUR, interval_text, time_slot
 from tillhouse.functions.values import holds
@@ -99,7 +98,7 @@ def match_conversions(
 
 def read_conversions(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
     """All rows of a stopped job, with the additions that are still waiting given as unbought."""
-    settled = read_table(spark, output, StructType.fromDDL(_CONVERSIONS))
+    settled = read_table(spark, output, _CONVERSIONS)
     state = saved_state(spark, checkpoint, joinSide="left")
     if state is None:
         return settled

@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import HOUR, interval_text
 from tillhouse.operators.joins import with_values
@@ -50,7 +49,7 @@ def track_sessions(
 
 def read_sessions(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
     """All visits of a stopped job: finished ones from its table, open ones from its state."""
-    finished = read_table(spark, output, StructType.fromDDL(_SESSIONS))
+    finished = read_table(spark, output, _SESSIONS)
     state = saved_state(spark, checkpoint)
     if state is None:
         return finished
