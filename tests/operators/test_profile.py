@@ -73,7 +73,7 @@ def test_an_empty_table_still_has_a_profile(spark):
     )
     assert_same_rows(profile.count_duplicates(empty), [(0, 0)])
     assert_same_rows(profile.count_distinct_values(empty), [("name", 0)])
-    assert_same_rows(profile.score_dataset(empty), [(0.0, 0, 2, 0, None)])
+    assert_same_rows(profile.score_dataset(profile.measure_columns(empty)), [(0.0, 0, 2, 0, None)])
     links = profile.find_links(empty, table(spark, [(1,)], "id bigint"), "CAT")
     assert_same_rows(links, [("cat_id", "id", 0, 0, None)])
 

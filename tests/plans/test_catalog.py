@@ -1,15 +1,18 @@
+"""The records here are made up, and some of them are deliberately damaged."""
+
 import logging
 
 import pytest
 
-from tests.support import assert_same_rows, crash_in, rows_of, table
+from tests.support import assert_same_rows, crash_in, rows_of, sql_rows, table
 from tillhouse.plans.catalog.changes import upsert_catalog
 from tillhouse.plans.catalog.dimension import build_dimension
-from tillhouse.plans.catalog.exports import load_product_export
+from tillhouse.plans.catalog.exports import csv_scan, load_product_export
 from tillhouse.plans.catalog.quality import check_catalog
 from tillhouse.schemas import CATEGORIES, CSV_RECORDS, PRODUCT_EXPORT, PRODUCTS
 from tillhouse.sources import files
 from tillhouse.sources.tables import read_table
+from tillhouse.sql_forms import sql_form
 
 
 def record(asin, price="9.5", category="1"):
@@ -66,6 +69,17 @@ def test_damaged_records_are_quarantined_with_their_text(spark, tmp_path):
     )
 
 
+def test_one_stray_value_keeps_an_inferred_column_as_text(spark, sample_dir):
+    scanned = csv_scan(spark, sample_dir)
+    types = dict(scanned.dtypes)
+    assert (types["price"], types["listPrice"], types["category_id"]) == (
+        "string", "double", "bigint"
+    )
+    expected = f"SELECT asin, title, listprice, isbestseller FROM ({sql_form('exported_products')})"
+    found = scanned.select("asin", "title", "listPrice", "isBestSeller")
+    assert_same_rows(found, sql_rows(sample_dir, expected))
+
+
 def test_an_interrupted_or_repeated_merge_ends_in_the_same_catalog(spark, tmp_path):
     stored = [product("A"), product("A", 1.0), product("B"), product("B"), product(None)]
     export = [record("A", "2"), record("A", "3"), record("A", "$4"), record(""), record("C")]

@@ -143,6 +143,11 @@ def test_five_distinct_users_fill_five_segments_and_newcomers_join_them(spark, t
     assert_same_rows(assigned, [("new", 25, 0, 0, 1, 4)])
 
 
+def test_users_who_all_behave_alike_form_one_segment(spark, tmp_path):
+    events = table(spark, [(user, "view", "p", at(), None) for user in "ab"], EVENTS)
+    assert_same_rows(segments.segment_users(events, str(tmp_path)).select("segment"), [(0,), (0,)])
+
+
 def test_training_on_nothing_is_a_clear_error(spark, tmp_path):
     with pytest.raises(ValueError, match="no priced products"):
         prices.predict_prices(table(spark, [("A", "Lamp")], PRODUCTS), str(tmp_path))

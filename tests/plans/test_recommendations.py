@@ -91,6 +91,15 @@ def test_only_a_better_version_is_served(spark, tmp_path):
     assert set(ranked_lists(rows_of(served))["fourth"]) == {"bulb", "shade"}
 
 
+def test_a_further_week_of_events_is_scored_against_the_serving_version(spark, awkward_dir):
+    first, second = personalized.recommender_retraining(
+        spark, awkward_dir
+    ).sort("version").collect()
+    assert (first.promoted, first.incumbent_ndcg) == (True, None)
+    assert second.promoted == (second.ndcg > second.incumbent_ndcg)
+    assert second.serving_version == (2 if second.promoted else 1)
+
+
 def test_products_with_close_vectors_tend_to_share_a_category(spark, sample_dir):
     rows = rows_of(product_vectors.learned_similar_products(spark, sample_dir))
     eligible = sql_rows(

@@ -1,3 +1,5 @@
+"""The messages here are made up, and some of them are deliberately unreadable."""
+
 import pytest
 
 from tests.support import assert_same_rows, at, crash_in, event_message, land, message

@@ -2,14 +2,25 @@ from datetime import date
 from pathlib import Path
 
 from tests.plans.test_catalog import record, write_exports
+from tests.plans.test_recommendations import INTERACTIONS, ranked_lists
 from tests.plans.test_users import DECISIONS, REQUESTS, assert_registered_once, locations
-from tests.support import assert_same_rows, at, crash_in, event_message, land, rows_of, table
+from tests.support import (
+    assert_same_rows,
+    at,
+    crash_in,
+    event_message,
+    land,
+    rows_of,
+    sql_rows,
+    table,
+)
 from tillhouse.plans.recommendations import taste
 from tillhouse.plans.users import registration
 from tillhouse.schemas import EVENTS, SIGNUP_REQUESTS
 from tillhouse.sources.batch_table import KeyedTable
 from tillhouse.sources.broker import stream_folder
 from tillhouse.sources.tables import read_table
+from tillhouse.sql_forms import sql_form
 from tillhouse.streaming import (
     accounts,
     bursts,
@@ -186,3 +197,23 @@ def test_live_lists_equal_those_of_a_model_trained_at_once(
     expected = rows_of(taste.TasteModel.fit(everything).recommend(everything, 10))
     live = recommendations.read_recommendations(spark, output)
     assert_same_rows(live, [row for row in expected if row[0] != "idle"])
+
+
+def test_live_lists_go_to_active_users_and_hold_nothing_they_have_met(spark, sample_dir):
+    def met(name):
+        return set(
+            sql_rows(
+                sample_dir,
+                f"""SELECT user_id, product_id FROM ({sql_form(name)})
+                    WHERE event_type IN {INTERACTIONS} AND event_time IS NOT NULL
+                      AND user_id IS NOT NULL AND product_id IS NOT NULL""",
+            )
+        )
+
+    lists = ranked_lists(rows_of(recommendations.stream_live_recommendations(spark, sample_dir)))
+    live = met("decoded_events")
+    assert {user: len(products) for user, products in lists.items()} == {
+        user: 10 for user, _ in live
+    }
+    offered = {(user, product) for user in lists for product in lists[user]}
+    assert not offered & (live | met("event_history"))

@@ -65,9 +65,7 @@ class Cooccurrence:
             return pairs
         firsts = salted_join(self._kinds("a"), self._close_kinds(), ["kind_a"], F.col("a"))
         wide = salted_join(firsts, self._kinds("b"), ["kind_b"], F.col("a"))
-        return _highest(
-            pairs.unionByName(wide.where(F.col("a") < F.col("b")).select(pairs.columns))
-        )
+        return _highest(pairs.unionByName(wide.where("a < b").select(pairs.columns)))
 
     def triples(self, pairs: DataFrame) -> DataFrame:
         """Every qualifying triple once, as ``a``, ``b``, ``c`` and ``shared``, given ``pairs()``.

@@ -14,7 +14,7 @@ from pyspark.sql.types import (
     StructField,
 )
 
-from tillhouse.functions.values import finite, named, nan_as_null
+from tillhouse.functions.values import fingerprint, finite, named, nan_as_null
 from tillhouse.operators.ordering import top_k
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.reshape import cells, no_rows, per_column, record, union_all
@@ -74,10 +74,13 @@ def count_missing_cells(rows: DataFrame) -> DataFrame:
 
 
 def count_duplicates(rows: DataFrame) -> DataFrame:
-    """One row: the table's rows, and how many of them repeat another in every column."""
-    values = [nan_as_null(field).alias(f"_{index}") for index, field in enumerate(rows.schema)]
+    """One row: the table's rows, and how many of them repeat another in every column.
+
+    Rows are compared by fingerprint, so the shuffle is equally small however wide they are.
+    """
+    prints = rows.select(fingerprint(*map(nan_as_null, rows.schema)).alias("row")).select("row.*")
     total = F.zeroifnull(F.sum("count"))
-    copies = rows.groupBy(*values).count()
+    copies = prints.groupBy(*prints.columns).count()
     return copies.agg(total.alias("row_count"), (total - F.count("*")).alias("duplicate_rows"))
 
 
@@ -109,22 +112,23 @@ def describe_numbers(rows: DataFrame) -> DataFrame:
 def count_distinct_values(rows: DataFrame, max_columns: int = STRING_COLUMNS) -> DataFrame:
     """The exact number of distinct values in each of the first string columns."""
     fields = fields_of(rows, StringType)[:max_columns]
-    return per_column(
-        _frequencies(rows, fields),
-        fields,
-        lambda field: {"distinct_count": F.count_if(F.col("column_name") == field.name)},
-    )
+    return _count_values(_frequencies(rows, fields), fields)
 
 
 def list_top_values(rows: DataFrame, max_columns: int = STRING_COLUMNS) -> DataFrame:
     """The most frequent values of the first string columns: five if there are few, else three."""
     frequencies = _frequencies(rows, fields_of(rows, StringType)[:max_columns])
-    # One place beyond FEW_VALUES tells whether a column has many, without counting them all.
-    leaders = top_k(frequencies, ["column_name"], [F.desc("frequency"), "value"], FEW_VALUES + 1)
-    entries = F.sort_array(F.collect_list(F.struct("rank", "value", "frequency")))
-    listed = F.when(F.count("*") <= FEW_VALUES, LISTED_OF_FEW).otherwise(LISTED_OF_MANY)
-    lists = leaders.groupBy("column_name").agg(F.slice(entries, 1, listed).alias("entries"))
-    return lists.select("column_name", F.inline("entries"))
+    return _top_lists(frequencies).select("column_name", F.inline("top_values"))
+
+
+def describe_strings(rows: DataFrame) -> DataFrame:
+    """Both ``distinct_count`` and ``top_values`` of every string column, from one shuffle."""
+    fields = fields_of(rows, StringType)
+    frequencies = _frequencies(rows, fields)
+    # Looking at the frequency keeps it from being pruned, so that the two sides share their
+    # shuffle.
+    counts = _count_values(frequencies.where(F.col("frequency") > 0), fields)
+    return counts.join(_top_lists(frequencies), "column_name", "full")
 
 
 def find_links(left: DataFrame, right: DataFrame, hint: str) -> DataFrame:
@@ -169,10 +173,13 @@ def find_links(left: DataFrame, right: DataFrame, hint: str) -> DataFrame:
 
 
 def score_dataset(primary: DataFrame, *others: DataFrame) -> DataFrame:
-    """One row: size and distinct types of all tables, rows and missing cells of the primary one."""
+    """One row: size and distinct types of all tables, rows and missing cells of the primary one.
+
+    Each table is given as its ``measure_columns``.
+    """
     columns = union_all(
-        measure_columns(rows).withColumn("is_primary", F.lit(index == 0))
-        for index, rows in enumerate((primary, *others))
+        measured.withColumn("is_primary", F.lit(index == 0))
+        for index, measured in enumerate((primary, *others))
     )
     row_count = F.when(F.col("is_primary"), F.col("row_count"))
     missing = F.sum(F.when(F.col("is_primary"), F.col("missing_count")))
@@ -199,3 +206,19 @@ def _percentage(part: Column, whole: Column) -> Column:
 def _frequencies(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     values = cells(rows, {field.name: named(field.name) for field in fields})
     return values.groupBy("column_name", "value").agg(F.count("*").alias("frequency"))
+
+
+def _count_values(frequencies: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    return per_column(
+        frequencies,
+        fields,
+        lambda field: {"distinct_count": F.count_if(F.col("column_name") == field.name)},
+    )
+
+
+def _top_lists(frequencies: DataFrame) -> DataFrame:
+    # One place beyond FEW_VALUES tells whether a column has many, without counting them all.
+    leaders = top_k(frequencies, ["column_name"], [F.desc("frequency"), "value"], FEW_VALUES + 1)
+    entries = F.sort_array(F.collect_list(F.struct("rank", "value", "frequency")))
+    listed = F.when(F.count("*") <= FEW_VALUES, LISTED_OF_FEW).otherwise(LISTED_OF_MANY)
+    return leaders.groupBy("column_name").agg(F.slice(entries, 1, listed).alias("top_values"))

@@ -117,12 +117,9 @@ class _Search:
         content = [name for name in entries.columns if name not in ("id", "open")]
         entries = entries.withColumn("kind", fingerprint(*map(F.col, content)))
         members = materialize(entries.select("id", "kind"))
-        kinds = entries.groupBy(F.col("kind").alias("id"), *content).agg(
-            F.max("open").alias("open")
-        )
-        matches = self._matches(materialize(kinds)).distinct().toDF(
-            "kind", "other_kind", "similarity"
-        )
+        by_kind = entries.groupBy(F.col("kind").alias("id"), *content)
+        kinds = materialize(by_kind.agg(F.max("open").alias("open")))
+        matches = self._matches(kinds).distinct().toDF("kind", "other_kind", "similarity")
 
         leaders = top_k(members, ["kind"], ["id"], count + 1).drop("rank")
         offers = skew_join(matches, leaders.toDF("other_id", "other_kind"), ["other_kind"])
@@ -149,11 +146,10 @@ class _Search:
         return both_ways(matches.select("id", "other_id", similarity), "id", "other_id")
 
     def _entries_of(self, signatures: DataFrame) -> DataFrame:
-        return skew_join(
-            self._entries(), signatures.select("signature"), ["signature"], "left_semi"
-        )
+        return skew_join(self._entries(), signatures, ["signature"], "left_semi")
 
     def _entries(self) -> DataFrame:
+        """Each set's signatures, with their ``width`` in tokens and the ``tail`` after them."""
         size, tokens, place, token = map(F.col, ("size", "tokens", "place", "token"))
         share_as_smaller = 2 * self._threshold / (1 + self._threshold)
         least = _share_of(size, self._threshold)
@@ -162,6 +158,7 @@ class _Search:
         meets_paired = least <= _LARGEST_PAIRED
         meets_single = (least < smallest_paired) | (size > _LARGEST_PAIRED)
 
+        # A match may miss this many of the shared tokens, which bounds how late its signature is.
         spare = F.size(tokens) - least
         prefix = F.posexplode(F.slice(tokens, 1, spare + 2)).alias("place", "token")
         earlier = F.slice(tokens, 1, F.when(meets_paired, place).otherwise(0))
@@ -172,6 +169,7 @@ class _Search:
         is_pair = F.col("partner") != token
         width = 1 + is_pair.cast("int")
         can_reach = width + F.size(tokens) - place - 1 >= _share_of(size, share_as_smaller)
+        suits_own_size = is_pair == size.between(smallest_paired, _LARGEST_PAIRED)
         return signed.select(
             "id",
             "open",
@@ -179,9 +177,7 @@ class _Search:
             F.xxhash64("partner", token).alias("signature"),
             width.alias("width"),
             F.slice(tokens, place + 2, F.size(tokens)).alias("tail"),
-            (
-                can_reach & (is_pair == size.between(smallest_paired, _LARGEST_PAIRED))
-            ).alias("indexed"),
+            (can_reach & suits_own_size).alias("indexed"),
         )
 
 

@@ -35,19 +35,12 @@ def segment_users(events: DataFrame, model_dir: str, segments: int = 5) -> DataF
     # Users with equal counts are one weighted point, of which there are far fewer than users.
     point = feature_vector({name: F.log1p(name) for name in COUNTS})
     points = materialize(activity.groupBy(*COUNTS).count().select(point.alias("features"), "count"))
-    wanted = min(segments, points.count())
-    if not wanted:
+    centres, cost = _fit_centres(points, segments)
+    if not centres:
         return activity.withColumn("segment", F.lit(0))
 
-    # A start can leave a centre without users, and is then given up for the next.
-    for seed in range(_MOST_STARTS):
-        model = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=seed).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            break
-
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
-    scores = {"squared_distance": model.summary.trainingCost}
-    write_card(events.sparkSession, model_dir, {"inputs": COUNTS, "centres": centres}, scores)
+    parameters = {"inputs": COUNTS, "centres": sorted(centres, key=sum)}
+    write_card(events.sparkSession, model_dir, parameters, {"squared_distance": cost})
     return _with_segment(activity, model_dir)
 
 
@@ -56,6 +49,20 @@ def assign_segments(events: DataFrame, model_dir: str) -> DataFrame:
     return _with_segment(count_activity(events), model_dir)
 
 
+def _fit_centres(points: DataFrame, segments: int) -> tuple[list[list[float]], float]:
+    """The centres, and the users' summed squared distance to them."""
+    few = points.take(segments + 1)
+    if len(few) <= segments:
+        return [point["features"].toArray().tolist() for point in few], 0.0
+
+    # A start can leave a centre without users, and is then given up for the next.
+    for seed in range(_MOST_STARTS):
+        model = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=seed).fit(points)
+        if all(model.summary.clusterSizes):
+            break
+    return [centre.tolist() for centre in model.clusterCenters()], model.summary.trainingCost
+
+
 def _with_segment(activity: DataFrame, model_dir: str) -> DataFrame:
     centres = read_card(activity.sparkSession, model_dir)["parameters"]["centres"]
     options = [

@@ -34,29 +34,47 @@ def profile_exports(
     scorecard, and ``<output>/sample`` a development sample. The CSV is parsed once; every report
     then reads only the columns it needs from a columnar copy.
     """
-    place = F.struct(F.input_file_name(), F.monotonically_increasing_id())
     parsed = {
         name: csv_files.read_csv(spark, path, _SCHEMAS[name], csv_files.MISSING_MARKERS)
         for name, path in {"products": products_csv, "categories": categories_csv}.items()
     }
-    placed = {name: materialize(rows.withColumn("place", place)) for name, rows in parsed.items()}
-    tables = {name: rows.drop("place") for name, rows in placed.items()}
-    products, categories = tables["products"], tables["categories"]
+    place = {"_file": F.input_file_name(), "_record": F.monotonically_increasing_id()}
+    placed = {name: materialize(rows.withColumns(place)) for name, rows in parsed.items()}
+    tables = {name: rows.drop(*place) for name, rows in placed.items()}
 
     def report(name: str, rows: DataFrame) -> DataFrame:
         return overwrite_table(rows, f"{output}/reports/{name}")
 
-    columns, *_ = run_together(
+    measured, duplicates, strings, numbers, *_ = run_together(
         spark,
-        lambda: report("columns", _describe_columns(tables)),
-        lambda: report("sizes", per_table(tables, _measure_table)),
-        lambda: report("first_rows", _first_fields(placed, "place")),
-        lambda: report("links", profile.find_links(products, categories, _LINK_HINT)),
-        lambda: report("top_values", per_table(tables, profile.list_top_values)),
-        lambda: report("scorecard", profile.score_dataset(products, categories)),
-        lambda: export_sample(products, categories, f"{output}/sample"),
+        lambda: materialize(per_table(tables, profile.measure_columns)),
+        lambda: materialize(per_table(tables, profile.count_duplicates)),
+        lambda: materialize(per_table(tables, profile.describe_strings)),
+        lambda: materialize(per_table(tables, profile.describe_numbers)),
+        lambda: report("first_rows", _first_fields(placed, *place)),
+        lambda: report("links", profile.find_links(*tables.values(), _LINK_HINT)),
+        lambda: export_sample(*tables.values(), f"{output}/sample"),
     )
-    return columns
+
+    keys = ["table_name", "column_name"]
+    sizes = measured.where("position = 1").select(
+        "table_name", "row_count", "column_count", "table_mib"
+    )
+    by_table = [measured.where(F.col("table_name") == name) for name in tables]
+    columns = (
+        measured.select(*keys, "data_type", "row_count", "missing_count")
+        .join(duplicates.drop("row_count"), "table_name")
+        .join(strings.drop("top_values"), keys, "left")
+        .join(numbers.drop("value_count"), keys, "left")
+    )
+    written, *_ = run_together(
+        spark,
+        lambda: report("columns", columns),
+        lambda: report("sizes", sizes),
+        lambda: report("top_values", strings.select(*keys, F.inline("top_values"))),
+        lambda: report("scorecard", profile.score_dataset(*by_table)),
+    )
+    return written
 
 
 def preview_exports(product_records: DataFrame, category_records: DataFrame) -> DataFrame:
@@ -78,16 +96,12 @@ def infer_export_types(spark: SparkSession, products_csv: str, categories_csv: s
     return per_table(texts, infer_types)
 
 
-def _measure_table(rows: DataFrame) -> DataFrame:
-    return profile.measure_columns(rows).select("row_count", "column_count", "table_mib").distinct()
-
-
-def _first_fields(tables: dict[str, DataFrame], order_by: str) -> DataFrame:
+def _first_fields(tables: dict[str, DataFrame], *order_by: str) -> DataFrame:
     def fields(name: str) -> Column:
         return F.array(*(F.col(field).cast("string") for field in _SCHEMAS[name].names))
 
     return union_all(
-        first_rows(rows, _ROWS_SHOWN[name], [order_by]).select(
+        first_rows(rows, _ROWS_SHOWN[name], order_by).select(
             F.lit(name).alias("table_name"),
             "position",
             fields(name).alias("fields"),
@@ -96,20 +110,6 @@ def _first_fields(tables: dict[str, DataFrame], order_by: str) -> DataFrame:
     )
 
 
-def _describe_columns(tables: dict[str, DataFrame]) -> DataFrame:
-    keys = ["table_name", "column_name"]
-    distinct = per_table(
-        tables, lambda rows: profile.count_distinct_values(rows, len(rows.columns))
-    )
-    return (
-        per_table(tables, profile.measure_columns)
-        .select(*keys, "data_type", "row_count", "missing_count")
-        .join(per_table(tables, profile.count_duplicates).drop("row_count"), "table_name")
-        .join(distinct, keys, "left")
-        .join(per_table(tables, profile.describe_numbers).drop("value_count"), keys, "left")
-    )
-
-
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the newest exports, one row per column."""
     exports = both_exports(spark, data_dir, in_order=True)

@@ -71,7 +71,8 @@ def link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's volume, variety and share of missing cells, in one row."""
-    scorecard = profile.score_dataset(*load_tables(spark, data_dir, "products", "categories"))
+    catalog = load_tables(spark, data_dir, "products", "categories")
+    scorecard = profile.score_dataset(*map(profile.measure_columns, catalog))
     return scorecard.withColumnRenamed("row_count", "product_rows")
 
 

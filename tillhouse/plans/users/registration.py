@@ -71,6 +71,7 @@ class Registry:
             decisions = decide_requests(unseen, self.users.read())
             self.ledger.append(decisions, self.ledger.last_batch_id() + 1)
             self._apply_last_batch(resuming=False)
+            self.ledger.fold(lambda rows: rows.orderBy("request_seq"))
 
     def _apply_last_batch(self, resuming: bool) -> None:
         created = created_users(self.ledger.read_last())
