@@ -26,10 +26,22 @@ EVENT_TYPES = [
     *["remove_from_cart", "search", "wishlist", "VIEW", " purchase ", "İ", "", None],
 ]
 WORDS = ["Red", "red", "oak", "Lamp", "desk", '24"', "a,b", "c\\d", "two\nlines", "Café", "K"]
-EMAILS = ["a@x.test", "A@x.test", " a@x.test", "é@x.test", "é@x.test", "", "no-at", "b@x.test"]
+EMAILS = [
+    "a@x.test", "A@x.test", " a@x.test", "é@x.test", "e\u0301@x.test", "", "no-at", "b@x.test"
+]
 PRICES = [9.99, 9.99, 20.0, 35.5, 120.0, 0.0, -0.0, -1.0, math.nan, math.inf, None]
 COUNTS = [0, 0, 50, 50, 100, 2_000, -1, None]
 
+USERS = [
+    (1, "A", "a@x.test"),
+    (7, None, None),
+    (9, "", ""),
+    (10, "é" * 40_000, "é@x.test"),
+    (40, "B", "lost@x.test"),
+    (41, " b ", "lost@x.test"),
+    (42, "C", "Lost@x.test "),
+]
+
 # Deliberately broken payloads and request bodies.
 NOT_OBJECTS = [
     "",
@@ -62,16 +74,8 @@ def write_awkward_shop(folder, seed: int = 7) -> str:
         ),
         "user_events": events,
         "topic_messages": _messages(rng, events),
-        "users": [
-            (1, "A", "a@x.test"), (7, None, None), (9, "", ""), (10, "é" * 40_000, "é@x.test")
-        ]
-        + [(40, "B", "lost@x.test"), (41, " b ", "lost@x.test")],
-        "signup_requests": [
-            (seq, ORIGIN, body)
-            for seq, body in _numbered(
-                rng, [*(_request(rng) for _ in range(80)), *NOT_OBJECTS, None]
-            )
-        ],
+        "users": list(USERS),
+        "signup_requests": [(seq, ORIGIN, body) for seq, body in _numbered(rng, _requests(rng))],
     }
     for name, rows in tables.items():
         rng.shuffle(rows)
@@ -213,6 +217,10 @@ def _messages(rng, history):
     return messages
 
 
+def _requests(rng):
+    return [*(_request(rng) for _ in range(80)), *NOT_OBJECTS, None]
+
+
 def _request(rng):
     wrong = [None, 7, 1.5, True, ["x"], {"name": "x"}]
     fields = {

@@ -5,11 +5,12 @@ import logging
 import pytest
 
 from tests.support import assert_same_rows, crash_in, rows_of, sql_rows, table
-from tillhouse.plans.catalog.changes import upsert_catalog
+from tillhouse.plans.catalog.changes import merge_product_export
 from tillhouse.plans.catalog.dimension import build_dimension
 from tillhouse.plans.catalog.exports import csv_scan, load_product_export
+from tillhouse.plans.catalog.history import record_edition
 from tillhouse.plans.catalog.quality import check_catalog
-from tillhouse.schemas import CATEGORIES, CSV_RECORDS, PRODUCT_EXPORT, PRODUCTS
+from tillhouse.schemas import CATEGORIES, PRODUCT_EXPORT, PRODUCTS
 from tillhouse.sources import files
 from tillhouse.sources.tables import read_table
 from tillhouse.sql_forms import sql_form
@@ -84,18 +85,36 @@ def test_an_interrupted_or_repeated_merge_ends_in_the_same_catalog(spark, tmp_pa
     stored = [product("A"), product("A", 1.0), product("B"), product("B"), product(None)]
     export = [record("A", "2"), record("A", "3"), record("A", "$4"), record(""), record("C")]
     catalog, rejects = str(tmp_path / "catalog"), str(tmp_path / "rejects")
-    upsert_catalog(table(spark, [], CSV_RECORDS), catalog, rejects, table(spark, stored, PRODUCTS))
-    records = table(spark, enumerate(export), CSV_RECORDS)
+    products_csv, _ = write_exports(tmp_path, *export)
 
-    with crash_in(files, "write_text"):
-        upsert_catalog(records, catalog, rejects)
+    def merge():
+        initial = table(spark, stored, PRODUCTS)
+        return merge_product_export(spark, products_csv, catalog, rejects, initial)
+
+    with crash_in(files, "write_text", after_calls=1):
+        merge()
     assert_same_rows(read_table(spark, catalog), stored)
 
     for _ in range(2):
-        merged = upsert_catalog(records, catalog, rejects)
-        assert_same_rows(merged, [product("A", 3.0), *stored[2:], product("C")])
-    reasons = read_table(spark, rejects).select("record_no", "problem")
-    assert_same_rows(reasons, [(2, "bad_value"), (3, "missing_id")])
+        assert_same_rows(merge(), [product("A", 3.0), *stored[2:], product("C")])
+    reasons = read_table(spark, rejects).select("asin", "problem")
+    assert_same_rows(reasons, [("A", "bad_value"), (None, "missing_id")])
+
+
+def test_the_history_follows_a_product_that_leaves_and_returns(spark, tmp_path):
+    editions = {1: {"A": 1.0, "B": None}, 2: {"B": None}, 3: {"A": 1.0, "B": 2.0}}
+    for edition in (1, 2, 2, 3):
+        products = table(spark, [product(*offer) for offer in editions[edition].items()], PRODUCTS)
+        versions = record_edition(products, str(tmp_path), edition)
+    assert_same_rows(
+        versions.drop("category_id"),
+        [
+            ("A", 1.0, "added", 1, 2),
+            ("A", 1.0, "added", 3, None),
+            ("B", None, "added", 1, 3),
+            ("B", 2.0, "repriced", 3, None),
+        ],
+    )
 
 
 def test_failing_rows_are_set_aside_with_every_rule_they_break(spark, tmp_path):

@@ -6,7 +6,7 @@ from tests.support import assert_same_rows, at, crash_in, event_message, message
 from tillhouse.plans.events import compaction
 from tillhouse.plans.events.decoding import decode_events
 from tillhouse.plans.events.silver import backfill_events, clean_events
-from tillhouse.schemas import EVENTS, MESSAGES
+from tillhouse.schemas import EVENT_PAYLOAD, EVENTS, MESSAGES
 from tillhouse.sources import files
 from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.tables import overwrite_table, read_table
@@ -64,12 +64,13 @@ def test_cleaning_accounts_for_every_row_and_replaces_its_output(spark, tmp_path
     assert_same_rows(reasons, zip(["no_user", "no_type", "no_time", "outside_period"]))
 
 
-def test_a_backfill_adds_only_what_is_still_missing(spark, tmp_path):
+@pytest.mark.parametrize("schema", [EVENTS, EVENT_PAYLOAD], ids=["history", "ingested"])
+def test_a_backfill_adds_only_what_is_still_missing(spark, tmp_path, schema):
     def event(user):
         return (user, "view", None, at(), "192.0.2.1")
 
     stored = [event("a"), event("a"), (None,) * 5]
-    overwrite_table(table(spark, stored, EVENTS), str(tmp_path))
+    overwrite_table(table(spark, stored, schema), str(tmp_path))
     messages = [event_message(n, user, "view", None, at()) for n, user in enumerate("abbc")]
     for replayed in (messages[:2], [*messages, message(9, "junk")], messages):
         merged = backfill_events(table(spark, replayed, MESSAGES), str(tmp_path))
@@ -101,6 +102,11 @@ def test_compaction_keeps_every_row_in_few_files(spark, scattered):
     )
 
 
+def test_a_plain_table_is_converted_by_its_first_compaction(spark, tmp_path):
+    compaction.compact_events(spark, str(tmp_path), initial=table(spark, SCATTERED, EVENTS))
+    assert_same_rows(read_table(spark, str(tmp_path)), SCATTERED)
+
+
 def test_an_interrupted_compaction_leaves_the_old_files_in_use(spark, scattered):
     old_files = set(scattered.read().inputFiles())
     with crash_in(files, "write_text"):

@@ -37,6 +37,15 @@ def test_inserting_never_changes_or_repeats_a_key(spark, tmp_path):
     assert_same_rows(stored.read(), [("a", 1), (None, 2), ("", 3)])
 
 
+def test_inserting_refuses_tables_in_which_new_files_would_go_unseen(spark, tmp_path):
+    rows = table(spark, [("a", 1)], PAIRS)
+    overwrite_table(rows, str(tmp_path / "partitioned"), ["key"])
+    BatchTable(spark, str(tmp_path / "batches")).append(rows, 0)
+    for name in ("partitioned", "batches"):
+        with pytest.raises(ValueError, match="unseen"):
+            FileTable(spark, str(tmp_path / name), rows.schema, ["key"]).insert_missing(rows)
+
+
 def test_a_replayed_batch_is_stored_once_and_an_older_one_refused(spark, tmp_path):
     batches = BatchTable(spark, str(tmp_path), PAIRS)
     for batch_id in (9, 10, 10):

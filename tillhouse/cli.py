@@ -19,7 +19,7 @@ from tillhouse.operators import profile, sampling, sketches
 from tillhouse.plans.behaviour import activity, conversion, engagement, features
 from tillhouse.plans.behaviour import categories as category_reports
 from tillhouse.plans.behaviour import sessions as visits
-from tillhouse.plans.catalog import categories, changes, dimension, exports, quality
+from tillhouse.plans.catalog import categories, changes, dimension, exports, history, quality
 from tillhouse.plans.events import compaction, enrichment, silver, topic_health
 from tillhouse.plans.events.decoding import as_history
 from tillhouse.plans.graphs import browsing, identity
@@ -42,7 +42,7 @@ from tillhouse.plans.recommendations import (
     product_vectors,
     similar_titles,
 )
-from tillhouse.plans.users import notices, registration, storage, validation
+from tillhouse.plans.users import lookalikes, notices, registration, storage, validation
 from tillhouse.schemas import SIGNUP_REQUESTS
 from tillhouse.session import build_session
 from tillhouse.sources import files
@@ -68,9 +68,10 @@ JOBS: tuple[Callable[..., Any], ...] = (
     dimension.build_dimension,
     dimension.audit_join,
     exports.load_product_export,
-    changes.upsert_catalog,
+    changes.merge_product_export,
     changes.list_changes,
     changes.measure_drift,
+    history.record_edition,
     quality.check_catalog,
     categories.summarize_categories,
     categories.rank_best_selling,
@@ -113,6 +114,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     accounts.consume_notices,
     notices.reconcile_notices,
     storage.store_users,
+    lookalikes.find_lookalikes,
     # Behaviour
     activity.count_active_users,
     activity.measure_retention,

@@ -11,38 +11,48 @@ from tillhouse.plans.catalog.exports import parse_product_records
 from tillhouse.plans.catalog.facts import product_facts
 from tillhouse.schemas import PRODUCTS
 from tillhouse.sources.batch_table import BatchTable
-from tillhouse.sources.csv_files import parse_records
+from tillhouse.sources.csv_files import file_order, read_csv_checked
 from tillhouse.sources.scratch import cached, scratch_folder
-from tillhouse.sources.tables import load_for_parsing, load_table, overwrite_table
+from tillhouse.sources.tables import load_table, overwrite_table
 
 DRIFT_COLUMNS = ("stars", "reviews", "price", "listprice", "boughtinlastmonth")
 
 
+def merge_product_export(
+    spark: SparkSession,
+    products_csv: str,
+    catalog: str,
+    rejects: str,
+    initial: DataFrame | None = None,
+) -> DataFrame:
+    """Merge a CSV export into the catalog. Files count in the order of their names."""
+    records = read_csv_checked(spark, products_csv, PRODUCTS)
+    return upsert_catalog(records.withColumn("record_no", file_order()), catalog, rejects, initial)
+
+
 def upsert_catalog(
     records: DataFrame, catalog: str, rejects: str, initial: DataFrame | None = None
 ) -> DataFrame:
-    """Merge a table of export records into the catalog by product id, and return the catalog.
+    """Merge parsed export records into the catalog by product id, and return the catalog.
 
     A product's last sound record replaces all its stored rows. Products that the export lacks stay.
     The merged catalog replaces the old one in one step, so an interrupted merge is simply run
     again. ``initial`` fills a catalog that does not exist yet.
     """
     table = BatchTable(records.sparkSession, catalog, PRODUCTS)
-    if initial is not None and not table.exists():
-        table.append(initial, 0)
+    table.fill_if_absent(initial)
 
     reason = F.coalesce("problem", F.when(F.col("asin").isNull(), "missing_id"))
-    with cached(parse_records(records, PRODUCTS).withColumn("problem", reason)) as parsed:
-        overwrite_table(parsed.where(F.col("problem").isNotNull()), rejects)
-        by_product = parsed.where(F.col("problem").isNull()).groupBy("asin")
-        newest = F.max_by(F.struct(*PRODUCTS.names), "record_no").alias("row")
-        winners = by_product.agg(newest).select(
-            "asin", F.col("row").dropFields("asin").alias("row")
-        )
+    with cached(records.withColumn("problem", reason)) as judged:
+        overwrite_table(judged.where(F.col("problem").isNotNull()), rejects)
+        details = F.struct(*(name for name in PRODUCTS.names if name != "asin"))
+        by_product = judged.where(F.col("problem").isNull()).groupBy("asin")
+        winners = by_product.agg(
+            F.max_by(details, "record_no").alias("row")
+        ).select("asin", "row.*")
 
         def merge(stored: DataFrame) -> DataFrame:
-            untouched = skew_join(stored, winners.select("asin"), ["asin"], "left_anti")
-            return untouched.unionByName(winners.select("asin", "row.*"))
+            return skew_join(stored, winners, ["asin"], "left_anti").unionByName(winners)
 
         table.rewrite(merge)
     return table.read()
@@ -84,7 +94,7 @@ def measure_drift(old: DataFrame, new: DataFrame) -> DataFrame:
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored catalog after merging the newest export into it."""
     work = scratch_folder(spark, "catalog")
-    records = load_for_parsing(spark, data_dir, "product_csv")
+    records = parse_product_records(spark, data_dir)
     products = load_table(spark, data_dir, "products")
     return upsert_catalog(records, f"{work}/products", f"{work}/rejects", initial=products)
 

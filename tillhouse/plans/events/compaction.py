@@ -14,11 +14,13 @@ def compact_events(
     silver: str,
     time_column: str = "event_time",
     rows_per_file: int = 5_000_000,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Compact the batch table at ``silver`` by UTC day, and summarize each day as read back.
 
     The new files replace the old only after every day's row count has been verified. Until then,
     and after an interruption, readers see the old files. A stream may keep appending meanwhile.
+    ``initial`` fills a table that does not exist yet, which is how a plain table is converted.
     """
     day = utc_date(time_column).alias("event_date")
 
@@ -39,6 +41,7 @@ def compact_events(
             raise RuntimeError(f"compaction of {silver} changed a row count: {mismatch}")
 
     table = BatchTable(spark, silver)
+    table.fill_if_absent(initial)
     if not table.read().isEmpty():
         table.rewrite(lay_out, partition_by=["event_date"], verify=verify)
     return _summarize_days(table.read(), time_column)

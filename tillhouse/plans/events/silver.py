@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import in_year, utc_date
 from tillhouse.functions.values import ascii_lower, ascii_upper, first_that_applies, tidy
-from tillhouse.plans.events.decoding import as_history, decode_events, has_content
+from tillhouse.plans.events.decoding import decode_events, has_content
 from tillhouse.plans.periods import REPORTING_YEAR
-from tillhouse.schemas import EVENTS
+from tillhouse.schemas import EVENT_PAYLOAD, EVENTS
+from tillhouse.sources import files
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.tables import FileTable, load_for_parsing, load_table, overwrite_table
+from tillhouse.sources.tables import (
+    FileTable,
+    load_for_parsing,
+    load_table,
+    overwrite_table,
+    read_table,
+)
 
 
 def clean_events(events: DataFrame, output: str, rejects: str, year: int) -> DataFrame:
@@ -41,8 +48,11 @@ def backfill_events(messages: DataFrame, silver: str) -> DataFrame:
 
     Stored rows are not touched, so a rerun or an interrupted run ends in the same table.
     """
-    events = as_history(decode_events(messages).where(has_content()))
-    table = FileTable(messages.sparkSession, silver, EVENTS, EVENTS.names, time_key="event_time")
+    spark = messages.sparkSession
+    as_ingested = files.exists(spark, silver) and "timestamp" in read_table(spark, silver).columns
+    schema, time_key = (EVENT_PAYLOAD, "timestamp") if as_ingested else (EVENTS, "event_time")
+    table = FileTable(spark, silver, schema, schema.names, time_key)
+    events = decode_events(messages).where(has_content()).toDF(*schema.names)
     table.insert_missing(materialize(events.distinct()))
     return table.read()
 

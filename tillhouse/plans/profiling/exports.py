@@ -38,9 +38,9 @@ def profile_exports(
         name: csv_files.read_csv(spark, path, _SCHEMAS[name], csv_files.MISSING_MARKERS)
         for name, path in {"products": products_csv, "categories": categories_csv}.items()
     }
-    place = {"_file": F.input_file_name(), "_record": F.monotonically_increasing_id()}
-    placed = {name: materialize(rows.withColumns(place)) for name, rows in parsed.items()}
-    tables = {name: rows.drop(*place) for name, rows in placed.items()}
+    place = csv_files.file_order()
+    placed = {name: materialize(rows.withColumn("place", place)) for name, rows in parsed.items()}
+    tables = {name: rows.drop("place") for name, rows in placed.items()}
 
     def report(name: str, rows: DataFrame) -> DataFrame:
         return overwrite_table(rows, f"{output}/reports/{name}")
@@ -51,7 +51,7 @@ def profile_exports(
         lambda: materialize(per_table(tables, profile.count_duplicates)),
         lambda: materialize(per_table(tables, profile.describe_strings)),
         lambda: materialize(per_table(tables, profile.describe_numbers)),
-        lambda: report("first_rows", _first_fields(placed, *place)),
+        lambda: report("first_rows", _first_fields(placed, "place.file", "place.id")),
         lambda: report("links", profile.find_links(*tables.values(), _LINK_HINT)),
         lambda: export_sample(*tables.values(), f"{output}/sample"),
     )

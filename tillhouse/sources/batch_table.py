@@ -66,6 +66,11 @@ class BatchTable:
         """The rows of the newest commit alone."""
         return self._read(self._live_commits()[-1:])
 
+    def fill_if_absent(self, rows: DataFrame | None) -> None:
+        """Give a new table its first rows, if there are any, ahead of all numbered batches."""
+        if rows is not None and not self.exists():
+            BatchTable(self.spark, self.path, rows.schema).rewrite(lambda _: rows)
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless it is the newest one being replayed after a restart."""
         last = self.last_batch_id()

@@ -61,6 +61,11 @@ def read_csv_checked(spark: SparkSession, path: str, schema: StructType) -> Data
     return _diagnose(_scan(spark, path, schema), schema)
 
 
+def file_order() -> Column:
+    """A value that sorts records, as they are being read, by file name and place in the file."""
+    return F.struct(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("id"))
+
+
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Parse a table of CSV records as ``read_csv_checked`` parses files, keeping ``record_no``."""
     parsed = computed_once(_from_csv("record_text", schema)).alias("parsed")

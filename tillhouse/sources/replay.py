@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.values import holds
 from tillhouse.sources import files
 from tillhouse.sources.scratch import scratch_folder
 
@@ -26,12 +27,10 @@ def deliver(rows: DataFrame, inbox: str, delivery: Column, deliveries: int) -> I
         yield target
 
 
-def deliver_in_order(
-    rows: DataFrame, inbox: str, order: Column | None = None, deliveries: int = 2
-) -> Iterator[str]:
-    """Land the rows in deliveries of about equal size, by a numeric ``order`` or else as stored."""
+def deliver_in_halves(rows: DataFrame, inbox: str, order: Column | None = None) -> Iterator[str]:
+    """Land the rows in two deliveries of about equal size, by a numeric ``order`` or as stored."""
     order = F.monotonically_increasing_id() if order is None else order
-    shares = [number / deliveries for number in range(1, deliveries)]
-    limits = rows.select(order.alias("order")).agg(F.percentile_approx("order", shares, 100))
-    passed = [(order > limit).cast("int") for limit in (shares and limits.first()[0]) or []]
-    return deliver(rows, inbox, F.zeroifnull(sum(passed, F.lit(0))), deliveries)
+    middle = rows.select(order.alias("order")).agg(
+        F.percentile_approx("order", 0.5, 100)
+    ).first()[0]
+    return deliver(rows, inbox, holds(order > middle).cast("int"), 2)

@@ -17,6 +17,9 @@ from tillhouse.sources.batch_table import BatchTable
 _BYTES_WORTH_A_TASK = 256 * 1024
 _SPLIT_BY_SPARK = 32 * 1024**2
 
+# What marks the folder of a batch table, of a stream's table and of a partitioned table.
+_NOT_FLAT = "{_commits,_spark_metadata,*=*}"
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the standard tables, stored as ``<data_dir>/<name>.parquet``."""
@@ -53,8 +56,7 @@ def read_table(
     batches = BatchTable(spark, path, schema)
     if batches.exists():
         return batches.read()
-    if table_format is None:
-        table_format = "delta" if files.exists(spark, f"{path}/_delta_log") else "parquet"
+    table_format = table_format or _format_of(spark, path)
     # Formats with a transaction log know their schema and refuse to be given one.
     rows = spark.read.load(path, table_format, None if table_format == "delta" else schema)
     return rows.select(*schema.names) if schema else rows
@@ -75,6 +77,10 @@ def overwrite_partitions(
     _overwriter(rows, partition_by, "dynamic").save(path, table_format)
 
 
+def _format_of(spark: SparkSession, path: str) -> str:
+    return "delta" if files.exists(spark, f"{path}/_delta_log") else "parquet"
+
+
 def _overwriter(rows: DataFrame, partition_by: Sequence[str], scope: str) -> DataFrameWriter:
     if not partition_by:
         return rows.write.mode("overwrite")
@@ -106,16 +112,18 @@ class FileTable:
     schema: StructType
     keys: Sequence[str]
     time_key: str | None = None
-    table_format: str = "parquet"
 
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
-        return read_table(self.spark, self.path, self.schema, self.table_format)
+        return read_table(self.spark, self.path, self.schema)
 
     def insert_missing(self, rows: DataFrame) -> None:
-        if BatchTable(self.spark, self.path).exists():
-            raise ValueError(f"{self.path} is a batch table, which only its own job may append to")
+        table_format = _format_of(self.spark, self.path)
+        if table_format == "parquet" and files.exists(self.spark, f"{self.path}/{_NOT_FLAT}"):
+            raise ValueError(
+                f"{self.path} is partitioned or kept by another job; added files would go unseen"
+            )
         stored = on_same_days(self.read(), rows, self.time_key) if self.time_key else self.read()
         missing = absent_from(rows.select(*self.schema.names), stored, self.keys)
-        missing.write.save(self.path, self.table_format, mode="append")
+        missing.write.save(self.path, table_format, mode="append")

@@ -9,7 +9,7 @@ from tillhouse.functions.values import finite
 from tillhouse.plans.events.decoding import decode_messages
 from tillhouse.schemas import PRODUCT_TOPIC, PRODUCTS
 from tillhouse.sources.broker import Broker, FolderBroker
-from tillhouse.sources.replay import deliver_in_order
+from tillhouse.sources.replay import deliver_in_halves
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import load_table, read_table
 from tillhouse.streaming.running import append_stream
@@ -40,7 +40,7 @@ def catalog_topic_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog after a trip through a topic, with the consumer restarted halfway."""
     work, output = scratch_folder(spark, "stream"), scratch_folder(spark, "products")
     broker = FolderBroker(spark, f"{work}/topics")
-    for part in deliver_in_order(load_table(spark, data_dir, "products"), f"{work}/outbox"):
+    for part in deliver_in_halves(load_table(spark, data_dir, "products"), f"{work}/outbox"):
         publish_products(read_table(spark, part, PRODUCTS), broker)
         ingest_products(broker, output, f"{work}/checkpoint").awaitTermination()
     return read_table(spark, output, PRODUCTS)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.broker import FolderBroker, stream_folder
-from tillhouse.sources.replay import deliver_in_order
+from tillhouse.sources.replay import deliver_in_halves
 from tillhouse.sources.scratch import cached, scratch_folder, short_lived_scratch
 from tillhouse.sources.tables import load_for_parsing
 
@@ -88,7 +88,7 @@ def replay_topics(
     work = scratch_folder(spark, "stream")
     broker, checkpoint = FolderBroker(spark, f"{work}/topics"), f"{work}/checkpoint"
     messages = load_for_parsing(spark, data_dir, "topic_messages")
-    for _ in deliver_in_order(messages, broker.folder, F.unix_micros("msg_timestamp")):
+    for _ in deliver_in_halves(messages, broker.folder, F.unix_micros("msg_timestamp")):
         job(broker, *arguments, checkpoint).awaitTermination()
     return checkpoint
 
@@ -102,7 +102,7 @@ def replay_rows(
     """Run ``job(stream, *arguments, checkpoint)`` over stored rows, with a restart halfway."""
     spark = rows.sparkSession
     work = scratch_folder(spark, "stream")
-    for _ in deliver_in_order(rows, f"{work}/inbox", F.col(order_by) if order_by else None):
+    for _ in deliver_in_halves(rows, f"{work}/inbox", F.col(order_by) if order_by else None):
         stream = stream_folder(spark, f"{work}/inbox", rows.schema)
         job(stream, *arguments, f"{work}/checkpoint").awaitTermination()
 
