@@ -26,13 +26,15 @@ def admit_unique(incoming: DataFrame, stored: DataFrame, key: str, order_by: str
         repeated=F.col(order_by) != F.col("_first"),
         admitted=F.lit(True),
     )
-    judged = skew_join(incoming, verdicts, [key], "left")
-    return judged.select(*incoming.columns, admission.alias("admission"))
+    screened = skew_join(incoming, verdicts, [key], "left")
+    return screened.select(*incoming.columns, admission.alias("admission"))
 
 
-def assign_ids(judged: DataFrame, stored: DataFrame, order_by: str, name: str = "id") -> DataFrame:
+def assign_ids(
+    screened: DataFrame, stored: DataFrame, order_by: str, name: str = "id"
+) -> DataFrame:
     """Give the admitted rows consecutive ids above every stored one, in order; the others null."""
     highest = stored.agg(F.max(name)).first()[0] or 0
-    placed = numbered(judged, [order_by], "_place", keys=["admission"])
+    placed = numbered(screened, [order_by], "_place", keys=["admission"])
     new_id = F.when(F.col("admission") == "admitted", F.col("_place") + highest)
-    return placed.select(*judged.columns, new_id.alias(name))
+    return placed.select(*screened.columns, new_id.alias(name))

@@ -8,7 +8,7 @@ from tillhouse.operators.joins import with_values
 from tillhouse.operators.timelines import on_same_days
 from tillhouse.plans.behaviour.actions import distinct_events, step_counts
 from tillhouse.schemas import EVENTS
-from tillhouse.sources.replay import deliver_in_halves
+from tillhouse.sources.replay import deliver_in_order
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import load_table, overwrite_partitions, read_table
 
@@ -34,9 +34,9 @@ def update_engagement(load: DataFrame, history: DataFrame, output: str) -> None:
 
 
 def daily_product_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The engagement table after the event history has arrived in two loads, late rows and all."""
+    """The engagement table after the event history has arrived in loads, late rows and all."""
     silver, gold = scratch_folder(spark, "silver"), scratch_folder(spark, "engagement")
     reader = spark.read.schema(EVENTS).option("recursiveFileLookup", True)
-    for load in deliver_in_halves(load_table(spark, data_dir, "user_events"), silver):
+    for load in deliver_in_order(load_table(spark, data_dir, "user_events"), silver):
         update_engagement(reader.parquet(load), reader.parquet(silver), gold)
     return read_table(spark, gold, ENGAGEMENT)

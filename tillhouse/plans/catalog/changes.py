@@ -43,10 +43,10 @@ def upsert_catalog(
     table.fill_if_absent(initial)
 
     reason = F.coalesce("problem", F.when(F.col("asin").isNull(), "missing_id"))
-    with cached(records.withColumn("problem", reason)) as judged:
-        overwrite_table(judged.where(F.col("problem").isNotNull()), rejects)
+    with cached(records.withColumn("problem", reason)) as screened:
+        overwrite_table(screened.where(F.col("problem").isNotNull()), rejects)
         details = F.struct(*(name for name in PRODUCTS.names if name != "asin"))
-        by_product = judged.where(F.col("problem").isNull()).groupBy("asin")
+        by_product = screened.where(F.col("problem").isNull()).groupBy("asin")
         winners = by_product.agg(
             F.max_by(details, "record_no").alias("row")
         ).select("asin", "row.*")

@@ -1 +1 @@
-"""Models of products, users and demand. Each is judged on data that it has not seen."""
+"""Models of products, users and demand. Predictions are checked on data held out of training."""

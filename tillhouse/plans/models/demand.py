@@ -34,13 +34,10 @@ def forecast_demand(
     """
     start = in_utc(cutoff).replace(hour=0, minute=0, second=0, microsecond=0)
     period = during("event_time", start - weeks * WEEK, start + WEEK)
-    purchases = with_product_facts(
-        distinct_events(events.where(is_type(PURCHASE) & period)), products
-    )
+    purchases = distinct_events(events.where(is_type(PURCHASE) & period))
+    placed = with_values(with_product_facts(purchases, products), "category_id")
     days_ahead = F.datediff(utc_date("event_time"), F.lit(start.date())).alias("day")
-    daily = materialize(
-        with_values(purchases, "category_id").groupBy("category_id", days_ahead).count()
-    )
+    daily = materialize(placed.groupBy("category_id", days_ahead).count())
 
     day = F.col("day")
     weighted = F.when(day < 0, F.col("count") * F.pow(WEEKLY_DECAY, F.floor((-day - 1) / _DAYS)))

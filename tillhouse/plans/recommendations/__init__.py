@@ -1 +1 @@
-"""Product recommendations, from plain counts to learned models, and the means to judge them."""
+"""Product recommendations, from plain counts to learned models, and the means to score them."""

@@ -1,4 +1,4 @@
-"""Judging recommendations by what users went on to do."""
+"""Scoring recommendations by what users went on to do."""
 
 import math
 from collections.abc import Sequence

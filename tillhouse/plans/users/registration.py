@@ -26,7 +26,7 @@ _STATUS_BY_ADMISSION = {
 }
 
 
-def judge_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
+def screen_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Each request's name and email, and whether that email is free for it to take."""
     parsed = materialize(validate_requests(requests).drop("errors"))
     return admit_unique(parsed, users, "email", "request_seq")
@@ -34,7 +34,7 @@ def judge_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
 
 def decide_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
     """One decision per request, as if they were handled one by one in ``request_seq`` order."""
-    decided = assign_ids(judge_requests(requests, users), users, "request_seq")
+    decided = assign_ids(screen_requests(requests, users), users, "request_seq")
     return decided.replace(_STATUS_BY_ADMISSION, subset=["admission"]).select(
         "request_seq", F.col("admission").alias("status"), "id", "name", "email"
     )
@@ -109,7 +109,7 @@ def user_registration(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_key_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: whether each sign-up request would get its email."""
     requests = load_for_parsing(spark, data_dir, "signup_requests")
-    return judge_requests(requests, load_table(spark, data_dir, "users"))
+    return screen_requests(requests, load_table(spark, data_dir, "users"))
 
 
 def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:

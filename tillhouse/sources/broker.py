@@ -61,14 +61,15 @@ def on_topic(messages: DataFrame, topic: str) -> DataFrame:
     return messages.where(F.col("topic") == topic)
 
 
-def stream_folder(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000
-) -> DataFrame:
-    """Stream the Parquet files that land anywhere below the folder, oldest first."""
+def stream_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Stream the Parquet files that land anywhere below the folder.
+
+    A batch takes all new files. Files that land together are in no order, so parting them could
+    make rows late that were not.
+    """
     if BatchTable(spark, folder).exists():
         raise ValueError(f"{folder} is a batch table, whose superseded files would be read too")
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return reader.schema(schema).parquet(folder)
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
 def _payloads(texts: DataFrame, name: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Replay of stored rows through jobs that consume a folder as it fills."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.values import holds
 from tillhouse.sources import files
 from tillhouse.sources.scratch import scratch_folder
 
+ROWS_PER_DELIVERY = 1_000_000_000
+
 
 def deliver(rows: DataFrame, inbox: str, delivery: Column, deliveries: int) -> Iterator[str]:
     """Land the rows in ``inbox`` one delivery at a time, yielding each delivery's folder.
@@ -27,10 +29,16 @@ def deliver(rows: DataFrame, inbox: str, delivery: Column, deliveries: int) -> I
         yield target
 
 
-def deliver_in_halves(rows: DataFrame, inbox: str, order: Column | None = None) -> Iterator[str]:
-    """Land the rows in two deliveries of about equal size, by a numeric ``order`` or as stored."""
-    order = F.monotonically_increasing_id() if order is None else order
-    middle = rows.select(order.alias("order")).agg(
-        F.percentile_approx("order", 0.5, 100)
-    ).first()[0]
-    return deliver(rows, inbox, holds(order > middle).cast("int"), 2)
+def deliver_in_order(rows: DataFrame, inbox: str, order: Column | None = None) -> Iterator[str]:
+    """Land the rows in deliveries of about equal size, by a numeric ``order`` or else as stored.
+
+    There are at least two deliveries, and as many more as keep each near ``ROWS_PER_DELIVERY``.
+    """
+    deliveries = max(2, math.ceil(rows.count() / ROWS_PER_DELIVERY))
+    placed = rows.withColumn(
+        "delivery", F.monotonically_increasing_id() if order is None else order
+    )
+    shares = [number / deliveries for number in range(1, deliveries)]
+    limits = placed.agg(F.percentile_approx("delivery", shares, 50 * deliveries)).first()[0]
+    passed = F.filter(F.lit(limits or [0]), lambda limit: limit < F.col("delivery"))
+    return deliver(placed, inbox, F.size(passed), deliveries)

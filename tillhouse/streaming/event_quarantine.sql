@@ -1,5 +1,5 @@
 -- uses: decoded_events
-WITH judged AS (
+WITH screened AS (
     SELECT msg_partition, msg_offset,
            CASE WHEN coalesce(octet_length(msg_value), 0) = 0 THEN 'empty'
                 WHEN body IS NULL THEN 'not_object'
@@ -11,4 +11,4 @@ WITH judged AS (
     FROM decoded_events
 )
 SELECT msg_partition, msg_offset, if(reason IS NULL, 'silver', 'quarantine') AS destination, reason
-FROM judged
+FROM screened

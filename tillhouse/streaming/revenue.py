@@ -56,9 +56,8 @@ def run_lakehouse(
 
     events = decode_events(broker.subscribe(EVENT_TOPIC))
     sales = first_copies(with_values(events, "timestamp").where(F.col("event_type") == PURCHASE))
-    both = events.withColumn("is_sale", F.lit(False)).union(
-        sales.withColumn("is_sale", F.lit(True))
-    )
+    # One query feeds both layers, so that they share a checkpoint: all events, and each new sale.
+    both = events.withColumn("is_sale", F.lit(False)).union(sales.select("*", F.lit(True)))
     return for_each_batch(both, write_layers, checkpoint, follow, STATE_ON_DISK)
 
 
@@ -74,10 +73,8 @@ def _table(spark: SparkSession, lake: str) -> KeyedTable:
 def _takings(sales: DataFrame, offers: DataFrame) -> DataFrame:
     per_product = sales.groupBy(utc_date("timestamp").alias("event_date"), "product_id").count()
     category = F.coalesce("category", F.lit(UNKNOWN_CATEGORY)).alias("category")
-    by_category = skew_join(per_product, offers, ["product_id"], "left").groupBy(
-        "event_date", category
-    )
-    return by_category.agg(
+    priced = skew_join(per_product, offers, ["product_id"], "left")
+    return priced.groupBy("event_date", category).agg(
         F.sum("count").alias("purchases"),
         F.zeroifnull(F.sum(F.col("count") * F.col("price"))).alias("revenue"),
     )

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from tillhouse.session import SHUFFLE_PARTITIONS, runs_on_one_machine, shuffle_partitions
 from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.broker import FolderBroker, stream_folder
-from tillhouse.sources.replay import deliver_in_halves
+from tillhouse.sources.replay import deliver_in_order
 from tillhouse.sources.scratch import cached, scratch_folder, short_lived_scratch
 from tillhouse.sources.tables import load_for_parsing
+from tillhouse.streaming.state import STATE_ON_DISK
 
 # The table format that appends to a BatchTable, which unlike plain Parquet can be compacted live.
 BATCHES = "batches"
@@ -83,12 +84,12 @@ def replay_topics(
 ) -> str:
     """Run ``job(broker, *arguments, checkpoint)`` over the retained messages, in time order.
 
-    The job stops halfway and is restarted when the rest has arrived. Returns its checkpoint.
+    The messages come in deliveries, and the job is restarted for each. Returns its checkpoint.
     """
     work = scratch_folder(spark, "stream")
     broker, checkpoint = FolderBroker(spark, f"{work}/topics"), f"{work}/checkpoint"
     messages = load_for_parsing(spark, data_dir, "topic_messages")
-    for _ in deliver_in_halves(messages, broker.folder, F.unix_micros("msg_timestamp")):
+    for _ in deliver_in_order(messages, broker.folder, F.unix_micros("msg_timestamp")):
         job(broker, *arguments, checkpoint).awaitTermination()
     return checkpoint
 
@@ -99,10 +100,10 @@ def replay_rows(
     *arguments: object,
     order_by: str | None = None,
 ) -> None:
-    """Run ``job(stream, *arguments, checkpoint)`` over stored rows, with a restart halfway."""
+    """Run ``job(stream, *arguments, checkpoint)`` over stored rows, once for each delivery."""
     spark = rows.sparkSession
     work = scratch_folder(spark, "stream")
-    for _ in deliver_in_halves(rows, f"{work}/inbox", F.col(order_by) if order_by else None):
+    for _ in deliver_in_order(rows, f"{work}/inbox", F.col(order_by) if order_by else None):
         stream = stream_folder(spark, f"{work}/inbox", rows.schema)
         job(stream, *arguments, f"{work}/checkpoint").awaitTermination()
 
@@ -116,9 +117,11 @@ def _start(
 ) -> StreamingQuery:
     if not follow:
         writer = writer.trigger(availableNow=True)
-    width = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+    defaults = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+    if not runs_on_one_machine(spark):
+        defaults |= STATE_ON_DISK
     # A query copies the session's settings when it starts, so they need to hold only until then.
-    with _session_defaults(spark, {**width, **(settings or {})}):
+    with _session_defaults(spark, {**defaults, **(settings or {})}):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import HOUR
 from tillhouse.sources import files
 
-# For state that no watermark can trim, because no event is too late to count.
+# For state that may outgrow memory: any on a cluster, and any that no watermark trims.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
