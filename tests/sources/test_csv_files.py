@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from tests.support import assert_same_rows, at, table
+from tests.support import assert_same_rows, at, settings, table
 from tillhouse.schemas import CATEGORIES, CSV_RECORDS
 from tillhouse.sources import csv_files
 
@@ -34,6 +34,19 @@ def test_damaged_records_keep_their_text_and_problem(spark, tmp_path):
     assert_same_rows(checked.select("problem"), [row[3:] for row in PARSED])
 
 
+@pytest.mark.parametrize("spans_lines", [False, True])
+def test_a_large_file_is_split_unless_a_record_spans_lines(
+    spark, tmp_path, monkeypatch, spans_lines
+):
+    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 100)
+    records = [record for record in RECORDS if spans_lines or "\n" not in record]
+    path = csv_file(tmp_path, "id,category_name", *records * 10)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        checked = csv_files.read_csv_checked(spark, path, CATEGORIES)
+        assert_same_rows(checked, [row for row in PARSED if spans_lines or row[0] != 2] * 10)
+        assert (checked.rdd.getNumPartitions() == 1) == spans_lines
+
+
 def test_a_table_of_records_parses_like_a_file(spark):
     records = table(spark, enumerate(RECORDS), CSV_RECORDS)
     assert_same_rows(csv_files.parse_records(records, CATEGORIES).drop("record_no"), PARSED)

@@ -11,6 +11,7 @@ WITH viewed AS (
     GROUP BY user_id, product_id
 )
 SELECT category_id, count(*) AS viewed, count(carted_at) AS carted,
-       count(*) FILTER (last_bought_at >= carted_at) AS purchased, purchased / count(*) AS conversion
+       count(*) FILTER (last_bought_at >= carted_at) AS purchased,
+       purchased / count(*) AS conversion
 FROM pairs LEFT JOIN product_facts USING (product_id)
 GROUP BY category_id

@@ -9,7 +9,9 @@ WITH marked AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY event_time) AS visit
     FROM marked
 )
-SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events,
-       count(DISTINCT product_id) AS products, count(*) FILTER (event_type = 'purchase') AS purchases
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*) AS events,
+       count(DISTINCT product_id) AS products,
+       count(*) FILTER (event_type = 'purchase') AS purchases
 FROM numbered
 GROUP BY user_id, visit

@@ -11,8 +11,10 @@ WITH sides AS (
     FROM sides
 ), shares AS (
     SELECT *,
-           count(*) FILTER (NOT is_new) OVER up_to / nullif(count(*) FILTER (NOT is_new) OVER whole, 0)
-           - count(*) FILTER (is_new) OVER up_to / nullif(count(*) FILTER (is_new) OVER whole, 0) AS gap
+           count(*) FILTER (NOT is_new) OVER up_to
+               / nullif(count(*) FILTER (NOT is_new) OVER whole, 0)
+           - count(*) FILTER (is_new) OVER up_to
+               / nullif(count(*) FILTER (is_new) OVER whole, 0) AS gap
     FROM cells
     WHERE isfinite(x)
     WINDOW whole AS (PARTITION BY column_name), up_to AS (PARTITION BY column_name ORDER BY x)

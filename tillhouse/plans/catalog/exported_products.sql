@@ -16,7 +16,8 @@ WITH typed AS (
 SELECT * EXCLUDE (fields),
        CASE WHEN len(fields) <> 11 THEN 'field_count'
             WHEN list_count(fields[5:11]) > list_count(
-                [stars, reviews, price, listprice, category_id, isbestseller::INT, boughtinlastmonth]
+                [stars, reviews, price, listprice, category_id, isbestseller::INT,
+                    boughtinlastmonth]
             ) THEN 'bad_value'
        END AS problem
 FROM typed

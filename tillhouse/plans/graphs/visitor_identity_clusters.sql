@@ -11,6 +11,7 @@ WITH RECURSIVE shared AS (
     UNION
     SELECT other, reached FROM reach JOIN links ON one = user_id WHERE reached < other
 )
-SELECT user_id, min(reached) AS cluster_id, count(*) OVER (PARTITION BY min(reached)) AS cluster_size
+SELECT user_id, min(reached) AS cluster_id,
+       count(*) OVER (PARTITION BY min(reached)) AS cluster_size
 FROM reach
 GROUP BY user_id

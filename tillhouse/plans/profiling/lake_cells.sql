@@ -3,7 +3,8 @@
 WITH texts AS (
     SELECT 'products' AS table_name,
            [asin, title, imgurl, producturl, stars::TEXT, reviews::TEXT, price::TEXT,
-            listprice::TEXT, category_id::TEXT, isbestseller::TEXT, boughtinlastmonth::TEXT] AS fields
+            listprice::TEXT, category_id::TEXT, isbestseller::TEXT,
+            boughtinlastmonth::TEXT] AS fields
     FROM products
     UNION ALL
     SELECT 'categories', [id::TEXT, category_name] FROM categories

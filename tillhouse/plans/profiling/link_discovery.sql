@@ -8,7 +8,8 @@ WITH expected(left_table, right_table, hint) AS (
     JOIN lake_columns r ON r.table_name = right_table AND r.data_type = l.data_type
     WHERE l.data_type IN ('string', 'bigint')
       AND (contains(l.column_name, hint)
-           OR l.column_name IN (SELECT column_name FROM lake_columns WHERE table_name = right_table))
+           OR l.column_name IN (SELECT column_name FROM lake_columns
+               WHERE table_name = right_table))
 ), known AS (
     SELECT DISTINCT table_name, column_name, value FROM lake_cells
 )
@@ -16,5 +17,6 @@ SELECT pairs.*, count(l.value) AS left_distinct, count(r.value) AS matched_disti
        count(r.value) / nullif(count(l.value), 0) AS containment
 FROM pairs
 JOIN known l ON l.table_name = left_table AND l.column_name = left_column
-LEFT JOIN known r ON r.table_name = right_table AND r.column_name = right_column AND r.value = l.value
+LEFT JOIN known r ON r.table_name = right_table AND r.column_name = right_column
+    AND r.value = l.value
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- uses: basket_contents
 SELECT a.product_id,
-       row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id)::INT AS rank,
+       row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id)::INT
+           AS rank,
        b.product_id AS partner_id, count(*) AS shared_baskets, count(*) / a.support AS confidence,
        confidence * a.all_baskets / b.support AS lift
 FROM basket_contents a

@@ -15,7 +15,8 @@ WITH bought AS (
     GROUP BY ALL
 )
 SELECT user_id,
-       row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product_id)::INT AS rank,
+       row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product_id)::INT
+           AS rank,
        product_id, score
 FROM scores ANTI JOIN bought USING (user_id, product_id)
 QUALIFY rank <= 10

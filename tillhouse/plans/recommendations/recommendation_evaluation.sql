@@ -14,7 +14,8 @@ WITH training AS (
 ), lists AS (
     SELECT user_id, product_id,
            row_number() OVER (PARTITION BY user_id ORDER BY buyers DESC, product_id) AS place
-    FROM (SELECT * FROM audience, (SELECT product_id, count(*) AS buyers FROM training GROUP BY ALL))
+    FROM (SELECT * FROM audience, (SELECT product_id, count(*) AS buyers FROM training
+        GROUP BY ALL))
     ANTI JOIN training USING (user_id, product_id)
 ), lengths(k) AS (
     VALUES (1), (5), (10)

@@ -13,7 +13,8 @@ WITH titles AS (
     WHERE a.asin <> b.asin
     GROUP BY a.asin, b.asin, a.size, b.size
 )
-SELECT asin, row_number() OVER (PARTITION BY asin ORDER BY similarity DESC, similar_asin)::INT AS rank,
+SELECT asin,
+       row_number() OVER (PARTITION BY asin ORDER BY similarity DESC, similar_asin)::INT AS rank,
        similar_asin, similarity
 FROM compared
 WHERE similarity >= 0.5

@@ -1,6 +1,7 @@
 WITH bodies AS (
     SELECT request_seq, CASE WHEN json_valid(request_body) THEN request_body END AS body,
-           (json_type(body, '$.name') = 'VARCHAR' AND json_type(body, '$.email') = 'VARCHAR') IS TRUE
+           (json_type(body, '$.name') = 'VARCHAR' AND json_type(body, '$.email') = 'VARCHAR')
+               IS TRUE
                AS valid
     FROM signup_requests
 )

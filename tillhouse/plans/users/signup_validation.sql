@@ -12,6 +12,7 @@ FROM bodies
 WHERE json_type(body) IS DISTINCT FROM 'OBJECT'
 UNION ALL
 SELECT request_seq, field,
-       CASE WHEN kind IS NULL THEN 'missing' WHEN kind = 'NULL' THEN 'null_value' ELSE 'not_string' END
+       CASE WHEN kind IS NULL THEN 'missing' WHEN kind = 'NULL' THEN 'null_value'
+           ELSE 'not_string' END
 FROM members
 WHERE kind IS DISTINCT FROM 'VARCHAR'

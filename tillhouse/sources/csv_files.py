@@ -1,8 +1,8 @@
 """Headered CSV files in the dialect of the catalog exports.
 
 Quoted fields may hold commas, line breaks and doubled quotes, backslashes are ordinary characters,
-and nothing is trimmed. Because a record may span lines, Spark cannot split a file: a large export
-has to come as a folder of many files, each with the header.
+and nothing is trimmed. Spark cannot split a file in which records span lines, so a large export of
+that kind has to come as a folder of many files, each with the header.
 """
 
 from collections.abc import Collection
@@ -25,9 +25,18 @@ from tillhouse.sources import files
 # Field texts that analysts' tools commonly write in place of a missing value.
 MISSING_MARKERS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
+SPLIT_ABOVE_BYTES = 32 * 1024**2
+
 _RAW = "raw_record"
 _RECORD_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RAW}
-_FILE_OPTIONS = {**_RECORD_OPTIONS, "header": "true", "multiLine": "true", "enforceSchema": "false"}
+_FILE_OPTIONS = {
+    **_RECORD_OPTIONS,
+    "header": "true",
+    "multiLine": "true",
+    "enforceSchema": "false",
+    # A parser that skips unused fields would not notice when there are too many or too few.
+    "columnPruning": "false",
+}
 
 
 def read_csv(
@@ -124,9 +133,17 @@ def _is_blank(text: Column) -> Column:
     return ~text.rlike(r"\S")
 
 
+def _splits_by_line(spark: SparkSession, path: str) -> bool:
+    """Whether the input is one file worth splitting, in which no line leaves a quote open."""
+    if (files.file_size(spark, path) or 0) <= SPLIT_ABOVE_BYTES:
+        return False
+    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     _require(spark, path)
-    rows = spark.read.schema(_with_raw(schema)).options(**_FILE_OPTIONS).csv(path)
+    reader = spark.read.schema(_with_raw(schema)).options(**_FILE_OPTIONS)
+    rows = reader.option("multiLine", not _splits_by_line(spark, path)).csv(path)
     # Spark refuses a scan that needs only the raw record, so the test names the first field too.
     text = F.concat(_RAW, F.coalesce(named(schema.names[0]).cast("string"), F.lit("")))
     return rows.where(~holds(_is_blank(text)))

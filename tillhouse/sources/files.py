@@ -17,10 +17,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def file_size(spark: SparkSession, path: str) -> int | None:
-    """The length in bytes of the file at ``path``, or None if that is a folder."""
+    """The length in bytes of the file at ``path``, or None unless that names exactly one file."""
     file_system, location = locate(spark, path)
-    status = file_system.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
