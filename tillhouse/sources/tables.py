@@ -32,13 +32,14 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a standard table of raw text, which is costly per row, in enough tasks to use all cores.
+    """Read a standard table of raw text, which is costly per row, in enough tasks for all cores."""
+    return spread_small_file(load_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
 
-    Only a single file too small for Spark to split is shuffled for that.
-    """
-    rows = load_table(spark, data_dir, name)
-    size = files.file_size(spark, f"{data_dir}/{name}.parquet") or 0
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+
+def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows over all cores if ``path`` is a single file too small for Spark to split."""
+    size = files.file_size(rows.sparkSession, path) or 0
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < _SPLIT_BY_SPARK else rows
 
 
