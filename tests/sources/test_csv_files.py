@@ -1,10 +1,12 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, at, settings, table
 from tillhouse.schemas import CATEGORIES, CSV_RECORDS
-from tillhouse.sources import csv_files
+from tillhouse.sources import csv_files, csv_records
 
 # Made-up records, several of them deliberately damaged.
 RECORDS = [
@@ -34,17 +36,50 @@ def test_damaged_records_keep_their_text_and_problem(spark, tmp_path):
     assert_same_rows(checked.select("problem"), [row[3:] for row in PARSED])
 
 
-@pytest.mark.parametrize("spans_lines", [False, True])
-def test_a_large_file_is_split_unless_a_record_spans_lines(
-    spark, tmp_path, monkeypatch, spans_lines
-):
-    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 100)
-    records = [record for record in RECORDS if spans_lines or "\n" not in record]
-    path = csv_file(tmp_path, "id,category_name", *records * 10)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        checked = csv_files.read_csv_checked(spark, path, CATEGORIES)
-        assert_same_rows(checked, [row for row in PARSED if spans_lines or row[0] != 2] * 10)
-        assert (checked.rdd.getNumPartitions() == 1) == spans_lines
+@pytest.fixture(params=["whole", "split"])
+def reading(request, spark, monkeypatch):
+    """Files are read as small ones are, or as large ones in splits of 300 bytes."""
+    if request.param == "split":
+        monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        yield request.param
+
+
+def test_records_that_straddle_splits_come_back_whole(spark, tmp_path, reading):
+    long = "line\n" * 200
+    path = csv_file(tmp_path, "id,category_name", *RECORDS * 10, f'9,"{long}"')
+    checked = csv_files.read_csv_checked(spark, path, CATEGORIES)
+    assert_same_rows(checked, [*PARSED * 10, (9, long, None, None)])
+    tasks = checked.select(F.spark_partition_id()).distinct().count()
+    assert tasks > 2 if reading == "split" else tasks == 1
+
+
+def test_stray_quotes_swallow_no_other_record_at_any_size(spark, tmp_path, reading, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 4)
+    both_ways = ['",\n",x'] * 3
+    longest, too_long = '7,"a\n""b""\n\nc"', ['8,"a', "b", "c", "d", 'e"']
+    records = ['1,24" wide', "2,b", '3,"never closed', "4,d", '5,"two\nlines"', "6,bare\rreturn"]
+    records += [*both_ways, longest, *too_long, '"a\nb","c\nd"', '9,stray"']
+    path = csv_file(tmp_path, "\ufeffid,category_name", *records)
+    found = csv_files.read_csv_records(spark, path, CATEGORIES.names)
+    found = csv_files.without_blank_records(found).orderBy("record_no").collect()
+    assert [row.record_text for row in found] == records
+
+
+def test_only_plain_decimal_spellings_are_numbers(spark, tmp_path):
+    schema = StructType.fromDDL("price double")
+    bad, good = ["12D", "4F", "0x1p3", "1_0"], ["12", "-.5", "1e3"]
+    expected = [(None, text, "bad_value") for text in bad] + [(float(x), None, None) for x in good]
+    path = csv_file(tmp_path, "price", *bad, *good)
+    assert_same_rows(csv_files.read_csv_checked(spark, path, schema), expected)
+    records = table(spark, enumerate(bad + good), CSV_RECORDS)
+    assert_same_rows(csv_files.parse_records(records, schema).drop("record_no"), expected)
+
+
+def test_empty_repeated_and_odd_header_names_are_usable(spark, tmp_path):
+    rows = csv_files.read_csv(spark, csv_file(tmp_path, 'a,A,,"x.y, z"', "1,2,3,4"))
+    assert rows.columns == ["a_1", "A_2", "_3", "x.y, z"]
+    assert_same_rows(rows, [(1, 2, 3, 4)])
 
 
 def test_a_table_of_records_parses_like_a_file(spark):
@@ -52,14 +87,14 @@ def test_a_table_of_records_parses_like_a_file(spark):
     assert_same_rows(csv_files.parse_records(records, CATEGORIES).drop("record_no"), PARSED)
 
 
-def test_windows_line_ends_are_understood(spark, tmp_path):
-    path = csv_file(tmp_path, "id,category_name", "1,a", '2,"b,c"', line_end="\r\n")
-    assert_same_rows(csv_files.read_csv(spark, path, CATEGORIES), [(1, "a"), (2, "b,c")])
+def test_windows_line_ends_are_understood(spark, tmp_path, reading):
+    path = csv_file(tmp_path, "id,category_name", "1,a", '2,"b,\r\nc"', line_end="\r\n")
+    assert_same_rows(csv_files.read_csv(spark, path, CATEGORIES), [(1, "a"), (2, "b,\r\nc")])
 
 
 def test_every_restored_file_has_the_header(spark, tmp_path):
     records = table(spark, enumerate(RECORDS), CSV_RECORDS).repartition(3)
-    path = csv_files.restore_export(records, CATEGORIES, str(tmp_path / "restored"))
+    path = csv_files.restore_export(records, CATEGORIES.names, str(tmp_path / "restored"))
     restored = csv_files.read_csv(spark, path, CATEGORIES)
     assert_same_rows(restored, [row[:2] for row in PARSED])
     assert restored.count() == len(PARSED)

@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    DataType,
     DoubleType,
+    FractionalType,
+    IntegralType,
     LongType,
     StringType,
     StructField,
@@ -17,8 +20,13 @@ from tillhouse.operators.reshape import per_column
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _TRUTH_VALUE = r"(?i)\A(true|false)\z"
+_SPELLINGS = {
+    IntegralType: _WHOLE_NUMBER,
+    FractionalType: _DECIMAL_NUMBER,
+    BooleanType: _TRUTH_VALUE,
+}
 
-_SPARK_TYPES = {
+SPARK_TYPES = {
     "integer": LongType(),
     "double": DoubleType(),
     "boolean": BooleanType(),
@@ -26,6 +34,14 @@ _SPARK_TYPES = {
 }
 
 
+def parse_as(text: Column, data_type: DataType) -> Column:
+    """The text as a value of the type, or null. Spellings such as 12D or 0x1p3 are no numbers."""
+    for kind, spelling in _SPELLINGS.items():
+        if isinstance(data_type, kind):
+            return F.when(text.rlike(spelling), text.try_cast(data_type))
+    return text.try_cast(data_type)
+
+
 def infer_types(texts: DataFrame) -> DataFrame:
     """One row per column, with its number of values and the first type that fits all of them.
 
@@ -35,8 +51,7 @@ def infer_types(texts: DataFrame) -> DataFrame:
 
     def measures(field: StructField) -> dict[str, Column]:
         text = named(field.name)
-        # The inner condition keeps the cast, which is slow when it fails, away from other text.
-        fits_bigint = F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
+        fits_bigint = parse_as(text, LongType())
         inferred = first_that_applies(
             integer=(F.count(text) > 0) & (F.count(fits_bigint) == F.count(text)),
             double=F.every(text.rlike(_DECIMAL_NUMBER)),
@@ -55,4 +70,4 @@ def infer_types(texts: DataFrame) -> DataFrame:
 def infer_schema(texts: DataFrame) -> StructType:
     """The schema that ``infer_types`` finds."""
     types = dict(infer_types(texts).select("column_name", "inferred_type").collect())
-    return StructType([StructField(name, _SPARK_TYPES[types[name]]) for name in texts.columns])
+    return StructType([StructField(name, SPARK_TYPES[types[name]]) for name in texts.columns])

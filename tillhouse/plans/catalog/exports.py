@@ -14,21 +14,19 @@ from tillhouse.sources.tables import load_for_parsing, overwrite_table
 _HEADERS = {"product_csv": PRODUCT_EXPORT, "category_csv": CATEGORIES}
 
 
-def export_files(spark: SparkSession, data_dir: str, name: str, in_order: bool = False) -> str:
+def export_files(spark: SparkSession, data_dir: str, name: str, leading: int = 0) -> str:
     """Restore one of the data folder's exports as CSV files, and return their folder.
 
-    Records come in any order unless ``in_order`` asks for that of the export, which takes a sort.
+    Only the first ``leading`` records keep their order.
     """
-    records = load_for_parsing(spark, data_dir, name)
-    if in_order:
-        records = records.orderBy("record_no")
-    return restore_export(records, _HEADERS[name], f"{scratch_folder(spark, 'export')}/{name}")
+    records, folder = load_for_parsing(spark, data_dir, name), scratch_folder(spark, "export")
+    return restore_export(records, _HEADERS[name].names, f"{folder}/{name}", leading)
 
 
-def both_exports(spark: SparkSession, data_dir: str, in_order: bool = False) -> list[str]:
+def both_exports(spark: SparkSession, data_dir: str, leading: int = 0) -> list[str]:
     """The folders of the product export and the category export, restored as CSV files."""
     return run_together(
-        spark, *(partial(export_files, spark, data_dir, name, in_order) for name in _HEADERS)
+        spark, *(partial(export_files, spark, data_dir, name, leading) for name in _HEADERS)
     )
 
 

@@ -1,95 +1,105 @@
 """Headered CSV files in the dialect of the catalog exports.
 
 Quoted fields may hold commas, line breaks and doubled quotes, backslashes are ordinary characters,
-and nothing is trimmed. Spark cannot split a file in which records span lines, so a large export of
-that kind has to come as a folder of many files, each with the header.
+and nothing is trimmed. A file of any size is read in parallel, as ``csv_records`` describes.
 """
 
-from collections.abc import Collection
+import csv
+from collections import Counter
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.functions.values import (
-    computed_once,
-    first_that_applies,
-    holds,
-    named,
-    nan_as_null,
-)
+from tillhouse.functions.values import computed_once, first_that_applies, nan_as_null
 from tillhouse.operators.ordering import position_in_task
-from tillhouse.operators.type_inference import infer_schema
+from tillhouse.operators.type_inference import infer_schema, parse_as
 from tillhouse.sources import files
+from tillhouse.sources.csv_records import read_records
 
 # Field texts that analysts' tools commonly write in place of a missing value.
 MISSING_MARKERS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
-SPLIT_ABOVE_BYTES = 32 * 1024**2
-
-_RAW = "raw_record"
-_RECORD_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RAW}
-_FILE_OPTIONS = {
-    **_RECORD_OPTIONS,
-    "header": "true",
-    "multiLine": "true",
-    "enforceSchema": "false",
-    # A parser that skips unused fields would not notice when there are too many or too few.
-    "columnPruning": "false",
-}
+_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "miscounted"}
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, missing: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    missing: Collection[str] = (),
+    place: str | None = None,
 ) -> DataFrame:
     """Read a CSV file or folder, inferring the types from all records unless a schema is given.
 
     Fields that are empty, absent, unparsable or listed in ``missing`` are null. Surplus fields and
     blank records are dropped. A missing path raises ``FileNotFoundError``, and a header that
-    disagrees with the schema fails the read.
+    disagrees with the schema fails the read. ``place`` names an extra column that sorts the records
+    by file name and by their order in the file.
     """
-    if schema is None:
-        schema = infer_schema(read_csv_text(spark, path, missing))
-    rows = _scan(spark, path, schema).drop(_RAW)
-    if not missing:
-        return rows
-    return rows.select(*(_unless_marked(field, missing).alias(field.name) for field in schema))
+    header = schema.names if schema else _first_header(spark, path)
+    records = read_csv_records(spark, path, header)
+    schema = schema or infer_schema(_values(records, _text_schema(header), missing))
+    return _values(records, schema, missing, *([F.col("record_no").alias(place)] if place else []))
 
 
 def read_csv_text(spark: SparkSession, path: str, missing: Collection[str] = ()) -> DataFrame:
-    """Read a CSV file or folder with every column of its header as text."""
-    _require(spark, path)
-    return read_csv(spark, path, spark.read.options(**_FILE_OPTIONS).csv(path).schema, missing)
+    """Read a CSV file or folder with every column of its header as text.
+
+    A column whose name is empty or repeated gets its position appended.
+    """
+    header = _first_header(spark, path)
+    return _values(read_csv_records(spark, path, header), _text_schema(header), missing)
 
 
 def read_csv_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Like ``read_csv``, with the columns ``problem`` and ``raw_record`` set for damaged records.
+    """Like ``read_csv``, with the columns ``raw_record`` and ``problem`` set for damaged records.
 
     The problem is ``field_count`` for too few or too many fields, else ``bad_value``.
     """
-    return _diagnose(_scan(spark, path, schema), schema)
+    return parse_records(read_csv_records(spark, path, schema.names), schema).drop("record_no")
 
 
-def file_order() -> Column:
-    """A value that sorts records, as they are being read, by file name and place in the file."""
-    return F.struct(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("id"))
+def read_csv_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """The unparsed ``record_text`` of files with this header, with a sortable ``record_no``."""
+    _require(spark, path)
+    names = _fields(len(header)).dropFields("miscounted").cast("string")
+    expected = F.struct(*(F.lit(name or None) for name in header)).cast("string")
+    conforms = (F.lower(names) == F.lower(expected)) & _fields(len(header))["miscounted"].isNull()
+    complaint = F.format_string(
+        "CSV header does not conform to the schema: %s has %s instead of %s",
+        "file",
+        "record_text",
+        F.lit(",".join(header)),
+    )
+    is_data = F.when(F.col("position") > 0, True).when(~conforms, F.raise_error(complaint))
+    records = read_records(spark, path).where(is_data)
+    return records.select(F.struct("file", "position").alias("record_no"), "record_text")
 
 
-def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
+def parse_records(records: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Parse a table of CSV records as ``read_csv_checked`` parses files, keeping ``record_no``."""
-    parsed = computed_once(_from_csv("record_text", schema)).alias("parsed")
-    rows = without_blank_records(records).select("record_no", parsed)
-    return _diagnose(rows.select("record_no", "parsed.*"), schema)
+    texts = _texts(len(schema))
+    values = [parse_as(text, own.dataType).alias(own.name) for text, own in zip(texts, schema)]
+    typed = _split(records, len(schema)).select("*", computed_once(F.struct(*values)).alias("row"))
+    unparsed = [t.isNotNull() & F.col("row")[name].isNull() for t, name in zip(texts, schema.names)]
+    problem = first_that_applies(
+        field_count=F.col("fields.miscounted").isNotNull(),
+        bad_value=F.array_contains(F.array(*unparsed), True),
+    )
+    raw = F.when(problem.isNotNull(), F.col("record_text")).alias("raw_record")
+    return typed.select("record_no", *keep, "row.*", raw, problem.alias("problem"))
 
 
 def without_blank_records(records: DataFrame) -> DataFrame:
     """The rows of a table of CSV records that hold more than white space."""
-    return records.where(~_is_blank(F.col("record_text")))
+    return records.where(F.col("record_text").rlike(r"\S"))
 
 
 def as_text(schema: StructType) -> StructType:
     """The same columns, all typed as text."""
-    return StructType([StructField(name, StringType()) for name in schema.names])
+    return _text_schema(schema.names)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -106,13 +116,20 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def restore_export(records: DataFrame, schema: StructType, path: str) -> str:
-    """Write a table of CSV records, unchanged, to a new folder of headered files at ``path``."""
-    header = ",".join(schema.names) + "\n"
-    line = F.concat(F.when(position_in_task() == 0, header).otherwise(""), "record_text")
+def restore_export(records: DataFrame, header: Sequence[str], path: str, leading: int = 0) -> str:
+    """Write a table of CSV records, unchanged, to a new folder of headered files at ``path``.
+
+    The first ``leading`` records keep their order, in the first file. The rest come in any order.
+    """
+    header_line, head = ",".join(header) + "\n", []
+    if leading:
+        head = without_blank_records(records).orderBy("record_no").take(leading)
+        records = records.where(~F.col("record_no").isin([row["record_no"] for row in head]))
+    line = F.concat(F.when(position_in_task() == 0, header_line).otherwise(""), "record_text")
     records.select(line).write.option("maxRecordsPerFile", 0).text(path)
-    # A header-only file keeps the columns known even if there are no records.
-    files.write_text(records.sparkSession, f"{path}/header.txt", header)
+    # This file also keeps the columns known if there are no records.
+    lines = "".join(f"{row['record_text']}\n" for row in head)
+    files.write_text(records.sparkSession, f"{path}/head.txt", header_line + lines)
     return path
 
 
@@ -121,47 +138,40 @@ def _require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"CSV input is missing: {path}")
 
 
-def _with_raw(schema: StructType) -> StructType:
-    return StructType([*schema, StructField(_RAW, StringType())])
-
+def _first_header(spark: SparkSession, path: str) -> list[str]:
+    _require(spark, path)
+    line = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0).first()
+    if not line or not line["value"]:
+        raise ValueError(f"CSV input has no header: {path}")
+    return next(csv.reader([line["value"]]))
 
-def _from_csv(text: str, schema: StructType) -> Column:
-    return F.from_csv(text, _with_raw(schema).toDDL(), _RECORD_OPTIONS)
 
+def _text_schema(header: Sequence[str]) -> StructType:
+    uses = Counter(name.lower() for name in header)
+    names = (
+        name if name and uses[name.lower()] == 1 else f"{name}_{position}"
+        for position, name in enumerate(header, start=1)
+    )
+    return StructType([StructField(name, StringType()) for name in names])
 
-def _is_blank(text: Column) -> Column:
-    return ~text.rlike(r"\S")
 
+def _fields(count: int) -> Column:
+    """A record's fields as text, and its whole text as ``miscounted`` unless it has that many."""
+    names = [*(f"field_{number}" for number in range(count)), "miscounted"]
+    return F.from_csv("record_text", ", ".join(f"{name} string" for name in names), _OPTIONS)
 
-def _splits_by_line(spark: SparkSession, path: str) -> bool:
-    """Whether the input is one file worth splitting, in which no line leaves a quote open."""
-    if (files.file_size(spark, path) or 0) <= SPLIT_ABOVE_BYTES:
-        return False
-    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
+def _split(records: DataFrame, count: int) -> DataFrame:
+    return without_blank_records(records).withColumn("fields", computed_once(_fields(count)))
 
-def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    _require(spark, path)
-    reader = spark.read.schema(_with_raw(schema)).options(**_FILE_OPTIONS)
-    rows = reader.option("multiLine", not _splits_by_line(spark, path)).csv(path)
-    # Spark refuses a scan that needs only the raw record, so the test names the first field too.
-    text = F.concat(_RAW, F.coalesce(named(schema.names[0]).cast("string"), F.lit("")))
-    return rows.where(~holds(_is_blank(text)))
 
+def _texts(count: int) -> list[Column]:
+    return [F.col(f"fields.field_{number}") for number in range(count)]
 
-def _unless_marked(field: StructField, markers: Collection[str]) -> Column:
-    value = named(field.name)
-    if isinstance(field.dataType, StringType):
-        return F.when(~value.isin(*markers), value)
-    return nan_as_null(field) if "NaN" in markers else value
 
-
-def _diagnose(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Reread as text the records that the typed parse flagged, to name their problem."""
-    texts = F.col("_texts")
-    unparsed = [texts[name].isNotNull() & named(name).isNull() for name in schema.names]
-    problem = first_that_applies(
-        field_count=texts[_RAW].isNotNull(), bad_value=F.array_contains(F.array(*unparsed), True)
-    )
-    reread = rows.withColumn("_texts", _from_csv(_RAW, as_text(schema)))
-    return reread.withColumn("problem", problem).drop("_texts")
+def _values(
+    records: DataFrame, schema: StructType, missing: Collection[str], *extra: Column
+) -> DataFrame:
+    present = [F.when(~text.isin(*missing), text) for text in _texts(len(schema))]
+    values = (parse_as(text, own.dataType).alias(own.name) for text, own in zip(present, schema))
+    return _split(records, len(schema)).select(*values, *extra)
