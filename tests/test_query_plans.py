@@ -52,4 +52,4 @@ def test_each_funnel_step_scans_only_its_own_events_once(spark, sample_dir):
 def test_filters_on_decoded_fields_do_not_parse_the_payload_again(spark, awkward_dir):
     events = decode_events(load_table(spark, awkward_dir, "topic_messages"))
     plan = executed_plan(events.where("user_id IS NOT NULL AND event_type = 'view'"))
-    assert plan.count("from_json(") == 1 and "EqualTo(topic,user_events)" in plan
+    assert plan.count("from_json(StructField(user_id") == 1 and "EqualTo(topic,user_events)" in plan

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.values import as_column, first_that_applies, holds
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
+_FULL_DATE = r"\d{4}-\d\d-\d\d"
 
 
 def utf8_text(payload: Column | str) -> Column:
@@ -58,3 +59,11 @@ def json_record(text: Column, schema: StructType) -> Column:
     # payloads the second parse.
     complete = (F.instr(text, "}") == F.length(text)) | is_json_object(text)
     return F.from_json(F.when(complete, text), schema, _STRICT_JSON)
+
+
+def lacks_date(text: Column, name: str) -> Column:
+    """Whether a JSON field is text without a full date, which Spark would complete from the clock."""
+    # Only a payload that looks that way, or that may hide it behind escapes, is parsed again.
+    suspect = text.rlike(rf'"{name}"\s*:\s*"(?!{_FULL_DATE})') | text.contains("\\u")
+    written = F.from_json(text, f"`{name}` variant", _STRICT_JSON)[name]
+    return holds(suspect & F.to_json(written).rlike(rf'^"(?!{_FULL_DATE})'))
