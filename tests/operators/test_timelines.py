@@ -1,5 +1,5 @@
 from tests.support import assert_same_rows, at, executed_plan, table
-from tillhouse.operators.timelines import on_same_days
+from tillhouse.operators.timelines import in_same_slots
 from tillhouse.sources.scratch import materialize
 
 TIMES = "time timestamp"
@@ -10,7 +10,7 @@ def test_only_touched_days_are_kept_however_scattered(spark):
     touched = [*range(0, 90, 3), 91, 92]
     recent = table(spark, [(None,), *((at(days=day, hours=5),) for day in touched)], TIMES)
 
-    kept = on_same_days(materialize(table(spark, [*history, (None,)], TIMES)), recent, "time")
+    kept = in_same_slots(materialize(table(spark, [*history, (None,)], TIMES)), recent, "time")
     assert_same_rows(kept, [(None,), *(row for row in history if (row[0] - at()).days in touched)])
-    assert "GreaterThanOrEqual(time" in executed_plan(on_same_days(kept, recent.limit(2), "time"))
-    assert on_same_days(kept, recent.limit(0), "time").count() == 0
+    assert "GreaterThanOrEqual(time" in executed_plan(in_same_slots(kept, recent.limit(2), "time"))
+    assert in_same_slots(kept, recent.limit(0), "time").count() == 0

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, crash_in, rows_of, sql_rows, table
 from tillhouse.plans.catalog.changes import merge_product_export
-from tillhouse.plans.catalog.dimension import build_dimension
+from tillhouse.plans.catalog.dimension import build_dimension, refresh_dimension
 from tillhouse.plans.catalog.exports import csv_scan, load_product_export
 from tillhouse.plans.catalog.history import record_edition
 from tillhouse.plans.catalog.quality import check_catalog
@@ -59,6 +59,18 @@ def test_a_missing_export_leaves_the_dimension_alone(spark, tmp_path):
     assert read_table(spark, gold).count() == 1
 
 
+def test_a_wrong_header_leaves_the_dimension_alone_and_is_reported(spark, tmp_path, caplog):
+    gold = str(tmp_path / "gold")
+    before = rows_of(build_dimension(spark, *write_exports(tmp_path, record("A")), gold))
+    exports, products = write_exports(tmp_path, record("B")), tmp_path / "products.csv"
+    products.write_text(products.read_text().replace(",price,", ",cost,"))
+    assert refresh_dimension(spark, *exports, gold) == "failed"
+    assert rows_of(read_table(spark, gold)) == before and "header does not conform" in caplog.text
+
+    assert refresh_dimension(spark, *write_exports(tmp_path, record("B")), gold) == "replaced"
+    assert_same_rows(read_table(spark, gold).select("product_id"), [("B",)])
+
+
 def test_damaged_records_are_quarantined_with_their_text(spark, tmp_path):
     export, _ = write_exports(tmp_path, record("A"), record("B", price="$1"), "C,short")
     load_product_export(spark, export, str(tmp_path / "typed"), str(tmp_path / "quarantine"))
@@ -91,7 +103,7 @@ def test_an_interrupted_or_repeated_merge_ends_in_the_same_catalog(spark, tmp_pa
         initial = table(spark, stored, PRODUCTS)
         return merge_product_export(spark, products_csv, catalog, rejects, initial)
 
-    with crash_in(files, "write_text", after_calls=1):
+    with crash_in(files, "write_text"):
         merge()
     assert_same_rows(read_table(spark, catalog), stored)
 

@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, crash_in, event_message, message, table
 from tillhouse.plans.events import compaction
-from tillhouse.plans.events.decoding import decode_events
+from tillhouse.plans.events.decoding import decode_events, rejection_reason
 from tillhouse.plans.events.silver import backfill_events, clean_events
 from tillhouse.schemas import EVENT_PAYLOAD, EVENTS, MESSAGES
 from tillhouse.sources import files
@@ -21,6 +21,10 @@ PAYLOADS = [
     ('{"timestamp": 1709251200.5, "user_id": "u"}', "u", None),
     ('{"timestamp": "1709251200", "user_id": "u"}', "u", None),
     ('{"timestamp": "2024-02-30T00:00:00Z", "user_id": "u"}', "u", None),
+    ('{"timestamp": "12:30", "user_id": "u"}', "u", None),
+    ('{"\\u0074imestamp" : "T12:30:00", "user_id": "u"}', "u", None),
+    ('{"timestamp": "2024-03", "user_id": "u"}', "u", None),
+    ('{"timestamp": "2024-03-01", "inner": {"timestamp": "12:30"}}', None, at()),
     ('{"user_id": 7, "extra": {"user_id": "inner"}}', "7", None),
     (' {"user_id": [1, true]} ', "[1,true]", None),
     ('{"USER_ID": "u"}', None, None),
@@ -41,6 +45,12 @@ def test_every_message_gives_one_event(spark):
     assert_same_rows(events, [(n, *case[1:]) for n, case in enumerate(PAYLOADS)])
 
 
+def test_a_time_without_a_date_is_rejected(spark):
+    payload = '{"user_id": "u", "event_type": "search", "timestamp": "12:30"}'
+    events = decode_events(table(spark, [message(0, payload)], MESSAGES), keep=["msg_value"])
+    assert_same_rows(events.select(rejection_reason()), [("bad_time",)])
+
+
 def test_cleaning_accounts_for_every_row_and_replaces_its_output(spark, tmp_path):
     output, rejects = str(tmp_path / "clean"), str(tmp_path / "rejects")
     clean_events(
@@ -92,24 +102,27 @@ def scattered(spark, tmp_path):
 
 def test_compaction_keeps_every_row_in_few_files(spark, scattered):
     split = compaction.compact_events(spark, scattered.path, rows_per_file=10)
-    assert 1 < split.where("row_count = 50").first()["file_count"] <= 5
+    assert 5 <= split.where("row_count = 50").first()["file_count"] < 10
+    assert scattered.read().groupBy("_metadata.file_path").count().where("count > 10").isEmpty()
 
+    scattered.append(table(spark, SCATTERED[:1], EVENTS), 2)
     summary = compaction.compact_events(spark, scattered.path)
-    assert_same_rows(scattered.read(), SCATTERED * 2)
+    assert_same_rows(scattered.read(), SCATTERED * 2 + SCATTERED[:1])
     assert_same_rows(
         summary.select("event_date", "row_count", "users", "file_count"),
-        [(date(2024, 3, 1), 50, 1, 1), (date(2024, 3, 2), 2, 1, 1), (None, 2, 0, 1)],
+        [(date(2024, 3, 1), 51, 1, 1), (date(2024, 3, 2), 2, 1, 1), (None, 2, 0, 1)],
     )
 
 
 def test_a_plain_table_is_converted_by_its_first_compaction(spark, tmp_path):
-    compaction.compact_events(spark, str(tmp_path), initial=table(spark, SCATTERED, EVENTS))
+    overwrite_table(table(spark, SCATTERED, EVENTS).repartition(4), str(tmp_path))
+    assert compaction.compact_events(spark, str(tmp_path)).where("file_count = 1").count() == 3
     assert_same_rows(read_table(spark, str(tmp_path)), SCATTERED)
 
 
 def test_an_interrupted_compaction_leaves_the_old_files_in_use(spark, scattered):
     old_files = set(scattered.read().inputFiles())
-    with crash_in(files, "write_text"):
+    with crash_in(files, "reveal"):
         compaction.compact_events(spark, scattered.path)
     assert set(scattered.read().inputFiles()) == old_files
 

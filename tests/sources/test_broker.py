@@ -9,8 +9,17 @@ def test_published_messages_continue_their_partitions(spark, tmp_path):
     broker = FolderBroker(spark, str(tmp_path / "topics"))
     for topic, texts in [("one", ["a", "é"]), ("other", ["x"]), ("one", ["a"])]:
         broker.publish(table(spark, zip(texts), "text string").coalesce(1), topic)
-    sent = broker.read("one").select("msg_partition", "msg_offset", "msg_key", "msg_value")
-    assert_same_rows(sent, [(0, 0, None, b"a"), (0, 1, None, "é".encode()), (0, 2, None, b"a")])
+    sent = broker.read("one").select("msg_offset", "msg_partition", "msg_key", "msg_value")
+    offsets, *rest = zip(*sent.orderBy("msg_offset").collect())
+    assert len(set(offsets)) == 3
+    assert list(zip(*rest)) == [(0, None, b"a"), (0, None, "é".encode()), (0, None, b"a")]
+
+
+def test_publishing_does_not_read_the_topic(spark, tmp_path):
+    # A deliberately unreadable file.
+    (tmp_path / "earlier.parquet").write_text("not Parquet")
+    FolderBroker(spark, str(tmp_path)).publish(spark.sql("SELECT 'a'"), "one")
+    assert spark.read.parquet(str(tmp_path / "published-1")).count() == 1
 
 
 def test_parallel_publishing_never_reuses_a_place(spark, tmp_path):

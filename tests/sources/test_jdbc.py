@@ -2,6 +2,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_same_rows, settings, table
+from tillhouse.plans.users.storage import store_users
 from tillhouse.schemas import USERS
 from tillhouse.sources.jdbc import JdbcTable, connection_settings, embedded_database
 
@@ -27,3 +28,11 @@ def test_the_database_enforces_the_primary_key(spark, users):
 def test_connection_settings_come_from_the_session(spark):
     with settings(spark, {"spark.tillhouse.jdbc.user": "shop"}):
         assert connection_settings(spark) == {"user": "shop"}
+
+
+def test_the_database_can_be_made_to_refuse_a_repeated_email(spark):
+    url, first = embedded_database(spark), [(1, "A", "a@x.test"), (2, "B", "A@x.test")]
+    stored = store_users(table(spark, first, USERS), url, unique_emails=True)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        store_users(table(spark, [(3, "C", "a@x.test")], USERS), url)
+    assert_same_rows(stored, first)

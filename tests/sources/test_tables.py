@@ -1,12 +1,24 @@
 import shutil
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, table
-from tillhouse.sources.batch_table import BatchTable, KeyedTable, list_superseded
-from tillhouse.sources.tables import FileTable, overwrite_partitions, overwrite_table, read_table
+from tests.support import assert_same_rows, crash_in, land, table
+from tillhouse.sources import files
+from tillhouse.sources.batch_table import BatchTable
+from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.sources.tables import (
+    FileTable,
+    list_superseded,
+    open_table,
+    overwrite_partitions,
+    overwrite_table,
+    read_table,
+    stream_table,
+)
+from tillhouse.streaming.running import for_each_batch
 
 PAIRS = "key string, value int"
 
@@ -85,7 +97,7 @@ def test_a_table_is_whole_without_its_superseded_paths(spark, tmp_path):
     batches = BatchTable(spark, str(tmp_path / "table"), PAIRS)
     for batch_id in range(4):
         batches.append(table(spark, [("a", 1)], PAIRS), batch_id)
-        batches.fold(lambda rows: rows.distinct(), above=2)
+        batches.fold(lambda rows: rows.distinct(), every=3)
 
     superseded = {Path(path).name for path in list_superseded(spark, batches.path).splitlines()}
     assert len(superseded) == 3
@@ -93,15 +105,75 @@ def test_a_table_is_whole_without_its_superseded_paths(spark, tmp_path):
     assert_same_rows(read_table(spark, str(tmp_path / "copy")), [("a", 1), ("a", 1)])
 
 
-def test_a_plain_table_is_not_taken_over(spark, tmp_path):
-    rows = overwrite_table(table(spark, [("a", 1)], PAIRS), str(tmp_path))
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_a_plain_table_keeps_its_rows_when_batches_are_added(spark, tmp_path, table_format):
+    rows = overwrite_table(table(spark, [("a", 1)], PAIRS), str(tmp_path), (), table_format)
+    open_table(spark, str(tmp_path), PAIRS).append(rows, 0)
+    assert_same_rows(read_table(spark, str(tmp_path)), [("a", 1)] * 2)
+
+
+def test_a_table_with_another_log_is_not_taken_over(spark, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
     with pytest.raises(ValueError, match="another kind of table"):
-        BatchTable(spark, str(tmp_path), PAIRS).append(rows, 0)
+        BatchTable(spark, str(tmp_path), PAIRS).append(table(spark, [("a", 1)], PAIRS), 0)
+
+
+def test_delta_is_asked_to_skip_a_replayed_batch(spark):
+    rows = MagicMock()
+    open_table(spark, "lake/silver", PAIRS, "delta").append(rows, 7)
+    assert rows.write.save.call_args.args == ("lake/silver", "delta", "append")
+    assert rows.write.save.call_args.kwargs["txnVersion"] == 7
+
 
+def test_a_fold_leaves_older_data_in_place(spark, tmp_path):
+    batches, rewritten = BatchTable(spark, str(tmp_path), PAIRS), []
+    batches.add(table(spark, [("history", -1)], PAIRS))
 
-@pytest.mark.parametrize("fold_above", [1, 50])
-def test_a_keyed_table_inserts_updates_and_deletes(spark, tmp_path, fold_above):
-    keyed = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], fold_above)
+    def condense(rows):
+        rewritten.append(sorted(row.value for row in rows.collect()))
+        return rows
+
+    for batch_id in range(6):
+        batches.append(table(spark, [("a", batch_id)], PAIRS), batch_id)
+        batches.fold(condense, every=2)
+    assert rewritten == [[0, 1], [0, 1, 2, 3], [4, 5]]
+    assert_same_rows(batches.read().select("value"), zip(range(-1, 6)))
+
+
+def test_a_task_failure_while_overwriting_leaves_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "gold")
+    overwrite_table(spark.range(3), path)
+    failing = spark.range(40, numPartitions=4).selectExpr("if(id < 39, id, raise_error('lost')) id")
+    with pytest.raises(Exception, match="lost"):
+        overwrite_table(failing, path)
+    assert_same_rows(spark.read.parquet(path), zip(range(3)))
+
+
+@pytest.mark.parametrize(("renames", "survivor"), [(0, "old"), (1, "old"), (2, "new")])
+def test_a_crash_at_any_rename_leaves_one_whole_table(spark, tmp_path, renames, survivor):
+    path = str(tmp_path / "gold")
+    overwrite_table(table(spark, [("old", 1)], PAIRS), path)
+    with crash_in(files, "reveal", after_calls=renames):
+        overwrite_table(table(spark, [("new", 1)], PAIRS), path)
+    assert_same_rows(read_table(spark, path), [(survivor, 1)])
+    assert_same_rows(overwrite_table(table(spark, [], PAIRS), path), [])
+    assert len(list_superseded(spark, path).splitlines()) == 1 + (survivor == "new")
+
+
+def test_a_backlog_of_files_is_streamed_in_bounded_batches(spark, tmp_path):
+    schema, sizes = table(spark, [], PAIRS).schema, []
+    for value in range(3):
+        land(tmp_path / "inbox", [("a", value)], schema)
+    stream = stream_table(spark, str(tmp_path / "inbox"), schema, bytes_per_batch=1)
+    query = for_each_batch(stream, lambda rows, _: sizes.append(rows.count()), str(tmp_path / "at"))
+    query.awaitTermination()
+    assert sizes == [1, 1, 1]
+
+
+@pytest.mark.parametrize("fold_every", [2, 50])
+def test_a_keyed_table_inserts_updates_and_deletes(spark, tmp_path, fold_every):
+    keyed = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], fold_every=fold_every)
+    keyed.start_with(table(spark, [("a", 7)], PAIRS))
     batches = [[("a", 1), ("b", 1), (None, 1)], [("a", 0), ("b", 0), (None, 2)], [("b", 3)]]
     for batch_id in (0, 1, 1, 2):
         keyed.upsert(table(spark, batches[batch_id], PAIRS), batch_id, F.col("value") == 0)

@@ -9,7 +9,6 @@ from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.accounts import consume_notices
 from tillhouse.streaming.ingestion import archive_messages, ingest_events
-from tillhouse.streaming.running import BATCHES
 from tillhouse.streaming.screening import deduplicate_events, quarantine_events
 
 
@@ -21,7 +20,7 @@ def users_in(spark, path):
     return read_table(spark, path, EVENT_PAYLOAD).select("user_id")
 
 
-@pytest.mark.parametrize("table_format", ["parquet", BATCHES])
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
 def test_restarts_neither_lose_nor_double_a_message(
     spark, broker, output, checkpoint, table_format
 ):
@@ -38,10 +37,10 @@ def test_restarts_neither_lose_nor_double_a_message(
 
 def test_a_following_job_keeps_appending_across_a_compaction(spark, broker, output, checkpoint):
     land(broker.folder, [view(0, "a")])
-    query = ingest_events(broker, output, checkpoint, table_format=BATCHES, follow=True)
+    query = ingest_events(broker, output, checkpoint, follow=True)
     try:
         query.processAllAvailable()
-        compact_events(spark, output, time_column="timestamp")
+        compact_events(spark, output)
         broker.publish(spark.sql("""SELECT '{"user_id": "b"}'"""), "user_events")
         query.processAllAvailable()
     finally:

@@ -100,6 +100,15 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned_rows(result: DataFrame) -> int:
+    """Run the query and return how many rows its first file scan gave."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result = result.select("*")
+        result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     earlier = {name: spark.conf.get(name, None) for name in values}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DAY, micros, micros_between, time_slot
 from tillhouse.functions.values import floor_div, holds
 from tillhouse.operators.joins import skew_join, with_values
+from tillhouse.operators.ordering import running_totals
 from tillhouse.operators.reshape import record
 
 # A filter on more time ranges than this is widened, to keep it cheap to push into the scan.
@@ -108,26 +109,62 @@ def summarize_preceding(
     )
 
 
-def on_same_days(history: DataFrame, recent: DataFrame, time: str) -> DataFrame:
-    """The rows of ``history`` on the UTC days that ``recent`` touches, skipping other days' files.
+def count_in_past(
+    events: DataFrame,
+    key: str,
+    time: str,
+    span: timedelta,
+    is_anchor: Column,
+    kinds: Mapping[str, Column],
+) -> DataFrame:
+    """For each ``key`` and ``time`` of an anchor, its events of each kind in the span before it.
+
+    The span includes its start and excludes the anchor's own instant. A count is the difference of
+    two running totals, and those come from ranges of equal size however busy a key is.
+    """
+    moment, reach, at = F.unix_micros(time), micros(span), F.col("_at")
+    flags = {name: holds(kind) for name, kind in kinds.items()} | {"_ends": is_anchor}
+    marks = events.select(key, moment.alias("_at"), *(flags[name].alias(name) for name in flags))
+    starts = events.where(is_anchor).select(key, moment - reach, F.lit(True))
+    both = marks.unionByName(starts.toDF(key, "_at", "_starts"), allowMissingColumns=True)
+    instants = both.groupBy(key, "_at").agg(
+        *(F.count_if(name).alias(name) for name in [*flags, "_starts"])
+    )
+    totals = running_totals(instants, [key], ["_at"], {f"_{name}": F.col(name) for name in kinds})
+
+    def reading(role: str, anchor_at: Column, sign: int) -> Column:
+        earlier = {name: sign * (F.col(f"_{name}") - F.col(name)) for name in kinds}
+        return F.when(F.col(role) > 0, record(_anchor=anchor_at, **earlier))
+
+    readings = F.array(reading("_ends", at, 1), reading("_starts", at + reach, -1))
+    read = with_values(totals.select(key, F.inline(readings)), "_anchor")
+    return read.groupBy(key, F.timestamp_micros("_anchor").alias(time)).agg(
+        *(F.sum(name).alias(name) for name in kinds)
+    )
+
+
+def in_same_slots(
+    history: DataFrame, recent: DataFrame, time: str, width: timedelta = DAY
+) -> DataFrame:
+    """The rows of ``history`` in the time slots that ``recent`` touches, skipping other files.
 
-    Rows without a time count as one more day. The list of days is bounded by the calendar, whatever
-    the number of rows.
+    Rows without a time count as one more slot. The list of slots is bounded by the calendar,
+    whatever the number of rows.
     """
-    day = time_slot(time, DAY)
-    touched = {row[0] for row in recent.select(day).distinct().collect()}
-    days = sorted(touched - {None})
+    slot = time_slot(time, width)
+    touched = {row[0] for row in recent.select(slot).distinct().collect()}
+    slots = sorted(touched - {None})
     undated = F.col(time).isNull() & F.lit(None in touched)
 
     def start_of(number: int) -> Column:
-        return F.timestamp_micros(F.lit(number * micros(DAY)))
+        return F.timestamp_micros(F.lit(number * micros(width)))
 
     ranges = [
         (F.col(time) >= start_of(first)) & (F.col(time) < start_of(last + 1))
-        for first, last in _covering_ranges(days)
+        for first, last in _covering_ranges(slots)
     ]
-    # The ranges reach the scan. Where they were widened, the list of days does the rest.
-    return history.where(reduce(or_, ranges, undated)).where(~holds(~day.isin(days)))
+    # The ranges reach the scan. Where they were widened, the list of slots does the rest.
+    return history.where(reduce(or_, ranges, undated)).where(~holds(~slot.isin(slots)))
 
 
 def _covering_ranges(numbers: Sequence[int]) -> list[tuple[int, int]]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.joins import with_values
-from tillhouse.operators.timelines import on_same_days
+from tillhouse.operators.timelines import in_same_slots
 from tillhouse.plans.behaviour.actions import distinct_events, step_counts
 from tillhouse.schemas import EVENTS
 from tillhouse.sources.replay import deliver_in_order
@@ -24,7 +24,7 @@ def update_engagement(load: DataFrame, history: DataFrame, output: str) -> None:
     ``history`` is the event table with the load already in it. Other days are neither read nor
     rewritten, and repeating a load, or an interrupted run, writes the same days again.
     """
-    touched = on_same_days(history, with_values(load, "product_id", "event_time"), "event_time")
+    touched = in_same_slots(history, with_values(load, "product_id", "event_time"), "event_time")
     counts = (
         distinct_events(touched, "product_id")
         .groupBy(utc_date("event_time").alias("event_date"), "product_id")

@@ -10,10 +10,9 @@ from tillhouse.operators.reshape import cells
 from tillhouse.plans.catalog.exports import parse_product_records
 from tillhouse.plans.catalog.facts import product_facts
 from tillhouse.schemas import PRODUCTS
-from tillhouse.sources.batch_table import BatchTable
-from tillhouse.sources.csv_files import file_order, read_csv_checked
+from tillhouse.sources.csv_files import parse_records, read_csv_records
 from tillhouse.sources.scratch import cached, scratch_folder
-from tillhouse.sources.tables import load_table, overwrite_table
+from tillhouse.sources.tables import fill_if_absent, load_table, open_table, overwrite_table
 
 DRIFT_COLUMNS = ("stars", "reviews", "price", "listprice", "boughtinlastmonth")
 
@@ -24,14 +23,19 @@ def merge_product_export(
     catalog: str,
     rejects: str,
     initial: DataFrame | None = None,
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Merge a CSV export into the catalog. Files count in the order of their names."""
-    records = read_csv_checked(spark, products_csv, PRODUCTS)
-    return upsert_catalog(records.withColumn("record_no", file_order()), catalog, rejects, initial)
+    records = parse_records(read_csv_records(spark, products_csv, PRODUCTS.names), PRODUCTS)
+    return upsert_catalog(records, catalog, rejects, initial, table_format)
 
 
 def upsert_catalog(
-    records: DataFrame, catalog: str, rejects: str, initial: DataFrame | None = None
+    records: DataFrame,
+    catalog: str,
+    rejects: str,
+    initial: DataFrame | None = None,
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Merge parsed export records into the catalog by product id, and return the catalog.
 
@@ -39,12 +43,12 @@ def upsert_catalog(
     The merged catalog replaces the old one in one step, so an interrupted merge is simply run
     again. ``initial`` fills a catalog that does not exist yet.
     """
-    table = BatchTable(records.sparkSession, catalog, PRODUCTS)
-    table.fill_if_absent(initial)
+    table = open_table(records.sparkSession, catalog, PRODUCTS, table_format)
+    fill_if_absent(table, initial)
 
     reason = F.coalesce("problem", F.when(F.col("asin").isNull(), "missing_id"))
     with cached(records.withColumn("problem", reason)) as screened:
-        overwrite_table(screened.where(F.col("problem").isNotNull()), rejects)
+        overwrite_table(screened.where(F.col("problem").isNotNull()), rejects, (), table_format)
         details = F.struct(*(name for name in PRODUCTS.names if name != "asin"))
         by_product = screened.where(F.col("problem").isNull()).groupBy("asin")
         winners = by_product.agg(

@@ -1,7 +1,10 @@
 """The gold product dimension: every product with the name of its category."""
 
 import logging
+from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +23,9 @@ _KEPT = ("title", "price", "stars", "reviews", "category_id", "isBestSeller", "b
 _ROWS_REPORTED = 5
 
 
-def project_products(products: DataFrame) -> DataFrame:
+def project_products(products: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The dimension's share of the product columns, with ``asin`` as ``product_id``."""
-    return products.select(F.col("asin").alias("product_id"), *_KEPT)
+    return products.select(F.col("asin").alias("product_id"), *_KEPT, *keep)
 
 
 def rename_categories(categories: DataFrame) -> DataFrame:
@@ -30,10 +33,12 @@ def rename_categories(categories: DataFrame) -> DataFrame:
     return categories.withColumnsRenamed({"id": "category_id", "category_name": "category"})
 
 
-def join_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
+def join_categories(
+    products: DataFrame, categories: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per product and category record of the same id; ``audit_join`` shows the fallout."""
-    joined = skew_join(project_products(products), rename_categories(categories), ["category_id"])
-    return joined.drop("category_id")
+    sides = project_products(products, keep), rename_categories(categories)
+    return skew_join(*sides, ["category_id"]).drop("category_id")
 
 
 def build_dimension(
@@ -43,7 +48,10 @@ def build_dimension(
     output: str,
     table_format: str = "parquet",
 ) -> DataFrame:
-    """Build the product dimension from the two CSV exports, replacing the table at ``output``."""
+    """Build the product dimension from the two CSV exports, replacing the table at ``output``.
+
+    If anything fails, such as a wrong header or a lost task, the earlier table stays whole.
+    """
     products = read_csv(spark, products_csv, PRODUCT_EXPORT)
     categories = read_csv(spark, categories_csv, CATEGORIES)
     logger.info("Product export:\n%s", products.schema.treeString())
@@ -56,6 +64,25 @@ def build_dimension(
     return dimension
 
 
+def refresh_dimension(
+    spark: SparkSession,
+    products_csv: str,
+    categories_csv: str,
+    output: str,
+    table_format: str = "parquet",
+) -> str:
+    """Try ``build_dimension`` and say whether the table was ``replaced`` or the refresh ``failed``.
+
+    The reason of a failure is logged, and readers keep the earlier table.
+    """
+    try:
+        build_dimension(spark, products_csv, categories_csv, output, table_format)
+    except (PySparkException, Py4JJavaError, OSError) as error:
+        logger.error("The refresh of %s failed: %s", output, error)
+        return "failed"
+    return "replaced"
+
+
 def audit_join(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Per category id, whether the category join loses, keeps or multiplies its products."""
     sides = products.select("category_id", F.lit(True).alias("is_product")).union(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.joins import skew_join
+from tillhouse.plans.events.event_table import DAY_COLUMN, EventTable, day_folder, is_one_day
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.batch_table import BatchTable
 
@@ -12,46 +13,56 @@ from tillhouse.sources.batch_table import BatchTable
 def compact_events(
     spark: SparkSession,
     silver: str,
-    time_column: str = "event_time",
     rows_per_file: int = 5_000_000,
-    initial: DataFrame | None = None,
+    table_format: str | None = None,
 ) -> DataFrame:
-    """Compact the batch table at ``silver`` by UTC day, and summarize each day as read back.
+    """Compact the event table at ``silver`` by UTC day, and summarize each day as read back.
 
-    The new files replace the old only after every day's row count has been verified. Until then,
-    and after an interruption, readers see the old files. A stream may keep appending meanwhile.
-    ``initial`` fills a table that does not exist yet, which is how a plain table is converted.
+    Only the days that have gained rows since the last run are rewritten, into files of at most
+    ``rows_per_file`` rows. These replace the old files once every day's row count is verified;
+    until then, and after an interruption, readers see the old ones. A stream may keep appending
+    meanwhile. A Delta table is left to Delta's own compaction.
     """
-    day = utc_date(time_column).alias("event_date")
+    table = EventTable(spark, silver, table_format)
+    if isinstance(table.stored, BatchTable):
+        _rewrite_fragmented_days(table.stored, table.time, rows_per_file)
+    else:
+        table.stored.optimize(table.time)
+    return table.stored.read().groupBy(utc_date(table.time).alias(DAY_COLUMN)).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("user_id").alias("users"),
+        F.min(table.time).alias("first_time"),
+        F.max(table.time).alias("last_time"),
+        F.count_distinct("_metadata.file_name").alias("file_count"),
+    )
+
+
+def _rewrite_fragmented_days(table: BatchTable, time: str, rows_per_file: int) -> None:
+    day = utc_date(time).alias(DAY_COLUMN)
 
     def lay_out(events: DataFrame) -> DataFrame:
         needed = events.groupBy(day).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
         # Rows are dealt to a day's files by position, which also spreads a flood of equal rows.
         dated = events.select("*", day, F.monotonically_increasing_id().alias("_position"))
-        sized = skew_join(dated, needed, ["event_date"], match_nulls=True)
+        sized = skew_join(dated, needed, [DAY_COLUMN], match_nulls=True)
         file_number = F.pmod("_position", "_files")
-        placed = sized.repartition(shuffle_partitions(spark), "event_date", file_number)
+        placed = sized.repartition(shuffle_partitions(table.spark), DAY_COLUMN, file_number)
         return placed.drop("_position", "_files")
 
     def verify(old: DataFrame, new: DataFrame) -> None:
         signed = old.select(day, F.lit(1).alias("sign")).union(new.select(day, F.lit(-1)))
-        balance = signed.groupBy("event_date").agg(F.sum("sign").alias("lost_rows"))
+        balance = signed.groupBy(DAY_COLUMN).agg(F.sum("sign").alias("lost_rows"))
         mismatch = balance.where(F.col("lost_rows") != 0).first()
         if mismatch:
-            raise RuntimeError(f"compaction of {silver} changed a row count: {mismatch}")
+            raise RuntimeError(f"compaction of {table.path} changed a row count: {mismatch}")
 
-    table = BatchTable(spark, silver)
-    table.fill_if_absent(initial)
-    if not table.read().isEmpty():
-        table.rewrite(lay_out, partition_by=["event_date"], verify=verify)
-    return _summarize_days(table.read(), time_column)
-
-
-def _summarize_days(events: DataFrame, time_column: str) -> DataFrame:
-    return events.groupBy(utc_date(time_column).alias("event_date")).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("user_id").alias("users"),
-        F.min(time_column).alias("first_time"),
-        F.max(time_column).alias("last_time"),
-        F.count_distinct("_metadata.file_name").alias("file_count"),
-    )
+    parts = table.parts()
+    if not parts:
+        raise FileNotFoundError(f"nothing has been written to {table.path}")
+    mixed = [part for part in parts if not is_one_day(part)]
+    # The list of days is bounded by the calendar.
+    touched = {day_folder(row[0]) for row in table.read(mixed).select(day).distinct().collect()}
+    if touched:
+        stale = mixed + [part for part in parts if part.rpartition("/")[2] in touched]
+        layout = {"partitionBy": DAY_COLUMN, "maxRecordsPerFile": rows_per_file}
+        table.rewrite(lay_out, stale, verify, **layout)

@@ -5,21 +5,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import in_year, utc_date
 from tillhouse.functions.values import ascii_lower, ascii_upper, first_that_applies, tidy
+from tillhouse.operators.joins import absent_from
+from tillhouse.operators.timelines import in_same_slots
 from tillhouse.plans.events.decoding import decode_events, has_content
+from tillhouse.plans.events.event_table import EventTable
 from tillhouse.plans.periods import REPORTING_YEAR
-from tillhouse.schemas import EVENT_PAYLOAD, EVENTS
-from tillhouse.sources import files
+from tillhouse.schemas import EVENTS
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.tables import (
-    FileTable,
-    load_for_parsing,
-    load_table,
-    overwrite_table,
-    read_table,
-)
+from tillhouse.sources.tables import load_for_parsing, load_table, overwrite_table
 
 
-def clean_events(events: DataFrame, output: str, rejects: str, year: int) -> DataFrame:
+def clean_events(
+    events: DataFrame, output: str, rejects: str, year: int, table_format: str = "parquet"
+) -> DataFrame:
     """Write the distinct, tidied events of one UTC year by day, and the rest with their reason.
 
     Both tables are replaced. Returns the clean one, where ``copies`` counts the rows merged.
@@ -30,7 +28,8 @@ def clean_events(events: DataFrame, output: str, rejects: str, year: int) -> Dat
         no_time=F.col("event_time").isNull(),
         outside_period=~in_year("event_time", year),
     )
-    overwrite_table(events.withColumn("reason", reason).where(reason.isNotNull()), rejects)
+    rejected = events.withColumn("reason", reason).where(reason.isNotNull())
+    overwrite_table(rejected, rejects, table_format=table_format)
 
     same_event = events.where(reason.isNull()).groupBy(
         tidy("user_id").alias("user_id"),
@@ -40,21 +39,21 @@ def clean_events(events: DataFrame, output: str, rejects: str, year: int) -> Dat
         tidy("ip_address").alias("ip_address"),
     )
     clean = same_event.agg(utc_date("event_time").alias("event_date"), F.count("*").alias("copies"))
-    return overwrite_table(clean, output, partition_by=["event_date"])
+    return overwrite_table(clean, output, ["event_date"], table_format)
 
 
-def backfill_events(messages: DataFrame, silver: str) -> DataFrame:
+def backfill_events(messages: DataFrame, silver: str, table_format: str | None = None) -> DataFrame:
     """Insert each event of ``messages`` that the table at ``silver`` lacks, and return the table.
 
-    Stored rows are not touched, so a rerun or an interrupted run ends in the same table.
+    The missing events appear all at once and stored rows are not touched, so a rerun or an
+    interrupted run ends in the same table.
     """
-    spark = messages.sparkSession
-    as_ingested = files.exists(spark, silver) and "timestamp" in read_table(spark, silver).columns
-    schema, time_key = (EVENT_PAYLOAD, "timestamp") if as_ingested else (EVENTS, "event_time")
-    table = FileTable(spark, silver, schema, schema.names, time_key)
-    events = decode_events(messages).where(has_content()).toDF(*schema.names)
-    table.insert_missing(materialize(events.distinct()))
-    return table.read()
+    table = EventTable(messages.sparkSession, silver, table_format, EVENTS)
+    events = decode_events(messages).where(has_content()).withColumnRenamed("timestamp", table.time)
+    events = materialize(events.distinct())
+    nearby = in_same_slots(table.stored.read(), events, table.time)
+    table.stored.add(table.fitted(absent_from(events, nearby, events.columns)))
+    return table.stored.read()
 
 
 def silver_event_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,14 +65,21 @@ class Registry:
             if self.ledger.exists() and not files.exists(self.spark, self._applied_marker()):
                 self._apply_last_batch(resuming=True)
 
-            unseen = absent_from(requests, self.ledger.read(), ["request_seq"])
-            if self.ledger.exists() and unseen.isEmpty():
-                return
-            decisions = decide_requests(unseen, self.users.read())
+            if self.ledger.exists():
+                requests = materialize(self._undecided(requests))
+                if requests.isEmpty():
+                    return
+            decisions = decide_requests(requests, self.users.read())
             self.ledger.append(decisions, self.ledger.last_batch_id() + 1)
             self._apply_last_batch(resuming=False)
             self.ledger.fold(lambda rows: rows.orderBy("request_seq"))
 
+    def _undecided(self, requests: DataFrame) -> DataFrame:
+        """The ledger's files are skipped unless they reach into the requests' range of numbers."""
+        first, last = requests.agg(F.min("request_seq"), F.max("request_seq")).first()
+        nearby = self.ledger.read().where(F.col("request_seq").between(first, last))
+        return absent_from(requests, nearby, ["request_seq"])
+
     def _apply_last_batch(self, resuming: bool) -> None:
         created = created_users(self.ledger.read_last())
         self.users.insert_missing(created)

@@ -1,198 +1,154 @@
-"""Parquet tables that change by whole batches, for jobs that must survive being interrupted.
+"""Tables that streams, backfills and compactions share, and that survive their interruption.
 
-Each write goes to a new subfolder and counts only once a marker of the same name exists in
-``_commits``. Nothing is overwritten or removed, so readers always see a complete state. What
-a rewrite has replaced stays until its owner removes it; ``list_superseded`` names those paths.
+Delta does that by itself. With a plain file format each write gets a folder of its own, which is
+renamed into place when it is complete. ``added_`` folders bring new rows. A ``merged_`` folder
+holds rows rewritten from earlier ones, and names the earlier parts that stay. Nothing is removed.
 """
 
+import re
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import skew_join
 from tillhouse.operators.reshape import no_rows
 from tillhouse.schemas import as_schema
 from tillhouse.sources import files
 
-FOLD_ABOVE = 100
+FOLD_EVERY = 10
 
+Change = Callable[[DataFrame], DataFrame]
 
-class _Commit(NamedTuple):
-    """Revision 0 holds the rows of one batch; a higher one holds the whole table up to it."""
-
-    batch_id: int
-    revision: int
-    token: str
-
-    @classmethod
-    def parse(cls, name: str) -> "_Commit":
-        _, batch_id, revision, token = name.split("_")
-        return cls(int(batch_id), int(revision), token)
-
-    @property
-    def name(self) -> str:
-        return f"batch_{self.batch_id}_{self.revision}_{self.token}"
+_WRITE = re.compile(r"(added|merged)_(-?\d+)_(\d+)")
 
 
 class BatchTable:
-    """A table that one writer appends numbered batches to, and that can be rewritten atomically.
+    """A table of plain files. Whatever a plain write left at ``path`` counts as its first rows.
 
     Without a ``schema`` the table takes that of its files and cannot be read while it has none.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
-        self.spark = spark
-        self.path = path
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        file_format: str = "parquet",
+    ):
+        self.spark, self.path, self.file_format = spark, path, file_format
         self.schema = as_schema(schema) if schema else None
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self._live_commits())
+        """Whether anything has been written."""
+        return bool(self._entries())
 
     def last_batch_id(self) -> int:
         """The number of the newest batch, or -1 before the first."""
-        commits = self._live_commits()
-        return commits[-1].batch_id if commits else -1
+        return _place(["", *self._entries()][-1])[0]
 
-    def read(self) -> DataFrame:
-        """The rows committed so far. Later commits do not change the returned DataFrame."""
-        return self._read(self._live_commits())
+    def parts(self) -> list[str]:
+        """The files and folders below ``path`` that hold the current rows, one per partition."""
+        return self._parts(self._entries())
+
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, or those of some parts. Later writes do not change the result."""
+        parts = self.parts() if parts is None else parts
+        if not parts:
+            if self.schema is None:
+                raise FileNotFoundError(f"nothing has been written to {self.path}")
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        return reader.load([f"{self.path}/{part}" for part in parts], self.file_format, self.schema)
 
     def read_last(self) -> DataFrame:
-        """The rows of the newest commit alone."""
-        return self._read(self._live_commits()[-1:])
+        """The rows of the newest write alone."""
+        return self.read(self._entries()[-1:])
 
-    def fill_if_absent(self, rows: DataFrame | None) -> None:
-        """Give a new table its first rows, if there are any, ahead of all numbered batches."""
-        if rows is not None and not self.exists():
-            BatchTable(self.spark, self.path, rows.schema).rewrite(lambda _: rows)
+    def add(self, rows: DataFrame) -> None:
+        """Add rows between two numbered batches, or ahead of the first."""
+        batch_id, revision, _ = _place(["", *self._entries()][-1])
+        self._reveal(self._stage(rows), f"added_{batch_id}_{revision + 1}")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless it is the newest one being replayed after a restart."""
+        """Add a stream's batch, unless it is the newest one being replayed after a restart."""
         last = self.last_batch_id()
         if batch_id < last:
-            raise ValueError(
-                f"{self.path} already holds batch {last}; batch {batch_id} must come from "
-                "another checkpoint"
-            )
+            raise ValueError(f"{self.path} holds batch {last}; {batch_id} is of another checkpoint")
         if batch_id == last:
             # A stream saves the state of a replayed batch only if its rows are consumed.
             rows.write.format("noop").mode("append").save()
-            return
-        commit = self._new_commit(batch_id, 0)
-        rows.write.parquet(self._folder(commit))
-        files.write_text(self.spark, self._marker(commit))
+        else:
+            self._reveal(self._stage(rows), f"added_{batch_id}_0")
 
     def rewrite(
         self,
-        change: Callable[[DataFrame], DataFrame],
-        partition_by: Sequence[str] = (),
+        change: Change,
+        parts: Sequence[str] | None = None,
         verify: Callable[[DataFrame, DataFrame], None] | None = None,
+        **options: object,
     ) -> None:
-        """Replace the rows by ``change(rows)``. Batches appended meanwhile are kept.
+        """Replace the rows of some or all parts by ``change(rows)``. Batches added meanwhile stay.
 
-        ``partition_by`` names extra columns that only lay out the files. ``verify`` sees the old
-        and the written rows, and keeps the old ones in place by raising.
+        ``verify`` sees the old and the written rows, and keeps the old ones in place by raising.
         """
-        commits = self._live_commits()
-        batch_id, revision, _ = commits[-1] if commits else (-1, 0, "")
-        commit = self._new_commit(batch_id, revision + 1)
-        old = self._read(commits)
-        change(old).write.partitionBy(*partition_by).parquet(self._folder(commit))
+        entries = self._entries()
+        current = self._parts(entries)
+        replaced = set(current if parts is None else parts)
+        old = self.read(sorted(replaced))
+        staged = self._stage(change(old), **options)
         if verify:
-            verify(old, BatchTable(self.spark, self.path, old.schema)._read([commit]))
-        files.write_text(self.spark, self._marker(commit))
-
-    def fold(self, condense: Callable[[DataFrame], DataFrame], above: int = FOLD_ABOVE) -> None:
-        """Rewrite the table in a condensed form once it has more than ``above`` folders."""
-        if len(self._live_commits()) > above:
-            self.rewrite(condense)
+            verify(old, self.read([staged]))
+        kept = "\n".join(part for part in current if part not in replaced)
+        files.write_text(self.spark, f"{self.path}/{staged}/_kept", kept)
+        batch_id, revision, _ = _place(["", *entries][-1])
+        self._reveal(staged, f"merged_{batch_id}_{revision + 1}")
+
+    def fold(self, condense: Change, every: int = FOLD_EVERY) -> None:
+        """Merge each ``every`` batches, each ``every`` such merges and so on, and no older part."""
+        done, span = self.last_batch_id() + 1, 1
+        while done and done % (span * every) == 0:
+            span *= every
+        recent = [part for part in self.parts() if _place(part)[0] >= done - span]
+        if len(recent) > 1:
+            self.rewrite(condense, recent)
 
     def superseded(self) -> list[str]:
-        """The folders and markers that a rewrite has replaced, which new readers no longer use."""
-        commits = self._commits()
-        old = commits[: _newest_rewrite(commits)]
-        return [path for commit in old for path in (self._marker(commit), self._folder(commit))]
-
-    def _new_commit(self, batch_id: int, revision: int) -> _Commit:
-        if not files.exists(self.spark, f"{self.path}/_commits"):
-            names = files.list_names(self.spark, self.path)
-            if not all(name.startswith(("batch_", "_", ".")) for name in names):
-                raise ValueError(f"{self.path} holds another kind of table")
-        return _Commit(batch_id, revision, uuid4().hex)
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/{commit.name}"
-
-    def _marker(self, commit: _Commit) -> str:
-        return f"{self.path}/_commits/{commit.name}"
-
-    def _commits(self) -> list[_Commit]:
-        return sorted(map(_Commit.parse, files.list_names(self.spark, f"{self.path}/_commits")))
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[_newest_rewrite(commits) :]
-
-    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
-            if self.schema is None:
-                raise FileNotFoundError(f"no batch has been committed to {self.path}")
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        return reader.load([self._folder(commit) for commit in commits], "parquet", self.schema)
-
-
-class KeyedTable:
-    """A table with one row per key, which a stream inserts into, updates and deletes from.
-
-    A batch writes only its own changes, and reading keeps the newest change of each key. After
-    ``fold_above`` batches the changes are folded into one, which bounds the cost of reading.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        fold_above: int = FOLD_ABOVE,
-    ):
-        self._changes = BatchTable(spark, path, f"{schema}, _batch_id bigint, _deleted boolean")
-        self._keys = keys
-        self._fold_above = fold_above
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._newest(self._changes.read()).drop("_batch_id", "_deleted")
-
-    def plus_stored(self, increments: DataFrame, *columns: str) -> DataFrame:
-        """The rows with their key's stored amounts, if any, added to ``columns``."""
-        amounts = self.read().select(*self._keys, F.struct(*columns).alias("_stored"))
-        joined = skew_join(increments, amounts, self._keys, "left", match_nulls=True)
-        sums = {name: F.col(name) + F.zeroifnull(F.col("_stored")[name]) for name in columns}
-        return joined.withColumns(sums).drop("_stored")
-
-    def upsert(self, rows: DataFrame, batch_id: int, delete_if: Column | None = None) -> None:
-        """Apply a batch with at most one row per key. Replaying the batch changes nothing."""
-        deleted = F.lit(False) if delete_if is None else delete_if
-        changes = rows.withColumns({"_batch_id": F.lit(batch_id), "_deleted": deleted})
-        self._changes.append(changes.to(self._changes.schema), batch_id)
-        self._changes.fold(self._newest, self._fold_above)
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*changes.columns), "_batch_id").alias("row")
-        return changes.groupBy(*self._keys).agg(newest).select("row.*").where(~F.col("_deleted"))
-
-
-def list_superseded(spark: SparkSession, table: str) -> str:
-    """The paths of a batch table, one per line, that may be removed once older readers are done."""
-    return "\n".join(BatchTable(spark, table).superseded())
-
-
-def _newest_rewrite(commits: Sequence[_Commit]) -> int:
-    return max((index for index, commit in enumerate(commits) if commit.revision), default=0)
+        """The paths whose rows a rewrite has taken over."""
+        old = set(self._leaves(self._entries())) - set(self.parts())
+        return [f"{self.path}/{part}" for part in sorted(old)]
+
+    def _stage(self, rows: DataFrame, **options: object) -> str:
+        if files.exists(self.spark, f"{self.path}/{{_spark_metadata,_delta_log}}"):
+            raise ValueError(f"{self.path} holds another kind of table")
+        staged = f"_staged/{uuid4().hex}"
+        rows.write.save(f"{self.path}/{staged}", self.file_format, **options)
+        return staged
+
+    def _reveal(self, staged: str, name: str) -> None:
+        files.reveal(self.spark, f"{self.path}/{staged}", f"{self.path}/{name}")
+
+    def _entries(self) -> list[str]:
+        names = files.list_names(self.spark, self.path)
+        return sorted((name for name in names if not name.startswith(("_", "."))), key=_place)
+
+    def _parts(self, entries: list[str]) -> list[str]:
+        for at, name in reversed(list(enumerate(entries))):
+            if name.startswith("merged_"):
+                kept = files.read_text(self.spark, f"{self.path}/{name}/_kept").splitlines()
+                return kept + self._leaves(entries[at:])
+        return entries
+
+    def _leaves(self, entries: list[str]) -> list[str]:
+        leaves = []
+        for name in entries:
+            merged = name.startswith("merged_")
+            inside = files.list_names(self.spark, f"{self.path}/{name}") if merged else []
+            leaves += [f"{name}/{part}" for part in inside if "=" in part] or [name]
+        return leaves
+
+
+def _place(name: str) -> tuple[int, int, bool]:
+    """The batch and revision of a part, and whether it was added. Plain files come before all."""
+    match = _WRITE.match(name)
+    return (int(match[2]), int(match[3]), match[1] == "added") if match else (-1, 0, True)

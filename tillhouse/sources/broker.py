@@ -6,15 +6,17 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.operators.ordering import position_in_task
 from tillhouse.schemas import MESSAGES
 from tillhouse.session import settings_under
 from tillhouse.sources import files
 from tillhouse.sources.batch_table import BatchTable
+from tillhouse.sources.tables import BYTES_PER_BATCH, stream_table
 
 _KAFKA_SCHEME = "kafka://"
+_PUBLISHED = "published-"
+_OFFSETS_PER_PUBLICATION = 1 << 40
 
 # The envelope's columns as Spark's Kafka connector names them, and as the lake does.
 _KAFKA_COLUMNS = {
@@ -61,17 +63,6 @@ def on_topic(messages: DataFrame, topic: str) -> DataFrame:
     return messages.where(F.col("topic") == topic)
 
 
-def stream_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Stream the Parquet files that land anywhere below the folder.
-
-    A batch takes all new files. Files that land together are in no order, so parting them could
-    make rows late that were not.
-    """
-    if BatchTable(spark, folder).exists():
-        raise ValueError(f"{folder} is a batch table, whose superseded files would be read too")
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
-
-
 def _payloads(texts: DataFrame, name: str) -> DataFrame:
     return texts.toDF(name).select(F.col(name).cast("binary"))
 
@@ -120,6 +111,7 @@ class FolderBroker:
 
     spark: SparkSession
     folder: str
+    bytes_per_batch: int | None = BYTES_PER_BATCH
 
     def read(self, topic: str) -> DataFrame:
         files.make_folder(self.spark, self.folder)
@@ -127,7 +119,7 @@ class FolderBroker:
         return on_topic(reader.parquet(self.folder), topic)
 
     def subscribe(self, topic: str | None = None) -> DataFrame:
-        messages = stream_folder(self.spark, self.folder, MESSAGES)
+        messages = stream_table(self.spark, self.folder, MESSAGES, self.bytes_per_batch)
         return on_topic(messages, topic) if topic else messages
 
     def subscribe_from_latest(self, topic: str, checkpoint: str) -> DataFrame:
@@ -135,30 +127,28 @@ class FolderBroker:
             self.spark, f"{checkpoint}/start_offsets", "msg_partition int, next_offset bigint"
         )
         if not start.exists():
-            start.append(self._next_offsets(topic), 0)
+            next_offset = (F.max("msg_offset") + 1).alias("next_offset")
+            start.add(self.read(topic).groupBy("msg_partition").agg(next_offset))
         is_new = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
         placed = self.subscribe(topic).join(start.read(), "msg_partition", "left")
         return placed.where(is_new).select(*MESSAGES.names)
 
     def publish(self, texts: DataFrame, topic: str) -> None:
-        """Each task continues one partition of the topic; all messages appear at once."""
-        numbered = _payloads(texts, "msg_value").withColumns(
-            {"msg_partition": F.spark_partition_id(), "position": position_in_task()}
-        )
-        messages = numbered.join(self._next_offsets(topic), "msg_partition", "left").withColumns(
+        """Each task fills one partition, at offsets above all earlier ones. All appear at once."""
+        names = files.list_names(self.spark, self.folder)
+        earlier = [name.removeprefix(_PUBLISHED) for name in names if name.startswith(_PUBLISHED)]
+        number = max(map(int, earlier), default=0) + 1
+        messages = _payloads(texts, "msg_value").withColumns(
             {
                 "topic": F.lit(topic),
-                "msg_offset": F.zeroifnull("next_offset") + F.col("position"),
+                "msg_partition": F.spark_partition_id(),
+                "msg_offset": number * _OFFSETS_PER_PUBLICATION + position_in_task(),
                 "msg_timestamp": F.current_timestamp(),
                 "msg_timestamp_type": F.lit(0),
                 "msg_key": F.lit(None).cast("binary"),
             }
         )
-        name = f"published-{uuid4().hex}"
         # Spark's readers skip folders whose name begins with an underscore.
-        messages.select(*MESSAGES.names).write.parquet(f"{self.folder}/_{name}")
-        files.reveal(self.spark, f"{self.folder}/_{name}", f"{self.folder}/{name}")
-
-    def _next_offsets(self, topic: str) -> DataFrame:
-        next_offset = (F.max("msg_offset") + 1).alias("next_offset")
-        return self.read(topic).groupBy("msg_partition").agg(next_offset)
+        staged = f"{self.folder}/_{uuid4().hex}"
+        messages.select(*MESSAGES.names).write.parquet(staged)
+        files.reveal(self.spark, staged, f"{self.folder}/{_PUBLISHED}{number}")

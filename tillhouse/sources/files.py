@@ -30,6 +30,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def first_file(spark: SparkSession, path: str) -> str:
+    """The path of one data file at or below ``path``, or that of a folder without any."""
+    file_system, location = locate(spark, path)
+    if file_system.isDirectory(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return first_file(spark, f"{path}/{name}")
+    return path
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create the folder and its parents unless they exist."""
     file_system, location = locate(spark, folder)
@@ -37,7 +49,7 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def reveal(spark: SparkSession, staged: str, target: str) -> None:
-    """Give a freshly written folder its final name, so that readers see all of it or nothing."""
+    """Give a complete folder another name, so that readers see all of it or nothing."""
     file_system, location = locate(spark, staged)
     if exists(spark, target) or not file_system.rename(location, locate(spark, target)[1]):
         raise OSError(f"cannot rename {staged} to {target}")

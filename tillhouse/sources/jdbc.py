@@ -1,6 +1,6 @@
 """Tables in a relational database, reached over JDBC."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
@@ -42,7 +42,8 @@ def embedded_database(spark: SparkSession) -> str:
 class JdbcTable:
     """An ``InsertOnlyTable`` in a database, with a whole-number primary key.
 
-    Reads and writes use up to ``connections`` connections at once.
+    Reads and writes use up to ``connections`` connections at once. A table that is created here
+    gets a unique constraint on each column in ``unique``.
     """
 
     spark: SparkSession
@@ -52,6 +53,7 @@ class JdbcTable:
     key: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    unique: Collection[str] = ()
 
     def read(self) -> DataFrame:
         key_range = self._key_range()
@@ -87,13 +89,16 @@ class JdbcTable:
                     raise
 
     def _create(self) -> None:
-        # Derby has no TEXT type, and its VARCHAR would limit the length of values.
-        text = "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
-        spelling = {"string": text, "double": "DOUBLE PRECISION"}
+        # Derby has no TEXT type, and its VARCHAR, which alone can be indexed, limits the length.
+        derby = self.url.startswith("jdbc:derby:")
+        spelling = {"string": "CLOB" if derby else "TEXT", "double": "DOUBLE PRECISION"}
         columns = []
         for column in self.schema:
             kind = column.dataType.simpleString()
             constraint = " NOT NULL PRIMARY KEY" if column.name == self.key else ""
+            if column.name in self.unique:
+                constraint = " UNIQUE"
+                kind = "VARCHAR(32672)" if derby and kind == "string" else kind
             columns.append(f"{self._quoted(column.name)} {spelling.get(kind, kind)}{constraint}")
         with self._statement() as statement:
             statement.executeUpdate(f"CREATE TABLE {self.name} ({', '.join(columns)})")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.sources import files
 from tillhouse.sources.scratch import scratch_folder
 
-ROWS_PER_DELIVERY = 1_000_000_000
+ROWS_PER_DELIVERY = 100_000_000
 
 
 def deliver(rows: DataFrame, inbox: str, delivery: Column, deliveries: int) -> Iterator[str]:

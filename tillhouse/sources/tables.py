@@ -3,22 +3,30 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.functions.values import named
 from tillhouse.operators.joins import absent_from
 from tillhouse.operators.reshape import no_rows
-from tillhouse.operators.timelines import on_same_days
 from tillhouse.sources import files
 from tillhouse.sources.batch_table import BatchTable
+from tillhouse.sources.delta_table import DELTA, DeltaTable
+
+SharedTable = BatchTable | DeltaTable
+
+BYTES_PER_BATCH = 4 * 1024**3
 
 _BYTES_WORTH_A_TASK = 256 * 1024
 _SPLIT_BY_SPARK = 32 * 1024**2
 
-# What marks the folder of a batch table, of a stream's table and of a partitioned table.
-_NOT_FLAT = "{_commits,_spark_metadata,*=*}"
+# What marks the folder of a batch table, and also that of a stream's or a partitioned table.
+_BATCH_FOLDERS = "{added_*,merged_*}"
+_NOT_FLAT = "{added_*,merged_*,_spark_metadata,*=*}"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,32 +51,85 @@ def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < _SPLIT_BY_SPARK else rows
 
 
+def open_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    table_format: str | None = None,
+) -> SharedTable:
+    """The table at ``path`` for jobs that add to it or rewrite it, in Delta or a file format."""
+    table_format = table_format or _format_of(spark, path)
+    if table_format == DELTA:
+        return DeltaTable(spark, path, schemas.as_schema(schema) if schema else None)
+    return BatchTable(spark, path, schema, table_format)
+
+
+def fill_if_absent(table: SharedTable, rows: DataFrame | None) -> None:
+    """Give a new table its first rows, if there are any."""
+    if rows is not None and not table.exists():
+        table.add(rows)
+
+
 def read_table(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
     table_format: str | None = None,
 ) -> DataFrame:
-    """Read a table, telling a ``BatchTable``, Delta and Parquet apart unless a format is given.
+    """Read a table that any job wrote. Delta, ORC and Parquet need not be named.
 
     With a schema, a table without files reads as empty.
     """
     schema = schemas.as_schema(schema) if schema else None
-    batches = BatchTable(spark, path, schema)
-    if batches.exists():
-        return batches.read()
+    if not files.exists(spark, path) and files.exists(spark, _outgoing(path)):
+        path = _outgoing(path)
     table_format = table_format or _format_of(spark, path)
-    # Formats with a transaction log know their schema and refuse to be given one.
-    rows = spark.read.load(path, table_format, None if table_format == "delta" else schema)
-    return rows.select(*schema.names) if schema else rows
+    if table_format == DELTA or files.exists(spark, f"{path}/{_BATCH_FOLDERS}"):
+        return open_table(spark, path, schema, table_format).read()
+    rows = spark.read.load(path, table_format, schema)
+    return rows.select(*map(named, schema.names)) if schema else rows
+
+
+def stream_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    bytes_per_batch: int | None = BYTES_PER_BATCH,
+    table_format: str | None = None,
+) -> DataFrame:
+    """Stream the rows that are added to a table or land below a folder, each once, oldest first.
+
+    What a compaction rewrites does not come again.
+    """
+    reader = spark.readStream.format(table_format := table_format or _format_of(spark, path))
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    if table_format == DELTA:
+        return reader.load(path).select(*schema.names)
+    rows = reader.schema(schema).option("recursiveFileLookup", True).load(path)
+    return rows.where(~F.col("_metadata.file_path").rlike(r"/merged_-?\d+_\d+/"))
 
 
 def overwrite_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), table_format: str = "parquet"
 ) -> DataFrame:
-    """Replace the whole table and return it as read back."""
-    _overwriter(rows, partition_by, "static").save(path, table_format)
-    return read_table(rows.sparkSession, path, rows.schema, table_format)
+    """Replace the whole table and return it as read back. A failure leaves the old one whole.
+
+    Plain files are finished beside the table and then renamed into its place. The replaced table
+    stays beside it until its owner removes it; ``list_superseded`` names it.
+    """
+    spark, writer = rows.sparkSession, _overwriter(rows, partition_by, "static")
+    if table_format == DELTA:
+        writer.save(path, DELTA)
+    else:
+        staged = f"{_versions(path)}/new-{uuid4().hex}"
+        writer.save(staged, table_format)
+        if files.exists(spark, path):
+            _retire_outgoing(spark, path)
+            files.reveal(spark, path, _outgoing(path))
+        files.reveal(spark, staged, path)
+        _retire_outgoing(spark, path)
+    return read_table(spark, path, rows.schema, table_format)
 
 
 def overwrite_partitions(
@@ -78,8 +139,32 @@ def overwrite_partitions(
     _overwriter(rows, partition_by, "dynamic").save(path, table_format)
 
 
+def list_superseded(spark: SparkSession, table: str) -> str:
+    """A table's replaced paths, one per line, which can go once its readers and streams are past."""
+    versions = (f"{_versions(table)}/{name}" for name in files.list_names(spark, _versions(table)))
+    replaced = [path for path in versions if path.startswith(f"{_versions(table)}/replaced-")]
+    return "\n".join(replaced + BatchTable(spark, table).superseded())
+
+
+def _versions(path: str) -> str:
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{name}.versions"
+
+
+def _outgoing(path: str) -> str:
+    """Where the old table is, and is read, between the two renames that replace it."""
+    return f"{_versions(path)}/outgoing"
+
+
+def _retire_outgoing(spark: SparkSession, path: str) -> None:
+    if files.exists(spark, _outgoing(path)):
+        files.reveal(spark, _outgoing(path), f"{_versions(path)}/replaced-{uuid4().hex}")
+
+
 def _format_of(spark: SparkSession, path: str) -> str:
-    return "delta" if files.exists(spark, f"{path}/_delta_log") else "parquet"
+    if files.exists(spark, f"{path}/_delta_log"):
+        return DELTA
+    return "orc" if files.first_file(spark, path).endswith(".orc") else "parquet"
 
 
 def _overwriter(rows: DataFrame, partition_by: Sequence[str], scope: str) -> DataFrameWriter:
@@ -104,15 +189,14 @@ class InsertOnlyTable(Protocol):
 class FileTable:
     """An ``InsertOnlyTable`` in the lake, for one writer at a time.
 
-    An interrupted insert may leave part of its rows behind; repeating it adds exactly the rest. If
-    one of the keys is a time, naming it as ``time_key`` spares an insert the files of other days.
+    An interrupted insert may leave part of its rows behind; repeating it adds exactly the rest. It
+    skips the stored files that lie wholly below the new rows in the first key.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    time_key: str | None = None
 
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
@@ -125,6 +209,7 @@ class FileTable:
             raise ValueError(
                 f"{self.path} is partitioned or kept by another job; added files would go unseen"
             )
-        stored = on_same_days(self.read(), rows, self.time_key) if self.time_key else self.read()
+        key = F.col(self.keys[0])
+        stored = self.read().where(key.isNull() | (key >= rows.agg(F.min(key)).first()[0]))
         missing = absent_from(rows.select(*self.schema.names), stored, self.keys)
         missing.write.save(self.path, table_format, mode="append")

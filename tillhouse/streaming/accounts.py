@@ -66,5 +66,5 @@ def stream_user_registration(spark: SparkSession, data_dir: str) -> DataFrame:
 def notification_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that a new consumer reads from the retained notice topic."""
     output = scratch_folder(spark, "notices")
-    replay_topics(spark, data_dir, consume_notices, output)
+    replay_topics(spark, data_dir, consume_notices, output, topic=NOTICE_TOPIC)
     return BatchTable(spark, output, CONSUMED).read()

@@ -8,13 +8,14 @@ from tillhouse.functions.dates import before, utc_date
 from tillhouse.functions.values import holds
 from tillhouse.operators.joins import skew_join
 from tillhouse.plans.events.decoding import as_history, decode_events
+from tillhouse.plans.events.event_table import EventTable
 from tillhouse.plans.periods import INGESTION_START
 from tillhouse.schemas import BRONZE, EVENT_PAYLOAD, EVENT_TOPIC
-from tillhouse.sources.broker import Broker, FolderBroker, on_topic, open_broker, stream_folder
+from tillhouse.sources.broker import Broker, FolderBroker, on_topic, open_broker
 from tillhouse.sources.replay import deliver
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import load_for_parsing, read_table
-from tillhouse.streaming.running import append_stream, replay_topics
+from tillhouse.sources.tables import load_for_parsing, open_table, read_table, stream_table
+from tillhouse.streaming.running import append_stream, for_each_batch, replay_topics
 
 
 def ingest_events(
@@ -34,7 +35,8 @@ def ingest_events(
         messages = broker.subscribe_from_latest(EVENT_TOPIC, checkpoint)
     else:
         messages = broker.subscribe(EVENT_TOPIC)
-    return append_stream(decode_events(messages), silver, checkpoint, follow, table_format)
+    table = EventTable(broker.spark, silver, table_format)
+    return for_each_batch(decode_events(messages), table.append, checkpoint, follow)
 
 
 def archive_messages(
@@ -50,12 +52,15 @@ def archive_messages(
     return append_stream(messages, bronze, checkpoint, follow, table_format, layout)
 
 
-def open_event_stream(spark: SparkSession, location: str) -> DataFrame:
-    """Stream events from Kafka, or from a folder of event files such as ``ingest_events`` fills."""
+def open_event_stream(
+    spark: SparkSession, location: str, table_format: str | None = None
+) -> DataFrame:
+    """Stream events from Kafka, or from a silver table, whichever jobs fill and compact it."""
     broker = open_broker(spark, location)
     if not isinstance(broker, FolderBroker):
         return as_history(decode_events(broker.subscribe(EVENT_TOPIC)))
-    return as_history(stream_folder(spark, location, read_table(spark, location).schema))
+    schema = open_table(spark, location, None, table_format).read().schema
+    return as_history(stream_table(spark, location, schema, table_format=table_format))
 
 
 def event_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +95,7 @@ def event_ingestion_from_latest(spark: SparkSession, data_dir: str) -> DataFrame
 def bronze_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place, sizes and digest of every retained message, as read back from a new archive."""
     bronze = scratch_folder(spark, "bronze")
-    replay_topics(spark, data_dir, archive_messages, bronze)
+    replay_topics(spark, data_dir, archive_messages, bronze, topic=None)
     return read_table(spark, bronze, BRONZE).select(
         "topic",
         "msg_partition",

@@ -10,9 +10,10 @@ from tillhouse.operators.joins import skew_join, with_values
 from tillhouse.plans.catalog.dimension import build_dimension
 from tillhouse.plans.catalog.exports import both_exports
 from tillhouse.plans.events.decoding import decode_events
-from tillhouse.schemas import EVENT_PAYLOAD, EVENT_TOPIC, PURCHASE
-from tillhouse.sources.batch_table import BatchTable, KeyedTable
+from tillhouse.plans.events.event_table import EventTable
+from tillhouse.schemas import EVENT_TOPIC, PURCHASE
 from tillhouse.sources.broker import Broker
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.streaming.running import for_each_batch, replay_topics
 from tillhouse.streaming.state import STATE_ON_DISK, first_copies
@@ -29,6 +30,7 @@ def run_lakehouse(
     categories_csv: str,
     lake: str,
     checkpoint: str,
+    table_format: str = "parquet",
     follow: bool = False,
 ) -> StreamingQuery:
     """Refresh the product dimension, then stream events to silver and revenue to gold.
@@ -39,18 +41,19 @@ def run_lakehouse(
     """
     spark = broker.spark
     dimension = build_dimension(
-        spark, products_csv, categories_csv, f"{lake}/gold/product_dimension"
+        spark, products_csv, categories_csv, f"{lake}/gold/product_dimension", table_format
     )
     offers = materialize(
         dimension.groupBy("product_id").agg(
             F.min(positive("price")).alias("price"), F.min("category").alias("category")
         )
     )
-    silver, gold = BatchTable(spark, f"{lake}/silver/events", EVENT_PAYLOAD), _table(spark, lake)
+    silver = EventTable(spark, f"{lake}/silver/events", table_format)
+    gold = _table(spark, lake, table_format)
 
     def write_layers(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch, spark)
-        silver.append(rows.where(~F.col("is_sale")).drop("is_sale"), batch_id)
+        silver.append(rows.where(~F.col("is_sale")), batch_id)
         added = _takings(rows.where("is_sale"), offers)
         gold.upsert(gold.plus_stored(added, "purchases", "revenue"), batch_id)
 
@@ -66,8 +69,8 @@ def read_revenue(spark: SparkSession, lake: str) -> DataFrame:
     return _table(spark, lake).read()
 
 
-def _table(spark: SparkSession, lake: str) -> KeyedTable:
-    return KeyedTable(spark, f"{lake}/gold/category_revenue", _REVENUE, _KEYS)
+def _table(spark: SparkSession, lake: str, table_format: str | None = None) -> KeyedTable:
+    return KeyedTable(spark, f"{lake}/gold/category_revenue", _REVENUE, _KEYS, table_format)
 
 
 def _takings(sales: DataFrame, offers: DataFrame) -> DataFrame:

@@ -11,17 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.schemas import EVENT_TOPIC
 from tillhouse.session import SHUFFLE_PARTITIONS, runs_on_one_machine, shuffle_partitions
-from tillhouse.sources.batch_table import BatchTable
-from tillhouse.sources.broker import FolderBroker, stream_folder
+from tillhouse.sources.broker import FolderBroker, on_topic
 from tillhouse.sources.replay import deliver_in_order
-from tillhouse.sources.scratch import cached, scratch_folder, short_lived_scratch
-from tillhouse.sources.tables import load_for_parsing
+from tillhouse.sources.scratch import scratch_folder, short_lived_scratch
+from tillhouse.sources.tables import load_for_parsing, stream_table
 from tillhouse.streaming.state import STATE_ON_DISK
 
-# The table format that appends to a BatchTable, which unlike plain Parquet can be compacted live.
-BATCHES = "batches"
-
 # In update mode a batch without input emits nothing; old state can wait for the next real batch.
 _NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -33,16 +30,12 @@ def append_stream(
     follow: bool = False,
     table_format: str = "parquet",
     partition_by: Sequence[str] = (),
-    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Append every row of the stream to the table at ``output``, exactly once."""
-    if table_format == BATCHES:
-        append = BatchTable(stream.sparkSession, output).append
-        return for_each_batch(stream, append, checkpoint, follow, settings)
+    """Append every row of the stream, exactly once, to a table that no other job writes."""
     writer = stream.writeStream.format(table_format).option("path", output)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _start(stream.sparkSession, writer, checkpoint, follow, settings)
+    return _start(stream.sparkSession, writer, checkpoint, follow, None)
 
 
 def for_each_batch(
@@ -51,44 +44,39 @@ def for_each_batch(
     checkpoint: str,
     follow: bool = False,
     settings: Mapping[str, str] | None = None,
+    mode: str = "update",
 ) -> StreamingQuery:
-    """Pass the new and changed rows of each batch to ``handle``, which may see a batch twice."""
+    """Pass the rows of each batch to ``handle``, which may see a batch twice.
+
+    They are the new and changed rows, or in the ``mode`` append those that can change no more.
+    """
     spark = stream.sparkSession
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with short_lived_scratch(spark):
             handle(batch, batch_id)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
-    return _start(spark, writer, checkpoint, follow, {**_NO_IDLE_BATCHES, **(settings or {})})
-
-
-def split_stream(
-    stream: DataFrame,
-    routes: Mapping[BatchTable, Callable[[DataFrame], DataFrame]],
-    checkpoint: str,
-    follow: bool = False,
-) -> StreamingQuery:
-    """Read the stream once and append a selection of each batch to each of several tables."""
-
-    def distribute(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            for table, select in routes.items():
-                table.append(select(batch).select(*table.schema.names), batch_id)
-
-    return for_each_batch(stream, distribute, checkpoint, follow)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
+    idling = _NO_IDLE_BATCHES if mode == "update" else {}
+    return _start(spark, writer, checkpoint, follow, {**idling, **(settings or {})})
 
 
 def replay_topics(
-    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *arguments: object
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[..., StreamingQuery],
+    *arguments: object,
+    topic: str | None = EVENT_TOPIC,
 ) -> str:
-    """Run ``job(broker, *arguments, checkpoint)`` over the retained messages, in time order.
+    """Run ``job(broker, *arguments, checkpoint)`` over one retained topic or all, in time order.
 
-    The messages come in deliveries, and the job is restarted for each. Returns its checkpoint.
+    The messages come in deliveries of bounded size. Each is one batch, so their order is kept, and
+    the job is restarted for each. Returns its checkpoint.
     """
     work = scratch_folder(spark, "stream")
-    broker, checkpoint = FolderBroker(spark, f"{work}/topics"), f"{work}/checkpoint"
+    broker, checkpoint = FolderBroker(spark, f"{work}/topics", None), f"{work}/checkpoint"
     messages = load_for_parsing(spark, data_dir, "topic_messages")
+    messages = on_topic(messages, topic) if topic else messages
     for _ in deliver_in_order(messages, broker.folder, F.unix_micros("msg_timestamp")):
         job(broker, *arguments, checkpoint).awaitTermination()
     return checkpoint
@@ -104,7 +92,7 @@ def replay_rows(
     spark = rows.sparkSession
     work = scratch_folder(spark, "stream")
     for _ in deliver_in_order(rows, f"{work}/inbox", F.col(order_by) if order_by else None):
-        stream = stream_folder(spark, f"{work}/inbox", rows.schema)
+        stream = stream_table(spark, f"{work}/inbox", rows.schema, None)
         job(stream, *arguments, f"{work}/checkpoint").awaitTermination()
 
 
