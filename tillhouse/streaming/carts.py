@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import HOUR, interval_text, time_slot
+from tillhouse.functions.dates import HOUR, time_slot
 from tillhouse.functions.values import holds
 from tillhouse.operators.joins import absent_from, with_values
 from tillhouse.plans.events.decoding import decode_events, is_timely
 from tillhouse.schemas import ADD_TO_CART, EVENT_TOPIC, PURCHASE, REMOVE_FROM_CART
-from tillhouse.sources.batch_table import KeyedTable
 from tillhouse.sources.broker import Broker
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import load_table, read_table
-from tillhouse.streaming.running import append_stream, for_each_batch, replay_rows, replay_topics
-from tillhouse.streaming.state import STATE_ON_DISK, allowed_lateness, saved_state
+from tillhouse.sources.tables import load_table, open_table, read_table
+from tillhouse.streaming.lateness import for_each_batch_keeping_late, late_table, watermark_delay
+from tillhouse.streaming.running import for_each_batch, replay_rows, replay_topics
+from tillhouse.streaming.state import STATE_ON_DISK, saved_state
 
 _SALTS = 1024
 _KEYS = ["user_id", "product_id"]
@@ -61,20 +62,25 @@ def match_conversions(
     checkpoint: str,
     within: timedelta = HOUR,
     tolerance: timedelta = HOUR,
+    partition_lag: timedelta = HOUR,
+    table_format: str = "parquet",
     follow: bool = False,
 ) -> StreamingQuery:
     """Append each cart addition with every purchase that follows it ``within`` the given time.
 
     An addition is appended with a null ``purchase_time`` once no such purchase can arrive any more.
+    Messages read more than ``partition_lag`` behind the others are kept for ``read_late_messages``.
     """
-    events = decode_events(broker.subscribe(EVENT_TOPIC), keep=["msg_offset", "msg_timestamp"])
-    usable = with_values(events, *_KEYS).where(is_timely(tolerance))
+    messages = broker.subscribe(EVENT_TOPIC)
+    complete = F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+    used = complete & F.col("event_type").isin(ADD_TO_CART, PURCHASE) & is_timely(tolerance)
+    usable = decode_events(messages, keep=["msg_offset", "msg_timestamp"]).where(used)
 
     def distinct_times(event_type: str, name: str) -> DataFrame:
         chosen = usable.where(F.col("event_type") == event_type)
         salt = F.pmod("msg_offset", F.lit(_SALTS)).alias("salt")
         times = chosen.select(*_KEYS, F.col("timestamp").alias(name), salt)
-        times = times.withWatermark(name, interval_text(allowed_lateness(tolerance)))
+        times = times.withWatermark(name, watermark_delay(tolerance, partition_lag))
         # The salted pass thins out a flood of copies in many tasks before they meet in one.
         return times.dropDuplicates().drop("salt").dropDuplicates()
 
@@ -93,7 +99,11 @@ def match_conversions(
     ]
     pairs = additions.alias("added").join(purchases.alias("bought"), condition, "left")
     matches = pairs.select("added.user_id", "added.product_id", "cart_time", "purchase_time")
-    return append_stream(matches, output, checkpoint, follow)
+    store = open_table(broker.spark, output, _CONVERSIONS, table_format).append
+    expiry, late = F.when(used, F.col("timestamp")), late_table(broker.spark, output, table_format)
+    return for_each_batch_keeping_late(
+        matches, store, messages, expiry, tolerance, late, checkpoint, follow, mode="append"
+    )
 
 
 def read_conversions(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:

@@ -7,31 +7,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import DAY, interval_text
+from tillhouse.functions.dates import DAY, HOUR
 from tillhouse.plans.events.decoding import as_history, decode_events, is_timely, rejection_reason
+from tillhouse.plans.events.event_table import EventTable
 from tillhouse.schemas import EVENT_PAYLOAD, EVENT_TOPIC, EVENTS, MESSAGES
-from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.broker import Broker
-from tillhouse.sources.scratch import scratch_folder
-from tillhouse.streaming.running import replay_topics, split_stream
-from tillhouse.streaming.state import allowed_lateness, first_copies
-
-_ENVELOPE = ["msg_partition", "msg_offset", "msg_timestamp", "msg_value"]
+from tillhouse.sources.scratch import cached, scratch_folder
+from tillhouse.sources.tables import open_table, read_table
+from tillhouse.streaming.lateness import (
+    ENVELOPE,
+    SET_ASIDE,
+    for_each_batch_keeping_late,
+    late_table,
+    watermark_delay,
+)
+from tillhouse.streaming.running import for_each_batch, replay_topics
+from tillhouse.streaming.state import first_copies
 
 SOUND_EVENTS = StructType([MESSAGES["msg_partition"], MESSAGES["msg_offset"], *EVENT_PAYLOAD])
-SET_ASIDE = StructType([MESSAGES[name] for name in _ENVELOPE]).add("reason", "string")
 
 
 def quarantine_events(
-    broker: Broker, silver: str, quarantine: str, checkpoint: str, follow: bool = False
+    broker: Broker,
+    silver: str,
+    quarantine: str,
+    checkpoint: str,
+    table_format: str = "parquet",
+    follow: bool = False,
 ) -> StreamingQuery:
     """Send sound events to ``silver``, and other messages to ``quarantine`` with their reason."""
-    events = decode_events(broker.subscribe(EVENT_TOPIC), _ENVELOPE)
-    routes = {
-        BatchTable(broker.spark, silver, SOUND_EVENTS): _accepted,
-        BatchTable(broker.spark, quarantine, SET_ASIDE): _rejected,
-    }
-    return split_stream(events.withColumn("reason", rejection_reason()), routes, checkpoint, follow)
+    sound = EventTable(broker.spark, silver, table_format, SOUND_EVENTS)
+    others = open_table(broker.spark, quarantine, SET_ASIDE, table_format)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            sound.append(_accepted(batch), batch_id)
+            others.append(_rejected(batch), batch_id)
+
+    events = decode_events(broker.subscribe(EVENT_TOPIC), ENVELOPE)
+    judged = events.withColumn("reason", rejection_reason())
+    return for_each_batch(judged, route, checkpoint, follow)
 
 
 def deduplicate_events(
@@ -40,25 +55,34 @@ def deduplicate_events(
     untimely: str,
     checkpoint: str,
     tolerance: timedelta = DAY,
+    partition_lag: timedelta = HOUR,
+    table_format: str = "parquet",
     follow: bool = False,
 ) -> StreamingQuery:
     """Append each distinct event to ``silver`` once.
 
     Messages whose time is missing, or further than ``tolerance`` from their arrival, go to
     ``untimely`` instead. That lets the job forget an event once no timely copy of it can come.
+    Those read more than ``partition_lag`` behind the others are kept for ``read_late_messages``.
     """
-    events = decode_events(broker.subscribe(EVENT_TOPIC), _ENVELOPE)
-    timely = as_history(events.where(is_timely(tolerance)).drop(*_ENVELOPE))
-    timely = timely.withWatermark("event_time", interval_text(allowed_lateness(tolerance)))
-    others = events.where(~is_timely(tolerance)).select(
-        *_ENVELOPE, F.lit("untimely").alias("reason")
+    distinct = EventTable(broker.spark, silver, table_format, EVENTS)
+    others = open_table(broker.spark, untimely, SET_ASIDE, table_format)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        distinct.append(_accepted(batch), batch_id)
+        others.append(_rejected(batch), batch_id)
+
+    messages = broker.subscribe(EVENT_TOPIC)
+    events = decode_events(messages, ENVELOPE)
+    timely = as_history(events.where(is_timely(tolerance)).drop(*ENVELOPE))
+    timely = timely.withWatermark("event_time", watermark_delay(tolerance, partition_lag))
+    rest = events.where(~is_timely(tolerance)).select(*ENVELOPE, F.lit("untimely").alias("reason"))
+    both = first_copies(timely).unionByName(rest, allowMissingColumns=True)
+    expiry = F.when(is_timely(tolerance), F.col("timestamp"))
+    late = late_table(broker.spark, silver, table_format)
+    return for_each_batch_keeping_late(
+        both, route, messages, expiry, tolerance, late, checkpoint, follow
     )
-    routes = {
-        BatchTable(broker.spark, silver, EVENTS): _accepted,
-        BatchTable(broker.spark, untimely, SET_ASIDE): _rejected,
-    }
-    both = first_copies(timely).unionByName(others, allowMissingColumns=True)
-    return split_stream(both, routes, checkpoint, follow)
 
 
 def _accepted(batch: DataFrame) -> DataFrame:
@@ -66,17 +90,15 @@ def _accepted(batch: DataFrame) -> DataFrame:
 
 
 def _rejected(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col("reason").isNotNull())
+    return batch.where(F.col("reason").isNotNull()).select(*SET_ASIDE.names)
 
 
 def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each retained event message ended up, and why."""
     silver, quarantine = scratch_folder(spark, "silver"), scratch_folder(spark, "quarantine")
     replay_topics(spark, data_dir, quarantine_events, silver, quarantine)
-    sound = BatchTable(spark, silver, SOUND_EVENTS).read().withColumn(
-        "destination", F.lit("silver")
-    )
-    rest = BatchTable(spark, quarantine, SET_ASIDE).read()
+    sound = read_table(spark, silver, SOUND_EVENTS).withColumn("destination", F.lit("silver"))
+    rest = read_table(spark, quarantine, SET_ASIDE)
     both = sound.unionByName(
         rest.withColumn("destination", F.lit("quarantine")), allowMissingColumns=True
     )
@@ -87,4 +109,4 @@ def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct timely events among the retained messages, as streamed into a new table."""
     silver, untimely = scratch_folder(spark, "silver"), scratch_folder(spark, "untimely")
     replay_topics(spark, data_dir, deduplicate_events, silver, untimely)
-    return BatchTable(spark, silver, EVENTS).read()
+    return read_table(spark, silver, EVENTS)

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import HOUR, interval_text
-from tillhouse.operators.joins import with_values
+from tillhouse.functions.dates import HOUR, interval_text, micros
 from tillhouse.plans.behaviour.sessions import SESSION_GAP
 from tillhouse.plans.events.decoding import decode_events, is_timely
 from tillhouse.schemas import EVENT_TOPIC, PURCHASE
 from tillhouse.sources.broker import Broker
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import read_table
-from tillhouse.streaming.running import append_stream, replay_topics
-from tillhouse.streaming.state import allowed_lateness, saved_state
+from tillhouse.sources.tables import open_table, read_table
+from tillhouse.streaming.lateness import for_each_batch_keeping_late, late_table, watermark_delay
+from tillhouse.streaming.running import replay_topics
+from tillhouse.streaming.state import saved_state
 
 _SESSIONS = (
     "user_id string, session_start timestamp, session_end timestamp,"
@@ -27,14 +27,24 @@ _MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.parti
 
 
 def track_sessions(
-    broker: Broker, output: str, checkpoint: str, tolerance: timedelta = HOUR, follow: bool = False
+    broker: Broker,
+    output: str,
+    checkpoint: str,
+    tolerance: timedelta = HOUR,
+    partition_lag: timedelta = HOUR,
+    table_format: str = "parquet",
+    follow: bool = False,
 ) -> StreamingQuery:
-    """Append each visit to ``output`` once no timely event can change it any more."""
-    events = decode_events(broker.subscribe(EVENT_TOPIC), keep=["msg_timestamp"])
+    """Append each visit to ``output`` once no timely event can change it any more.
+
+    Messages read more than ``partition_lag`` behind the others are kept for ``read_late_messages``.
+    """
+    messages = broker.subscribe(EVENT_TOPIC)
+    used = F.col("user_id").isNotNull() & is_timely(tolerance)
     sessions = (
-        with_values(events, "user_id")
-        .where(is_timely(tolerance))
-        .withWatermark("timestamp", interval_text(allowed_lateness(tolerance)))
+        decode_events(messages, keep=["msg_timestamp"])
+        .where(used)
+        .withWatermark("timestamp", watermark_delay(tolerance, partition_lag))
         .groupBy("user_id", F.session_window("timestamp", interval_text(SESSION_GAP)))
         .agg(
             F.min("timestamp").alias("session_start"),
@@ -44,7 +54,12 @@ def track_sessions(
         )
         .drop("session_window")
     )
-    return append_stream(sessions, output, checkpoint, follow, settings=_MERGE_EARLY)
+    store = open_table(broker.spark, output, _SESSIONS, table_format).append
+    end = F.when(used, F.timestamp_micros(F.unix_micros("timestamp") + micros(SESSION_GAP)))
+    late = late_table(broker.spark, output, table_format)
+    return for_each_batch_keeping_late(
+        sessions, store, messages, end, tolerance, late, checkpoint, follow, _MERGE_EARLY, "append"
+    )
 
 
 def read_sessions(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:

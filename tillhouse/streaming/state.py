@@ -1,11 +1,8 @@
-"""What stateful queries remember: for how long, where, and how to look at it."""
-
-from datetime import timedelta
+"""What stateful queries remember, where, and how to look at it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import HOUR
 from tillhouse.sources import files
 
 # For state that may outgrow memory: any on a cluster, and any that no watermark trims.
@@ -17,17 +14,6 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# How far the partitions of a topic may be read apart in time before events count as late.
-PARTITION_LAG = HOUR
-
-
-def allowed_lateness(tolerance: timedelta) -> timedelta:
-    """The watermark delay that loses no event whose clock is within ``tolerance`` of the broker's.
-
-    One client may run that far ahead and advance the watermark, while another runs that far behind.
-    """
-    return 2 * tolerance + PARTITION_LAG
-
 
 def tally_copies(stream: DataFrame) -> DataFrame:
     """In update mode, each distinct row of a batch with ``copies`` so far and ``is_new``."""

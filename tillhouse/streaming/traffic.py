@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import HOUR, interval_text, slot_start
+from tillhouse.functions.dates import HOUR, slot_start
 from tillhouse.operators.joins import with_values
 from tillhouse.plans.events.decoding import decode_events, is_timely
 from tillhouse.schemas import EVENT_TOPIC
-from tillhouse.sources.batch_table import KeyedTable
 from tillhouse.sources.broker import Broker
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.streaming.running import for_each_batch, replay_topics
-from tillhouse.streaming.state import allowed_lateness, tally_copies
+from tillhouse.streaming.lateness import for_each_batch_keeping_late, late_table, watermark_delay
+from tillhouse.streaming.running import replay_topics
+from tillhouse.streaming.state import tally_copies
 
 logger = logging.getLogger(__name__)
 
@@ -24,28 +25,36 @@ _COUNTS = "window_start timestamp, event_type string, events bigint, users bigin
 
 
 def count_traffic(
-    broker: Broker, output: str, checkpoint: str, tolerance: timedelta = HOUR, follow: bool = False
+    broker: Broker,
+    output: str,
+    checkpoint: str,
+    tolerance: timedelta = HOUR,
+    partition_lag: timedelta = HOUR,
+    table_format: str = "parquet",
+    follow: bool = False,
 ) -> StreamingQuery:
     """Keep exact counts of events and distinct users per UTC hour and event type.
 
     Messages whose time is missing, or further than ``tolerance`` from their arrival, are untimely.
-    They are counted apart, under their hour of arrival and no type.
+    They are counted apart, under their hour of arrival and no type. Those read more than
+    ``partition_lag`` behind the others are kept for ``read_late_messages``.
     """
-    counts = _table(broker.spark, output)
-    events = decode_events(broker.subscribe(EVENT_TOPIC), keep=["msg_timestamp"])
+    counts, messages = _table(broker.spark, output, table_format), broker.subscribe(EVENT_TOPIC)
+    events = decode_events(messages, keep=["msg_timestamp"])
     timely, user, everyone = is_timely(tolerance), F.col("user_id"), F.lit(None).cast("string")
     time = F.when(timely, F.col("timestamp")).otherwise(F.col("msg_timestamp"))
     # Each message counts for its hour and, apart from that, for its user in that hour. The state is
     # thus spread by user, where a set of users would put a busy hour into one row.
     owners = F.when(timely & user.isNotNull(), F.array(everyone, user)).otherwise(F.array(everyone))
+    counted = ~timely | F.col("event_type").isNotNull()
     hits = (
-        events.where(~timely | F.col("event_type").isNotNull())
+        events.where(counted)
         .select(
             slot_start(time, HOUR).alias("window_start"),
             F.when(timely, F.col("event_type")).alias("event_type"),
             F.explode(owners).alias("user_id"),
         )
-        .withWatermark("window_start", interval_text(allowed_lateness(tolerance) + HOUR))
+        .withWatermark("window_start", watermark_delay(tolerance, partition_lag + HOUR))
     )
 
     def update(changed: DataFrame, batch_id: int) -> None:
@@ -55,7 +64,11 @@ def count_traffic(
         )
         counts.upsert(counts.plus_stored(hours, "users"), batch_id)
 
-    return for_each_batch(tally_copies(hits), update, checkpoint, follow)
+    expiry = F.when(counted, slot_start(time, HOUR))
+    late = late_table(broker.spark, output, table_format)
+    return for_each_batch_keeping_late(
+        tally_copies(hits), update, messages, expiry, tolerance, late, checkpoint, follow
+    )
 
 
 def read_traffic(spark: SparkSession, output: str) -> DataFrame:
@@ -69,8 +82,8 @@ def untimely_messages(spark: SparkSession, output: str) -> int:
     return untimely.agg(F.sum("events")).first()[0] or 0
 
 
-def _table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, output, _COUNTS, _KEYS)
+def _table(spark: SparkSession, output: str, table_format: str | None = None) -> KeyedTable:
+    return KeyedTable(spark, output, _COUNTS, _KEYS, table_format)
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
