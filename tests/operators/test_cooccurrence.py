@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, table
+from tillhouse.operators import wide_groups
 from tillhouse.operators.cooccurrence import Cooccurrence
 
 MEMBERSHIPS = "group int, item int"
@@ -25,8 +26,7 @@ def prepare(spark, groups, min_shared):
     return Cooccurrence(table(spark, rows, MEMBERSHIPS), min_shared, wide_above=5)
 
 
-@pytest.mark.parametrize(("min_shared", "by_cosine"), [(2, False), (1, True)])
-def test_best_partners_match_brute_force(spark, groups, min_shared, by_cosine):
+def assert_best_partners(spark, groups, min_shared, by_cosine):
     support = Counter(item for group in groups for item in group)
     shared = Counter(pair for group in groups for pair in permutations(group, 2))
 
@@ -43,6 +43,36 @@ def test_best_partners_match_brute_force(spark, groups, min_shared, by_cosine):
     assert_same_rows(best.select("a.item", "rank", "b.item", "shared"), expected)
 
 
+@pytest.mark.parametrize(("min_shared", "by_cosine"), [(2, False), (1, True)])
+def test_best_partners_match_brute_force(spark, groups, min_shared, by_cosine):
+    assert_best_partners(spark, groups, min_shared, by_cosine)
+
+
+@pytest.mark.parametrize(("buyers", "min_shared", "by_cosine"), [(20, 1, True), (90, 2, False)])
+def test_overlapping_heavy_buyers_are_pruned_exactly(
+    spark, monkeypatch, buyers, min_shared, by_cosine
+):
+    rng, written, materialize = random.Random(buyers), [], wide_groups.materialize
+
+    def watched(rows):
+        stored = materialize(rows)
+        if "probed" in stored.columns:
+            written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(wide_groups, "FIRST_SAMPLE", 32)
+    monkeypatch.setattr(wide_groups, "materialize", watched)
+    groups = [rng.sample(range(600), 150) for _ in range(buyers)] + [(1, 2, 3), (2, 3)]
+    assert_best_partners(spark, groups, min_shared, by_cosine)
+    assert len(written) == 2 and written[-1] < 600**2 / 10
+
+
+def test_groups_that_share_a_signature_bit_lose_no_partner(spark, monkeypatch):
+    monkeypatch.setattr(wide_groups, "SIGNATURE_WORDS", 1)
+    rng = random.Random(0)
+    assert_best_partners(spark, [rng.sample(range(80), 8) for _ in range(200)], 3, False)
+
+
 def test_pairs_and_triples_match_brute_force(spark, groups):
     cooccurrence = prepare(spark, groups, 3)
     pairs = cooccurrence.pairs()

@@ -2,20 +2,16 @@
 
 Listing the pairs inside a group is quadratic in its size, so that is done only for narrow groups,
 where it costs a bounded amount per row. Wide groups, such as a reseller's basket, are never
-expanded. Their items are sorted into kinds: items that lie in exactly the same wide groups are
-interchangeable there, and overlaps are counted once per pair of kinds. One huge group, or many
-copies of it, is then a single kind. No group is left out and no count is estimated.
+expanded; ``wide_groups`` searches them. No group is left out and no count is estimated.
 """
 
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.values import fingerprint
 from tillhouse.operators.joins import salted_join, skew_join
 from tillhouse.operators.ordering import top_k
 from tillhouse.operators.reshape import both_ways
+from tillhouse.operators.wide_groups import WideGroups
 from tillhouse.sources.scratch import materialize
 
 WIDE_ABOVE = 200
@@ -44,7 +40,7 @@ class Cooccurrence:
         self._narrow, self._wide = members, None
         if not wide_groups.isEmpty():
             self._narrow = skew_join(members, wide_groups, ["group"], "left_anti")
-            self._wide = materialize(skew_join(members, wide_groups, ["group"], "left_semi"))
+            self._wide = WideGroups(skew_join(members, wide_groups, ["group"], "left_semi"))
 
     def strongest_partners(self, count: int, by_cosine: bool = False) -> DataFrame:
         """Each item ``a`` with its best partners ``b``, their ``shared``, ``cosine`` and ``rank``.
@@ -53,7 +49,9 @@ class Cooccurrence:
         """
         pairs = both_ways(self._pairs_seen_in_narrow_groups(), "a", "b")
         if self._wide is not None:
-            pairs = _highest(pairs.unionByName(self._best_in_wide_groups(count, by_cosine)))
+            # Any other partner is beaten by all of these, unless it also shares a narrow group.
+            wide = self._wide.best_partners(count, self._min_shared, by_cosine)
+            pairs = _highest(pairs.unionByName(wide))
         cosine = F.col("shared") / F.sqrt(F.col("a.support").cast("double") * F.col("b.support"))
         strength = F.round("cosine", RANKING_DECIMALS) if by_cosine else F.col("shared")
         return top_k(pairs.withColumn("cosine", cosine), ["a.item"], [-strength, "b.item"], count)
@@ -63,9 +61,7 @@ class Cooccurrence:
         pairs = self._pairs_seen_in_narrow_groups()
         if self._wide is None:
             return pairs
-        firsts = salted_join(self._kinds("a"), self._close_kinds(), ["kind_a"], F.col("a"))
-        wide = salted_join(firsts, self._kinds("b"), ["kind_b"], F.col("a"))
-        return _highest(pairs.unionByName(wide.where("a < b").select(pairs.columns)))
+        return _highest(pairs.unionByName(self._wide.pairs(self._min_shared)))
 
     def triples(self, pairs: DataFrame) -> DataFrame:
         """Every qualifying triple once, as ``a``, ``b``, ``c`` and ``shared``, given ``pairs()``.
@@ -75,8 +71,8 @@ class Cooccurrence:
         """
         found = skew_join(self._listed_pairs(), pairs.select("a", "b"), ["a", "b"], "left_semi")
         if self._wide is not None:
-            wanted = salted_join(self._wide, pairs.select("a", "b"), ["a"], F.col("group"))
-            present = self._wide.withColumnRenamed("a", "b")
+            wanted = salted_join(self._wide.members, pairs.select("a", "b"), ["a"], F.col("group"))
+            present = self._wide.members.withColumnRenamed("a", "b")
             found = found.unionByName(skew_join(wanted, present, ["group", "b"], "left_semi"))
         projected = found.select(
             F.struct("group", "a.item").alias("group"), F.struct("a", "b").alias("item")
@@ -96,53 +92,9 @@ class Cooccurrence:
         """The qualifying pairs that share a narrow group, counted over groups of every width."""
         pairs = self._listed_pairs().groupBy("a", "b").agg(F.count("*").alias("shared"))
         if self._wide is not None:
-            for side in ("a", "b"):
-                pairs = skew_join(pairs, self._kinds(side), [side], "left")
-            pairs = skew_join(pairs, self._kind_overlaps, ["kind_a", "kind_b"], "left")
-            pairs = pairs.select(
-                "a", "b", (F.col("shared") + F.zeroifnull("count")).alias("shared")
-            )
+            pairs = self._wide.add_overlaps(materialize(pairs))
         return pairs.where(F.col("shared") >= self._min_shared)
 
-    def _best_in_wide_groups(self, count: int, by_cosine: bool) -> DataFrame:
-        """Each item's best partners by wide groups alone.
-
-        Any other partner is beaten by all of these, unless it also shares a narrow group with the
-        item, and then it is found there. One spare partner allows for the item itself.
-        """
-
-        def order(shared: Column) -> list[Column]:
-            strength = shared * shared / F.col("b.support") if by_cosine else shared
-            return [-strength, F.col("b.item")]
-
-        leaders = top_k(self._kinds("b"), ["kind_b"], order(F.lit(1.0)), count + 1).drop("rank")
-        offers = skew_join(self._close_kinds(), leaders, ["kind_b"])
-        best = top_k(offers, ["kind_a"], order(F.col("shared")), count + 1)
-        pairs = skew_join(self._kinds("a"), best, ["kind_a"])
-        return pairs.where(F.col("a") != F.col("b")).select("a", "b", "shared")
-
-    @cached_property
-    def _kind_of_item(self) -> DataFrame:
-        # Combining the groups' fingerprints names the set without gathering it in one row.
-        group = fingerprint(F.col("group"))
-        kind = F.struct(*(F.bit_xor(group[half]).alias(half) for half in ("high", "low")))
-        return materialize(self._wide.groupBy("a").agg(kind.alias("kind")))
-
-    def _kinds(self, side: str) -> DataFrame:
-        return self._kind_of_item.toDF(side, f"kind_{side}")
-
-    @cached_property
-    def _kind_overlaps(self) -> DataFrame:
-        placed = skew_join(self._wide, self._kind_of_item, ["a"]).select("group", "kind")
-        kinds = materialize(placed.distinct())
-        left, right = kinds.toDF("group", "kind_a"), kinds.toDF("group", "kind_b")
-        met = salted_join(left, right, ["group"], F.col("kind_a"))
-        return materialize(met.groupBy("kind_a", "kind_b").count())
-
-    def _close_kinds(self) -> DataFrame:
-        overlaps = self._kind_overlaps.withColumnRenamed("count", "shared")
-        return overlaps.where(F.col("shared") >= self._min_shared)
-
 
 def _highest(pairs: DataFrame) -> DataFrame:
     """A pair that was counted both in full and by wide groups alone keeps its full count."""
