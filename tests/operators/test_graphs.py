@@ -1,9 +1,11 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, executed_plan, settings, table
+from tillhouse.operators import pagerank as ranking
 from tillhouse.operators.communities import find_communities
 from tillhouse.operators.components import linked_groups
 from tillhouse.operators.pagerank import pagerank
@@ -51,6 +53,31 @@ def test_pagerank_of_a_graph_in_which_all_flow_dies_out(spark):
     assert_same_rows(pagerank(table(spark, edges, EDGES), 9), power_iteration(edges, 9))
 
 
+def test_pagerank_shards_hubs_and_shuffles_no_link_while_iterating(spark, monkeypatch):
+    plans, inflows = [], ranking._inflows
+
+    def watched(*arguments):
+        plans.append(executed_plan(inflows(*arguments)))
+        return inflows(*arguments)
+
+    monkeypatch.setattr(ranking, "LINKS_PER_SHARD", 3)
+    monkeypatch.setattr(ranking, "_inflows", watched)
+    edges = [(0, target, target) for target in range(1, 20)] + [(5, 0, 1)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(pagerank(table(spark, edges, EDGES), 2), power_iteration(edges, 2))
+    above_the_links = re.search("SortMergeJoin(.*?)InMemoryTableScan", plans[-1], re.DOTALL)
+    assert "Exchange" not in above_the_links[1]
+
+
+def test_a_long_path_is_merged_until_modularity_stops_rising(spark):
+    path = [(node, node + 1, 1) for node in range(399)]
+    home = {node: name for node, name, _ in find_communities(table(spark, path, EDGES)).collect()}
+    inside = np.mean([home[a] == home[b] for a, b, _ in path])
+    _, volumes = np.unique([home[node] for edge in path for node in edge[:2]], return_counts=True)
+    # Twenty stretches of twenty nodes give the best possible value, just above 0.9.
+    assert inside - ((volumes / volumes.sum()) ** 2).sum() > 0.89
+
+
 def test_loosely_joined_cliques_become_communities(spark):
     cliques = [range(start, start + 6) for start in range(0, 30, 6)]
     inside = [(a, b, 3) for clique in cliques for a, b in combinations(clique, 2)]

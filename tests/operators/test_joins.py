@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, settings, table
 from tillhouse.operators.joins import absent_from, salted_join, skew_join
+from tillhouse.sources.scratch import materialize
 
 # Limits scaled down so that a small input counts as too large to broadcast and as skewed.
 LARGE_CLUSTER = {
@@ -43,3 +44,10 @@ def test_absent_rows_treat_null_as_a_value(spark):
     rows = table(spark, [(None, 1), ("", 1), ("a", None), ("a", 0)], "a string, b int")
     stored = table(spark, [(None, 1), (None, 1), ("a", 0)], "a string, b int")
     assert_same_rows(absent_from(rows, stored, ["a", "b"]), [("", 1), ("a", None)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_facts_that_cannot_match_are_dropped_at_the_scan(spark, how):
+    facts = materialize(table(spark, [("a", 1), (None, 2)], "key string, n int"))
+    plan = executed_plan(skew_join(facts, table(spark, [("a",)], "key string"), ["key"], how))
+    assert "PushedFilters: [IsNotNull(key)]" in plan

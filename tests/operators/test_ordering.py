@@ -68,3 +68,17 @@ def test_rows_are_repeated_in_blocks(spark):
     counts = [("none", 0), ("one", 1), ("block", 4), ("many", 11), ("unknown", None)]
     copies = ordering.repeat_rows(table(spark, counts, KEYED), "n", "copy", block=4)
     assert_same_rows(copies, [(key, n, copy + 1) for key, n in counts for copy in range(n or 0)])
+
+
+def test_preceding_values_cross_the_blocks_of_a_busy_key(spark):
+    rows = table(spark, [*(("a", n) for n in range(20)), ("b", 5)], KEYED)
+    with settings(spark, MANY_TASKS):
+        found = ordering.with_preceding(rows, ["key"], ["n"], "n", 2, block=3)
+    expected = [("a", n, [n - step if n >= step else None for step in (1, 2)]) for n in range(20)]
+    assert_same_rows(found, [*expected, ("b", 5, [None, None])])
+
+
+def test_rows_too_many_to_broadcast_are_numbered_without_a_second_shuffle(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plan = executed_plan(ordering.numbered(spark.range(20_000), ["id"], "place"))
+    assert "Exchange hashpartitioning" not in plan

@@ -151,3 +151,10 @@ def test_users_who_all_behave_alike_form_one_segment(spark, tmp_path):
 def test_training_on_nothing_is_a_clear_error(spark, tmp_path):
     with pytest.raises(ValueError, match="no priced products"):
         prices.predict_prices(table(spark, [("A", "Lamp")], PRODUCTS), str(tmp_path))
+
+
+def test_a_word_keeps_its_vote_for_every_category_it_points_to(spark, tmp_path):
+    titles = [("common" if number < 12 else "other", number) for number in range(40)]
+    titles = table(spark, titles, "title string, category_id bigint")
+    title_categories.learn_votes(titles, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "votes")).where("word = 'common'").count() == 12

@@ -5,7 +5,7 @@ import pytest
 from tests.support import assert_same_rows, at, rows_of, sql_rows, table
 from tillhouse.functions.dates import WEEK, before
 from tillhouse.plans.periods import CUTOFF
-from tillhouse.plans.recommendations import personalized, product_vectors
+from tillhouse.plans.recommendations import personalized, product_vectors, taste
 from tillhouse.schemas import EVENTS
 from tillhouse.sources.model_cards import read_card
 from tillhouse.sources.tables import load_table
@@ -130,3 +130,19 @@ def test_a_product_trained_in_shards_still_has_one_vector(spark, awkward_dir):
             GROUP BY product_id""",
     )
     assert_same_rows(vectors.selectExpr("product_id", "users", "size(vector)"), expected)
+
+
+def test_every_shard_counts_in_a_products_vector(spark):
+    shards = [("p", 3, [4.0, 0.0]), ("p", 1, [0.0, 8.0]), ("q", 2, [1.0, 1.0])]
+    shards = table(spark, shards, "product_id string, count bigint, features array<float>")
+    merged = product_vectors.merge_shards(shards, 2)
+    assert_same_rows(merged, [("p", 4, [3.0, 2.0]), ("q", 2, [1.0, 1.0])])
+
+
+def test_one_products_links_can_fill_a_list(spark):
+    views = [(f"u{n}", "view", item, at(), None) for n in range(12) for item in ("hub", f"p{n}")]
+    history = taste.summarize(taste.interactions(table(spark, views, EVENTS)))
+    links = taste.TasteModel.fit(history).neighbours
+    assert links.where("product_id = 'hub'").count() == taste.LIST_LENGTH
+    with pytest.raises(ValueError, match="fill a list"):
+        taste.TasteModel.from_counts(history, history, neighbours=5)

@@ -1,6 +1,6 @@
 """Communities of a weighted graph, found by raising modularity."""
 
-from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +10,15 @@ from tillhouse.operators.reshape import both_ways
 from tillhouse.sources.scratch import materialize
 
 
-def find_communities(edges: DataFrame, sweeps_per_level: Sequence[int] = (4, 4, 2)) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """Each ``node`` with the ``smallest`` node and the ``size`` of its community.
 
     Edges have a ``source``, a different ``target`` and a whole-number ``weight``; direction is
     ignored. This is the Louvain method (Blondel et al., 2008) with simultaneous moves. In each
     sweep half of the nodes, chosen by hash so that neighbours do not just trade places, move to the
-    community that raises modularity most. After a few sweeps the communities become the nodes of
-    the next level. All sums are of whole numbers, so the same edges always give the same
-    communities.
+    community that raises modularity most. Once a turn of all nodes gains less than ``min_gain``,
+    the communities become the nodes of the next level, and so on until a whole level gains less.
+    Moves depend only on sums of whole numbers, so the same edges give the same communities.
     """
     # Nodes go by their hash. Should two ever collide, they merely share a community.
     ends = {end: F.xxhash64(end) for end in ("source", "target")}
@@ -27,11 +27,12 @@ def find_communities(edges: DataFrame, sweeps_per_level: Sequence[int] = (4, 4,
 
     nodes = edges.select(F.explode(F.array(*ends)).alias("node")).distinct()
     placed = nodes.withColumn("community", F.xxhash64("node"))
-    for level, sweeps in enumerate(sweeps_per_level, start=1):
-        moves = _move_nodes(graph, total, level, sweeps)
+    for level in count(1):
+        moves, gain = _move_nodes(graph, total, level, min_gain)
         placed = translated(placed, moves, "community")
-        if level < len(sweeps_per_level):
-            graph = _merged(translated(graph, moves, *ends))
+        if gain < min_gain:
+            break
+        graph = _merged(translated(graph, moves, *ends))
 
     placed = materialize(placed)
     sizes = placed.groupBy("community").agg(
@@ -44,18 +45,34 @@ def _merged(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
-def _move_nodes(graph: DataFrame, total: float, level: int, sweeps: int) -> DataFrame:
-    """Each ``node`` with its ``community`` after the sweeps; every node starts out alone."""
+def _move_nodes(
+    graph: DataFrame, total: float, level: int, min_gain: float
+) -> tuple[DataFrame, float]:
+    """Each ``node`` with its settled ``community``, and the gain over every node being alone."""
     edges = graph.withColumnRenamed("source", "node")
     degrees = materialize(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
     outgoing = skew_join(edges.where(F.col("node") != F.col("target")), degrees, ["node"])
 
     labels = degrees.withColumn("community", F.col("node"))
-    for sweep in range(sweeps):
-        # Two sweeps in a row use the same draw, so that every node gets a turn.
-        draw = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep // 2)), F.lit(2))
-        labels = materialize(_best_moves(outgoing.where(draw == sweep % 2), labels, total))
-    return labels.select("node", "community")
+    start = reached = _modularity(graph, labels, total)
+    for turn in count():
+        # Both sweeps of a turn use the same draw, so that every node moves in one of them.
+        draw, moved = F.pmod(F.xxhash64("node", F.lit(level), F.lit(turn)), F.lit(2)), labels
+        for half in (0, 1):
+            moved = materialize(_best_moves(outgoing.where(draw == half), moved, total))
+        gain = _modularity(graph, moved, total) - reached
+        if gain > 0:
+            labels, reached = moved, reached + gain
+        if gain < min_gain:
+            return labels.select("node", "community"), reached - start
+
+
+def _modularity(graph: DataFrame, labels: DataFrame, total: float) -> float:
+    between = translated(graph, labels.select("node", "community"), "source", "target")
+    inside = between.where("source = target").agg(F.try_divide(F.sum("weight"), F.lit(total)))
+    volumes = labels.groupBy("community").agg((F.sum("degree") / total).alias("share"))
+    terms = inside.toDF("term").union(volumes.select(-F.col("share") * F.col("share")))
+    return round(terms.agg(F.sum("term")).first()[0] or 0, 12)
 
 
 def _best_moves(outgoing: DataFrame, labels: DataFrame, total: float) -> DataFrame:

@@ -29,6 +29,7 @@ def skew_join(
     aliases = {key: f"_lookup_{key}" for key in keys}
     if not match_nulls:
         lookup = with_values(lookup, *keys)
+        facts = with_values(facts, *keys) if how in ("inner", "left_semi") else facts
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return facts.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 

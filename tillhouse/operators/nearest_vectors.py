@@ -1,30 +1,78 @@
-"""Approximate nearest neighbours by cosine, at a cost in proportion to the number of vectors."""
+"""Approximate nearest neighbours by cosine, searched until a measured recall is reached."""
+
+import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import numbered, top_k
 from tillhouse.session import shuffle_partitions
+from tillhouse.sources.scratch import materialize
 
 _CODE_BITS = 32
+_ORDERINGS_PER_PASS = 16
+_ROUNDING = 1e-9
 
 
 def nearest_vectors(
-    vectors: DataFrame, count: int, orderings: int = 10, chunk_rows: int = 1024, seed: int = 0
+    vectors: DataFrame,
+    count: int,
+    min_recall: float = 0.95,
+    chunk_rows: int = 1024,
+    probe_rows: int = 500,
 ) -> DataFrame:
     """For each row of ``id`` and ``vector``, its ``rank``, ``other_id`` and exact ``similarity``.
 
-    The vectors are sorted several times by the sides of random hyperplanes on which they lie, which
+    The vectors are sorted many times by the sides of random hyperplanes on which they lie, which
     brings close ones together (Charikar, 2002). Each ordering is cut into equal chunks that are
     searched separately. Chunks cannot grow with skew, and none is less than half full, so every row
     gets ``count`` neighbours if there are that many.
+
+    The true neighbours of ``probe_rows`` vectors are found by one scan. Orderings are added until
+    the probes' lists hold ``min_recall`` of them, so recall does not fall as the table grows.
     """
-    id_type = vectors.schema["id"].dataType.simpleString()
-    bits = _CODE_BITS
+    vectors = vectors.select("id", "vector")
+    bars, lists = _true_bars(vectors, count, probe_rows), None
+    for seed in itertools.count():
+        found = _search_orderings(vectors, count, chunk_rows, seed)
+        found = found.unionByName(lists.drop("rank")) if seed else found
+        pairs = found.groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
+        lists = materialize(top_k(pairs, ["id"], [F.desc("similarity"), "other_id"], count))
+        is_true = (F.col("similarity") >= F.col("bar") - _ROUNDING).cast("int")
+        recall = lists.join(bars, "id").agg(F.avg(is_true)).first()[0]
+        if recall is None or recall >= min_recall:
+            return lists.select("id", "rank", "other_id", "similarity")
+
+
+# The functions that run on executors are nested, so that they travel by value and need only numpy
+# and pandas there.
+
+
+def _true_bars(vectors: DataFrame, count: int, probe_rows: int) -> DataFrame:
+    """For each probe's ``id``, the similarity ``bar`` of the last of its true neighbours."""
+    unit = vectors.withColumn("vector", _unit_length())
+    probes = unit.orderBy(F.xxhash64("id")).limit(probe_rows).toPandas()
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids = probes["id"].to_numpy()
+        for batch in batches:
+            cosines = np.stack(probes["vector"]) @ np.stack(batch["vector"]).T
+            cosines[ids[:, None] == batch["id"].to_numpy()] = -np.inf
+            best = np.sort(cosines, axis=1)[:, -count:]
+            yield pd.DataFrame({"id": ids.repeat(best.shape[1]), "bar": best.ravel()})
+
+    offers = unit.mapInPandas(scan, f"id {dict(vectors.dtypes)['id']}, bar double")
+    nearest = top_k(offers.where(F.col("bar") > -np.inf), ["id"], [F.desc("bar")], count)
+    return materialize(nearest.groupBy("id").agg(F.min("bar").alias("bar")))
+
+
+def _search_orderings(vectors: DataFrame, count: int, chunk_rows: int, seed: int) -> DataFrame:
+    """Each ``id`` with the ``similarity`` of its nearest ``other_id`` in each of its chunks."""
+    id_type, bits, orderings = dict(vectors.dtypes)["id"], _CODE_BITS, _ORDERINGS_PER_PASS
 
-    # Both helpers are nested so that they travel by value and executors need only numpy and pandas.
     @F.pandas_udf("array<bigint>")
     def codes(batch: pd.Series) -> pd.Series:
         points = np.stack(batch.to_numpy())
@@ -42,21 +90,25 @@ def nearest_vectors(
         rows = np.repeat(np.arange(len(ids)), kept)
         columns = np.argpartition(-cosines, kept, axis=1)[:, :kept].ravel()
         return pd.DataFrame(
-            {"id": ids[rows], "other_id": ids[columns], "cosine": cosines[rows, columns]}
+            {"id": ids[rows], "other_id": ids[columns], "similarity": cosines[rows, columns]}
         )
 
-    coded = vectors.select(
-        "id", "vector", F.posexplode_outer(codes("vector")).alias("ordering", "code")
-    )
+    coded = vectors.select("*", F.posexplode_outer(codes("vector")).alias("ordering", "code"))
     placed = numbered(coded, ["code", "id"], "place", keys=["ordering"])
     chunks = F.ceil(F.col("place_total") / max(chunk_rows, 2 * count + 2))
     chunked = placed.withColumn("chunk", F.ceil(F.col("place") * chunks / F.col("place_total")))
-    found = (
+    return (
         chunked.select("ordering", "chunk", "id", "vector")
         .repartition(shuffle_partitions(vectors.sparkSession), "ordering", "chunk")
         .groupBy("ordering", "chunk")
-        .applyInPandas(search, f"id {id_type}, other_id {id_type}, cosine double")
+        .applyInPandas(search, f"id {id_type}, other_id {id_type}, similarity double")
     )
-    pairs = found.groupBy("id", "other_id").agg(F.max("cosine").alias("similarity"))
-    ranked = top_k(pairs, ["id"], [F.desc("similarity"), "other_id"], count)
-    return ranked.select("id", "rank", "other_id", "similarity")
+
+
+def _unit_length() -> Column:
+    vector = F.col("vector").cast("array<double>")
+
+    def scaled(squares: Column) -> Column:
+        return F.transform(vector, lambda x: F.zeroifnull(F.try_divide(x, F.sqrt(squares))))
+
+    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x, scaled)

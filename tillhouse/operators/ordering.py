@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.values import floor_div
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
@@ -91,6 +92,22 @@ def with_previous(
     return looked_up.where(~opens_bucket).select(*stitched.columns).union(stitched)
 
 
+def with_preceding(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: str, reach: int, block: int = 10_000
+) -> DataFrame:
+    """Add ``preceding``: ``value`` in the key's ``reach`` rows before, null where it has none.
+
+    A key is cut by position into blocks, each of which borrows the last rows of the one before.
+    """
+    placed, place = numbered(rows, order, "_place", keys), F.col("_place")
+    own = floor_div(place, block)
+    lent = placed.withColumn("_block", F.explode(F.sequence(own, floor_div(place + reach, block))))
+    in_order = Window.partitionBy(*keys, "_block").orderBy(place)
+    earlier = F.array(*(F.lag(value, step + 1).over(in_order) for step in range(reach)))
+    looked_up = lent.withColumn("preceding", earlier).where(F.col("_block") == own)
+    return looked_up.select(*rows.columns, "preceding")
+
+
 def repeat_rows(rows: DataFrame, times: str, name: str, block: int = 100_000) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, numbering the copies from 1.
 
@@ -117,12 +134,13 @@ def _shifts(
 ) -> DataFrame:
     """Per piece, each amount's sum over the key's earlier pieces and over all of them.
 
-    The windows here see one row per range, never the rows themselves.
+    The windows here see one row per range, never the rows themselves. The result is written out, so
+    that Spark knows how small it is before it plans a shuffle of the rows to meet it.
     """
     sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
     whole_key = Window.partitionBy(*(F.col("_piece")[key] for key in keys))
     earlier = whole_key.orderBy("_piece._range").rowsBetween(Window.unboundedPreceding, -1)
-    return (
+    return materialize(
         pieces.groupBy("_piece")
         .agg(*sums, *extra)
         .withColumns({f"{name}_total": F.sum(name).over(whole_key) for name in amounts})

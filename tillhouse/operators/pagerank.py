@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join, translated
-from tillhouse.sources.scratch import materialize
+from tillhouse.session import shuffle_partitions
+from tillhouse.sources.scratch import cached, materialize
+
+LINKS_PER_SHARD = 100_000
+
+_SHARD = ["number", "shard"]
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -13,33 +18,53 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     Scores start equal and sum to 1; a node without outgoing edges spreads its score over all nodes.
     A score is thus its inflow along the edges plus a base that is the same for everyone: whatever
     brings the total back to 1. Each iteration is one join and one write, which also measures that.
+    The links are partitioned once by source, a hub's in several shards, and only the scores move.
     """
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     numbers = materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
     node_count = numbers.count()
     if not node_count:
         return numbers.select("node", F.lit(0.0).alias("score"))
-    links = _numbered_links(edges, numbers)
 
-    scores = numbers.select("number", F.lit(1 / node_count).alias("score"))
-    for _ in range(iterations):
-        arriving = skew_join(links, scores, ["number"], "left").groupBy("target")
-        inflows = arriving.agg((damping * F.sum(F.col("score") * F.col("share"))).alias("inflow"))
-        flowed = Observation()
-        inflows = materialize(inflows.observe(flowed, F.sum("inflow").alias("total")))
-        base = (1 - flowed.get["total"]) / node_count
-        scores = inflows.select("target", F.col("inflow") + base).toDF("number", "score")
-    return numbers.join(scores, "number").drop("number")
+    width = shuffle_partitions(edges.sparkSession)
+    links = _numbered_links(edges, numbers).repartition(width, *_SHARD)
+    with cached(links.sortWithinPartitions(*_SHARD)) as links:
+        scores = links.where(F.col("shards").isNotNull())
+        scores = scores.select("number", "shards", F.lit(1 / node_count).alias("score"))
+        for _ in range(iterations):
+            flowed = Observation()
+            inflows = _inflows(links, scores, damping)
+            inflows = materialize(inflows.observe(flowed, F.sum("inflow").alias("total")))
+            base = (1 - flowed.get["total"]) / node_count
+            scores = inflows.select("number", "shards", (F.col("inflow") + base).alias("score"))
+    return numbers.join(scores, "number").select("node", "score")
+
+
+def _inflows(links: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
+    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    arriving = links.join(scores.select("number", "score", shard), _SHARD, "left")
+    return arriving.groupBy(F.col("target").alias("number")).agg(
+        F.max("shards").alias("shards"),
+        (damping * F.sum(F.col("score") * F.col("share"))).alias("inflow"),
+    )
 
 
 def _numbered_links(edges: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Each edge as the ``number`` of its source, that of its ``target``, and its ``share``."""
-    outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    sources = numbers.withColumnRenamed("node", "source").join(outflows, "source")
-    share = (F.col("weight") / F.col("outflow")).alias("share")
-    links = skew_join(edges, sources, ["source"]).select("number", "target", share)
-    # A link to itself that carries nothing keeps a node without inflow in every result.
-    idle = numbers.select("number", F.col("number").alias("target"), F.lit(0.0).alias("share"))
-    links = translated(links, numbers, "target").unionByName(idle)
-    # Stored by target, the links add up most of a node's inflow before any shuffle.
-    return materialize(links.repartitionByRange("target", "number"))
+    """Each edge as the ``number`` and ``shard`` of its source, its ``target`` and its ``share``."""
+    outflows = edges.groupBy("source").agg(
+        F.sum("weight").alias("outflow"), F.ceil(F.count("*") / LINKS_PER_SHARD).alias("shards")
+    )
+    sources = numbers.withColumnRenamed("node", "source").join(outflows, "source", "left")
+    sources = materialize(sources.fillna(1, ["shards"]))
+    links = skew_join(edges, sources, ["source"]).select(
+        "number",
+        F.pmod(F.xxhash64("target"), "shards").alias("shard"),
+        "target",
+        (F.col("weight") / F.col("outflow")).alias("share"),
+    )
+    # A link to itself that carries no score keeps every node, and its shards, in every result.
+    idle = sources.select("number", "shards").withColumns(
+        {"shard": F.lit(0), "target": F.col("number"), "share": F.lit(0.0)}
+    )
+    links = translated(links, numbers, "target")
+    return materialize(links.unionByName(idle, allowMissingColumns=True))

@@ -45,7 +45,8 @@ def predict_best_sellers(products: DataFrame, model_dir: str) -> DataFrame:
         return training.without_model(examples, _RESULT, "products with a known badge")
     training.fit_classifier(known, model_dir)
 
-    scored = training.with_probability(examples.where(training.is_held_out()), model_dir)
+    held_out = examples.where(training.is_held_out())
+    scored = materialize(training.with_probability(held_out, model_dir))
     parameters = {**training.CLASSIFIER_PARAMETERS, "inputs": list(inputs)}
     write_card(products.sparkSession, model_dir, parameters, training.classifier_scores(scored))
     return scored

@@ -19,8 +19,6 @@ from tillhouse.sources.tables import load_tables, overwrite_table, read_table
 PARAMETERS = {
     # Added to a word's number of titles, so that a word seen once says little.
     "smoothing": 2,
-    # The strongest votes that the model keeps per word.
-    "votes_per_word": 8,
 }
 
 _RESULT = "asin string, category_id bigint, predicted_category_id bigint"
@@ -39,9 +37,7 @@ def learn_votes(titles: DataFrame, model_dir: str) -> None:
     votes = counts.select(
         "word", "category_id", (share * F.log(share / F.col("prior"))).alias("vote")
     )
-    order = [F.desc("vote"), "category_id"]
-    kept = top_k(votes.where(F.col("vote") > 0), ["word"], order, PARAMETERS["votes_per_word"])
-    overwrite_table(kept.drop("rank"), f"{model_dir}/votes")
+    overwrite_table(votes.where(F.col("vote") > 0), f"{model_dir}/votes")
 
 
 def with_predicted_category(titles: DataFrame, model_dir: str) -> DataFrame:

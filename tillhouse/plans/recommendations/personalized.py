@@ -10,7 +10,14 @@ from tillhouse.functions.dates import WEEK, before, in_utc
 from tillhouse.operators.joins import skew_join
 from tillhouse.plans.periods import CUTOFF
 from tillhouse.plans.recommendations.evaluation import ranking_metrics
-from tillhouse.plans.recommendations.taste import PARAMETERS, TasteModel, interactions, summarize
+from tillhouse.plans.recommendations.taste import (
+    LIST_LENGTH,
+    NEIGHBOURS,
+    PARAMETERS,
+    TasteModel,
+    interactions,
+    summarize,
+)
 from tillhouse.session import run_together
 from tillhouse.sources.batch_table import BatchTable
 from tillhouse.sources.model_cards import write_card
@@ -19,8 +26,6 @@ from tillhouse.sources.tables import load_table, overwrite_table
 
 logger = logging.getLogger(__name__)
 
-LIST_LENGTH = 10
-
 _VERSIONS = (
     "version int, trained_until timestamp, users bigint, precision double, recall double,"
     " hit_rate double, ndcg double, incumbent_ndcg double, promoted boolean, serving_version int"
@@ -28,7 +33,7 @@ _VERSIONS = (
 
 
 def recommend_by_taste(
-    events: DataFrame, model_dir: str, output: str, cutoff: datetime
+    events: DataFrame, model_dir: str, output: str, cutoff: datetime, neighbours: int = NEIGHBOURS
 ) -> DataFrame:
     """Train on what came before ``cutoff``, and write ten new products for each of those users.
 
@@ -36,15 +41,18 @@ def recommend_by_taste(
     """
     spark = events.sparkSession
     history, held_out = _split(events, cutoff)
-    TasteModel.fit(history).save(model_dir)
+    TasteModel.fit(history, neighbours).save(model_dir)
     served = overwrite_table(
         TasteModel.load(spark, model_dir).recommend(history, LIST_LENGTH), output
     )
-    write_card(spark, model_dir, {**PARAMETERS, "cutoff": cutoff}, _scores(served, held_out))
+    parameters = {**PARAMETERS, "neighbours": neighbours, "cutoff": cutoff}
+    write_card(spark, model_dir, parameters, _scores(served, held_out))
     return served
 
 
-def retrain_recommender(events: DataFrame, registry: str, as_of: datetime) -> DataFrame:
+def retrain_recommender(
+    events: DataFrame, registry: str, as_of: datetime, neighbours: int = NEIGHBOURS
+) -> DataFrame:
     """Train a new version, serve it if it beats the one being served, and list all versions.
 
     The week before ``as_of`` is held out, and both models are scored on it for the same users. One
@@ -60,7 +68,7 @@ def retrain_recommender(events: DataFrame, registry: str, as_of: datetime) -> Da
     incumbent = serving_version(spark, registry)
     version = max(versions.last_batch_id(), 0) + 1
     history, held_out = _split(events, cutoff)
-    TasteModel.fit(history).save(_model_dir(registry, version))
+    TasteModel.fit(history, neighbours).save(_model_dir(registry, version))
     returning = skew_join(history, held_out.select("user_id").distinct(), ["user_id"], "left_semi")
     returning = materialize(returning)
 
@@ -71,7 +79,8 @@ def retrain_recommender(events: DataFrame, registry: str, as_of: datetime) -> Da
         return _scores(model.recommend(returning, LIST_LENGTH), held_out)
 
     scores, to_beat = run_together(spark, lambda: score(version), lambda: score(incumbent))
-    write_card(spark, _model_dir(registry, version), {**PARAMETERS, "cutoff": cutoff}, scores)
+    parameters = {**PARAMETERS, "neighbours": neighbours, "cutoff": cutoff}
+    write_card(spark, _model_dir(registry, version), parameters, scores)
 
     promoted = incumbent is None or (scores["ndcg"] or 0) > (to_beat["ndcg"] or 0)
     entry = {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join, with_values
 from tillhouse.operators.nearest_vectors import nearest_vectors
-from tillhouse.operators.ordering import running_totals, top_k
+from tillhouse.operators.ordering import running_totals
 from tillhouse.operators.reshape import no_rows
 from tillhouse.plans.behaviour.actions import FUNNEL_STEPS, USER_AND_PRODUCT, is_type
 from tillhouse.session import shuffle_partitions
@@ -15,13 +15,13 @@ from tillhouse.sources.tables import load_table, overwrite_table
 
 
 def learn_vectors(
-    events: DataFrame, dimensions: int = 32, iterations: int = 4, shard_rows: int = 1_000_000
+    events: DataFrame, dimensions: int = 32, iterations: int = 10, shard_rows: int = 1_000_000
 ) -> DataFrame:
     """``product_id``, its number of ``users`` and its ``vector``, by implicit-feedback ALS.
 
     ALS solves each user and each product in a single task. One with more than ``shard_rows``
-    interactions is therefore trained as several, and a product takes the vector of one of its
-    shards.
+    interactions is therefore trained as several, and a product's vector is the mean of those of
+    its shards, weighted by their interactions.
     """
     interactions = with_values(events, *USER_AND_PRODUCT).where(is_type(*FUNNEL_STEPS.values()))
     pairs = materialize(interactions.select(*USER_AND_PRODUCT).distinct())
@@ -36,6 +36,7 @@ def learn_vectors(
             *ratings.columns, shard.cast("int").alias(f"{side}_index")
         )
 
+    ratings = materialize(ratings)
     blocks = shuffle_partitions(events.sparkSession)
     model = ALS(
         userCol="user_id_index",
@@ -49,10 +50,17 @@ def learn_vectors(
         numItemBlocks=blocks,
         seed=0,
     ).fit(ratings)
-    numbers = F.explode(F.sequence(F.col("last") - F.col("shards") + 1, "last"))
-    trained = indexes["product_id"].withColumn("id", numbers).join(model.itemFactors, "id")
-    products = top_k(trained, ["product_id"], ["id"], 1).select("product_id", "count", "features")
-    return products.toDF("product_id", "users", "vector")
+    shards = ratings.groupBy("product_id", F.col("product_id_index").alias("id")).count()
+    return merge_shards(shards.join(model.itemFactors, "id"), dimensions)
+
+
+def merge_shards(shards: DataFrame, dimensions: int) -> DataFrame:
+    """Each product's ``users`` and ``vector``, from the ``count`` and ``features`` of its shards."""
+    rows = F.col("count")
+    means = (F.sum(rows * F.col("features")[at]) / F.sum(rows) for at in range(dimensions))
+    return shards.groupBy("product_id").agg(
+        F.sum(rows).alias("users"), F.array(*means).cast("array<float>").alias("vector")
+    )
 
 
 def find_similar_products(
