@@ -11,15 +11,16 @@ from tests.support import (
     event_message,
     land,
     rows_of,
+    scanned_rows,
+    settings,
     sql_rows,
     table,
 )
 from tillhouse.plans.recommendations import taste
 from tillhouse.plans.users import registration
 from tillhouse.schemas import EVENTS, SIGNUP_REQUESTS
-from tillhouse.sources.batch_table import KeyedTable
-from tillhouse.sources.broker import stream_folder
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.sources.tables import read_table, stream_table
 from tillhouse.sql_forms import sql_form
 from tillhouse.streaming import (
     accounts,
@@ -77,7 +78,7 @@ def test_revenue_counts_replayed_and_resent_purchases_once(
 
 def test_a_product_outside_the_ranking_can_overtake(spark, inbox, output, checkpoint):
     def start():
-        return trending.track_trending(stream_folder(spark, inbox, EVENTS), output, checkpoint, 2)
+        return trending.track_trending(stream_table(spark, inbox, EVENTS), output, checkpoint, 2)
 
     for products in ("aaaabbbcc", "cc"):
         land(inbox, [("u", "view", product, at(), None) for product in products], EVENTS)
@@ -89,7 +90,7 @@ def test_a_product_outside_the_ranking_can_overtake(spark, inbox, output, checkp
 
 def test_a_burst_adds_up_over_batches(spark, inbox, output, checkpoint):
     def start():
-        return bursts.detect_bursts(stream_folder(spark, inbox, EVENTS), output, checkpoint, 3)
+        return bursts.detect_bursts(stream_table(spark, inbox, EVENTS), output, checkpoint, 3)
 
     for users, alerts in [("ab", []), ("a", [("ip", at(), 3, 2, 0)])]:
         land(inbox, [(user, "search", None, at(seconds=59), "ip") for user in users], EVENTS)
@@ -99,7 +100,7 @@ def test_a_burst_adds_up_over_batches(spark, inbox, output, checkpoint):
 
 def test_a_late_addition_does_not_revive_a_closed_cart_entry(spark, inbox, output, checkpoint):
     def start():
-        return carts.track_carts(stream_folder(spark, inbox, EVENTS), output, checkpoint)
+        return carts.track_carts(stream_table(spark, inbox, EVENTS), output, checkpoint)
 
     for event_type, hour, expected in [
         ("add_to_cart", 1, [("u", "p", at(hours=1))]),
@@ -157,7 +158,7 @@ def test_a_stop_between_storing_and_announcing_loses_no_notice(spark, inbox, che
     where = locations(spark, tmp_path)
 
     def register():
-        requests = stream_folder(spark, inbox, SIGNUP_REQUESTS)
+        requests = stream_table(spark, inbox, SIGNUP_REQUESTS)
         accounts.register_continuously(requests, *where, checkpoint).awaitTermination()
 
     land(inbox, REQUESTS[:3], SIGNUP_REQUESTS)
@@ -199,6 +200,15 @@ def test_live_lists_equal_those_of_a_model_trained_at_once(
     assert_same_rows(live, [row for row in expected if row[0] != "idle"])
 
 
+def test_a_small_batch_reads_only_its_own_buckets(spark, output):
+    log = recommendations.BucketedLog(spark, output, "id bigint", "id", lambda rows: rows)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        log.start_with(lambda: spark.range(8_000))
+    found = log.matching(spark.range(7, 8))
+    assert_same_rows(found, [(7,)])
+    assert scanned_rows(found) < 2_000
+
+
 def test_live_lists_go_to_active_users_and_hold_nothing_they_have_met(spark, sample_dir):
     def met(name):
         return set(

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import MINUTE, slot_start
+from tillhouse.functions.dates import HOUR, MINUTE, slot_start
 from tillhouse.operators.joins import skew_join, with_values
-from tillhouse.operators.timelines import on_same_days
-from tillhouse.sources.batch_table import BatchTable, KeyedTable
+from tillhouse.operators.timelines import in_same_slots
+from tillhouse.sources.batch_table import BatchTable
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import load_table
 from tillhouse.streaming.running import for_each_batch, replay_rows
@@ -26,17 +27,16 @@ def detect_bursts(
     """Keep one alert per address and UTC minute with at least ``threshold`` events, however late.
 
     Exact distinct counts without a lateness limit need about one entry per event for good. These
-    tallies are therefore kept in a table beside the checkpoint instead of in the state store, and a
-    batch recounts only the minutes it touches.
+    tallies are therefore kept in a table beside the checkpoint instead of in the state store. They
+    are stored in time order, and a batch reads only the hours and recounts the minutes it touches.
     """
     spark = event_stream.sparkSession
     tallies, alerts = BatchTable(spark, f"{checkpoint}/tallies", _TALLIES), _table(spark, output)
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy(*_TALLIED_BY).count()
-        tallies.append(counted.sortWithinPartitions("minute_start"), batch_id)
+        tallies.append(_in_time_order(batch.withColumn("count", F.lit(1))), batch_id)
         added = tallies.read_last()
-        nearby = on_same_days(tallies.read(), added, "minute_start")
+        nearby = in_same_slots(tallies.read(), added, "minute_start", HOUR)
         touched = skew_join(nearby, added.select(*_KEYS).distinct(), _KEYS, "left_semi")
         totals = touched.groupBy(*_KEYS).agg(F.sum("count").alias("events"))
         bursts = materialize(totals.where(F.col("events") >= threshold))
@@ -45,7 +45,7 @@ def detect_bursts(
             F.count_distinct("product_id").alias("products"),
         )
         alerts.upsert(described, batch_id)
-        tallies.fold(lambda rows: rows.orderBy(*_TALLIED_BY))
+        tallies.fold(_in_time_order)
 
     events = with_values(event_stream, "ip_address", "event_time")
     minutes = events.withColumn("minute_start", slot_start("event_time", MINUTE))
@@ -57,6 +57,10 @@ def read_bursts(spark: SparkSession, output: str) -> DataFrame:
     return _table(spark, output).read()
 
 
+def _in_time_order(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*_TALLIED_BY).agg(F.sum("count").alias("count")).orderBy(*_TALLIED_BY)
+
+
 def _table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, output, _ALERTS, _KEYS)
 
