@@ -76,6 +76,7 @@ def write_awkward_shop(folder, seed: int = 7) -> str:
         "topic_messages": _messages(rng, events),
         "users": list(USERS),
         "signup_requests": [(seq, ORIGIN, body) for seq, body in _numbered(rng, _requests(rng))],
+        "consumer_offsets": _saved_positions(random.Random(seed)),
     }
     for name, rows in tables.items():
         rng.shuffle(rows)
@@ -83,6 +84,15 @@ def write_awkward_shop(folder, seed: int = 7) -> str:
     return str(folder)
 
 
+def _saved_positions(rng):
+    groups, topics = ["job", "Job", "", "other"], [schemas.EVENT_TOPIC, "User_Events", "unused"]
+    offsets = [None, 0, 99_951, 99_960, 99_975, 100_020, 10**9]
+    return [
+        (3 * seq, *map(rng.choice, (groups, topics, [0, 1, 2, 9], offsets)), ORIGIN - seq * TICK)
+        for seq in range(50)
+    ]
+
+
 def _with_repeats(rng, rows):
     return rows + rng.choices(rows, k=len(rows) // 8)
 

@@ -6,6 +6,13 @@ import pytest
 from tests.awkward_shop import write_awkward_shop
 from tillhouse.session import build_session
 
+# The tests are thousands of tiny jobs, which are over before heavy optimization could pay off.
+SHORT_JOB_JVM = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +26,7 @@ def spark(tmp_path_factory):
             # A zone with a half-hour offset and summer time exposes any reliance on a UTC session.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": " ".join(SHORT_JOB_JVM),
             "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
@@ -29,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The generated shop data at a size where the models have something to learn."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -80,3 +80,13 @@ def test_estimates_agree_with_the_exact_profiles(spark, sample_dir):
     halfway = rows_of(tables.approx_numeric_quantiles(spark, sample_dir).where("percent = 50"))
     assert len(halfway) == len(medians)
     assert all(math.isclose(found, medians[name], rel_tol=0.02) for name, _, _, found in halfway)
+
+
+def test_a_folder_with_unforeseen_columns_is_profiled_by_inference(spark, tmp_path):
+    (tmp_path / "products.csv").write_text("sku,cost,cat\nA,1.5,1\nB,N/A,2\n")
+    (tmp_path / "categories.csv").write_text("key\n1\n")
+    columns = profile_folder(spark, str(tmp_path), infer=True)
+    assert_same_rows(
+        columns.select("column_name", "data_type", "missing_count"),
+        [("sku", "string", 0), ("cost", "double", 1), ("cat", "bigint", 0), ("key", "bigint", 0)],
+    )

@@ -14,11 +14,12 @@ def run(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)
-def test_every_job_explains_itself(job, capsys):
-    with pytest.raises(SystemExit) as stop:
-        cli.main([job.__name__.replace("_", "-"), "--help"])
-    assert stop.value.code == 0 and job.__doc__.split()[0] in capsys.readouterr().out
+def test_every_job_explains_itself(capsys):
+    parser = cli.build_parser()
+    for job in cli.JOBS:
+        with pytest.raises(SystemExit) as stop:
+            parser.parse_args([job.__name__.replace("_", "-"), "--help"])
+        assert stop.value.code == 0 and job.__doc__.split()[0] in capsys.readouterr().out
 
 
 def test_a_batch_job_shows_its_result_and_reports_a_missing_input(run, tmp_path, capsys):

@@ -15,12 +15,19 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators import profile, sampling, sketches
-from tillhouse.plans.behaviour import activity, conversion, engagement, features
+from tillhouse.operators import correlation, profile, sampling, sketches
+from tillhouse.plans.behaviour import activity, conversion, engagement, features, view_features
 from tillhouse.plans.behaviour import categories as category_reports
 from tillhouse.plans.behaviour import sessions as visits
 from tillhouse.plans.catalog import categories, changes, dimension, exports, history, quality
-from tillhouse.plans.events import compaction, enrichment, silver, topic_health
+from tillhouse.plans.events import (
+    compaction,
+    consumers,
+    enrichment,
+    event_table,
+    silver,
+    topic_health,
+)
 from tillhouse.plans.events.decoding import as_history
 from tillhouse.plans.graphs import browsing, identity
 from tillhouse.plans.models import (
@@ -46,15 +53,17 @@ from tillhouse.plans.users import lookalikes, notices, registration, storage, va
 from tillhouse.schemas import SIGNUP_REQUESTS
 from tillhouse.session import build_session
 from tillhouse.sources import files
-from tillhouse.sources.batch_table import list_superseded
-from tillhouse.sources.broker import Broker, open_broker, stream_folder
-from tillhouse.sources.tables import overwrite_table, read_table
+from tillhouse.sources.broker import Broker, open_broker
+from tillhouse.sources.tables import list_superseded, overwrite_table, read_table, stream_table
 from tillhouse.streaming import (
     accounts,
     bursts,
     carts,
     catalog_feed,
+    catalog_sync,
     ingestion,
+    lateness,
+    maintenance,
     recommendations,
     revenue,
     screening,
@@ -66,6 +75,7 @@ from tillhouse.streaming import (
 JOBS: tuple[Callable[..., Any], ...] = (
     # Catalog
     dimension.build_dimension,
+    dimension.refresh_dimension,
     dimension.audit_join,
     exports.load_product_export,
     changes.merge_product_export,
@@ -77,9 +87,13 @@ JOBS: tuple[Callable[..., Any], ...] = (
     categories.rank_best_selling,
     catalog_feed.publish_products,
     catalog_feed.ingest_products,
+    catalog_sync.publish_records,
+    catalog_sync.sync_dimension,
+    catalog_sync.read_synced_dimension,
     # Profiling
     export_profiles.profile_folder,
     export_profiles.profile_exports,
+    export_profiles.profile_unknown_export,
     export_profiles.preview_exports,
     export_profiles.infer_export_types,
     samples.export_sample,
@@ -91,6 +105,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     profile.count_distinct_values,
     profile.list_top_values,
     profile.find_links,
+    correlation.correlate_columns,
     sketches.estimate_cardinalities,
     sketches.estimate_quantiles,
     sketches.estimate_frequent_values,
@@ -102,9 +117,13 @@ JOBS: tuple[Callable[..., Any], ...] = (
     topic_health.discover_fields,
     topic_health.audit_partitions,
     topic_health.measure_delays,
+    consumers.measure_lag,
+    lateness.read_late_messages,
     silver.clean_events,
     silver.backfill_events,
     compaction.compact_events,
+    maintenance.maintain_silver,
+    event_table.read_events,
     list_superseded,
     enrichment.enrich_events,
     # Users
@@ -127,6 +146,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     category_reports.sketch_daily_visitors,
     category_reports.estimate_weekly_reach,
     features.build_user_features,
+    view_features.build_view_features,
     # Live tables
     revenue.run_lakehouse,
     traffic.count_traffic,
@@ -258,7 +278,7 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, value: Any) ->
     if parameter.name == "event_stream":
         return ingestion.open_event_stream(spark, value)
     if parameter.name == "request_stream":
-        return stream_folder(spark, value, SIGNUP_REQUESTS)
+        return stream_table(spark, value, SIGNUP_REQUESTS)
     if value is not None and parameter.annotation in (DataFrame, DataFrame | None):
         if not files.exists(spark, value):
             raise FileNotFoundError(f"input table is missing: {value}")

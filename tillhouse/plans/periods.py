@@ -9,3 +9,6 @@ CUTOFF = datetime(2024, 2, 19, tzinfo=timezone.utc)
 
 # Messages from before this instant are the backlog when ingestion starts at the newest offsets.
 INGESTION_START = datetime(2024, 3, 1, tzinfo=timezone.utc)
+
+# Ingestion pauses here for the backfill and the compaction of its table.
+MAINTENANCE_STOP = datetime(2024, 3, 6, tzinfo=timezone.utc)

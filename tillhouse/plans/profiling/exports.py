@@ -1,12 +1,16 @@
 """A first look at the catalog's CSV exports, before anything is built from them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.functions.values import named
 from tillhouse.operators import profile
 from tillhouse.operators.ordering import first_rows
 from tillhouse.operators.reshape import per_table, union_all
-from tillhouse.operators.type_inference import infer_types
+from tillhouse.operators.type_inference import SPARK_TYPES, infer_schema, infer_types, parse_as
 from tillhouse.plans.catalog.exports import both_exports
 from tillhouse.plans.profiling.samples import export_sample
 from tillhouse.schemas import CATEGORIES, PRODUCT_EXPORT
@@ -20,27 +24,30 @@ _ROWS_SHOWN = {"products": 5, "categories": 10}
 _LINK_HINT = "cat"
 
 
-def profile_folder(spark: SparkSession, folder: str) -> DataFrame:
+def profile_folder(spark: SparkSession, folder: str, infer: bool = False) -> DataFrame:
     """Profile ``products.csv`` and ``categories.csv`` in a folder, and write the results there."""
-    return profile_exports(spark, f"{folder}/products.csv", f"{folder}/categories.csv", folder)
+    exports = f"{folder}/products.csv", f"{folder}/categories.csv"
+    return profile_exports(spark, *exports, folder, infer)
 
 
 def profile_exports(
-    spark: SparkSession, products_csv: str, categories_csv: str, output: str
+    spark: SparkSession, products_csv: str, categories_csv: str, output: str, infer: bool = False
 ) -> DataFrame:
     """Profile both exports and return the report with one row per column.
 
     ``<output>/reports`` gets the tables columns, sizes, first_rows, links, top_values and
     scorecard, and ``<output>/sample`` a development sample. The CSV is parsed once; every report
-    then reads only the columns it needs from a columnar copy.
+    then reads only the columns it needs from a columnar copy. With ``infer``, the columns and their
+    types come from the files instead of the declared schemas.
     """
-    parsed = {
-        name: csv_files.read_csv(spark, path, _SCHEMAS[name], csv_files.MISSING_MARKERS)
-        for name, path in {"products": products_csv, "categories": categories_csv}.items()
-    }
-    place = csv_files.file_order()
-    placed = {name: materialize(rows.withColumn("place", place)) for name, rows in parsed.items()}
-    tables = {name: rows.drop("place") for name, rows in placed.items()}
+
+    def parse(path: str, schema: StructType) -> DataFrame:
+        declared, missing = None if infer else schema, csv_files.MISSING_MARKERS
+        return materialize(csv_files.read_csv(spark, path, declared, missing, place="_place"))
+
+    steps = partial(parse, products_csv, PRODUCT_EXPORT), partial(parse, categories_csv, CATEGORIES)
+    placed = dict(zip(_SCHEMAS, run_together(spark, *steps)))
+    tables = {name: rows.drop("_place") for name, rows in placed.items()}
 
     def report(name: str, rows: DataFrame) -> DataFrame:
         return overwrite_table(rows, f"{output}/reports/{name}")
@@ -51,7 +58,7 @@ def profile_exports(
         lambda: materialize(per_table(tables, profile.count_duplicates)),
         lambda: materialize(per_table(tables, profile.describe_strings)),
         lambda: materialize(per_table(tables, profile.describe_numbers)),
-        lambda: report("first_rows", _first_fields(placed, "place.file", "place.id")),
+        lambda: report("first_rows", _first_fields(placed, "_place")),
         lambda: report("links", profile.find_links(*tables.values(), _LINK_HINT)),
         lambda: export_sample(*tables.values(), f"{output}/sample"),
     )
@@ -77,13 +84,38 @@ def profile_exports(
     return written
 
 
+def profile_unknown_export(spark: SparkSession, export: str) -> DataFrame:
+    """Profile any headered CSV export, one row per column, by the type that its values suggest.
+
+    Text columns get their number of distinct values and the frequency of the commonest. Numeric
+    columns get mean, deviation, extremes and quartiles. The CSV is parsed once.
+    """
+    texts = materialize(csv_files.read_csv_text(spark, export, csv_files.MISSING_MARKERS))
+    typed = texts.select(
+        *(parse_as(named(own.name), own.dataType).alias(own.name) for own in infer_schema(texts))
+    )
+    type_names = {kind.simpleString(): name for name, kind in SPARK_TYPES.items()}
+    measured = profile.measure_columns(typed).replace(type_names, subset=["data_type"])
+    strings = profile.describe_strings(typed).select(
+        "column_name",
+        "distinct_count",
+        F.zeroifnull(F.get("top_values", 0)["frequency"]).alias("top_count"),
+    )
+    return (
+        measured.select("column_name", "data_type", "row_count", "missing_count")
+        .withColumnRenamed("data_type", "inferred_type")
+        .join(strings, "column_name", "left")
+        .join(profile.describe_numbers(typed).drop("value_count"), "column_name", "left")
+    )
+
+
 def preview_exports(product_records: DataFrame, category_records: DataFrame) -> DataFrame:
     """The fields, as text, of the first records of two exports that are kept as tables."""
     heads = {
         name: csv_files.parse_records(
             csv_files.without_blank_records(records).orderBy("record_no").limit(_ROWS_SHOWN[name]),
             csv_files.as_text(_SCHEMAS[name]),
-        )
+        ).drop("raw_record", "problem")
         for name, records in {"products": product_records, "categories": category_records}.items()
     }
     return _first_fields(heads, "record_no")
@@ -96,15 +128,15 @@ def infer_export_types(spark: SparkSession, products_csv: str, categories_csv: s
     return per_table(texts, infer_types)
 
 
-def _first_fields(tables: dict[str, DataFrame], *order_by: str) -> DataFrame:
-    def fields(name: str) -> Column:
-        return F.array(*(F.col(field).cast("string") for field in _SCHEMAS[name].names))
+def _first_fields(tables: dict[str, DataFrame], order_by: str) -> DataFrame:
+    def fields(rows: DataFrame) -> Column:
+        return F.array(*(named(name).cast("string") for name in rows.columns if name != order_by))
 
     return union_all(
-        first_rows(rows, _ROWS_SHOWN[name], order_by).select(
+        first_rows(rows, _ROWS_SHOWN[name], [order_by]).select(
             F.lit(name).alias("table_name"),
             "position",
-            fields(name).alias("fields"),
+            fields(rows).alias("fields"),
         )
         for name, rows in tables.items()
     )
@@ -112,7 +144,7 @@ def _first_fields(tables: dict[str, DataFrame], *order_by: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the newest exports, one row per column."""
-    exports = both_exports(spark, data_dir, in_order=True)
+    exports = both_exports(spark, data_dir, leading=max(_ROWS_SHOWN.values()))
     return profile_exports(spark, *exports, scratch_folder(spark, "profile"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import profile, sketches
+from tillhouse.operators.correlation import correlate_columns
 from tillhouse.operators.reshape import per_table, union_all
 from tillhouse.sources.tables import load_table, load_tables
 
@@ -90,3 +91,9 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, users and addresses that each hold half a percent of the events or more."""
     events = load_table(spark, data_dir, "user_events")
     return sketches.estimate_frequent_values(events, ["product_id", "user_id", "ip_address"])
+
+
+def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How rating, reviews, prices and demand move together in the stored catalog."""
+    columns = ("stars", "reviews", "price", "listprice", "boughtinlastmonth")
+    return correlate_columns(load_table(spark, data_dir, "products"), columns)

@@ -18,6 +18,8 @@ from pyspark.sql.types import (
 EVENT_TOPIC = "user_events"
 NOTICE_TOPIC = "user-topic"
 PRODUCT_TOPIC = "products"
+PRODUCT_RECORD_TOPIC = "product_records"
+CATEGORY_RECORD_TOPIC = "category_records"
 NOTICE_PREFIX = "New user created: "
 
 # Values of event_type.
@@ -97,6 +99,16 @@ SIGNUP_REQUESTS = _schema(
     request_seq=LongType(), received_at=TimestampType(), request_body=StringType()
 )
 
+# The positions that streaming jobs saved while reading the topics.
+CONSUMER_OFFSETS = _schema(
+    commit_seq=LongType(),
+    group_id=StringType(),
+    topic=StringType(),
+    msg_partition=IntegerType(),
+    next_offset=LongType(),
+    committed_at=TimestampType(),
+)
+
 # The standard tables of a data folder.
 TABLES = {
     "product_csv": CSV_RECORDS,
@@ -107,4 +119,5 @@ TABLES = {
     "user_events": EVENTS,
     "users": USERS,
     "signup_requests": SIGNUP_REQUESTS,
+    "consumer_offsets": CONSUMER_OFFSETS,
 }
