@@ -61,10 +61,10 @@ def test_a_replay_gives_the_same_answers_and_adds_nothing(spark, tmp_path, in_da
 @pytest.mark.parametrize(
     "crash",
     [
-        pytest.param((files, "write_text"), id="before_deciding"),
+        pytest.param((files, "reveal"), id="before_deciding"),
         pytest.param((FileTable, "insert_missing"), id="before_storing"),
         pytest.param((registration, "announce"), id="before_announcing"),
-        pytest.param((files, "write_text", 1), id="after_announcing"),
+        pytest.param((files, "write_text"), id="after_announcing"),
     ],
 )
 def test_a_crash_at_any_step_loses_and_doubles_nothing(spark, tmp_path, crash):

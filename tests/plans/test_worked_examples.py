@@ -77,9 +77,8 @@ def test_the_funnel_closes_168_hours_after_the_first_view(run):
     events = [view(user) for user in "abcd"] + [view("e", product="unknown"), view("b", limit)]
     events += [cart("a", limit), buy("a", limit), cart("b", limit + TICK)]
     events += [cart("c"), buy("c", limit + TICK), buy("d"), cart("d", at() + TICK)]
-    found = run(
-        conversion.conversion_funnel, user_events=events, products=[product("p", 2), product("p", 1)]
-    )
+    products = [product("p", 2), product("p", 1)]
+    found = run(conversion.conversion_funnel, user_events=events, products=products)
     assert_same_rows(found, [(1, 4, 3, 1, 0.25), (None, 1, 0, 0, 0.0)])
 
 
@@ -227,8 +226,8 @@ def test_delays_count_as_late_only_above_an_hour_and_a_day(run):
 
 
 def test_payload_fields_are_listed_by_exact_name_and_type(run):
-    payloads = ['{"user_id": 7, "more": {"user_id": "x"}}', '{"user_id": 1.5, "User_id": null}', "[]"]
-    sent = [message(n, payload, at(days=n)) for n, payload in enumerate(payloads)]
+    payloads = ['{"user_id": 7, "more": {"user_id": "x"}}', '{"user_id": 1.5, "User_id": null}']
+    sent = [message(n, payload, at(days=n)) for n, payload in enumerate([*payloads, "[]"])]
     assert_same_rows(
         run(topic_health.payload_schema_drift, topic_messages=sent),
         [
@@ -239,7 +238,12 @@ def test_payload_fields_are_listed_by_exact_name_and_type(run):
     )
 
 
-SENT = [message(5, "ab"), message(6, None), message(9, "é", at() - TICK), message(11, "", at(days=1))]
+SENT = [
+    message(5, "ab"),
+    message(6, None),
+    message(9, "é", at() - TICK),
+    message(11, "", at(days=1)),
+]
 
 
 def test_the_partition_audit_counts_gaps_and_backward_steps(run):
@@ -272,9 +276,10 @@ def test_ranking_metrics_of_one_user(run):
     # The ranking is p, q, r, s. The user owns p, so q, r and s are offered; r and x are relevant.
     events = [buy("a", earlier), *(buy("b", earlier, item) for item in "pqrs")]
     events += [buy("a", CUTOFF), buy("a", CUTOFF, "r"), buy("a", last, "x")]
+    events += [buy("a", last + TICK, "q")]
     ndcg = (1 / math.log2(3)) / (1 + 1 / math.log2(3))
     assert_same_rows(
-        run(evaluation.recommendation_evaluation, user_events=[*events, buy("a", last + TICK, "q")]),
+        run(evaluation.recommendation_evaluation, user_events=events),
         [(1, 1, 0.0, 0.0, 0.0, 0.0), (5, 1, 0.2, 0.5, 1.0, ndcg), (10, 1, 0.1, 0.5, 1.0, ndcg)],
     )
 

@@ -35,7 +35,8 @@ def matched(broker, output, checkpoint):
 
 def run_with_a_lagging_partition(job, broker, output, checkpoint, **options):
     """The numbers of messages that were sent, that count in the result, and that were late."""
-    ahead = [event_message(0, "u", kind, "p", at(days=3)) for kind in ("add_to_cart", "purchase")]
+    kinds = ("add_to_cart", "purchase")
+    ahead = [event_message(0, user, kind, "p", at(days=3)) for user in "ab" for kind in kinds]
     # These fall on every job's watermark, and a microsecond to either side of it.
     times = [at(minutes=30 * step, microseconds=tick) for step in range(144) for tick in (-1, 0, 1)]
     behind = [
@@ -43,7 +44,7 @@ def run_with_a_lagging_partition(job, broker, output, checkpoint, **options):
         for n, time in enumerate(times)
     ]
     with settings(broker.spark, {"spark.sql.shuffle.partitions": "1"}):
-        for messages in (ahead[:1], ahead[1:], behind):
+        for messages in (ahead[:2], ahead[2:], behind):
             land(broker.folder, messages)
             used = job(broker, output, checkpoint, **options)
     return len(ahead + behind), used, read_late_messages(broker.spark, output).count()

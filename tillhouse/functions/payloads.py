@@ -62,7 +62,7 @@ def json_record(text: Column, schema: StructType) -> Column:
 
 
 def lacks_date(text: Column, name: str) -> Column:
-    """Whether a JSON field is text without a full date, which Spark would complete from the clock."""
+    """Whether a JSON field is text without a full date, which Spark would take from the clock."""
     # Only a payload that looks that way, or that may hide it behind escapes, is parsed again.
     suspect = text.rlike(rf'"{name}"\s*:\s*"(?!{_FULL_DATE})') | text.contains("\\u")
     written = F.from_json(text, f"`{name}` variant", _STRICT_JSON)[name]

@@ -22,7 +22,7 @@ _DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _TRUTH_VALUE = r"(?i)\A(true|false)\z"
 _SPELLINGS = {
     IntegralType: _WHOLE_NUMBER,
-    FractionalType: _DECIMAL_NUMBER,
+    FractionalType: rf"{_DECIMAL_NUMBER}|\A(-?Infinity|NaN)\z",
     BooleanType: _TRUTH_VALUE,
 }
 

@@ -6,7 +6,8 @@ WITH positions AS (
     SELECT group_id, topic, msg_partition FROM positions
     UNION
     SELECT group_id, topic, known.msg_partition
-    FROM positions JOIN (SELECT DISTINCT topic, msg_partition FROM topic_messages) known USING (topic)
+    FROM positions
+    JOIN (SELECT DISTINCT topic, msg_partition FROM topic_messages) known USING (topic)
 ), judged AS (
     SELECT *, msg_offset >= coalesce(next_offset, msg_offset) AS unread
     FROM readers

@@ -10,8 +10,10 @@ WITH names(position, name) AS (
     WHERE isfinite(x) AND isfinite(y)
 ), ranked AS (
     SELECT *,
-           rank() OVER (PARTITION BY i, j ORDER BY x) + count(*) OVER (PARTITION BY i, j, x) / 2 AS rx,
-           rank() OVER (PARTITION BY i, j ORDER BY y) + count(*) OVER (PARTITION BY i, j, y) / 2 AS ry
+           rank() OVER (PARTITION BY i, j ORDER BY x)
+               + count(*) OVER (PARTITION BY i, j, x) / 2 AS rx,
+           rank() OVER (PARTITION BY i, j ORDER BY y)
+               + count(*) OVER (PARTITION BY i, j, y) / 2 AS ry
     FROM used
 )
 SELECT left_column, right_column, count(x) AS row_count,

@@ -55,7 +55,7 @@ def learn_vectors(
 
 
 def merge_shards(shards: DataFrame, dimensions: int) -> DataFrame:
-    """Each product's ``users`` and ``vector``, from the ``count`` and ``features`` of its shards."""
+    """Each product's ``users`` and ``vector``, from its shards' ``count`` and ``features``."""
     rows = F.col("count")
     means = (F.sum(rows * F.col("features")[at]) / F.sum(rows) for at in range(dimensions))
     return shards.groupBy("product_id").agg(

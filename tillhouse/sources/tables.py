@@ -140,7 +140,7 @@ def overwrite_partitions(
 
 
 def list_superseded(spark: SparkSession, table: str) -> str:
-    """A table's replaced paths, one per line, which can go once its readers and streams are past."""
+    """A table's replaced paths, one per line, which can go once all readers are past them."""
     versions = (f"{_versions(table)}/{name}" for name in files.list_names(spark, _versions(table)))
     replaced = [path for path in versions if path.startswith(f"{_versions(table)}/replaced-")]
     return "\n".join(replaced + BatchTable(spark, table).superseded())
