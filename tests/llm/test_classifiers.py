@@ -70,7 +70,7 @@ def test_quality_learns_an_interaction_that_no_linear_model_could(spark):
     rows = [(n, prose(30, n).upper() if n % 2 else prose(30, n), n // 2 % 2) for n in range(800)]
     corpus = table(spark, rows, "doc_id long, text string, site int")
     truth = [(n, n % 2 ^ site) for n, _, site in rows]
-    model = fit_quality_model(corpus, labels(spark, truth[:600]), ["site"])
+    model = fit_quality_model(corpus, labels(spark, truth[:600]), ["site"], sample_labels=500)
     scores = dict(score_quality(corpus, model).collect())
     assert all(round(scores[n]) == label for n, label in truth[600:])
 

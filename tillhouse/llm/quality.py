@@ -22,6 +22,7 @@ from tillhouse.llm.arrays import owners, row_sums
 from tillhouse.llm.sparse import SPARSE_COLUMNS, SparseRows
 from tillhouse.llm.tasks import Columns, beside_rows, map_batches, settle, text_batches
 from tillhouse.llm.texts import LOWER_CASE, Texts
+from tillhouse.operators.sampling import sample_rows
 
 _WORD_BITS = 15
 _METADATA_SLOTS = 1024
@@ -80,7 +81,7 @@ def fit_quality_model(
     label = F.col(label_column).cast("double")
     usable = labels.where(F.col(id_column).isNotNull() & label.isin(0, 1))
     means = usable.groupBy(F.col(id_column).alias("id")).agg(F.avg(label).alias("label"))
-    chosen = means.withColumn("draw", F.xxhash64("id")).orderBy("draw").limit(sample_labels)
+    chosen = sample_rows(settle(means), sample_labels).withColumn("draw", F.xxhash64("id"))
     texts = documents.select(
         F.col(id_column).alias("id"),
         F.col(text_column).alias("text"),
