@@ -1,4 +1,5 @@
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -6,17 +7,23 @@ import pytest
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, table
 from tillhouse.llm import vector_search
-from tillhouse.llm.tasks import settle
-from tillhouse.llm.vector_search import approximate_vectors, search_top_k
+from tillhouse.llm.vector_search import search_top_k, write_approximation_file
+from tillhouse.sources.scratch import scratch_folder
 
 
 def vectors(spark, rows, kind):
     return with_clashing_columns(table(spark, rows, f"vec_id long, embedding array<{kind}>"))
 
 
+def indexed(rows, **options):
+    path = f"{scratch_folder(rows.sparkSession, 'index')}/blocks"
+    write_approximation_file(rows, path, **options)
+    return path
+
+
 def brute_force(queries, rows, k):
     for query, point in queries:
-        scores = [(-sum(a * b for a, b in zip(point, own)), key) for key, own in rows if key != query]
+        scores = [(-sum(map(mul, point, own)), key) for key, own in rows if key != query]
         yield from ((query, n, key, -loss) for n, (loss, key) in enumerate(sorted(scores)[:k], 1))
 
 
@@ -25,7 +32,7 @@ def test_results_equal_brute_force_among_ties_and_copies(spark, bits, broadcast_
     points = np.random.default_rng(bits).integers(-4, 5, (600, 8))
     points[::3] = points[0]
     rows = list(enumerate(points.tolist()))
-    blocks = settle(approximate_vectors(vectors(spark, rows, "int"), bits=bits, block_rows=64))
+    blocks = indexed(vectors(spark, rows, "int"), bits=bits, block_components=2048)
     queries = vectors(spark, rows[::20], "int")
     found = search_top_k(blocks, queries, 5, broadcast_components=broadcast_components)
     assert_same_rows(found, brute_force(rows[::20], rows, 5))
@@ -35,7 +42,7 @@ def test_unusable_rows_take_no_part_and_all_others_are_returned_if_few(spark):
     usable = [(1, [1.5, -2.0]), (2, [0.5]), (3, []), (4, [1e30, 0.0, 3.0]), (2, [0.5])]
     unusable = [(5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [-math.inf]), (None, [9.0])]
     rows = vectors(spark, usable + unusable, "double")
-    found = search_top_k(settle(approximate_vectors(rows)), rows, 9)
+    found = search_top_k(indexed(rows), rows, 9)
     assert_same_rows(found, brute_force(usable[:4], usable, 9))
 
 
@@ -56,5 +63,5 @@ def test_only_a_few_exact_vectors_are_read():
 
 def test_either_side_may_be_empty(spark):
     some, none = vectors(spark, [(1, [1])], "int"), vectors(spark, [], "int")
-    assert search_top_k(settle(approximate_vectors(none)), some, 5).collect() == []
-    assert search_top_k(settle(approximate_vectors(some)), none, 5).collect() == []
+    assert search_top_k(indexed(none), some, 5).collect() == []
+    assert search_top_k(indexed(some), none, 5).collect() == []

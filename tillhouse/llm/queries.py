@@ -11,11 +11,10 @@ from tillhouse.llm.language_id import fit_language_model, identify_languages
 from tillhouse.llm.piece_sampling import sample_segmentations
 from tillhouse.llm.quality import QualityModel, fit_quality_model, score_quality
 from tillhouse.llm.substring_dedup import remove_repeats
-from tillhouse.llm.tasks import settle
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.url_filter import ALLOW, BLOCK, judge_urls
-from tillhouse.llm.vector_search import approximate_vectors, search_top_k
+from tillhouse.llm.vector_search import search_top_k, write_approximation_file
 from tillhouse.operators.reshape import record
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import spread_small_file
@@ -55,7 +54,7 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word windows of the benchmark, and of what items."""
+    """How many words of each document lie in 13-word windows of which benchmark items."""
     benchmark = load_corpus_table(spark, data_dir, "benchmark")
     return find_contamination(_documents(spark, data_dir), benchmark).select(
         "doc_id",
@@ -93,8 +92,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     embeddings = load_corpus_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", F.transform("embedding", fixed_point).alias("embedding"))
-    blocks = settle(approximate_vectors(vectors))
-    return search_top_k(blocks, vectors.where(F.col("vec_id") % 50 == 0), 5)
+    index = f"{scratch_folder(spark, 'vectors')}/blocks"
+    write_approximation_file(vectors, index)
+    return search_top_k(index, vectors.where(F.col("vec_id") % 50 == 0), 5)
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

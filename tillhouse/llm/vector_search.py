@@ -29,15 +29,22 @@ from tillhouse.sources.scratch import scratch_folder, short_lived_scratch
 _QUERIES_AT_ONCE = 128
 _LONGEST_STEP = 64
 
+# Shorter vectors count for this many components, which bounds the rows of a block too.
+_LEAST_DIMENSIONS = 32
 
-def approximate_vectors(
+# A reader unpacks a whole row group at once, and a row here is a whole block.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1"}
+
+
+def write_approximation_file(
     vectors: DataFrame,
+    path: str,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     bits: int = 6,
-    block_rows: int = 4096,
-) -> DataFrame:
-    """The approximation file of all vectors, as a table to be written and then searched.
+    block_components: int = 1 << 18,
+) -> None:
+    """Index all vectors in a new folder, in blocks of about ``block_components`` numbers.
 
     A row is a ``block`` of vectors with their ``ids``, the cell limits ``marks`` of each dimension,
     the packed ``cells`` and the ``exact`` components. Cells hold equally many vectors of a block.
@@ -49,12 +56,14 @@ def approximate_vectors(
     usable = _usable(vectors, id_column, vector_column)
     types = dict(usable.dtypes)
     schema = f"ids array<{types['id']}>, bits int, marks binary, cells binary, exact "
-    blocks = map_batches(usable, partial(_quantise, bits, block_rows), schema + types["vector"])
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+    work = partial(_quantise, bits, block_components)
+    blocks = map_batches(usable, work, schema + types["vector"])
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+    numbered.write.options(**_SMALL_ROW_GROUPS).parquet(path)
 
 
 def search_top_k(
-    stored_blocks: DataFrame,
+    path: str,
     queries: DataFrame,
     k: int,
     id_column: str = "vec_id",
@@ -64,13 +73,14 @@ def search_top_k(
 ) -> DataFrame:
     """The ``k`` highest inner products of each query: ``query_id``, ``rank``, id and ``score``.
 
-    ``stored_blocks`` is the result of ``approximate_vectors`` as read back from storage. Ties go to
+    ``path`` is a folder that ``write_approximation_file`` filled with the candidates. Ties go to
     the smaller id, and with fewer than ``k`` candidates all are returned. Missing components of a
     shorter vector are zero. Unusable queries are left out like unusable vectors. A repeated query
     is answered once, repeated candidates each take a rank, and either side may be empty. Queries
     are broadcast in batches of about ``broadcast_components`` numbers.
     """
     spark = queries.sparkSession
+    blocks = spark.read.parquet(path)
     asked = settle(_usable(queries, id_column, vector_column).distinct())
     size = asked.agg(F.sum(F.size("vector") + 1)).first()[0] or 1
     batches = math.ceil(size / broadcast_components)
@@ -78,7 +88,7 @@ def search_top_k(
     for number in range(batches):
         batch = asked.where(F.pmod(F.xxhash64("id", "vector"), F.lit(batches)) == number)
         with short_lived_scratch(spark):
-            found = _search_batch(stored_blocks, batch, k, skip_own_id)
+            found = _search_batch(blocks, batch, k, skip_own_id)
             found.write.parquet(results, mode="append")
     return spark.read.schema(found.schema).parquet(results).withColumnRenamed("id", id_column)
 
@@ -145,8 +155,10 @@ def _search_batch(blocks: DataFrame, batch: DataFrame, k: int, skip_own_id: bool
     return ranked.select("query_id", "rank", "id", "score")
 
 
-def _quantise(bits: int, block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _quantise(bits: int, components: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
+        longest = batch["vector"].value_lengths().to_numpy().max(initial=_LEAST_DIMENSIONS)
+        block_rows = math.ceil(components / longest)
         for start in range(0, len(batch), block_rows):
             block = batch.slice(start, block_rows).sort_by("id")
             points = _matrix(block["vector"])
