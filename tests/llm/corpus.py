@@ -32,7 +32,7 @@ def prose(words: int, seed: int, syllables: str = "ba ke li mo nu ra se ti vo zu
 
 
 def documents(spark, rows, partitions: int = 3):
-    """A table of ``doc_id`` and ``text``, with extra columns whose names clash with internal ones."""
+    """A table of ``doc_id`` and ``text``, with extra columns named like internal ones."""
     return with_clashing_columns(table(spark, rows, "doc_id long, text string"), partitions)
 
 

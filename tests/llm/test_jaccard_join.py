@@ -31,7 +31,8 @@ def ngrams(text):
 
 
 def jaccard(one, other):
-    return len(one & other) / max(len(one) + len(other) - len(one & other), 1)
+    shared = len(one & other)
+    return shared / max(len(one) + len(other) - shared, 1)
 
 
 def brute_force(rows):

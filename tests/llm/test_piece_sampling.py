@@ -35,7 +35,7 @@ def test_asking_for_more_than_there_are_gives_every_encoding_once(spark):
     found = sample_segmentations(documents(spark, [(1, "the an")]), MODEL, samples=500).collect()
     assert [row.sample for row in found] == list(range(1, len(expected) + 1))
     assert {tuple(row.ids): math.exp(row.log_prob) for row in found} == pytest.approx(expected)
-    assert [row.perturbed for row in found] == sorted((row.perturbed for row in found), reverse=True)
+    assert found == sorted(found, key=lambda row: -row.perturbed)
     assert {row.log_inclusion for row in found} == {0}
 
 

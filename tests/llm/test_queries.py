@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from tests.llm.corpus import library_encoder, odd_rows, piece_model, prose, with_clashing_columns
+from tests.llm.test_jaccard_join import brute_force as classes_by_brute_force
 from tests.support import assert_same_rows, table, write_file
 from tillhouse.llm import queries
 from tillhouse.llm.tasks import settle
@@ -57,6 +58,18 @@ def test_token_queries_equal_the_libraries(spark, sample_dir):
     )
 
 
+def test_near_duplicates_equal_brute_force(spark, sample_dir):
+    expected = classes_by_brute_force(list(stored(sample_dir, "documents", "text").items()))
+    found = queries.near_duplicate_classes(spark, sample_dir)
+    assert_same_rows(found, [(key, name, links) for key, name, _, links in expected])
+
+
+def test_sampled_encodings_decode_to_their_documents(spark, sample_dir):
+    model, found = piece_model(), queries.sampled_segmentations(spark, sample_dir).toArrow()
+    decoded = zip(found["doc_id"].to_pylist(), model.decode(found["ids"].to_pylist()))
+    assert set(decoded) == set(stored(sample_dir, "documents", "text").items())
+
+
 @pytest.mark.parametrize(
     "query, truth, column, fold, least",
     [
@@ -108,7 +121,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, tmp_path, rows):
     folder = write_corpus(tmp_path, [], [(key, 1) for key, _ in rows], [(None, None)])
-    docs = with_clashing_columns(table(spark, [(*row, None, None, None) for row in rows], DOCUMENTS))
+    docs = with_clashing_columns(table(spark, [row + (None,) * 3 for row in rows], DOCUMENTS))
     columns = docs.dtypes
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns

@@ -13,7 +13,8 @@ from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.vocabularies import JsonVocabulary, PieceVocabulary, TokenCache
 
 TOKENIZERS = ["piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"]
-FRAGMENTS = [*" \n\r\t'.,;<|>=1sAé▁Σ日🙂\u0301\u0338\u00a0\u2028\x1c\x85", "the", "<|endoftext|>", "<s>"]
+FRAGMENTS = [*" \n\r\t'.,;<|>=1sAé▁Σ日🙂\u0301\u0338\u00a0\u2028\x1c\x85"]
+FRAGMENTS += ["the", "<|endoftext|>", "<s>"]
 
 
 @cache
