@@ -33,7 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 35 words or more that repeats, and drop a document left without words."""
+    """Cut every repeated passage of 35 words or more, and drop a document left without words."""
     return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
