@@ -60,7 +60,6 @@ def test_overlapping_heavy_buyers_are_pruned_exactly(
             written.append(stored.count())
         return stored
 
-    monkeypatch.setattr(wide_groups, "FIRST_SAMPLE", 32)
     monkeypatch.setattr(wide_groups, "materialize", watched)
     groups = [rng.sample(range(600), 150) for _ in range(buyers)] + [(1, 2, 3), (2, 3)]
     assert_best_partners(spark, groups, min_shared, by_cosine)

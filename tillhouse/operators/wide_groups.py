@@ -18,7 +18,7 @@ from tillhouse.sources.scratch import materialize
 
 # The search for best partners starts on a sample in which the widest group has about this many
 # kinds, and then widens the sample by this factor at a time.
-FIRST_SAMPLE = 256
+FIRST_SAMPLE = 64
 _GROWTH = 8
 
 # The 64-bit words of a signature. The widest groups get a bit each; the rest reuse those bits.
