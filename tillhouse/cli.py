@@ -1,14 +1,16 @@
 """The command line: one command per job, whose options are the job function's parameters.
 
 A table parameter takes a path, a broker takes ``kafka://host:port`` or a folder, an instant takes
-ISO text and a duration takes seconds.
+ISO text, a duration takes seconds and a group of settings takes a JSON object.
 """
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from datetime import datetime, timedelta
 from typing import Any, get_args, get_origin
 
@@ -203,15 +205,15 @@ _PARSERS: dict[Any, Callable[[str], Any]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
+def build_parser(jobs: Sequence[Callable[..., Any]] = JOBS) -> argparse.ArgumentParser:
+    """The parser with one command for each job."""
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument(
         "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
     )
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about
@@ -226,9 +228,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Sequence[Callable[..., Any]] = JOBS,
+) -> int:
     """Run one job and return the exit status."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     settings = dict(setting.partition("=")[::2] for setting in options.conf)
@@ -263,6 +269,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         return {"action": "store_true"}
     if get_origin(kind) is Sequence:
         option = {"type": get_args(kind)[0], "nargs": "+"}
+    elif is_dataclass(kind):
+        option = {"type": lambda text: kind(**json.loads(text))}
     else:
         option = {"type": _PARSERS.get(kind, str)}
     if parameter.default is inspect.Parameter.empty:
