@@ -58,7 +58,7 @@ class QualityModel:
     """For each feature a row of ``parameters``: its linear weight, then its factors."""
 
     parameters: np.ndarray
-    metadata_columns: tuple[str, ...]
+    metadata_columns: list[str]
 
 
 def fit_quality_model(
@@ -94,7 +94,7 @@ def fit_quality_model(
     shape = (_TEXT_FEATURES + _METADATA_SLOTS * len(metadata_columns), 1 + factors)
     shards = math.ceil(examples.count() / _ROWS_PER_SHARD)
     if shards == 0:
-        return QualityModel(np.zeros(shape, np.float32), tuple(metadata_columns))
+        return QualityModel(np.zeros(shape, np.float32), list(metadata_columns))
     parameters = np.random.default_rng(0).normal(0, 0.01, shape).astype(np.float32)
     dealt = examples.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
     for done in range(_AVERAGINGS):
@@ -103,7 +103,7 @@ def fit_quality_model(
         shared.destroy()
         parameters = np.mean([np.frombuffer(row[0], np.float32) for row in trained], axis=0)
         parameters = parameters.reshape(shape)
-    return QualityModel(parameters, tuple(metadata_columns))
+    return QualityModel(parameters, list(metadata_columns))
 
 
 def score_quality(
