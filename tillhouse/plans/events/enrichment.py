@@ -11,7 +11,12 @@ from tillhouse.sources.tables import load_tables, overwrite_table
 
 
 def enrich_events(
-    events: DataFrame, products: DataFrame, categories: DataFrame, users: DataFrame, output: str
+    events: DataFrame,
+    products: DataFrame,
+    categories: DataFrame,
+    users: DataFrame,
+    output: str,
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Write exactly one row per event, with price, category and whether its user is registered."""
     # Names are attached on the product side, so that the events pass through two joins, not three.
@@ -30,7 +35,7 @@ def enrich_events(
         "category",
         holds("registered").alias("registered"),
     )
-    return overwrite_table(enriched, output)
+    return overwrite_table(enriched, output, table_format=table_format)
 
 
 def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:

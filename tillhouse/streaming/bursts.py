@@ -22,7 +22,12 @@ _ALERTS = "ip_address string, minute_start timestamp, events bigint, users bigin
 
 
 def detect_bursts(
-    event_stream: DataFrame, output: str, checkpoint: str, threshold: int = 30, follow: bool = False
+    event_stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    threshold: int = 30,
+    table_format: str = "parquet",
+    follow: bool = False,
 ) -> StreamingQuery:
     """Keep one alert per address and UTC minute with at least ``threshold`` events, however late.
 
@@ -31,7 +36,8 @@ def detect_bursts(
     are stored in time order, and a batch reads only the hours and recounts the minutes it touches.
     """
     spark = event_stream.sparkSession
-    tallies, alerts = BatchTable(spark, f"{checkpoint}/tallies", _TALLIES), _table(spark, output)
+    tallies = BatchTable(spark, f"{checkpoint}/tallies", _TALLIES)
+    alerts = _table(spark, output, table_format)
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         tallies.append(_in_time_order(batch.withColumn("count", F.lit(1))), batch_id)
@@ -61,8 +67,8 @@ def _in_time_order(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(*_TALLIED_BY).agg(F.sum("count").alias("count")).orderBy(*_TALLIED_BY)
 
 
-def _table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, output, _ALERTS, _KEYS)
+def _table(spark: SparkSession, output: str, table_format: str | None = None) -> KeyedTable:
+    return KeyedTable(spark, output, _ALERTS, _KEYS, table_format)
 
 
 def stream_ip_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,13 +26,17 @@ _CONVERSIONS = "user_id string, product_id string, cart_time timestamp, purchase
 
 
 def track_carts(
-    event_stream: DataFrame, output: str, checkpoint: str, follow: bool = False
+    event_stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    table_format: str = "parquet",
+    follow: bool = False,
 ) -> StreamingQuery:
     """Keep the products whose latest addition is later than all their removals and purchases.
 
     The state remembers closed entries too, so that a late addition cannot revive one.
     """
-    carts = _table(event_stream.sparkSession, output)
+    carts = _table(event_stream.sparkSession, output, table_format)
     is_addition = F.col("event_type") == ADD_TO_CART
     latest = (
         with_values(event_stream, *_KEYS, "event_time")
@@ -117,8 +121,8 @@ def read_conversions(spark: SparkSession, output: str, checkpoint: str) -> DataF
     return settled.unionByName(waiting, allowMissingColumns=True)
 
 
-def _table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, output, _CARTS, _KEYS)
+def _table(spark: SparkSession, output: str, table_format: str | None = None) -> KeyedTable:
+    return KeyedTable(spark, output, _CARTS, _KEYS, table_format)
 
 
 def stream_open_carts(spark: SparkSession, data_dir: str) -> DataFrame:

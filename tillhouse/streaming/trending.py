@@ -17,7 +17,12 @@ _RANKINGS = "window_start timestamp, rank int, product_id string, views bigint"
 
 
 def track_trending(
-    event_stream: DataFrame, output: str, checkpoint: str, count: int = 10, follow: bool = False
+    event_stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    count: int = 10,
+    table_format: str = "parquet",
+    follow: bool = False,
 ) -> StreamingQuery:
     """Keep the most viewed products of 24-hour windows, 6 hours apart, counting late views too.
 
@@ -25,7 +30,7 @@ def track_trending(
     batch changed. The work per batch therefore does not depend on how many products a window has.
     """
     spark = event_stream.sparkSession
-    rankings = _table(spark, output)
+    rankings = _table(spark, output, table_format)
 
     def leaders(counts: DataFrame) -> DataFrame:
         return top_k(counts, ["window_start"], [F.desc("views"), "product_id"], count)
@@ -48,8 +53,8 @@ def read_trending(spark: SparkSession, output: str) -> DataFrame:
     return _table(spark, output).read()
 
 
-def _table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, output, _RANKINGS, ["window_start", "rank"])
+def _table(spark: SparkSession, output: str, table_format: str | None = None) -> KeyedTable:
+    return KeyedTable(spark, output, _RANKINGS, ["window_start", "rank"], table_format)
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
