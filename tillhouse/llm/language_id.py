@@ -24,8 +24,9 @@ UNDETERMINED = "und"
 
 _LONGEST_GRAM = 3
 _BITS = 16
-_MAX_CENTROIDS = 1024
+_MAX_CENTROIDS = 512
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_CELLS = "cell long, total double"
 
 
 @dataclass(frozen=True)
@@ -46,11 +47,12 @@ def fit_language_model(
     sample_per_language: int = 2000,
     tolerance: float = 2e-3,
 ) -> LanguageModel:
-    """Learn from about ``sample_per_language`` distinct whole texts of each language, or from all.
+    """Count n-grams in all labelled texts, and cluster a bounded sample of each language.
 
+    The sample has about ``sample_per_language`` distinct whole texts, or all if there are fewer.
     The centroids move until the mean cosine of their members gains less than ``tolerance``. Rows
-    with a null language or without a letter teach nothing, and a repeated text counts once. With no
-    usable row the model knows no language.
+    with a null language or without a letter teach nothing; with no other row, the model knows no
+    language.
     """
     labelled = documents.select(
         F.col(language_column).cast("string").alias("language"),
@@ -73,18 +75,13 @@ def fit_language_model(
     )
     counts = settle(map_batches(sample.distinct(), _count_grams, f"start long, {SPARSE_COLUMNS}"))
 
-    texts, idf = counts.count(), np.zeros(1 << _BITS, np.float32)
-    frequencies = counts.select(F.explode("features").alias("gram")).groupBy("gram").count()
-    grams, holders = frequencies.toArrow().columns
-    idf[grams.to_numpy()] = holders.to_numpy()
-    idf = np.log((1 + texts) / (1 + idf)) + 1
-
+    idf = _inverse_frequencies(labelled.select("text"))
     languages = [language for language in sizes for _ in range(centroids_per_language)]
     nowhere = np.zeros((1 << _BITS, len(languages)), np.float32)
     model, fit, gain = LanguageModel(idf, nowhere, languages, np.zeros(len(languages))), 0.0, 1.0
     while gain > tolerance:
         model, members = _move_centroids(counts, model, centroids_per_language)
-        gain = model.cohesion @ members / max(texts, 1) - fit
+        gain = model.cohesion @ members / max(members.sum(), 1) - fit
         fit += gain
     used = np.flatnonzero(model.cohesion)
     centroids = np.ascontiguousarray(model.centroids[:, used])
@@ -114,17 +111,41 @@ def identify_languages(
     return found.withColumnRenamed("id", id_column)
 
 
+def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
+    holders = _summed(map_batches(texts, _count_holders, _CELLS), 1)[0]
+    return np.log((1 + holders[-1]) / (1 + holders[:-1])) + 1
+
+
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The number of texts that hold each n-gram. A last cell counts the texts."""
+    holders = np.zeros((1 << _BITS) + 1)
+    for _, texts in text_batches(batches):
+        holders += np.bincount(_gram_counts(texts).features, minlength=len(holders))
+        holders[-1] += len(texts)
+    yield _cells(holders)
+
+
+def _cells(sums: np.ndarray) -> Columns:
+    cells = np.flatnonzero(sums)
+    return {"cell": cells, "total": sums.flat[cells]}
+
+
+def _summed(task_sums: DataFrame, rows: int) -> np.ndarray:
+    """Add up the tasks' matrices on the cluster. The result's size does not depend on the data."""
+    cells, totals = task_sums.groupBy("cell").sum("total").toArrow().columns
+    sums = np.zeros((rows, (1 << _BITS) + 1), np.float32)
+    sums.flat[cells.to_numpy()] = totals.to_numpy()
+    return sums
+
+
 def _move_centroids(
     counts: DataFrame, model: LanguageModel, per_language: int
 ) -> tuple[LanguageModel, np.ndarray]:
     """One step of k-means for all languages at once, and the number of members of each centroid."""
     shared = counts.sparkSession.sparkContext.broadcast(model)
     work = partial(_sum_members, shared, per_language)
-    totals = map_batches(counts, work, "cell long, total double").groupBy("cell").sum("total")
-    cells, values = totals.toArrow().columns
+    sums = _summed(map_batches(counts, work, _CELLS), len(model.languages))
     shared.destroy()
-    sums = np.zeros((len(model.languages), (1 << _BITS) + 1), np.float32)
-    sums.flat[cells.to_numpy()] = values.to_numpy()
     members, lengths = sums[:, -1], np.linalg.norm(sums[:, :-1], axis=1)
     centroids = np.ascontiguousarray(sums[:, :-1].T / np.maximum(lengths, 1e-9))
     return replace(model, centroids=centroids, cohesion=lengths / np.maximum(members, 1)), members
@@ -144,8 +165,7 @@ def _sum_members(
             nearest = first + cosines.argmax() if cosines.any() else start
             sums[nearest, grams] += weights
             sums[nearest, -1] += 1
-    cells = np.flatnonzero(sums)
-    yield {"cell": cells, "total": sums.flat[cells]}
+    yield _cells(sums)
 
 
 def _identify(
