@@ -148,7 +148,7 @@ def list_superseded(spark: SparkSession, table: str) -> str:
 
 def _versions(path: str) -> str:
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return f"{parent}{slash}_{name}.versions"
+    return f"{parent}{slash}_versions/{name}"
 
 
 def _outgoing(path: str) -> str:
