@@ -41,21 +41,26 @@ from tillhouse.llm.tasks import (
     map_groups,
     row_key,
     settle,
+    tasks_for,
     text_batches,
 )
 from tillhouse.llm.texts import Texts
 from tillhouse.operators.joins import skew_join
-from tillhouse.session import shuffle_partitions
 
-# A window: the position of its first word in its chunk, and the hash of its words.
-_WINDOW = np.dtype([("at", "<u4"), ("name", "<u8")])
+# A window is the position of its first word in its chunk and the hash of its words. The high half
+# of the position travels apart, in ``pages``, where its long runs compress to almost nothing.
+_WINDOW = np.dtype([("at", "<u2"), ("name", "<u8")])
 
 # One row of each chunk lists the keys of its documents and the positions of their first words.
-_PARCELS = "bucket long, chunk long, windows binary, keys array<binary>, firsts array<long>"
+_PARCELS = (
+    "bucket int, chunk long, settled boolean, windows binary, pages binary,"
+    " keys array<binary>, firsts array<long>"
+)
 
 _SPANS = "key binary, spans array<struct<first: long, end: long>>"
 
 _TEXT_BYTES_PER_BUCKET = 4 << 20
+_SETTLED_PER_PARCEL = 1024
 
 
 def remove_repeats(
@@ -132,10 +137,12 @@ def _cut(
 def _repeated_spans(texts: DataFrame, lengths: list[int], chunk_bytes: int) -> DataFrame:
     """The ``spans`` of each ``key`` that has any."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(size // _TEXT_BYTES_PER_BUCKET, 4 * shuffle_partitions(texts.sparkSession))
+    tasks = tasks_for(texts.sparkSession, size)
+    buckets = tasks * max(math.ceil(size / (tasks * _TEXT_BYTES_PER_BUCKET)), 1)
 
     def count(asked: DataFrame) -> DataFrame:
-        return settle(map_groups(asked, "bucket", _answer, _PARCELS))
+        dealt = asked.repartitionById(tasks, "bucket")
+        return settle(map_groups(dealt, "bucket", _answer, _PARCELS))
 
     # Sorting makes a task that is run again cut exactly the same chunks.
     first_level = partial(_first_windows, lengths[0], buckets, chunk_bytes)
@@ -165,7 +172,7 @@ def _first_windows(
             "keys": as_lists(batch["key"], whole),
             "firsts": as_lists(words.bounds[:-1] + np.arange(len(texts)), whole),
         }
-        yield from _ask(chunk, directory, at, names, names % buckets)
+        yield from _ask(chunk, directory, buckets, at, names, names)
 
 
 def _extended_windows(shift: int, buckets: int, parcels: pa.Table) -> Iterator[Columns]:
@@ -174,45 +181,50 @@ def _extended_windows(shift: int, buckets: int, parcels: pa.Table) -> Iterator[C
     left = np.flatnonzero(at[shift:] - at[: max(len(at) - shift, 0)] == shift)
     first, second = names[left], names[left + shift]
     # A bucket chosen by a second hash adds its bits to those of the name.
-    homes = mix(second * GOLDEN + first) % buckets
-    yield from _ask(chunk, directory, at[left], mix(first * GOLDEN + second), homes)
+    names, homes = mix(first * GOLDEN + second), mix(second * GOLDEN + first)
+    yield from _ask(chunk, directory, buckets, at[left], names, homes)
 
 
 def _ask(
-    chunk: int, directory: Columns, at: np.ndarray, names: np.ndarray, homes: np.ndarray
+    chunk: int,
+    directory: Columns,
+    buckets: int,
+    at: np.ndarray,
+    names: np.ndarray,
+    homes: np.ndarray,
 ) -> Iterator[Columns]:
-    """A chunk's parcels: its distinct windows by bucket, and those already known to repeat."""
-    windows = np.empty(len(at), _WINDOW)
-    windows["at"], windows["name"] = at, names
+    """A chunk's parcels. Each distinct window goes to its home bucket, and the rest ride along."""
+
+    def parcels(chosen: np.ndarray, bounds: np.ndarray, to: np.ndarray, settled: bool) -> Columns:
+        constants = {"chunk": chunk, "settled": settled, "keys": None, "firsts": None}
+        labels = {name: pa.repeat(value, len(to)) for name, value in constants.items()}
+        return labels | {"bucket": to} | _packed(at[chosen], names[chosen], bounds)
+
     kinds, distinct = pd.factorize(names)
-    settled = windows[np.bincount(kinds, minlength=1)[kinds] > 1]
-    own = {"bucket": [-1 - chunk], "chunk": [chunk]}
-    yield own | directory | {"windows": _packed(settled, np.array([0, len(settled)]))}
+    settled = np.flatnonzero(np.bincount(kinds, minlength=1)[kinds] > 1)
+    bounds = np.append(np.arange(0, len(settled), _SETTLED_PER_PARCEL), len(settled))
+    anywhere = np.random.default_rng(chunk).integers(buckets, size=len(bounds))
+    yield parcels(settled[:0], np.zeros(2, np.int64), anywhere[:1], True) | directory
+    yield parcels(settled, bounds, anywhere[1:], True)
 
     witnesses = np.empty(len(distinct), np.int64)
     witnesses[kinds] = np.arange(len(kinds))
-    homes = homes[witnesses].astype(np.min_scalar_type(homes.max(initial=0)))
+    homes = (homes[witnesses] % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(homes, kind="stable")
     bounds = run_bounds(homes[order])
-    buckets = homes[order[bounds[:-1]]]
-    yield {
-        "bucket": buckets,
-        "chunk": np.full(len(buckets), chunk),
-        "windows": _packed(windows.take(witnesses[order]), bounds),
-        "keys": pa.nulls(len(buckets)),
-        "firsts": pa.nulls(len(buckets)),
-    }
+    yield parcels(witnesses[order], bounds, homes[order[bounds[:-1]]], False)
 
 
 def _answer(parcels: pa.Table) -> Iterator[Columns]:
-    """Keep the windows that came from several chunks. A chunk's settled parcel passes unchanged."""
-    if parcels["bucket"][0].as_py() >= 0:
-        windows, bounds = _unpacked(parcels["windows"])
-        repeats = pd.Series(windows["name"]).duplicated(keep=False).to_numpy()
-        sizes = row_sums(repeats, bounds)
-        kept = _packed(windows[repeats], bounds_of(sizes))
-        parcels = parcels.drop_columns("windows").append_column("windows", kept).filter(sizes > 0)
-    yield {name: parcels[name].combine_chunks() for name in parcels.column_names}
+    """Keep the windows that came from several chunks, and pass the settled parcels on."""
+    at, names, bounds = _unpacked(parcels)
+    settled = parcels["settled"].to_numpy()
+    repeats = pd.Series(names).duplicated(keep=False).to_numpy() | settled.repeat(np.diff(bounds))
+    sizes = row_sums(repeats, bounds)
+    sent = settled | (sizes > 0)
+    labels = parcels.drop_columns(["windows", "pages"]).filter(sent)
+    kept = _packed(at[repeats], names[repeats], bounds_of(sizes[sent]))
+    yield kept | {name: labels[name].combine_chunks() for name in labels.column_names}
 
 
 def _covered_spans(length: int, parcels: pa.Table) -> Iterator[Columns]:
@@ -230,18 +242,24 @@ def _gathered(parcels: pa.Table) -> tuple[int, Columns, np.ndarray, np.ndarray]:
     """A chunk's number and directory, and the positions and names of its repeated windows."""
     listing = parcels.select(["keys", "firsts"]).drop_null()
     directory = {name: listing[name].combine_chunks() for name in listing.column_names}
-    windows, _ = _unpacked(parcels["windows"])
-    at, chosen = np.unique(windows["at"], return_index=True)
-    return parcels["chunk"][0].as_py(), directory, at.astype(np.int64), windows["name"][chosen]
+    at, names, _ = _unpacked(parcels)
+    at, chosen = np.unique(at, return_index=True)
+    return parcels["chunk"][0].as_py(), directory, at, names[chosen]
 
 
-def _packed(windows: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return Texts(windows.view(np.uint8), bounds * _WINDOW.itemsize).to_arrow()
+def _packed(at: np.ndarray, names: np.ndarray, bounds: np.ndarray) -> Columns:
+    windows = np.empty(len(at), _WINDOW)
+    windows["at"], windows["name"] = at & 0xFFFF, names
+    return {
+        column: Texts(values.view(np.uint8), bounds * values.itemsize).to_arrow()
+        for column, values in {"windows": windows, "pages": (at >> 16).astype("<u2")}.items()
+    }
 
 
-def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    packed = Texts.of(column)
-    return packed.data.view(_WINDOW), packed.bounds // _WINDOW.itemsize
+def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    windows, pages = Texts.of(parcels["windows"]).data.view(_WINDOW), Texts.of(parcels["pages"])
+    at = pages.data.view("<u2").astype(np.int64) << 16 | windows["at"]
+    return at, windows["name"], pages.bounds // 2
 
 
 def _without_spans(texts: Texts, spans: pa.Array) -> Columns:

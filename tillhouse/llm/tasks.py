@@ -1,5 +1,6 @@
 """Running batch functions over text columns, with memory bounded by bytes rather than by rows."""
 
+import math
 import os
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 import tillhouse
 from tillhouse.llm.arrays import run_bounds
 from tillhouse.llm.texts import Texts
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 Columns = dict[str, np.ndarray | pa.Array]
@@ -48,6 +50,13 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, earlier)
 
 
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """A shuffle width at which each task gets at most the session's advisory share of the bytes."""
+    advice = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    share = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advice)
+    return max(math.ceil(size / share), shuffle_partitions(spark))
+
+
 def row_key(id_column: str, text_column: str) -> Column:
     """Sixteen bytes that tell documents apart even if ids repeat or are null."""
     parts = (F.col(id_column).cast("string"), F.xxhash64(text_column).cast("string"))
