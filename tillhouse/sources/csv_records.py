@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.values import floor_div, holds
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordering import numbered, running_totals, with_previous
+from tillhouse.sources import files
 from tillhouse.sources.scratch import materialize
 
 MAX_RECORD_LINES = 10_000
@@ -27,10 +28,15 @@ _EVEN_QUOTES = r'[^"\n]*+(?:"[^"\n]*+"[^"\n]*+)*+'
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Each record's ``file``, ``record_text`` and a ``position`` that rises from 0 in its file."""
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    small = (sizes.agg(F.max("length")).first()[0] or 0) <= WHOLE_FILE_BYTES
-    records = _from_whole_files(spark, path) if small else _from_lines(spark, path)
-    return records.withColumn("record_text", F.rtrim("record_text", F.lit("\r")))
+    read = _from_whole_files if _all_small(spark, path) else _from_lines
+    return read(spark, path).withColumn("record_text", F.rtrim("record_text", F.lit("\r")))
+
+
+def _all_small(spark: SparkSession, path: str) -> bool:
+    if files.total_size(spark, path) <= WHOLE_FILE_BYTES:
+        return True
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    return (largest or 0) <= WHOLE_FILE_BYTES
 
 
 def _from_whole_files(spark: SparkSession, path: str) -> DataFrame:

@@ -22,6 +22,13 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``, which may be a glob pattern."""
+    file_system, location = locate(spark, path)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder is absent."""
     file_system, location = locate(spark, folder)
