@@ -137,7 +137,7 @@ def _cut(
 def _repeated_spans(texts: DataFrame, lengths: list[int], chunk_bytes: int) -> DataFrame:
     """The ``spans`` of each ``key`` that has any."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = tasks_for(texts.sparkSession, size)
+    tasks = tasks_for(texts.sparkSession, size, _TEXT_BYTES_PER_BUCKET)
     buckets = tasks * max(math.ceil(size / (tasks * _TEXT_BYTES_PER_BUCKET)), 1)
 
     def count(asked: DataFrame) -> DataFrame:

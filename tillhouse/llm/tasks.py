@@ -50,11 +50,11 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, earlier)
 
 
-def tasks_for(spark: SparkSession, size: int) -> int:
-    """A shuffle width at which each task gets at most the session's advisory share of the bytes."""
+def tasks_for(spark: SparkSession, size: int, least_share: int) -> int:
+    """A shuffle width that gives each task the session's advisory share of ``size`` bytes."""
     advice = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     share = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advice)
-    return max(math.ceil(size / share), shuffle_partitions(spark))
+    return max(math.ceil(size / max(share, least_share)), shuffle_partitions(spark))
 
 
 def row_key(id_column: str, text_column: str) -> Column:
