@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, table
+from tillhouse.llm import jaccard_join
 from tillhouse.llm.classes import find_roots
 from tillhouse.llm.jaccard_join import Similarity, drop_near_duplicates, link_similar, similar_pairs
 
@@ -25,6 +26,17 @@ def corpus_rows():
     return rows + [(400, "Two  words"), (401, "two\nwords"), (402, "two"), (403, ""), (404, None)]
 
 
+def edited_copies(first_id, edits, seed):
+    """One copy of a 200-word text for each number of words to replace."""
+    draw, base, rows = random.Random(seed), prose(200, seed).split(), []
+    for number, count in enumerate(edits, first_id):
+        words = list(base)
+        for at in draw.sample(range(200), count):
+            words[at] = f"edit{number}"
+        rows.append((number, " ".join(words)))
+    return rows
+
+
 def ngrams(text):
     words = (text or "").encode().lower().split()
     return frozenset(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words)
@@ -63,6 +75,24 @@ def test_classes_and_links_equal_brute_force_however_groups_are_tiled(spark, til
     assert_same_rows(found, brute_force(rows))
 
 
+def test_floods_with_a_core_and_a_fringe_equal_brute_force(spark):
+    # Up to two edits keep a copy in the core, and five cut it off from all others.
+    rows = edited_copies(0, [0, 1, 1, 2, 2, 3, 4, 5] * 15, 7) + edited_copies(500, [1, 3] * 30, 8)
+    rows += [(1000 + key, text) for key, text in rows[::7]]
+    found = link_similar(documents(spark, rows), Similarity(tile_ngrams=3000))
+    assert_same_rows(found, brute_force(rows))
+
+
+def test_a_flood_of_close_copies_is_linked_without_visiting_its_pairs(spark, monkeypatch):
+    def refuse(similarity, seats):
+        raise AssertionError("two close copies were compared with each other")
+
+    monkeypatch.setattr(jaccard_join, "_count_links", refuse)
+    rows = edited_copies(0, [1] * 400, 9)
+    found = link_similar(documents(spark, rows), Similarity(tile_ngrams=6000))
+    assert_same_rows(found, [(key, 0, 400, 399) for key, _ in rows])
+
+
 def test_pairs_are_all_links_between_different_sets(spark):
     rows = corpus_rows()
     named = {ngrams(text): key for key, text in reversed(rows)}

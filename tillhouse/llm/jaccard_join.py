@@ -2,11 +2,15 @@
 
 1. Documents with the same set of n-grams become one node, however many copies there are.
 2. Nodes are shuffled on their band hashes. Two nodes in one bucket are a candidate pair.
-3. A node's home is its most crowded bucket, and homes are cut into tiles of bounded size. Two tiles
-   meet if they share a bucket, and each brings only the nodes that have a candidate in the other.
-4. A meeting verifies its candidate pairs on the full sets. A pair belongs to exactly one meeting.
-
-So no pair is ever shuffled, and a flood of near copies is spread over many tasks without a cap.
+3. Nodes that crowd the same buckets share a home, and homes are cut into tiles of bounded size.
+4. The nodes of a large home are compared with its centre, the n-grams that most of a tile hold.
+   Jaccard distance is a metric, so those within half the allowed distance of the centre are all
+   linked to each other. They form a core, whose pairs are counted without being visited.
+5. Two tiles meet if they share a bucket and are not of one core. Each brings only the nodes that
+   have a candidate in the other, and their pairs are verified on the full sets.
+
+So no pair is ever shuffled, and each is settled once: by one core or in one meeting. A flood of
+close copies costs one comparison a copy, and a looser one is spread over many tasks without a cap.
 """
 
 import hashlib
@@ -18,10 +22,19 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import GOLDEN, bounds_of, mix, run_bounds, window_hashes
+from tillhouse.functions.values import holds
+from tillhouse.llm.arrays import (
+    GOLDEN,
+    HashIndex,
+    bounds_of,
+    mix,
+    row_sums,
+    run_bounds,
+    window_hashes,
+)
 from tillhouse.llm.classes import find_roots
 from tillhouse.llm.tasks import (
     Columns,
@@ -34,12 +47,18 @@ from tillhouse.llm.tasks import (
     with_id,
 )
 from tillhouse.llm.texts import LOWER_CASE, Texts
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import skew_join, with_values
 from tillhouse.operators.reshape import record
 
 # What a node counts for in a tile besides its n-grams, so that tiles of tiny texts are bounded too.
 _NODE_NGRAMS = 100
 
+# Up to this many tiles, the meetings of a home cost less than the search for its core.
+_TILES_WITHOUT_CORE = 4
+
+# Keeps rounding from admitting a node at the very edge of a core.
+_CORE_MARGIN = 1e-9
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -95,7 +114,8 @@ def similar_pairs(
     Each set goes by the smallest id among its documents.
     """
     texts = _keyed(documents, id_column, text_column)
-    seats = _seats(texts, _nodes(_sketches(texts, similarity)), similarity)
+    nodes = _nodes(_sketches(texts, similarity))
+    seats = _seats(texts, nodes, _homes(nodes), similarity)
     id_type = dict(texts.dtypes)["id"]
     schema = f"one {id_type}, other {id_type}, jaccard double"
     return map_groups(seats, "meeting", partial(_list_links, similarity), schema).select(
@@ -141,35 +161,95 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     return settle(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _seats(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node with its text and bands, once for every ``meeting`` that it attends."""
+def _homes(nodes: DataFrame) -> DataFrame:
+    """Each node that shares ``buckets`` with others, with its ``home`` and as yet no ``core``."""
     members = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     crowds = settle(members.groupBy("bucket").count().where(F.col("count") > 1))
     # Unlike an inner join, a semi join can never broadcast the exploded side.
     members = settle(skew_join(members, crowds, ["bucket"], "left_semi"))
-
-    homes = (
+    sharing = settle(
         skew_join(members, crowds, ["bucket"])
         .groupBy("node", "size")
-        .agg(
-            F.max(F.struct("count", "bucket"))["bucket"].alias("home"),
-            F.collect_list("bucket").alias("buckets"),
-        )
+        .agg(_most_counted("bucket").alias("busiest"), F.collect_list("bucket").alias("buckets"))
     )
+    # A copy that missed the busiest bucket of its flood follows the others of its own busiest.
+    votes = sharing.select(F.col("busiest").alias("home"), F.explode("buckets").alias("busiest"))
+    tally = votes.groupBy("busiest", "home").count()
+    chosen = tally.groupBy("busiest").agg(_most_counted("home").alias("home"))
+    homes = skew_join(sharing, settle(chosen), ["busiest"]).drop("busiest")
+    return settle(homes).withColumn("core", F.lit(None).cast("long"))
+
+
+def _most_counted(column: str) -> Column:
+    return F.max(F.struct("count", column))[column]
+
+
+def _tiled(homes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each node's ``tile`` and the number of ``tiles`` of its home. A core is tiled apart."""
+    parts = homes.withColumn("part", F.xxhash64("home", "core"))
     load = F.sum(F.col("size") + _NODE_NGRAMS)
-    widths = homes.groupBy("home").agg(F.ceil(load / similarity.tile_ngrams).alias("tiles"))
-    tile = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("tiles"))).alias("tile")
-    tiled = skew_join(homes, widths, ["home"])
-    placed = settle(tiled.select("node", tile, F.explode("buckets").alias("bucket")))
+    widths = parts.groupBy("part").agg(F.ceil(load / similarity.tile_ngrams).alias("tiles"))
+    tile = F.xxhash64("part", F.pmod(F.xxhash64("node"), F.col("tiles")))
+    return skew_join(parts, widths, ["part"]).withColumn("tile", tile).drop("part")
+
+
+def _with_cores(
+    texts: DataFrame, nodes: DataFrame, homes: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The homes, with the ``core`` of each node that lies close to the centre of a large one."""
+    large = _tiled(homes, similarity).where(F.col("tiles") > _TILES_WITHOUT_CORE)
+    large = settle(large.join(nodes, "node").select("node", "home", "tile", "first.key"))
+    if large.isEmpty():
+        return homes
+    residents = settle(texts.join(large, "key").dropDuplicates(["key"]).drop("key"))
+    tiles = large.select("home", "tile").distinct()
+    first_tiles = tiles.groupBy("home").agg(F.min("tile").alias("tile")).drop("home")
+    voters = residents.join(first_tiles, "tile", "left_semi")
+    centres = map_groups(voters, "tile", partial(_centre, similarity), "home long, centre binary")
+    offers = skew_join(tiles, settle(centres), ["home"])
+    measured = residents.unionByName(offers, allowMissingColumns=True)
+    cores = map_groups(measured, "tile", partial(_near_centre, similarity), "node long, core long")
+    return settle(homes.drop("core").join(settle(cores), "node", "left"))
+
+
+def _core_links(nodes: DataFrame, homes: DataFrame) -> DataFrame:
+    """For each node of a core, the documents it links to there and the core's smallest node."""
+    members = with_values(homes, "core").join(nodes, "node").select("node", "core", "copies")
+    cores = members.groupBy("core").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    linked = (F.col("total") - F.col("copies")).alias("linked")
+    return skew_join(members, cores, ["core"]).select("node", linked, "root")
+
+
+def _diaries(placed: DataFrame) -> DataFrame:
+    """The ``meetings`` of each node: with every tile that holds a candidate outside its core."""
+    others = placed.withColumnsRenamed({"tile": "other", "core": "other_core"})
+    present = others.groupBy("bucket", "other", "other_core").count()
+    cores = with_values(placed, "core").groupBy("bucket", "core").count()
+    largest = settle(cores.groupBy("bucket").agg(_most_counted("core").alias("largest")))
+
+    # The join key keeps the nodes of a bucket's largest core from ever pairing with its tiles.
+    visitors = skew_join(placed, largest, ["bucket"], "left")
+    visitors = visitors.withColumn("in_largest", holds(F.col("core") == F.col("largest")))
+    closed = F.col("largest").isNull() | (F.col("other_core") == F.col("largest"))
+    guests = F.explode(F.when(closed, F.lit([False])).otherwise(F.lit([False, True])))
+    hosts = skew_join(present, largest, ["bucket"], "left").withColumn("in_largest", guests)
 
-    present = placed.groupBy("bucket", F.col("tile").alias("other")).count()
     meeting = record(low=F.least("tile", "other"), high=F.greatest("tile", "other"))
-    diaries = (
-        skew_join(placed, present, ["bucket"])
+    return (
+        skew_join(visitors, hosts.drop("largest"), ["bucket", "in_largest"])
         .where((F.col("tile") != F.col("other")) | (F.col("count") > 1))
+        .where(~holds(F.col("core") == F.col("other_core")))
         .groupBy("node", "tile")
         .agg(F.collect_set(meeting).alias("meetings"))
     )
+
+
+def _seats(
+    texts: DataFrame, nodes: DataFrame, homes: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Each node with its text and bands, once for every ``meeting`` that it attends."""
+    bucket = F.explode("buckets").alias("bucket")
+    diaries = _diaries(settle(_tiled(homes, similarity).select("node", "tile", "core", bucket)))
     attending = diaries.join(nodes, "node").select(
         "node", "tile", "meetings", "copies", "bands", "first.key"
     )
@@ -182,8 +262,10 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's ``id`` and ``key``, its class's ``leader`` and size, and its ``n_links``."""
     sketches = _sketches(texts, similarity)
     nodes = _nodes(sketches)
+    homes = _with_cores(texts, nodes, _homes(nodes), similarity)
     work, schema = partial(_count_links, similarity), "node long, linked long, root long"
-    links = settle(map_groups(_seats(texts, nodes, similarity), "meeting", work, schema))
+    met = map_groups(_seats(texts, nodes, homes, similarity), "meeting", work, schema)
+    links = settle(met.unionByName(_core_links(nodes, homes)))
 
     roots = find_roots(links.where(F.col("root") < F.col("node")).drop("linked"))
     degrees = links.groupBy("node").agg(F.sum("linked").alias("linked"))
@@ -248,6 +330,25 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         }
 
 
+def _centre(similarity: Similarity, tile: pa.Table) -> Iterator[Columns]:
+    """The n-grams that more than half of a tile's nodes hold. Any set would be a sound centre."""
+    sets = _ngram_sets(Texts.of(tile["text"]), similarity.ngram)
+    ngrams, holders = np.unique(np.concatenate(sets), return_counts=True)
+    yield {"home": [tile["home"][0].as_py()], "centre": [ngrams[2 * holders > len(sets)].tobytes()]}
+
+
+def _near_centre(similarity: Similarity, tile: pa.Table) -> Iterator[Columns]:
+    """The nodes of a tile that lie within half the allowed distance of the centre sent along."""
+    centre = np.frombuffer(tile["centre"].drop_null()[0].as_py(), np.uint64)
+    residents = tile.filter(tile["node"].is_valid())
+    sets = _ngram_sets(Texts.of(residents["text"]), similarity.ngram)
+    sizes = np.array(list(map(len, sets)))
+    shared = row_sums(HashIndex(centre).find(np.concatenate(sets)) >= 0, bounds_of(sizes))
+    distance = 1 - shared / (sizes + len(centre) - shared)
+    near = residents.filter(distance <= (1 - similarity.threshold) / 2 - _CORE_MARGIN)
+    yield {"node": near["node"].combine_chunks(), "core": near["home"].combine_chunks()}
+
+
 def _verified(
     similarity: Similarity, seats: pa.Table
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
