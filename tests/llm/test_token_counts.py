@@ -1,12 +1,13 @@
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import documents, library_encoder, odd_rows, tokenizer_path
+from tests.llm.corpus import documents, library_encoder, odd_rows, prose, tokenizer_path
 from tests.support import assert_same_rows, executed_plan, table
 from tillhouse.llm.texts import Texts
 from tillhouse.llm.token_counts import count_tokens
@@ -34,6 +35,17 @@ def test_cutting_and_caching_never_change_the_ids(name, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == list(map(encode, texts))
 
 
+def test_words_encoded_in_runs_get_their_own_ids():
+    vocabulary = JsonVocabulary(Path(tokenizer_path("word_bpe_49k.json")).read_bytes())
+    words = [f" {word}".encode() for word in prose(2000, 0, "ba Ké li ñu ß 日 Σ").split()]
+    # Lower-casing splits the first of these in three. The last is invalid UTF-8 on purpose.
+    words[100:100] = [" İstanbul".encode(), b"\nline", b" it's", b" ", b"", b" a1", b" a\xff"]
+    with patch.object(vocabulary, "encode", wraps=vocabulary.encode) as library:
+        ids, bounds = vocabulary.encode_ragged(Texts.joined(words))
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == vocabulary.encode(words)
+    assert sum(len(call.args[0]) for call in library.call_args_list) < len(words) / 10
+
+
 @pytest.mark.parametrize("name, table_entries", [*zip(TOKENIZERS, [1000, 0, 3])])
 def test_counts_equal_the_library_whatever_the_table_holds(spark, name, table_entries):
     encode = library_encoder(name)

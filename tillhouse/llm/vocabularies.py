@@ -10,12 +10,15 @@ from pathlib import Path
 from typing import Any, TypeVar
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tillhouse.llm.arrays import bounds_of, ranges
+from tillhouse.llm.arrays import bounds_of, ranges, row_sums
 from tillhouse.llm.texts import Texts, Words
 
 Built = TypeVar("Built")
@@ -28,6 +31,10 @@ _WITHOUT_NORMALISER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 _PROBE = "It's a test,  isn't it?\n\nNew line:\tcafé 12,345.6 (x+y)... done. \r\n 終わり end "
 
+# A text costs the ``tokenizers`` library as much again as one word does, so words go in runs.
+_PLAIN_WORD = r"^[ \n]\pL+$"
+_WORDS_PER_RUN = 32
+
 
 class Vocabulary:
     """A tokenizer whose ids for a text are the ids of the text's pre-tokens, one after another."""
@@ -48,6 +55,12 @@ class Vocabulary:
         """The ids of each pre-token, as the tokenizer's own library gives them."""
         raise NotImplementedError
 
+    def encode_ragged(self, pre_tokens: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that ``encode`` gives, as a ragged array."""
+        encoded = self.encode(list(pre_tokens))
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        return ids, bounds_of(list(map(len, encoded)))
+
     def _keep_together(self, pieces: Iterable[bytes]) -> None:
         for pair in {pair for piece in pieces for pair in pairwise(piece)}:
             self.separable[pair] = False
@@ -117,12 +130,47 @@ class JsonVocabulary(Vocabulary):
         parts = self.encode(list(self.pre_tokens(Texts.joined([probe])).spelled()))
         if list(chain.from_iterable(parts)) != self.encode([probe])[0]:
             self.separable[:] = False
+        self._ends_word = self._word_ends()
 
     def encode(self, pre_tokens: list[bytes]) -> list[list[int]]:
         texts = [text.decode(errors="replace") for text in pre_tokens]
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
+    def encode_ragged(self, pre_tokens: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """If the ids show where words end, plain words are encoded together and parted again."""
+        if not self._ends_word.any():
+            return super().encode_ragged(pre_tokens)
+        column = pre_tokens.to_arrow()
+        plain = np.flatnonzero(pc.match_substring_regex(column.view(pa.string()), _PLAIN_WORD))
+        parted, word_ids = self._encode_in_runs(Texts.of(column.take(plain)))
+        alone = np.ones(len(column), bool)
+        alone[plain[parted]] = False
+        other_ids, other_bounds = super().encode_ragged(Texts.of(column.filter(alone)))
+
+        sizes = np.empty(len(column), np.int64)
+        sizes[~alone] = np.diff(np.flatnonzero(self._ends_word[word_ids]), prepend=-1)
+        sizes[alone] = np.diff(other_bounds)
+        ids, of_others = np.empty(sizes.sum(), np.int32), alone.repeat(sizes)
+        ids[~of_others], ids[of_others] = word_ids, other_ids
+        return ids, bounds_of(sizes)
+
+    def _encode_in_runs(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Which words lie in a run that gave exactly one word end for each, and their ids."""
+        runs = np.append(np.arange(0, len(words), _WORDS_PER_RUN), len(words))
+        ids, bounds = super().encode_ragged(Texts(words.data, words.bounds[runs]))
+        parted = row_sums(self._ends_word[ids], bounds) == np.diff(runs)
+        return parted.repeat(np.diff(runs)), ids[parted.repeat(np.diff(bounds))]
+
+    def _word_ends(self) -> np.ndarray:
+        """Whether each id closes a word. None does unless every word is sure to end in one."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        ids, ends = self._tokenizer.get_vocab(), np.zeros(self.size, bool)
+        if suffix and self.separable.any() and all(b + suffix in ids for b in ByteLevel.alphabet()):
+            ends[[at for piece, at in ids.items() if piece.endswith(suffix)]] = True
+            ends[list(self._tokenizer.get_added_tokens_decoder())] = True
+        return ends
+
 
 class TokenCache:
     """The ids of recently seen pre-tokens, by 64-bit hash, in a fixed amount of memory."""
@@ -154,15 +202,13 @@ class TokenCache:
         new_hashes, firsts, kinds = np.unique(
             hashes[missed], return_index=True, return_inverse=True
         )
-        encoded = self.vocabulary.encode(list(words.spelled(positions[missed[firsts]])))
+        ids, bounds = self.vocabulary.encode_ragged(words.spelled(positions[missed[firsts]]))
 
-        new = np.zeros(len(encoded), self._ENTRY)
-        new["hash"], new["size"] = new_hashes, list(map(len, encoded))
-        bounds = self._used + bounds_of(new["size"])
-        new["start"] = bounds[:-1]
+        new, bounds = np.zeros(len(new_hashes), self._ENTRY), self._used + bounds
+        new["hash"], new["start"], new["size"] = new_hashes, bounds[:-1], np.diff(bounds)
         if bounds[-1] > len(self._pool):
             self._pool = np.pad(self._pool, (0, bounds[-1] - len(self._pool)))
-        self._pool[self._used : bounds[-1]] = np.fromiter(chain.from_iterable(encoded), np.int32)
+        self._pool[self._used : bounds[-1]] = ids
         self._used = bounds[-1]
         self._entries[new_hashes >> self._shift] = new
         entries[missed] = new.take(kinds)
