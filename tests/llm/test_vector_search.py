@@ -1,8 +1,10 @@
 import math
 from operator import mul
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, table
@@ -61,6 +63,17 @@ def test_only_a_few_exact_vectors_are_read():
     assert sum(read) < scores.size / 50
 
 
+def test_each_batch_of_queries_is_released_once_it_is_answered(spark):
+    rows, context = vectors(spark, [(n, [n, 1]) for n in range(8)], "int"), spark.sparkContext
+    with (
+        patch.object(context, "broadcast", wraps=context.broadcast) as sent,
+        patch.object(Broadcast, "destroy", autospec=True, side_effect=Broadcast.destroy) as freed,
+    ):
+        found = search_top_k(indexed(rows), rows, 1, broadcast_components=12)
+    assert sent.call_count == freed.call_count == 2
+    assert found.count() == 8
+
+
 def test_either_side_may_be_empty(spark):
     some, none = vectors(spark, [(1, [1])], "int"), vectors(spark, [], "int")
     assert search_top_k(indexed(none), some, 5).collect() == []

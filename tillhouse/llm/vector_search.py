@@ -87,9 +87,13 @@ def search_top_k(
     results = scratch_folder(spark, "neighbours")
     for number in range(batches):
         batch = asked.where(F.pmod(F.xxhash64("id", "vector"), F.lit(batches)) == number)
+        ids, vectors = batch.toArrow().columns
+        points = _matrix(vectors.combine_chunks())
+        shared = spark.sparkContext.broadcast(_Queries(ids.to_numpy(), points, k, skip_own_id))
         with short_lived_scratch(spark):
-            found = _search_batch(blocks, batch, k, skip_own_id)
+            found = _search_batch(blocks, shared, dict(asked.dtypes), k)
             found.write.parquet(results, mode="append")
+        shared.destroy()
     return spark.read.schema(found.schema).parquet(results).withColumnRenamed("id", id_column)
 
 
@@ -126,12 +130,9 @@ class _Cells:
         return centre - radius, centre + radius
 
 
-def _search_batch(blocks: DataFrame, batch: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
-    table = batch.toArrow()
-    points = _matrix(table["vector"].combine_chunks())
-    queries = _Queries(table["id"].to_numpy(), points, k, skip_own_id)
-    shared = batch.sparkSession.sparkContext.broadcast(queries)
-
+def _search_batch(
+    blocks: DataFrame, shared: Broadcast, query_types: dict[str, str], k: int
+) -> DataFrame:
     schema = "query long, block long, best_possible double, assured array<double>"
     prospects = settle(map_batches(blocks.drop("exact"), partial(_scan_cells, shared), schema))
     assured = prospects.select("query", F.explode("assured").alias("floor"))
@@ -144,9 +145,9 @@ def _search_batch(blocks: DataFrame, batch: DataFrame, k: int, skip_own_id: bool
         .agg(F.collect_list(F.struct("query", "floor")).alias("visitors"))
     )
 
-    integers = points.dtype.kind == "i" and dict(blocks.dtypes)["exact"] == "array<bigint>"
+    integers = query_types["vector"] == dict(blocks.dtypes)["exact"] == "array<bigint>"
     schema = (
-        f"query long, query_id {dict(batch.dtypes)['id']},"
+        f"query long, query_id {query_types['id']},"
         f" id {blocks.schema['ids'].dataType.elementType.simpleString()},"
         f" score {'long' if integers else 'double'}"
     )
