@@ -1,20 +1,24 @@
-"""Approximate nearest neighbours by cosine, searched until a measured recall is reached."""
+"""Approximate nearest neighbours by cosine, searched as widely as a measured recall requires."""
 
-import itertools
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ordering import numbered, top_k
+from tillhouse.operators.ordering import top_k
+from tillhouse.operators.reshape import no_rows, union_all
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
-_CODE_BITS = 32
-_ORDERINGS_PER_PASS = 16
-_ROUNDING = 1e-9
+_SAMPLE_ROWS = 65_536
+_MOST_CELLS = 4096
+_FITTING_STEPS = 8
+_LEAST_REACH = 16
+_ROWS_PER_SHARD = 200_000
+_STRIP_ROWS = 256
 
 
 def nearest_vectors(
@@ -26,89 +30,181 @@ def nearest_vectors(
 ) -> DataFrame:
     """For each row of ``id`` and ``vector``, its ``rank``, ``other_id`` and exact ``similarity``.
 
-    The vectors are sorted many times by the sides of random hyperplanes on which they lie, which
-    brings close ones together (Charikar, 2002). Each ordering is cut into equal chunks that are
-    searched separately. Chunks cannot grow with skew, and none is less than half full, so every row
-    gets ``count`` neighbours if there are that many.
+    This is an inverted file. Centres are fitted by k-means to at most 65,536 vectors, every vector
+    is filed under its nearest centre, and crowded cells are cut into chunks. A vector searches the
+    chunks with the nearest centres, and travels once to each task that holds any of them.
 
-    The true neighbours of ``probe_rows`` vectors are found by one scan. Orderings are added until
-    the probes' lists hold ``min_recall`` of them, so recall does not fall as the table grows.
+    The true neighbours of ``probe_rows`` vectors are found by one scan. As many chunks are searched
+    as hold ``min_recall`` of them, so recall does not fall as the table grows. A list that is still
+    short is searched more widely, so every row gets ``count`` neighbours if there are that many.
     """
-    vectors = vectors.select("id", "vector")
-    bars, lists = _true_bars(vectors, count, probe_rows), None
-    for seed in itertools.count():
-        found = _search_orderings(vectors, count, chunk_rows, seed)
-        found = found.unionByName(lists.drop("rank")) if seed else found
-        pairs = found.groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
-        lists = materialize(top_k(pairs, ["id"], [F.desc("similarity"), "other_id"], count))
-        is_true = (F.col("similarity") >= F.col("bar") - _ROUNDING).cast("int")
-        recall = lists.join(bars, "id").agg(F.avg(is_true)).first()[0]
-        if recall is None or recall >= min_recall:
-            return lists.select("id", "rank", "other_id", "similarity")
+    spark, id_type = vectors.sparkSession, dict(vectors.dtypes)["id"]
+    vectors = materialize(vectors.select("id", "vector").repartition(shuffle_partitions(spark)))
+    size = vectors.count()
+    if size < 2:
+        return no_rows(spark, f"id {id_type}, rank int, other_id {id_type}, similarity double")
+
+    filed, centres = _filed(vectors, _fit_centres(vectors, size, chunk_rows), chunk_rows)
+    reach = max(_needed_reach(filed, centres, count, min_recall, probe_rows), _LEAST_REACH)
+    shards = max(spark.sparkContext.defaultParallelism, math.ceil(size / _ROWS_PER_SHARD))
+    asking, settled = vectors, []
+    while True:
+        found = _search(asking, filed, centres, count, reach, shards)
+        lists = materialize(top_k(found, ["id"], [F.desc("similarity"), "other_id"], count))
+        full = lists.where(F.col("rank") == count)
+        asking = asking.join(full, "id", "left_anti")
+        if reach >= len(centres) or asking.isEmpty():
+            return union_all([*settled, lists]).select("id", "rank", "other_id", "similarity")
+        settled.append(lists.join(full, "id", "left_semi"))
+        reach *= 2
 
 
 # The functions that run on executors are nested, so that they travel by value and need only numpy
 # and pandas there.
 
 
-def _true_bars(vectors: DataFrame, count: int, probe_rows: int) -> DataFrame:
-    """For each probe's ``id``, the similarity ``bar`` of the last of its true neighbours."""
-    unit = vectors.withColumn("vector", _unit_length())
-    probes = unit.orderBy(F.xxhash64("id")).limit(probe_rows).toPandas()
+def _unit_scaler() -> Callable[[pd.Series | np.ndarray], np.ndarray]:
+    def unit(vectors: pd.Series | np.ndarray) -> np.ndarray:
+        points = np.array(list(vectors), np.float64)
+        lengths = np.linalg.norm(points, axis=1, keepdims=True)
+        return points / np.maximum(lengths, np.finfo(float).tiny)
+
+    return unit
+
+
+def _fit_centres(vectors: DataFrame, size: int, chunk_rows: int) -> np.ndarray:
+    """Centres of unit length, about one for every ``chunk_rows`` vectors."""
+    unit = _unit_scaler()
+    drawn = F.pmod(F.hash("id"), F.lit(math.ceil(size / _SAMPLE_ROWS))) == 0
+    sample = vectors.where(drawn).orderBy(F.hash("id"), "id").limit(_SAMPLE_ROWS)
+    points = unit(sample.toArrow()["vector"].to_pandas())
+    centres = points[: min(math.ceil(size / chunk_rows), _MOST_CELLS)]
+    strips = np.array_split(points, math.ceil(len(points) / _STRIP_ROWS))
+    for _ in range(_FITTING_STEPS):
+        cells = np.concatenate([(strip @ centres.T).argmax(axis=1) for strip in strips])
+        centres = unit(pd.DataFrame(points).groupby(cells).sum().to_numpy())
+    return centres
+
+
+def _filed(
+    vectors: DataFrame, centres: np.ndarray, chunk_rows: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The vectors with their ``chunk``, and the centre of each chunk."""
+    unit, strip_rows = _unit_scaler(), _STRIP_ROWS
+
+    @F.pandas_udf("int")
+    def nearest_centre(batch: pd.Series) -> pd.Series:
+        strips = np.array_split(unit(batch), math.ceil(len(batch) / strip_rows))
+        return pd.Series(np.concatenate([(strip @ centres.T).argmax(axis=1) for strip in strips]))
+
+    placed = materialize(vectors.withColumn("cell", nearest_centre("vector")))
+    cells, sizes = np.array(sorted(placed.groupBy("cell").count().collect())).T
+    parts = np.ceil(sizes / (2 * chunk_rows)).astype(np.int64)
+    layout = vectors.sparkSession.createDataFrame(
+        pd.DataFrame({"cell": cells, "parts": parts, "first": parts.cumsum() - parts})
+    )
+    chunk = (F.col("first") + F.pmod(F.xxhash64("id"), "parts")).cast("int").alias("chunk")
+    filed = placed.join(F.broadcast(layout), "cell").select("id", "vector", chunk)
+    return materialize(filed), centres[cells.repeat(parts)]
+
+
+def _needed_reach(
+    filed: DataFrame, centres: np.ndarray, count: int, min_recall: float, probe_rows: int
+) -> int:
+    """How many of their nearest chunks hold ``min_recall`` of the probes' true neighbours."""
+    unit = _unit_scaler()
+    probes = filed.orderBy(F.xxhash64("id")).limit(probe_rows).toPandas()
+    ids, points = probes["id"].to_numpy(), unit(probes["vector"])
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = probes["id"].to_numpy()
+        turns = np.argsort(-points @ centres.T, axis=1, kind="stable").argsort(axis=1)
         for batch in batches:
-            cosines = np.stack(probes["vector"]) @ np.stack(batch["vector"]).T
-            cosines[ids[:, None] == batch["id"].to_numpy()] = -np.inf
-            best = np.sort(cosines, axis=1)[:, -count:]
-            yield pd.DataFrame({"id": ids.repeat(best.shape[1]), "bar": best.ravel()})
-
-    offers = unit.mapInPandas(scan, f"id {dict(vectors.dtypes)['id']}, bar double")
-    nearest = top_k(offers.where(F.col("bar") > -np.inf), ["id"], [F.desc("bar")], count)
-    return materialize(nearest.groupBy("id").agg(F.min("bar").alias("bar")))
-
-
-def _search_orderings(vectors: DataFrame, count: int, chunk_rows: int, seed: int) -> DataFrame:
-    """Each ``id`` with the ``similarity`` of its nearest ``other_id`` in each of its chunks."""
-    id_type, bits, orderings = dict(vectors.dtypes)["id"], _CODE_BITS, _ORDERINGS_PER_PASS
-
-    @F.pandas_udf("array<bigint>")
-    def codes(batch: pd.Series) -> pd.Series:
-        points = np.stack(batch.to_numpy())
-        planes = np.random.default_rng(seed).normal(size=(points.shape[1], orderings * bits))
-        sides = (points @ planes > 0).reshape(len(points), orderings, bits)
-        return pd.Series(list(sides @ (1 << np.arange(bits, dtype=np.int64))))
-
-    def search(chunk: pd.DataFrame) -> pd.DataFrame:
-        ids = chunk["id"].to_numpy()
-        points = np.stack(chunk["vector"].to_numpy()).astype(np.float64)
-        points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), np.finfo(float).tiny)
-        cosines = np.clip(points @ points.T, -1, 1)
-        np.fill_diagonal(cosines, -np.inf)
-        kept = min(count, len(ids) - 1)
-        rows = np.repeat(np.arange(len(ids)), kept)
-        columns = np.argpartition(-cosines, kept, axis=1)[:, :kept].ravel()
+            cosines = points @ unit(batch["vector"]).T
+            own = pd.Index(ids).get_indexer(batch["id"])
+            cosines[own[own >= 0], own >= 0] = -np.inf
+            kept = min(count, len(batch))
+            rows = np.arange(len(ids)).repeat(kept)
+            columns = np.argpartition(cosines, -kept, axis=1)[:, -kept:].ravel()
+            reach = turns[rows, batch["chunk"].to_numpy()[columns]] + 1
+            yield pd.DataFrame({"probe": rows, "cosine": cosines[rows, columns], "reach": reach})
+
+    offers = filed.mapInPandas(scan, "probe long, cosine double, reach long")
+    offers = offers.where(F.col("cosine") > -np.inf)
+    nearest = top_k(offers, ["probe"], [F.desc("cosine"), "reach"], count)
+    reaches = sorted(row["reach"] for row in nearest.collect())
+    return reaches[max(math.ceil(min_recall * len(reaches)) - 1, 0)]
+
+
+def _search(
+    asking: DataFrame, filed: DataFrame, centres: np.ndarray, count: int, reach: int, shards: int
+) -> DataFrame:
+    """Each asking ``id`` with the ``similarity`` of its nearest ``other_id`` in each shard."""
+    id_type, unit, strip_rows = dict(filed.dtypes)["id"], _unit_scaler(), _STRIP_ROWS
+
+    @F.pandas_udf("array<int>")
+    def nearest_chunks(batch: pd.Series) -> pd.Series:
+        strips = np.array_split(unit(batch), math.ceil(len(batch) / strip_rows))
+        orders = (np.argsort(-strip @ centres.T, axis=1, kind="stable") for strip in strips)
+        return pd.Series([row for order in orders for row in order[:, :reach].astype(np.int32)])
+
+    def answer(queries: pd.DataFrame, ids: np.ndarray, chunks: dict) -> pd.DataFrame:
+        points, wanted = unit(queries["vector"]), np.concatenate(queries["chunks"].to_numpy())
+        askers = np.arange(len(points)).repeat(queries["chunks"].map(len))
+        # One spare place allows for the vector itself.
+        best = np.full((len(points), count + 1), -np.inf)
+        others = np.zeros(best.shape, np.int64)
+        for chunk, places in pd.Series(wanted).groupby(wanted).indices.items():
+            if chunk not in chunks:
+                continue
+            members, stored = chunks[chunk]
+            for rows in np.array_split(askers[places], math.ceil(len(places) / strip_rows)):
+                cosines = points[rows] @ stored.T
+                while len(rows):
+                    lines, top = np.arange(len(rows)), cosines.argmax(axis=1)
+                    offered, worst = cosines[lines, top], best[rows].argmin(axis=1)
+                    cosines[lines, top] = -np.inf
+                    better = offered > best[rows, worst]
+                    rows, cosines = rows[better], cosines[better]
+                    best[rows, worst[better]] = offered[better]
+                    others[rows, worst[better]] = members[top[better]]
+        rows, columns = np.nonzero(best > -np.inf)
         return pd.DataFrame(
-            {"id": ids[rows], "other_id": ids[columns], "similarity": cosines[rows, columns]}
+            {
+                "id": queries["id"].to_numpy()[rows],
+                "other_id": ids[others[rows, columns]],
+                "similarity": best[rows, columns].clip(-1, 1),
+            }
         )
 
-    coded = vectors.select("*", F.posexplode_outer(codes("vector")).alias("ordering", "code"))
-    placed = numbered(coded, ["code", "id"], "place", keys=["ordering"])
-    chunks = F.ceil(F.col("place_total") / max(chunk_rows, 2 * count + 2))
-    chunked = placed.withColumn("chunk", F.ceil(F.col("place") * chunks / F.col("place_total")))
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, chunks = [], None
+        for batch in batches:
+            queries = batch[batch["asks"]]
+            if chunks is None:
+                held.append(batch[~batch["asks"]])
+                if queries.empty:
+                    continue
+                shard = pd.concat(held, ignore_index=True)
+                ids = shard["id"].to_numpy()
+                chunks = {
+                    chunk: (rows.index.to_numpy(), unit(rows["vector"]))
+                    for chunk, rows in shard.groupby("chunk")
+                }
+            yield answer(queries, ids, chunks)
+
+    homes = F.array_distinct(F.transform("chunks", lambda chunk: chunk % shards))
+    at_home = F.filter("chunks", lambda chunk: chunk % shards == F.col("shard"))
+    visitors = (
+        asking.withColumn("chunks", nearest_chunks.asNondeterministic()("vector"))
+        .withColumn("shard", F.explode(homes))
+        .withColumns({"chunks": at_home, "asks": F.lit(True)})
+    )
+    residents = filed.withColumns({"shard": F.col("chunk") % shards, "asks": F.lit(False)})
+    # A task holds only its shard's chunks, and the asking vectors stream past them.
     return (
-        chunked.select("ordering", "chunk", "id", "vector")
-        .repartition(shuffle_partitions(vectors.sparkSession), "ordering", "chunk")
-        .groupBy("ordering", "chunk")
-        .applyInPandas(search, f"id {id_type}, other_id {id_type}, similarity double")
+        residents.unionByName(visitors, allowMissingColumns=True)
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("asks", "id")
+        .mapInPandas(search, f"id {id_type}, other_id {id_type}, similarity double")
+        .where(F.col("id") != F.col("other_id"))
     )
-
-
-def _unit_length() -> Column:
-    vector = F.col("vector").cast("array<double>")
-
-    def scaled(squares: Column) -> Column:
-        return F.transform(vector, lambda x: F.zeroifnull(F.try_divide(x, F.sqrt(squares))))
-
-    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x, scaled)

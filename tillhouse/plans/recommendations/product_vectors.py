@@ -1,5 +1,7 @@
 """Product vectors learned from shopper behaviour, and the nearest products by them."""
 
+import math
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,9 @@ from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import load_table, overwrite_table
 
+_FEWEST_BLOCKS = 8
+_RATINGS_PER_BLOCK = 8_000_000
+
 
 def learn_vectors(
     events: DataFrame, dimensions: int = 32, iterations: int = 10, shard_rows: int = 1_000_000
@@ -37,7 +42,7 @@ def learn_vectors(
         )
 
     ratings = materialize(ratings)
-    blocks = shuffle_partitions(events.sparkSession)
+    blocks = training_blocks(events.sparkSession, ratings.count())
     model = ALS(
         userCol="user_id_index",
         itemCol="product_id_index",
@@ -48,12 +53,20 @@ def learn_vectors(
         regParam=0.3,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
+        # A checkpoint lets Spark drop the shuffle files of the iterations before it.
+        checkpointInterval=2,
         seed=0,
     ).fit(ratings)
     shards = ratings.groupBy("product_id", F.col("product_id_index").alias("id")).count()
     return merge_shards(shards.join(model.itemFactors, "id"), dimensions)
 
 
+def training_blocks(spark: SparkSession, ratings: int) -> int:
+    """As few blocks as fit a task, since each iteration copies a vector to every block using it."""
+    fewest = min(shuffle_partitions(spark), _FEWEST_BLOCKS)
+    return max(fewest, math.ceil(ratings / _RATINGS_PER_BLOCK))
+
+
 def merge_shards(shards: DataFrame, dimensions: int) -> DataFrame:
     """Each product's ``users`` and ``vector``, from its shards' ``count`` and ``features``."""
     rows = F.col("count")
