@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, rows_of, table
+from tillhouse.operators import set_similarity
 from tillhouse.operators.nearest_vectors import nearest_vectors
 from tillhouse.operators.set_similarity import most_similar_sets
 
@@ -48,6 +49,28 @@ def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(spark):
     assert_same_rows(seconds, [(0, 0.6, 99_998), (2, 0.6, 2)])
 
 
+@pytest.mark.parametrize("crowded_above", [0, 10_000])
+def test_only_the_best_of_many_matches_leave_a_task(spark, monkeypatch, crowded_above):
+    offers, best_matches = [], set_similarity._best_matches
+
+    def watched(*arguments):
+        offers.append(best_matches(*arguments))
+        return offers[-1]
+
+    monkeypatch.setattr(set_similarity, "_best_matches", watched)
+    monkeypatch.setattr(set_similarity, "_TILE_ROWS", 600)
+    # All 1,600 sets differ and match. The closest are those in the same row or column of a grid.
+    tokens = "array('a', 'b', 'c', 'd', 'row' || (id div 40), 'column' || (id % 40)) AS tokens"
+    grid = spark.range(1_600).selectExpr("id", "0 AS block", tokens)
+    expected = []
+    for number in range(1_600):
+        row, column = divmod(number, 40)
+        closest = {*range(40 * row, 40 * row + 40), *range(column, 1_600, 40)} - {number}
+        expected += [(number, *match, 5 / 7) for match in enumerate(sorted(closest)[:2], start=1)]
+    assert_same_rows(most_similar_sets(grid, 2, 0.5, crowded_above), expected)
+    assert sum(rows.count() for rows in offers) < 20 * 1_600
+
+
 def test_nearest_vectors_are_mostly_the_true_ones_with_exact_cosines(spark):
     rng = np.random.default_rng(6)
     points = np.repeat(rng.normal(size=(100, 16)), 20, axis=0) + rng.normal(0, 0.4, (2_000, 16))

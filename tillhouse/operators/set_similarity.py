@@ -1,29 +1,37 @@
 """Exact nearest neighbours by Jaccard similarity, without comparing all pairs.
 
-Candidates come from prefix filtering on pairs of tokens (Wang, Li and Feng, "Can we beat the prefix
-filtering?", 2012). With tokens ordered from rare to common, two sets that are similar enough have
-their first two common tokens near their starts. That pair is their signature, and their overlap is
-the signature plus whatever their tails, the tokens after it, have in common. Under any later
-signature the same sum can only be too low, so the highest one found is exact.
+Candidates come from prefix filtering (Bayardo, Ma and Srikant, "Scaling up all pairs similarity
+search", 2007). With tokens ordered from rare to common, two sets that are similar enough have their
+first common token near their starts. That token is their signature, and their overlap is whatever
+their tails, the tokens from it on, have in common. Under any later signature the same count can
+only be too low, so the highest one found is exact.
+
+The sets of a signature are compared inside a task, and only the best matches of each leave it. What
+is shuffled thus follows the number of sets and not that of their pairs.
 """
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.values import computed_once, fingerprint
-from tillhouse.operators.joins import salted_join, skew_join
+from tillhouse.functions.values import fingerprint
+from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordering import top_k
-from tillhouse.operators.reshape import both_ways, union_all
+from tillhouse.operators.reshape import union_all
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
-# Larger sets would have too many pairs of tokens, and are signed by single tokens.
-_LARGEST_PAIRED = 24
-
 # Where candidates abound, most sets find enough neighbours at one of these, among far fewer.
 _HIGHER_THRESHOLDS = (0.8, 0.7, 0.6)
 
+_TILE_ROWS = 65_536
+_SLAB_ROWS = 128
+_STRIP_ROWS = 256
+_PANEL_ROWS = 1024
+
 _SLACK = 1e-9
 
 
@@ -31,8 +39,8 @@ def most_similar_sets(
     sets: DataFrame,
     count: int,
     threshold: float,
-    crowded_above: int = 128,
-    candidates_per_set: int = 2000,
+    crowded_above: int = 2 * _TILE_ROWS,
+    candidates_per_set: int = 200_000,
 ) -> DataFrame:
     """Each set's ``count`` most similar other sets of its block, down to ``threshold``.
 
@@ -81,7 +89,7 @@ class _Search:
     def __init__(self, ordered: DataFrame, threshold: float, crowded_above: int):
         self._ordered = ordered
         self._threshold = threshold
-        self._is_crowded = F.col("indexed_sets") > crowded_above
+        self._is_crowded = F.col("sets") > crowded_above
 
         usage = self._entries().groupBy("signature").agg(
             F.count("*").alias("sets"),
@@ -99,88 +107,177 @@ class _Search:
 
     def best(self, count: int) -> DataFrame:
         """The open sets' best neighbours at or above the threshold."""
-        offers = self._matches(self._entries_of(self._signatures.where(~self._is_crowded)))
-        crowded = self._signatures.where(self._is_crowded)
+        crowded = materialize(self._signatures.where(self._is_crowded).select("signature"))
+        plain = skew_join(self._entries(), crowded, ["signature"], "left_anti")
+        # One spare match allows for the set itself.
+        offers = _best_matches(plain, F.col("signature"), count + 1, self._threshold)
         if not crowded.isEmpty():
-            offers = offers.unionByName(self._best_by_tails(self._entries_of(crowded), count))
-        wanted = offers.join(self._ordered.where("NOT open"), "id", "left_anti")
-        by_pair = wanted.where(F.col("id") != F.col("other_id")).groupBy("id", "other_id")
-        exact = by_pair.agg(F.max("similarity").alias("similarity"))
+            entries = skew_join(self._entries(), crowded, ["signature"], "left_semi")
+            offers = offers.unionByName(self._best_by_tails(entries, count + 1))
+        wanted = offers.where(F.col("id") != F.col("other_id")).repartition("id")
+        exact = wanted.groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
         return top_k(exact, ["id"], [F.desc("similarity"), "other_id"], count)
 
     def _best_by_tails(self, entries: DataFrame, count: int) -> DataFrame:
-        """Compare entries that differ only in their id once, and offer only their smallest ids.
+        """Of entries that differ only in their id, compare only those with the smallest ids.
 
-        A flood of near copies thus costs no more than its size. One spare id allows for the set
-        itself.
+        A flood of near copies thus costs no more than its size. What is left of a signature is cut
+        into tiles, and every two tiles meet.
         """
-        content = [name for name in entries.columns if name not in ("id", "open")]
-        entries = entries.withColumn("kind", fingerprint(*map(F.col, content)))
-        members = materialize(entries.select("id", "kind"))
-        by_kind = entries.groupBy(F.col("kind").alias("id"), *content)
-        kinds = materialize(by_kind.agg(F.max("open").alias("open")))
-        matches = self._matches(kinds).distinct().toDF("kind", "other_kind", "similarity")
-
-        leaders = top_k(members, ["kind"], ["id"], count + 1).drop("rank")
-        offers = skew_join(matches, leaders.toDF("other_id", "other_kind"), ["other_kind"])
-        best = top_k(offers, ["kind"], [F.desc("similarity"), "other_id"], count + 1)
-        return skew_join(members, best, ["kind"]).select("id", "other_id", "similarity")
-
-    def _matches(self, entries: DataFrame) -> DataFrame:
-        """``id``, ``other_id`` and ``similarity`` of the matches with an open side, both ways."""
-        own = ("id", "open", "size", "tail")
-        smaller = entries.where("indexed").select(
-            "signature", *(F.col(name).alias(f"other_{name}") for name in own)
+        kind = fingerprint(*map(F.col, ("signature", "size", "tail")))
+        members = materialize(entries.withColumn("kind", kind))
+        leaders = materialize(top_k(members, ["kind"], ["id"], count))
+        sizes = leaders.groupBy("signature").agg(F.ceil(F.count("*") / _TILE_ROWS).alias("tiles"))
+        own, other = F.pmod(F.xxhash64("id"), "tiles"), F.col("other_tile")
+        tiled = (
+            skew_join(leaders, sizes, ["signature"])
+            .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            .where((own != other) | (F.col("tiles") == 1))
         )
-        sizes, width = F.col("size") + F.col("other_size"), F.col("width")
-        needed = _share_of(sizes, self._threshold / (1 + self._threshold))
-        candidates = salted_join(entries, smaller, ["signature"], F.col("id")).where(
-            (F.col("open") | F.col("other_open"))
-            & (F.col("other_size") <= F.col("size"))
-            & (width + F.least(F.size("tail"), F.size("other_tail")) >= needed)
+        meeting = F.xxhash64("signature", F.least(own, other), F.greatest(own, other))
+        speakers = tiled.withColumn("place", meeting).withColumns(
+            {"id": F.struct("id", "kind"), "open": F.col("rank") == 1}
+        )
+        offers = _best_matches(speakers, F.col("place"), count, self._threshold)
+        offers = offers.select("id.kind", F.col("other_id.id").alias("other_id"), "similarity")
+        best = top_k(offers.distinct(), ["kind"], [F.desc("similarity"), "other_id"], count)
+        return skew_join(members.where("open"), best, ["kind"]).select(
+            "id", "other_id", "similarity"
         )
-        common = computed_once(width + F.size(F.array_intersect("tail", "other_tail")))
-        overlap = F.col("overlap")
-        matches = candidates.withColumn("overlap", common).where(overlap >= needed)
-        similarity = (overlap / (sizes - overlap)).alias("similarity")
-        return both_ways(matches.select("id", "other_id", similarity), "id", "other_id")
-
-    def _entries_of(self, signatures: DataFrame) -> DataFrame:
-        return skew_join(self._entries(), signatures, ["signature"], "left_semi")
 
     def _entries(self) -> DataFrame:
-        """Each set's signatures, with their ``width`` in tokens and the ``tail`` after them."""
-        size, tokens, place, token = map(F.col, ("size", "tokens", "place", "token"))
-        share_as_smaller = 2 * self._threshold / (1 + self._threshold)
-        least = _share_of(size, self._threshold)
-        # A set so small that one common token makes a match cannot be found by pairs either.
-        smallest_paired = math.floor(1 / share_as_smaller + _SLACK) + 1
-        meets_paired = least <= _LARGEST_PAIRED
-        meets_single = (least < smallest_paired) | (size > _LARGEST_PAIRED)
-
+        """Each set's signatures, with the ``tail`` of tokens that starts at each."""
+        size, tokens = F.col("size"), F.col("tokens")
         # A match may miss this many of the shared tokens, which bounds how late its signature is.
-        spare = F.size(tokens) - least
-        prefix = F.posexplode(F.slice(tokens, 1, spare + 2)).alias("place", "token")
-        earlier = F.slice(tokens, 1, F.when(meets_paired, place).otherwise(0))
-        itself = F.array_repeat(token, (meets_single & (place <= spare)).cast("int"))
+        spare = F.size(tokens) - _share_of(size, self._threshold)
+        prefix = F.posexplode(F.slice(tokens, 1, spare + 1)).alias("place", "signature")
         signed = self._ordered.where(spare >= 0).select("*", prefix)
-        signed = signed.withColumn("partner", F.explode(F.concat(earlier, itself)))
-
-        is_pair = F.col("partner") != token
-        width = 1 + is_pair.cast("int")
-        can_reach = width + F.size(tokens) - place - 1 >= _share_of(size, share_as_smaller)
-        suits_own_size = is_pair == size.between(smallest_paired, _LARGEST_PAIRED)
+        least_as_smaller = _share_of(size, 2 * self._threshold / (1 + self._threshold))
         return signed.select(
             "id",
             "open",
             "size",
-            F.xxhash64("partner", token).alias("signature"),
-            width.alias("width"),
-            F.slice(tokens, place + 2, F.size(tokens)).alias("tail"),
-            (can_reach & suits_own_size).alias("indexed"),
+            "signature",
+            F.slice(tokens, F.col("place") + 1, F.size(tokens)).alias("tail"),
+            (F.size(tokens) - F.col("place") >= least_as_smaller).alias("indexed"),
         )
 
 
+def _best_matches(entries: DataFrame, meeting: Column, count: int, threshold: float) -> DataFrame:
+    """Each open ``id`` with the ``similarity`` of its best ``other_id`` in each of its meetings."""
+    slab_rows, strip_rows, panel_rows, slack = _SLAB_ROWS, _STRIP_ROWS, _PANEL_ROWS, _SLACK
+    share = threshold / (1 + threshold)
+
+    # These functions are nested, so that they travel by value and executors need only numpy.
+    def overlaps(slab: pa.Table, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Both rows and the overlap of the matches, by products of token incidence matrices."""
+        tails, indexed = slab["tail"].combine_chunks(), slab["indexed"].to_numpy()
+        coded = tails.flatten().dictionary_encode()
+        codes, lengths = coded.indices.to_numpy(), tails.value_lengths().to_numpy()
+        owners, bounds = np.arange(len(slab)).repeat(lengths), np.append(0, lengths.cumsum())
+        meetings, listed = slab["meeting"].to_numpy(), np.flatnonzero(indexed)
+        # A last column takes a little less than the needed overlap off each product.
+        handicaps = -0.999 * share * sizes
+        for first in range(0, len(listed), panel_rows):
+            panel = listed[first : first + panel_rows]
+            held = np.arange(bounds[panel[0]], bounds[panel[-1] + 1])
+            held = held[indexed[owners[held]]]
+            known = np.unique(codes[held])
+            columns = np.full(len(coded.dictionary), len(known))
+            columns[known] = np.arange(len(known))
+            right = np.zeros((len(known) + 2, len(panel)), np.float32)
+            right[columns[codes[held]], np.searchsorted(panel, owners[held])] = 1
+            right[-1] = handicaps[panel]
+            for start in range(0, len(slab), strip_rows):
+                end = min(start + strip_rows, len(slab))
+                held = slice(bounds[start], bounds[end])
+                left = np.zeros((end - start, len(right)), np.float32)
+                left[owners[held] - start, columns[codes[held]]] = left[:, -1] = 1
+                products = left @ right
+                near = np.flatnonzero(products >= -handicaps[start:end, None].astype(np.float32))
+                ones, others = near // len(panel) + start, panel[near % len(panel)]
+                common = np.rint(products.ravel()[near] - handicaps[others])
+                enough = common >= (sizes[ones] + sizes[others]) * share - slack
+                match = enough & (meetings[ones] == meetings[others])
+                yield ones[match], others[match], common[match]
+                match &= ~indexed[ones]
+                yield others[match], ones[match], common[match]
+
+    def ranked(slab: pa.Table) -> tuple[np.ndarray, ...]:
+        """Both rows and the similarity of each row's best matches, in the order of the rows."""
+        sizes = slab["size"].to_numpy()
+        bars, last_others = np.zeros(len(slab)), np.zeros(len(slab), int)
+
+        def best_of(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+            ones, others, scores = map(np.concatenate, zip(*found))
+            order = np.lexsort((others, -scores, ones))
+            places = np.arange(len(order)) - np.searchsorted(ones[order], ones[order])
+            last, kept = order[places == count - 1], order[places < count]
+            bars[ones[last]], last_others[ones[last]] = scores[last], others[last]
+            return ones[kept], others[kept], scores[kept]
+
+        found, waiting = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], 0
+        for ones, others, common in overlaps(slab, sizes):
+            scores = common / (sizes[ones] + sizes[others] - common)
+            bar = bars[ones]
+            good = np.flatnonzero((scores > bar) | (scores == bar) & (others < last_others[ones]))
+            found.append((ones[good], others[good], scores[good]))
+            waiting += len(good)
+            if waiting > 2 * count * len(slab):
+                found, waiting = [best_of(found)], 0
+        return best_of(found)
+
+    def compare(slab: pa.Table) -> list[pa.RecordBatch]:
+        """Rank the first few of the rows that are alike, and give all the matches of the first."""
+        tails = slab["tail"].combine_chunks()
+        lengths = tails.value_lengths().to_numpy()
+        # Tokens are hashes, so their sum is a hash of the tail.
+        kinds = np.add.reduceat(tails.flatten().to_numpy(), lengths.cumsum() - lengths)
+        kinds += slab["size"].to_numpy() + slab["meeting"].to_numpy()
+        order = np.argsort(kinds, kind="stable")
+        firsts = np.searchsorted(kinds[order], kinds[order])
+        leaders = np.sort(order[np.arange(len(slab)) - firsts < count])
+        ones, others, scores = ranked(slab.take(leaders))
+
+        asks = slab["open"].to_numpy()[order]
+        speakers = order[firsts[asks]]
+        starts = np.searchsorted(leaders[ones], speakers)
+        matches = np.searchsorted(leaders[ones], speakers, "right") - starts
+        picks = (starts - matches.cumsum() + matches).repeat(matches) + np.arange(matches.sum())
+        best = {
+            "id": slab["id"].take(order[asks].repeat(matches)),
+            "other_id": slab["id"].take(leaders[others[picks]]),
+            "similarity": scores[picks],
+        }
+        return pa.table(best).to_batches()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cut the rows into slabs of one large meeting or several small ones."""
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([*(rest.to_batches() if rest else []), batch])
+            meetings, start, previous = rows["meeting"].to_numpy(), 0, 0
+            for end in (np.flatnonzero(meetings[1:] != meetings[:-1]) + 1).tolist():
+                if end - start > slab_rows and previous > start:
+                    yield from compare(rows[start:previous])
+                    start = previous
+                previous = end
+            if previous > start:
+                yield from compare(rows[start:previous])
+            rest = rows[previous:]
+        if rest:
+            yield from compare(rest)
+
+    id_type = dict(entries.dtypes)["id"]
+    # With the rows in the order of their ids, a tie goes to the earlier row.
+    return (
+        entries.select(meeting.alias("meeting"), "id", "open", "size", "tail", "indexed")
+        .repartition(shuffle_partitions(entries.sparkSession), "meeting")
+        .sortWithinPartitions("meeting", "id")
+        .mapInArrow(search, f"id {id_type}, other_id {id_type}, similarity double")
+    )
+
+
 def _share_of(tokens: Column, share: float) -> Column:
     """The fewest whole tokens that make up the share."""
     return F.ceil(tokens * share - _SLACK).cast("int")
