@@ -3,9 +3,11 @@ from collections import Counter
 from datetime import date
 
 from tests.support import assert_same_rows, at, rows_of, settings, sql_rows, table
+from tillhouse import session
 from tillhouse.plans.behaviour.categories import approx_category_reach
 from tillhouse.plans.behaviour.engagement import ENGAGEMENT, update_engagement
 from tillhouse.plans.behaviour.features import build_user_features
+from tillhouse.plans.behaviour.view_features import build_view_features
 from tillhouse.plans.graphs.browsing import product_communities
 from tillhouse.schemas import EVENTS, PRODUCTS
 from tillhouse.sources.tables import read_table
@@ -73,3 +75,18 @@ def test_communities_are_modular_and_the_same_on_every_run(spark, sample_dir):
 
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert rows_of(product_communities(spark, sample_dir)) == rows
+
+
+def test_more_views_get_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    events = table(spark, [("a", "view", "p", at(hours=n), None) for n in range(60)], EVENTS)
+    narrow = {
+        session.SHUFFLE_PARTITIONS: "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, narrow):
+        features = build_view_features(events, str(tmp_path / "features"))
+        assert session.shuffle_partitions(spark) == 1
+    assert len(features.inputFiles()) == 6
+    assert_same_rows(features, [("a", "p", at(hours=n), n, 0, n, 0, False) for n in range(60)])

@@ -50,7 +50,8 @@ def running_totals(
     pieces = materialize(rows.repartitionByRange(*keys, *order).withColumn("_piece", _piece(keys)))
     so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    shifted = pieces.join(_shifts(pieces, keys, amounts), "_piece", "left")
+    # The window needs this shuffle anyway, and a broadcast would put every key into each task.
+    shifted = pieces.join(_shifts(pieces, keys, amounts).hint("merge"), "_piece", "left")
     return shifted.withColumns(totals).drop("_piece")
 
 

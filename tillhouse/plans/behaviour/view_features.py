@@ -8,6 +8,7 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.operators.timelines import count_in_past, with_followers
 from tillhouse.plans.behaviour.actions import USER_AND_PRODUCT, is_type, product_actions
 from tillhouse.schemas import PURCHASE, VIEW
+from tillhouse.session import shuffles_sized_for
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import load_table, overwrite_table
 
@@ -18,7 +19,14 @@ def build_view_features(events: DataFrame, output: str, table_format: str = "par
     The week excludes the view's own instant. ``label`` says whether the user bought the product
     within the next 24 hours, both ends included.
     """
-    actions = materialize(product_actions(events, VIEW, PURCHASE).distinct())
+    actions = product_actions(events, VIEW, PURCHASE)
+    # A view is sorted twice among the others: at its own time, and at the start of its week.
+    with shuffles_sized_for(events.sparkSession, 2 * actions.count()):
+        rows = _view_features(materialize(actions.distinct()))
+        return overwrite_table(rows, output, table_format=table_format)
+
+
+def _view_features(actions: DataFrame) -> DataFrame:
     views, purchases = actions.where(is_type(VIEW)), actions.where(is_type(PURCHASE))
     bought = {"label": F.lit(True)}
     rows = with_followers(views, purchases, USER_AND_PRODUCT, "event_time", DAY, bought)
@@ -29,8 +37,7 @@ def build_view_features(events: DataFrame, output: str, table_format: str = "par
         rows = skew_join(rows, past, [f"{side}_id", "event_time"], "left")
         features += kinds
     view_time = F.col("event_time").alias("view_time")
-    rows = rows.select(*USER_AND_PRODUCT, view_time, *features, "label")
-    return overwrite_table(rows, output, table_format=table_format)
+    return rows.select(*USER_AND_PRODUCT, view_time, *features, "label")
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:

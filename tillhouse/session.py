@@ -1,7 +1,9 @@
 """Spark session defaults, and helpers for working with a session."""
 
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -10,6 +12,9 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# So many narrow rows can be sorted and grouped in a few hundred megabytes.
+ROWS_PER_TASK = 400_000
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins on hot keys count on adaptive execution to split oversized partitions.
@@ -45,6 +50,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The session's shuffle width, or more if its tasks would get too many of the ``rows``."""
+    return max(shuffle_partitions(spark), math.ceil(rows / ROWS_PER_TASK))
+
+
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Widen the shuffles that run in the block. Adaptive execution can only narrow them."""
+    earlier = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    spark.conf.set(SHUFFLE_PARTITIONS, partitions_for(spark, rows))
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(SHUFFLE_PARTITIONS, earlier)
+
+
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     """The session's settings that begin with ``prefix``, named without it."""
     return {
