@@ -158,3 +158,18 @@ def test_a_word_keeps_its_vote_for_every_category_it_points_to(spark, tmp_path):
     titles = table(spark, titles, "title string, category_id bigint")
     title_categories.learn_votes(titles, str(tmp_path))
     assert spark.read.parquet(str(tmp_path / "votes")).where("word = 'common'").count() == 12
+
+
+@pytest.mark.parametrize("broadcast_votes", [0, 3, 1_000])
+def test_broadcast_and_joined_votes_add_up_alike(spark, tmp_path, monkeypatch, broadcast_votes):
+    monkeypatch.setattr(title_categories, "BROADCAST_VOTES", broadcast_votes)
+    priors = table(spark, [(1, 0.2), (2, 0.3), (3, 0.5)], "category_id bigint, prior double")
+    priors.write.parquet(str(tmp_path / "priors"))
+    votes = [("red", 2, 0.3), ("red", 1, 0.3), ("lamp", 2, 0.1), ("faint", 2, 1e-9)]
+    votes = table(spark, votes, "word string, category_id bigint, vote double")
+    votes.write.parquet(str(tmp_path / "votes"))
+
+    expected = [("A", "red", 1), ("B", "Red lamp", 2), ("C", "faint", 2), ("D", "new", 3)]
+    expected += [("E", "", 3), ("F", None, 3)]
+    titles = table(spark, expected, "asin string, title string")
+    assert_same_rows(title_categories.with_predicted_category(titles, str(tmp_path)), expected)

@@ -2,16 +2,21 @@
 
 Every word votes for the categories in which it is more common than elsewhere, as strongly as it
 points to them. The model is a table of these votes, so it grows with the vocabulary on the cluster
-and is applied by a join.
+and is applied by a join. Only the votes of the most used words, a bounded number, go to every task.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import words
 from tillhouse.operators.joins import skew_join, with_values
-from tillhouse.operators.ordering import top_k
 from tillhouse.plans.models.training import is_held_out, without_model
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.model_cards import write_card
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import load_tables, overwrite_table, read_table
@@ -21,6 +26,10 @@ PARAMETERS = {
     "smoothing": 2,
 }
 
+BROADCAST_VOTES = 1_000_000
+
+_TALLIES_AT_ONCE = 100_000
+
 _RESULT = "asin string, category_id bigint, predicted_category_id bigint"
 
 
@@ -48,16 +57,62 @@ def with_predicted_category(titles: DataFrame, model_dir: str) -> DataFrame:
     spark = titles.sparkSession
     priors, votes = (read_table(spark, f"{model_dir}/{name}") for name in ("priors", "votes"))
     commonest = priors.orderBy(F.desc("prior"), "category_id").first()["category_id"]
-
-    uses = titles.select("asin", F.explode(words("title")).alias("word"))
-    # Decimal sums do not depend on the order of the rows, so neither do ties.
-    tallies = skew_join(uses, votes, ["word"], "left").groupBy("asin", "category_id").agg(
-        F.sum(F.col("vote").cast("decimal(8, 6)")).alias("votes")
+    categories = priors.count()
+
+    # Sums of whole millionths do not depend on the order of the rows, so neither do ties.
+    units = (F.col("vote").cast("decimal(8, 6)") * 1_000_000).cast("int").alias("units")
+    ballot = F.collect_list(F.struct("category_id", units)).alias("ballot")
+    ballots = materialize(votes.groupBy("word").agg(ballot))
+    worded = materialize(titles.withColumn("_words", words("title")))
+    uses = worded.select("asin", F.explode("_words").alias("word"))
+
+    demand = uses.groupBy("word").count().join(ballots, "word")
+    costliest = demand.orderBy(F.desc(F.col("count") * F.size("ballot")), "word")
+    common = materialize(costliest.limit(BROADCAST_VOTES // categories).select("word", "ballot"))
+    rare_uses = uses.join(F.broadcast(common.select("word")), "word", "left_anti")
+    rare = skew_join(rare_uses, ballots, ["word"], "left").groupBy("asin").agg(
+        F.flatten(F.collect_list("ballot")).alias("_ballot")
     )
-    winners = top_k(tallies, ["asin"], [F.desc("votes"), "category_id"], 1)
-    chosen = winners.select("asin", F.col("category_id").alias("chosen"))
-    predicted = F.coalesce("chosen", F.lit(commonest)).alias("predicted_category_id")
-    return titles.join(chosen, "asin", "left").select(*titles.columns, predicted)
+    dealt = worded.repartition(shuffle_partitions(spark), "asin").join(rare, "asin", "left")
+    predicted = F.coalesce(_winner(common, categories), F.lit(commonest))
+    return dealt.select(*titles.columns, predicted.alias("predicted_category_id"))
+
+
+def _winner(common: DataFrame, categories: int) -> Column:
+    """The category with most votes from a row's ``_ballot`` and from its ``common`` ``_words``."""
+    shared = common.sparkSession.sparkContext.broadcast(common.toArrow())
+    step = max(_TALLIES_AT_ONCE // categories, 1)
+
+    def tally(known: pa.Table, used: pa.Array, own: pa.Array) -> Iterator[pa.Array]:
+        ballots = known["ballot"].combine_chunks()
+        places = pc.index_in(used.flatten(), known["word"].combine_chunks())
+        bounds = np.append(0, lengths(used).cumsum())
+        for start in range(0, len(used), step):
+            end = min(start + step, len(used))
+            rows, cast = np.arange(end - start), ballots.take(places[bounds[start] : bounds[end]])
+            voters = rows.repeat(np.diff(bounds[start : end + 1])).repeat(lengths(cast))
+            voters = np.append(voters, rows.repeat(lengths(own[start:end])))
+            sides = cast.flatten().flatten(), own[start:end].flatten().flatten()
+            choices, units = map(pa.concat_arrays, zip(*sides))
+            if not len(choices):
+                yield pa.nulls(len(rows), choices.type)
+                continue
+            names = choices.unique().sort(null_placement="at_start")
+            cells = voters * len(names) + pc.index_in(choices, names).to_numpy()
+            sums = np.bincount(cells, units.to_numpy(), len(rows) * len(names))
+            # A vote that rounds to nothing still beats no vote.
+            sums[cells] += 1
+            sums = sums.reshape(len(rows), -1)
+            yield names.take(pa.array(sums.argmax(axis=1), mask=~sums.any(axis=1)))
+
+    def lengths(lists: pa.Array) -> np.ndarray:
+        return lists.value_lengths().fill_null(0).to_numpy()
+
+    @F.arrow_udf(common.schema["ballot"].dataType.elementType["category_id"].dataType)
+    def winner(used: pa.Array, own: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(tally(shared.value, used, own)))
+
+    return winner("_words", "_ballot")
 
 
 def suggest_categories(products: DataFrame, categories: DataFrame, model_dir: str) -> DataFrame:
