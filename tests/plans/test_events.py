@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from tests.support import assert_same_rows, at, crash_in, event_message, message, table
-from tillhouse.plans.events import compaction
+from tillhouse.plans.events import compaction, decoding
 from tillhouse.plans.events.decoding import decode_events, rejection_reason
 from tillhouse.plans.events.silver import backfill_events, clean_events
 from tillhouse.schemas import EVENT_PAYLOAD, EVENTS, MESSAGES
@@ -133,3 +133,26 @@ def test_a_compaction_that_loses_rows_is_refused(spark, scattered, monkeypatch):
     with pytest.raises(RuntimeError, match="changed a row count"):
         compaction.compact_events(spark, scattered.path)
     assert_same_rows(scattered.read(), SCATTERED * 2)
+
+
+def test_only_payloads_that_can_be_of_the_wanted_type_are_parsed(spark, monkeypatch):
+    parsed = []
+
+    def watched(messages, keep):
+        parsed.append(messages.count())
+        return decode_events(messages, keep)
+
+    monkeypatch.setattr(decoding, "decode_events", watched)
+    # Made-up payloads, one of them deliberately not UTF-8.
+    payloads = [
+        '{"event_type": "purchase"}',
+        r'{"event_type": "purchase"}',
+        '{"event_type": "view", "user_id": "purchase"}',
+        b'\xff{"event_type": "purchase"}',
+        '{"event_type": "view"}',
+        None,
+    ]
+    messages = table(spark, [message(*numbered) for numbered in enumerate(payloads)], MESSAGES)
+    purchases = decoding.decode_events_of_type(messages, "purchase", ["msg_offset"])
+    assert_same_rows(purchases.select("msg_offset"), [(0,), (1,)])
+    assert parsed == [4]

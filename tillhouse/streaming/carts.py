@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import HOUR, time_slot
 from tillhouse.functions.values import holds
 from tillhouse.operators.joins import absent_from, with_values
-from tillhouse.plans.events.decoding import decode_events, is_timely
+from tillhouse.plans.events.decoding import decode_events_of_type, is_timely
 from tillhouse.schemas import ADD_TO_CART, EVENT_TOPIC, PURCHASE, REMOVE_FROM_CART
 from tillhouse.sources.broker import Broker
 from tillhouse.sources.keyed_table import KeyedTable
@@ -78,10 +78,10 @@ def match_conversions(
     messages = broker.subscribe(EVENT_TOPIC)
     complete = F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
     used = complete & F.col("event_type").isin(ADD_TO_CART, PURCHASE) & is_timely(tolerance)
-    usable = decode_events(messages, keep=["msg_offset", "msg_timestamp"]).where(used)
 
     def distinct_times(event_type: str, name: str) -> DataFrame:
-        chosen = usable.where(F.col("event_type") == event_type)
+        envelope = ["msg_offset", "msg_timestamp"]
+        chosen = decode_events_of_type(messages, event_type, envelope).where(used)
         salt = F.pmod("msg_offset", F.lit(_SALTS)).alias("salt")
         times = chosen.select(*_KEYS, F.col("timestamp").alias(name), salt)
         times = times.withWatermark(name, watermark_delay(tolerance, partition_lag))
