@@ -35,3 +35,22 @@ def test_updates_in_any_order_and_across_a_crash_give_the_newest_rows(
     )
     rejects = read_table(spark, f"{output}/rejects").select("record_text", "reason")
     assert_same_rows(rejects, [(record(""), "missing_id"), ("x,y", "bad_value")])
+
+
+def test_a_batch_works_out_the_current_rows_once(spark, broker, output, checkpoint, monkeypatch):
+    sources, merged = [], catalog_sync._Feed.merged
+
+    def watched(feed, current, screened):
+        sources.extend(current.inputFiles())
+        return merged(feed, current, screened)
+
+    monkeypatch.setattr(catalog_sync._Feed, "merged", watched)
+    products = table(spark, [product("A")], schemas.PRODUCTS)
+    categories = table(spark, [(1, "Lamps")], schemas.CATEGORIES)
+    records = table(spark, [(1, record("A", "2"))], schemas.CSV_RECORDS)
+    catalog_sync.publish_records(records, broker, schemas.PRODUCT_RECORD_TOPIC)
+    catalog_sync.sync_dimension(broker, products, categories, output, checkpoint).awaitTermination()
+
+    gold = catalog_sync.read_synced_dimension(spark, output)
+    assert_same_rows(gold.select("product_id", "price", "category"), [("A", 2.0, "Lamps")])
+    assert sources and not any(output in path for path in sources)

@@ -1,6 +1,7 @@
 """Keeping the gold product dimension current from topics of product and category records."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tillhouse.schemas import (
     PRODUCT_RECORD_TOPIC,
     PRODUCTS,
 )
+from tillhouse.session import run_together
 from tillhouse.sources.broker import Broker, FolderBroker, on_topic
 from tillhouse.sources.csv_files import parse_records
 from tillhouse.sources.keyed_table import KeyedTable
@@ -108,11 +110,16 @@ def sync_dimension(
         tables[feed.topic].start_with(rows.withColumn(feed.version, stored))
     gold.start_with(join_categories(*(t.read() for t in tables.values()), [_PRODUCTS.version]))
 
+    def prepare(feed: _Feed, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        screened = materialize(feed.screened(batch), spark)
+        # Three steps use the current rows, and finding them among their changes takes a shuffle.
+        return screened, feed.merged(materialize(tables[feed.topic].read()), screened)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        screened = [materialize(feed.screened(batch), spark) for feed in _FEEDS]
+        steps = (partial(prepare, feed, batch) for feed in _FEEDS)
+        screened, sides = zip(*run_together(spark, *steps))
         refused = union_all(rows.select(*rejects.schema.names) for rows in screened)
         rejects.append(refused.where(F.col("reason").isNotNull()), batch_id)
-        sides = [f.merged(tables[f.topic].read(), rows) for f, rows in zip(_FEEDS, screened)]
 
         # A pair of an arriving and a leaving row never existed, and its changes cancel out.
         change = F.col(_PRODUCTS.change) + F.col(_CATEGORIES.change)
