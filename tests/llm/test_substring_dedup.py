@@ -5,7 +5,12 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows
-from tillhouse.llm.substring_dedup import level_lengths, remove_repeats, without_repeats
+from tillhouse.llm.substring_dedup import (
+    level_lengths,
+    remove_repeats,
+    share_bytes,
+    without_repeats,
+)
 
 
 def brute_force(rows, window):
@@ -70,3 +75,9 @@ def test_a_corpus_without_candidates_or_without_rows_is_left_alone(spark):
     text = prose(99, 1)
     assert_same_rows(remove_repeats(documents(spark, [(1, text)])), [(1, 99, 0, [], text)])
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_parcels_between_chunks_and_buckets_grow_no_faster_than_the_text():
+    small, large = ((size / share_bytes(size)) ** 2 for size in (10**9, 30 * 10**9))
+    assert large / small == pytest.approx(30, rel=1e-3)
+    assert share_bytes(10**15) <= 32 << 20

@@ -59,7 +59,9 @@ _PARCELS = (
 
 _SPANS = "key binary, spans array<struct<first: long, end: long>>"
 
-_TEXT_BYTES_PER_BUCKET = 4 << 20
+_LEAST_SHARE = 4 << 20
+_LARGEST_SHARE = 32 << 20
+_TEXT_BYTES_PER_PARCEL = 24 << 10
 _SETTLED_PER_PARCEL = 1024
 
 
@@ -69,7 +71,7 @@ def remove_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
     shortest_level: int = 8,
-    chunk_bytes: int = 4 << 20,
+    chunk_bytes: int | None = None,
 ) -> DataFrame:
     """Each document's id with ``n_words``, ``n_removed``, the removed ``spans`` and ``kept_text``.
 
@@ -106,13 +108,22 @@ def level_lengths(window: int, shortest_level: int) -> list[int]:
     return lengths
 
 
+def share_bytes(size: int) -> int:
+    """How much of ``size`` bytes of text makes one chunk, and one bucket.
+
+    Every chunk sends a parcel to every bucket. Both grow with the root of the size, as far as a
+    task can hold them, so that the number of parcels grows only as fast as the text.
+    """
+    return min(max(math.isqrt(size * _TEXT_BYTES_PER_PARCEL), _LEAST_SHARE), _LARGEST_SHARE)
+
+
 def _cut(
     documents: DataFrame,
     window: int,
     id_column: str,
     text_column: str,
     shortest_level: int = 8,
-    chunk_bytes: int = 4 << 20,
+    chunk_bytes: int | None = None,
 ) -> DataFrame:
     """Each document as ``row``, beside the counts, spans and kept text as ``found``."""
     keyed = documents.select(
@@ -134,18 +145,19 @@ def _cut(
     return cut.select("row.*", "found.*").select("row", found.alias("found"))
 
 
-def _repeated_spans(texts: DataFrame, lengths: list[int], chunk_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, lengths: list[int], chunk_bytes: int | None) -> DataFrame:
     """The ``spans`` of each ``key`` that has any."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = tasks_for(texts.sparkSession, size, _TEXT_BYTES_PER_BUCKET)
-    buckets = tasks * max(math.ceil(size / (tasks * _TEXT_BYTES_PER_BUCKET)), 1)
+    share = share_bytes(size)
+    tasks = tasks_for(texts.sparkSession, size, share)
+    buckets = tasks * max(math.ceil(size / (tasks * share)), 1)
 
     def count(asked: DataFrame) -> DataFrame:
         dealt = asked.repartitionById(tasks, "bucket")
         return settle(map_groups(dealt, "bucket", _answer, _PARCELS))
 
     # Sorting makes a task that is run again cut exactly the same chunks.
-    first_level = partial(_first_windows, lengths[0], buckets, chunk_bytes)
+    first_level = partial(_first_windows, lengths[0], buckets, chunk_bytes or share)
     repeated = count(map_batches(texts.sortWithinPartitions("key"), first_level, _PARCELS))
     for half, whole in zip(lengths, lengths[1:]):
         if repeated.where(F.length("windows") > 0).isEmpty():
