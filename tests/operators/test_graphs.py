@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 
 from tests.support import assert_same_rows, executed_plan, settings, table
+from tillhouse.operators import communities
 from tillhouse.operators import pagerank as ranking
 from tillhouse.operators.communities import find_communities
 from tillhouse.operators.components import linked_groups
@@ -86,3 +87,23 @@ def test_loosely_joined_cliques_become_communities(spark):
         find_communities(table(spark, inside + bridges, EDGES)),
         [(node, clique[0], 6) for clique in cliques for node in clique],
     )
+
+
+def test_communities_shard_hubs_and_leave_the_edges_in_place(spark, monkeypatch):
+    plans, best_moves = [], communities._best_moves
+
+    def watched(*arguments):
+        moved = best_moves(*arguments)
+        if not plans:
+            plans.append(executed_plan(moved))
+        return moved
+
+    monkeypatch.setattr(communities, "EDGES_PER_SHARD", 2)
+    monkeypatch.setattr(communities, "_best_moves", watched)
+    stars = [(hub, hub + leaf, 5) for hub in (0, 10) for leaf in range(1, 7)]
+    assert_same_rows(
+        find_communities(table(spark, [*stars, (0, 10, 1)], EDGES)),
+        [(hub + leaf, hub, 7) for hub in (0, 10) for leaf in range(7)],
+    )
+    above_the_edges = re.search("SortMergeJoin(.*?)InMemoryTableScan", plans[0], re.DOTALL)
+    assert "Exchange" not in above_the_edges[1]

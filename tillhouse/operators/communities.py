@@ -2,12 +2,17 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join, translated
 from tillhouse.operators.reshape import both_ways
-from tillhouse.sources.scratch import materialize
+from tillhouse.session import shuffle_partitions
+from tillhouse.sources.scratch import cached, materialize
+
+EDGES_PER_SHARD = 100_000
+
+_SHARD = ["target", "shard"]
 
 
 def find_communities(edges: DataFrame, min_gain: float = 0.002) -> DataFrame:
@@ -48,47 +53,78 @@ def _merged(edges: DataFrame) -> DataFrame:
 def _move_nodes(
     graph: DataFrame, total: float, level: int, min_gain: float
 ) -> tuple[DataFrame, float]:
-    """Each ``node`` with its settled ``community``, and the gain over every node being alone."""
+    """Each ``node`` with its settled ``community``, and the gain over every node being alone.
+
+    The edges are partitioned once by target, a hub's in several shards, and labels come to them.
+    """
     edges = graph.withColumnRenamed("source", "node")
-    degrees = materialize(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
-    outgoing = skew_join(edges.where(F.col("node") != F.col("target")), degrees, ["node"])
+    degrees = materialize(
+        edges.groupBy("node").agg(
+            F.sum("weight").alias("degree"), F.ceil(F.count("*") / EDGES_PER_SHARD).alias("shards")
+        )
+    )
+    loops = edges.where("node = target").agg(F.sum("weight")).first()[0] or 0
+    targets = degrees.select(F.col("node").alias("target"), "shards")
+    sharded = skew_join(edges.where("node != target"), targets, ["target"]).select(
+        *edges.columns, F.pmod(F.hash("node"), "shards").alias("shard")
+    )
+    links = materialize(skew_join(sharded, degrees, ["node"]))
+    links = links.repartition(shuffle_partitions(graph.sparkSession), *_SHARD)
 
     labels = degrees.withColumn("community", F.col("node"))
-    start = reached = _modularity(graph, labels, total)
-    for turn in count():
-        # Both sweeps of a turn use the same draw, so that every node moves in one of them.
-        draw, moved = F.pmod(F.xxhash64("node", F.lit(level), F.lit(turn)), F.lit(2)), labels
-        for half in (0, 1):
-            moved = materialize(_best_moves(outgoing.where(draw == half), moved, total))
-        gain = _modularity(graph, moved, total) - reached
-        if gain > 0:
-            labels, reached = moved, reached + gain
-        if gain < min_gain:
-            return labels.select("node", "community"), reached - start
-
-
-def _modularity(graph: DataFrame, labels: DataFrame, total: float) -> float:
-    between = translated(graph, labels.select("node", "community"), "source", "target")
-    inside = between.where("source = target").agg(F.try_divide(F.sum("weight"), F.lit(total)))
+    start = reached = _modularity(links.limit(0), loops, labels, total)
+    with cached(links.sortWithinPartitions(*_SHARD)) as links:
+        for turn in count():
+            # Both sweeps of a turn use the same draw, so that every node moves in one of them.
+            draw, moved = F.pmod(F.xxhash64("node", F.lit(level), F.lit(turn)), F.lit(2)), labels
+            for half in (0, 1):
+                moved = materialize(_best_moves(links, moved, draw == half, total))
+            gain = _modularity(links, loops, moved, total) - reached
+            if gain > 0:
+                labels, reached = moved, reached + gain
+            if gain < min_gain:
+                return labels.select("node", "community"), reached - start
+
+
+def _with_target(links: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Add the ``columns`` of each link's target, without moving the links."""
+    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    targets = labels.select(F.col("node").alias("target"), shard, *columns)
+    return links.join(targets.hint("merge"), _SHARD)
+
+
+def _modularity(links: DataFrame, loops: int, labels: DataFrame, total: float) -> float:
+    one_way = _with_target(links.where("node < target"), labels, "community")
+    inner = skew_join(one_way, labels, ["node", "community"], "left_semi")
+    inside = inner.agg(F.try_divide(2 * F.zeroifnull(F.sum("weight")) + loops, F.lit(total)))
     volumes = labels.groupBy("community").agg((F.sum("degree") / total).alias("share"))
     terms = inside.toDF("term").union(volumes.select(-F.col("share") * F.col("share")))
     return round(terms.agg(F.sum("term")).first()[0] or 0, 12)
 
 
-def _best_moves(outgoing: DataFrame, labels: DataFrame, total: float) -> DataFrame:
-    """Each node's best choice among its own community and those its ``outgoing`` edges reach."""
+def _best_moves(links: DataFrame, labels: DataFrame, moves: Column, total: float) -> DataFrame:
+    """The labels after each node that ``moves`` chose among its own and the adjacent communities.
+
+    A node's options are weighed in one task, and those of a hub in one for each of its shards.
+    """
     volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-    homes = skew_join(labels, volumes, ["community"])
-    neighbours = homes.select(F.col("node").alias("target"), "community", "volume")
+    homes = materialize(skew_join(labels, volumes, ["community"]))
+    mover, part = ["node", "degree", "shards"], F.pmod(F.hash("community"), "shards")
     options = (
-        skew_join(outgoing, neighbours, ["target"])
-        .unionByName(homes, allowMissingColumns=True)
-        .groupBy("node", "degree", "community", "volume")
+        _with_target(links.where(moves), homes, "community", "volume")
+        .drop(*_SHARD)
+        .unionByName(homes.where(moves), allowMissingColumns=True)
+        .withColumn("part", part)
+        .repartition("node", "part")
+        .groupBy(*mover, "part", "community", "volume")
         .agg(
-            F.zeroifnull(F.sum("weight")).alias("pull"), F.count_if(F.isnull("target")).alias("own")
+            F.zeroifnull(F.sum("weight")).alias("pull"), F.count_if(F.isnull("weight")).alias("own")
         )
     )
     others_volume = (F.col("volume") - F.col("own") * F.col("degree")).cast("double")
     gain = F.col("pull") * total - F.col("degree") * others_volume
-    best = F.max(F.struct(gain, "own", "community"))["community"]
-    return options.groupBy("node", "degree").agg(best.alias("community"))
+    parts = options.groupBy(*mover, "part").agg(
+        F.max(F.struct(gain, "own", "community")).alias("best")
+    )
+    moved = parts.groupBy(*mover).agg(F.max("best")["community"].alias("community"))
+    return moved.unionByName(labels.where(~moves))
