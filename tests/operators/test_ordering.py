@@ -82,3 +82,17 @@ def test_rows_too_many_to_broadcast_are_numbered_without_a_second_shuffle(spark)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         plan = executed_plan(ordering.numbered(spark.range(20_000), ["id"], "place"))
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_only_busy_keys_are_numbered_to_find_preceding_values(spark, monkeypatch):
+    sizes, numbered = [], ordering.numbered
+
+    def watched(rows, *arguments):
+        sizes.append(rows.count())
+        return numbered(rows, *arguments)
+
+    monkeypatch.setattr(ordering, "numbered", watched)
+    rows = [(key, n) for key, size in [(None, 5), ("a", 3), ("b", 2)] for n in range(size)]
+    found = ordering.with_preceding(table(spark, rows, KEYED), ["key"], ["n"], "n", 1, block=3)
+    assert_same_rows(found, [(key, n, [n - 1 if n else None]) for key, n in rows])
+    assert sizes == [5]
