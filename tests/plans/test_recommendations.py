@@ -146,3 +146,22 @@ def test_one_products_links_can_fill_a_list(spark):
     assert links.where("product_id = 'hub'").count() == taste.LIST_LENGTH
     with pytest.raises(ValueError, match="fill a list"):
         taste.TasteModel.from_counts(history, history, neighbours=5)
+
+
+@pytest.mark.parametrize("products_per_part", [3, 10_000])
+def test_lists_equal_those_from_scoring_every_product(spark, monkeypatch, products_per_part):
+    monkeypatch.setattr(taste, "PRODUCTS_PER_PART", products_per_part)
+    met = {f"u{size}": [f"p{n}" for n in range(size)] for size in (1, 4, 18, 19, 25, 29, 30)}
+    met["other"] = ["p3", "p11", "p27"]
+    views = [(user, "view", product, at(), None) for user in met for product in met[user]]
+    history = taste.summarize(taste.interactions(table(spark, views, EVENTS)))
+    model = taste.TasteModel.fit(history)
+
+    expected, shares, links = [], model.popularity.collect(), model.neighbours.collect()
+    for user, seen in met.items():
+        pulls = Counter()
+        for product, neighbour, chance, _ in links:
+            pulls[neighbour] += int(1 / (len(seen) + 5) * chance * 1e15) * (product in seen)
+        scores = sorted((-pulls[p] / 1e15 - share, p) for p, _, share in shares if p not in seen)
+        expected += [(user, rank, p, -score) for rank, (score, p) in enumerate(scores[:2], start=1)]
+    assert_same_rows(model.recommend(history, 2), expected)
