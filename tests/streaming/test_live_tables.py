@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -88,6 +89,33 @@ def test_a_product_outside_the_ranking_can_overtake(spark, inbox, output, checkp
     assert_same_rows(trending.read_trending(spark, output), expected)
 
 
+def test_windows_that_start_on_one_day_share_their_state(spark, inbox, output, checkpoint):
+    land(inbox, [("u", "view", "p", at(hours=hour), None) for hour in range(24)], EVENTS)
+    job = trending.track_trending(stream_table(spark, inbox, EVENTS), output, checkpoint)
+    job.awaitTermination()
+    assert job.lastProgress.stateOperators[0].numRowsUpdated == 2
+    expected = [(at(hours=hours), 1, "p", 24 - abs(hours)) for hours in range(-18, 24, 6)]
+    assert_same_rows(trending.read_trending(spark, output), expected)
+
+
+def test_repeated_late_and_odd_views_count_in_their_four_windows(spark, inbox, output, checkpoint):
+    # Summer time begins on the second of these days, and the third lies before 1970.
+    edges = [(day, hour) for day in (0, 9, -30_000) for hour in (0, 6, 18)]
+    incomplete = [("u", "view", None, at(), None), ("u", "view", "p", None, None)]
+    incomplete += [("u", None, "p", at(), None), ("u", "View", "p", at(), None)]
+    views = Counter()
+    for ticks in ([], [0, 0], [-1, 0]):
+        events = []
+        for (day, hour), tick in ((edge, tick) for edge in edges for tick in ticks):
+            events.append((None, "view", "", at(days=day, hours=hour, microseconds=tick), None))
+            views.update(at(days=day, hours=hour + 6 * (tick - back)) for back in range(4))
+        land(inbox, events + incomplete, EVENTS)
+        stream = stream_table(spark, inbox, EVENTS)
+        trending.track_trending(stream, output, checkpoint).awaitTermination()
+        expected = [(window, 1, "", count) for window, count in views.items()]
+        assert_same_rows(trending.read_trending(spark, output), expected)
+
+
 def test_a_burst_adds_up_over_batches(spark, inbox, output, checkpoint):
     def start():
         return bursts.detect_bursts(stream_table(spark, inbox, EVENTS), output, checkpoint, 3)

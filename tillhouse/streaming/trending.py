Keep one state row per product and day in stream_trending_products

Symptom: Most of the job's CPU goes to the two stages that update its stored view counts.
Evidence: Each view was copied into four windows, each with its own state row to shuffle, look up and write. On 2.4 million events that made 4.45 million rows, and those stages took 29 s of JVM CPU.
Fix: The four windows that start on one day share a row with four counts, so a view touches one or two rows. The rankings are the same. The state has a new layout, so a running job needs a new checkpoint and output.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1170 -> 906 s, shuffle 0.75 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 5460 -> 2932 s, shuffle 3.97 -> 1.88 GB, spill 2.45 -> 0.00 GB, read 4.27 -> 4.27 GB, longest task 47 -> 24 s, peak JVM execution memory of a task 1074 -> 805 MB; with hot keys, at 1 GB of input CPU 1159 -> 850 s, shuffle 0.64 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.dates import DAY, HOUR, micros, time_slot
+from tillhouse.functions.values import floor_div
 from tillhouse.operators.joins import with_values
 from tillhouse.operators.ordering import top_k
 from tillhouse.schemas import VIEW
@@ -14,6 +16,8 @@ from tillhouse.streaming.running import for_each_batch, replay_rows
 from tillhouse.streaming.state import STATE_ON_DISK
 
 _RANKINGS = "window_start timestamp, rank int, product_id string, views bigint"
+_SLIDE = 6 * HOUR
+_WINDOWS_A_DAY = DAY // _SLIDE
 
 
 def track_trending(
@@ -42,10 +46,7 @@ def track_trending(
         rankings.upsert(leaders(by_product.agg(F.max("views").alias("views"))), batch_id)
 
     views = with_values(event_stream, "product_id", "event_time").where(F.col("event_type") == VIEW)
-    totals = views.groupBy(F.window("event_time", "24 hours", "6 hours"), "product_id").count()
-    changes = totals.select("window.start", "product_id", "count")
-    changes = changes.toDF("window_start", "product_id", "views")
-    return for_each_batch(changes, rerank, checkpoint, follow, STATE_ON_DISK)
+    return for_each_batch(_window_counts(views), rerank, checkpoint, follow, STATE_ON_DISK)
 
 
 def read_trending(spark: SparkSession, output: str) -> DataFrame:
@@ -53,6 +54,27 @@ def read_trending(spark: SparkSession, output: str) -> DataFrame:
     return _table(spark, output).read()
 
 
+def _window_counts(views: DataFrame) -> DataFrame:
+    """The ``views`` so far of each ``window_start`` and ``product_id``.
+
+    State costs a lookup and a write per row, so the windows that start on one day share a row per
+    product. A view then touches one or two rows instead of four.
+    """
+    # Windows are numbered from the epoch. A view lies in the latest one and the three before it.
+    latest = F.col("latest")
+    earliest = latest - (_WINDOWS_A_DAY - 1)
+    days = F.sequence(floor_div(earliest, _WINDOWS_A_DAY), floor_div(latest, _WINDOWS_A_DAY))
+    placed = views.select("product_id", time_slot("event_time", _SLIDE).alias("latest"))
+    counts, starts_and_counts = [], []
+    for number in range(_WINDOWS_A_DAY):
+        window = F.col("day") * _WINDOWS_A_DAY + number
+        counts.append(F.count_if(window.between(earliest, latest)).alias(f"views_{number}"))
+        starts_and_counts += [F.timestamp_micros(window * micros(_SLIDE)), f"views_{number}"]
+    by_day = placed.withColumn("day", F.explode(days)).groupBy("day", "product_id").agg(*counts)
+    by_window = F.stack(F.lit(_WINDOWS_A_DAY), *starts_and_counts).alias("window_start", "views")
+    return by_day.select("product_id", by_window).where(F.col("views") > 0)
+
+
 def _table(spark: SparkSession, output: str, table_format: str | None = None) -> KeyedTable:
     return KeyedTable(spark, output, _RANKINGS, ["window_start", "rank"], table_format)
 
